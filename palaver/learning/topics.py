@@ -58,11 +58,7 @@ class TopicModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, options: TopicOptions = DEFAULT_TOPIC_OPTIONS) -> TopicModel:
-        """Learn topics from the result of ``chat_days``.
-
-        Raises:
-            ValueError: there are no documents.
-        """
+        """Learn topics from the result of ``chat_days``. Without documents it knows no terms."""
         return _fit_sizes(documents, options, [options.topics])[0]
 
     @classmethod
@@ -169,6 +165,10 @@ def _fit_sizes(
 ) -> list[TopicModel]:
     """Fit one model per number of topics, on the same vocabulary and vectors."""
     vocabulary, n_terms = _vocabulary(documents, options.max_terms)
+    if not n_terms:
+        # MLlib cannot fit on nothing, but it can on one document without a known term.
+        blank = ("id AS chat_id", "date(NULL) AS day", "'' AS term", "id AS n")
+        documents, n_terms = documents.sparkSession.range(1).selectExpr(*blank), 1
     vectors = _vectors(documents, vocabulary, n_terms)
     rate = min(1.0, max(options.batch_documents / vectors.count(), 1 / options.iterations))
     # The optimizer samples partition by partition, so a fixed layout makes the seed mean something.
@@ -191,8 +191,8 @@ def _vocabulary(documents: DataFrame, max_terms: int) -> tuple[DataFrame, int]:
         numbered = kept.limit(max_terms).select("term", term_id.alias("term_id"))
         vocabulary, measured = materialize_and_measure(numbered, size=F.count("*"))
         if measured["size"]:
-            return vocabulary, measured["size"]
-    raise ValueError("there are no documents to learn topics from")
+            break
+    return vocabulary, measured["size"]
 
 
 def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:

@@ -1,12 +1,12 @@
--- uses: assemble_messages, message_tokens
+-- uses: assemble_messages, scoped_tokens, load_lexicon
 WITH senders AS (
     SELECT chat_id, sender, count(*) AS n_messages, count(*) FILTER (is_media) AS n_media,
            count(DISTINCT day) AS active_days, min(day) AS first_day, max(day) AS last_day
     FROM assemble_messages GROUP BY ALL
 ), words AS (
-    SELECT chat_id, sender, count(*) AS used, count(smiley) AS smileys,
-           count(*) FILTER (is_flagged) AS flagged
-    FROM message_tokens GROUP BY ALL
+    SELECT chat_id, sender, count(*) FILTER (is_word) AS used, count(smiley) AS smileys,
+           count(*) FILTER (token IN (SELECT word FROM load_lexicon)) AS flagged
+    FROM scoped_tokens WHERE scope = 'individual' GROUP BY ALL
 )
 SELECT chat_id, sender, row_number() OVER (PARTITION BY chat_id ORDER BY sender)::INT AS sender_no,
        n_messages, n_messages / sum(n_messages) OVER (PARTITION BY chat_id) AS share, n_media,

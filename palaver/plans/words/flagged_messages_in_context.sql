@@ -1,7 +1,8 @@
--- uses: assemble_messages, message_tokens
+-- uses: assemble_messages, scoped_tokens, load_lexicon
 WITH hits AS (
     SELECT chat_id, seq, count(*) AS n_hits, arg_min(token, pos) AS first_word
-    FROM message_tokens WHERE is_flagged GROUP BY ALL
+    FROM scoped_tokens WHERE scope = 'combined' AND token IN (SELECT word FROM load_lexicon)
+    GROUP BY ALL
 )
 SELECT chat_id, seq, sender, text, n_hits, first_word,
        lag(sender) OVER chat AS prev_sender, lag(text) OVER chat AS prev_text,

@@ -23,6 +23,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query."""
+    return _rows(run_sql(data_dir, sql))
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """Check names, types and rows, in any order."""
     actual, expected = result.toArrow(), run_sql(data_dir, definition(name))
