@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
-_MONTH, _DAY, _YEAR = "(0?[1-9]|1[0-2])", "([0-9]{1,2})", "(?!0000)([0-9]{4})"
 _MINUTES_AND_SECONDS = "[:.][0-5][0-9](:[0-5][0-9])?"
 _24_HOUR_TIME = rf"^([01]?[0-9]|2[0-3]){_MINUTES_AND_SECONDS}\z"
 _12_HOUR_TIME = rf"^(0?[1-9]|1[0-2]){_MINUTES_AND_SECONDS}[ \u202F][AaPp][Mm]\z"
@@ -30,12 +29,11 @@ def parse_day(date_raw: Column, day_first: bool = False) -> Column:
 
     The year comes last and has four digits, or two for 2000 to 2099.
     """
-    long_year = F.regexp_replace(date_raw, r"/(?=[0-9]{2}\z)", "/20")
-    if day_first:
-        iso = F.regexp_replace(long_year, rf"^{_DAY}/{_MONTH}/{_YEAR}\z", "$3-$2-$1")
-    else:
-        iso = F.regexp_replace(long_year, rf"^{_MONTH}/{_DAY}/{_YEAR}\z", "$3-$1-$2")
-    return iso.try_cast("date")
+    order = "d/M" if day_first else "M/d"
+    year = F.substring_index(date_raw, "/", -1)
+    return F.when(F.length(year) == 2, F.try_to_date(date_raw, f"{order}/yy")).when(
+        year != "0000", F.try_to_date(date_raw, f"{order}/yyyy")
+    )
 
 
 def parse_timestamp(day: Column, time_raw: Column) -> Column:

@@ -32,7 +32,7 @@ TABLES = {
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """Cut each upload's ``file_text`` into numbered lines, as reading it from a file would."""
-    content = F.regexp_replace("file_text", r"\A﻿", "")
+    content = F.regexp_replace("file_text", r"\A\ufeff", "")
     unix_text = F.regexp_replace("content", r"\r\n?", "\n")
     lines = F.split(F.regexp_replace(unix_text, r"\n\z", ""), "\n")
     return (

@@ -32,19 +32,18 @@ def sender_style_clusters(
     )
     habits, measured = materialize_and_measure(
         habits,
-        people=F.count("*"),
         **{f"mean_{i}": F.expr(f"avg({value})") for i, value in enumerate(FEATURES)},
-        **{f"spread_{i}": F.expr(f"stddev_pop({value})") for i, value in enumerate(FEATURES)},
+        **{f"spread_{i}": F.expr(f"nvl(stddev_pop({value}), 0)") for i, value in enumerate(FEATURES)},
     )
-    if not measured["people"]:
+    # A feature that is the same for everyone tells no one apart.
+    standardised = [
+        (F.expr(value) - measured[f"mean_{i}"]) / measured[f"spread_{i}"]
+        for i, value in enumerate(FEATURES)
+        if measured[f"spread_{i}"] > 1e-12
+    ]
+    if not standardised:
         return habits.withColumn("cluster", F.lit(0))
 
-    standardised = (
-        (F.expr(value) - measured[f"mean_{i}"]) / spread
-        if (spread := measured[f"spread_{i}"]) > 1e-12
-        else F.lit(0.0)
-        for i, value in enumerate(FEATURES)
-    )
     # K-means draws its first centres partition by partition, so the layout is fixed too.
     points = (
         habits.repartition(shuffle_partitions(habits), *SCOPE_KEYS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from palaver.functions.text import terms_of
 from palaver.operators.assembly import written_by_people
+from palaver.operators.blocks import BLOCK_KEYS, with_block
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
-from palaver.operators.ordering import line_block
 from palaver.operators.sentiment import scored_tokens
 from palaver.operators.terms import drop_stop_words
 from palaver.workspace import materialize, materialize_and_measure
@@ -93,12 +93,13 @@ def lexicon_suggestions(
 def _company_by_term(messages: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per term and class of message length: its messages, and those with another flagged term."""
     term = F.explode(F.array_distinct(terms_of("text"))).alias("term")
-    typed = written_by_people(messages).where("NOT is_media").select("chat_id", "seq", term)
+    typed = written_by_people(with_block(messages)).where("NOT is_media")
+    terms = drop_stop_words(typed.select(*BLOCK_KEYS, "seq", term), stop_words)
     listed = lexicon.selectExpr("lower(word) AS word")
-    message = Window.partitionBy("chat_id", line_block("seq"), "seq")
+    message = Window.partitionBy(*BLOCK_KEYS, "seq")
     others_flagged = F.count_if("is_flagged").over(message) - F.col("is_flagged").cast("int")
     return (
-        mark_flagged(drop_stop_words(typed, stop_words), listed, "term")
+        mark_flagged(terms, listed, "term")
         .withColumns(
             {
                 "length_class": F.ceil(F.log2(F.count("*").over(message))),

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.functions.clock import parse_day, parse_timestamp
+from palaver.functions.clock import parse_timestamp
 from palaver.functions.text import strip_blanks, text_after, text_before
-from palaver.operators.ordering import Ordering, line_block
+from palaver.operators.blocks import BLOCK, with_block
+from palaver.operators.ordering import Ordering
 from palaver.options import MEDIA_MARKER, NOTIFICATION_SENDER, UNKNOWN_SENDER
 
 MESSAGE_COLUMNS = ("seq", "date_raw", "time_raw", "day", "sender", "text", "kind", "is_media")
@@ -32,14 +33,13 @@ class ExportFormat:
         header_pattern: regular expression that finds header lines. A header's date runs to its
             first comma, and its time from there to the first hyphen, or to the first ``]`` if the
             line starts with ``[``.
-        date_format: Spark datetime pattern of the date, such as ``d.M.yyyy``; month/day/year if
-            not given.
+        date_format: Spark datetime pattern of the date. Two-digit years mean 2000 to 2099.
         media_marker: the whole text of a media message.
         notification_sender: the sender given to notifications.
     """
 
     header_pattern: str = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,2},"
-    date_format: str | None = None
+    date_format: str = "M/d/yy"
     media_marker: str = MEDIA_MARKER
     notification_sender: str = NOTIFICATION_SENDER
 
@@ -49,8 +49,6 @@ class ExportFormat:
 
     def day(self, date_raw: Column) -> Column:
         """A header's date, null if there is no such date."""
-        if self.date_format is None:
-            return parse_day(date_raw)
         return F.try_to_date(date_raw, self.date_format)
 
 
@@ -114,22 +112,22 @@ def assemble_messages(
         export_format: how to recognise and read headers.
         key: the column that tells exports apart.
 
-    The result is spread over tasks by export and block of lines, so a huge export is shared out
-    while the aggregates that follow still find a chat's messages together. If the caller uses
-    neither ``text`` nor ``is_media``, the optimizer reduces the plan to a scan of the headers.
+    The result is partitioned by export and ``seq_block``, an extra column that later operators use
+    to avoid shuffles and that is safe to drop. A huge export is thus shared out among tasks. If the
+    caller uses neither ``text`` nor ``is_media``, the optimizer reduces the plan to a scan of the
+    headers.
     """
+    lines = lines.where(F.col(key).isNotNull())
     headers = parse_headers(lines, export_format, key).withColumn("is_tail", F.lit(False))
     tails = _continuation_texts(lines, export_format, key).withColumn("is_tail", F.lit(True))
     # Sorting places a tail right behind its header. Any other successor has a null tail.
-    block = line_block("seq")
-    in_block = Window.partitionBy(key, block).orderBy("seq", "is_tail")
+    in_block = Window.partitionBy(key, BLOCK).orderBy("seq", "is_tail")
     return (
-        headers.unionByName(tails, allowMissingColumns=True)
-        .repartition(key, block)
+        with_block(headers.unionByName(tails, allowMissingColumns=True))
         .withColumn("text", F.concat_ws("\n", "text", F.lead("tail").over(in_block)))
         .where(~F.col("is_tail"))
         .withColumn("is_media", F.col("text") == export_format.media_marker)
-        .select(key, *MESSAGE_COLUMNS)
+        .select(key, *MESSAGE_COLUMNS, BLOCK)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.text import tokens_of
-from palaver.operators.ordering import Ordering
+from palaver.operators.blocks import BLOCK_KEYS, message_order, with_block
 
 
 def lexicon_hits(tokens: DataFrame, lexicon: DataFrame, column: str = "token") -> DataFrame:
@@ -29,20 +29,30 @@ def mark_flagged(tokens: DataFrame, lexicon: DataFrame | None, column: str = "to
 
 def flagged_messages_in_context(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every message with a flagged word, with the messages just before and after it."""
-    texts = messages.select("chat_id", "seq", "sender", "text")
-    tokens = texts.select("chat_id", "seq", F.posexplode(tokens_of("text")).alias("pos", "token"))
+    texts = with_block(messages).select(*BLOCK_KEYS, "seq", "sender", "text")
+    context = (
+        "(sender, text, prev.sender AS prev_sender, prev.text AS prev_text,"
+        " next.sender AS next_sender, next.text AS next_text) AS context"
+    )
+    distinct_tokens = (
+        message_order()
+        .with_neighbours(texts, "sender", "text")
+        .select("chat_id", "seq", F.expr(context), tokens_of("text").alias("tokens"))
+        .selectExpr("*", "posexplode(array_distinct(tokens)) AS (pos, token)")
+    )
     hits = (
-        lexicon_hits(tokens, lexicon)
+        lexicon_hits(distinct_tokens, lexicon)
+        .selectExpr("* EXCEPT (tokens)", "size(tokens) - size(array_remove(tokens, token)) AS n")
         .groupBy("chat_id", "seq")
-        .agg(F.count("*").alias("n_hits"), F.min_by("token", "pos").alias("first_word"))
+        .agg(
+            F.sum("n").alias("n_hits"),
+            F.min_by("token", "pos").alias("first_word"),
+            F.first("context").alias("context"),
+        )
     )
-    in_context = Ordering.by_line("chat_id").with_neighbours(texts, "sender", "text")
-    return in_context.join(hits, ["chat_id", "seq"]).selectExpr(
-        "* EXCEPT (prev, next)",
-        "prev.sender AS prev_sender",
-        "prev.text AS prev_text",
-        "next.sender AS next_sender",
-        "next.text AS next_text",
+    neighbours = (f"context.{side}_{part}" for side in ("prev", "next") for part in ("sender", "text"))
+    return hits.select(
+        "chat_id", "seq", "context.sender", "context.text", "n_hits", "first_word", *neighbours
     )
 
 

@@ -29,7 +29,7 @@ class Ordering:
     """The order of rows within groups, and how to cut the groups into blocks.
 
     Attributes:
-        keys: the columns that name a group; never null.
+        keys: the columns that name a group. Rows with a null key are left out.
         order: the columns that order a group's rows, without ties.
         block: a non-null expression that never decreases along that order.
         descending: whether to walk each group from its end.
@@ -66,7 +66,7 @@ class Ordering:
         value = F.struct(*columns)
         in_block = self._window([*self.keys, _BLOCK], self.order)
         across_blocks = self._window(self.keys, [_BLOCK, *self.order])
-        paired = rows.withColumn(_BLOCK, self.block).withColumns(
+        paired = self._with_block(rows).withColumns(
             {"prev": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)}
         )
         on_edge = F.col("prev").isNull() | F.col("next").isNull()
@@ -112,12 +112,12 @@ class Ordering:
             carried.append(F.last(name, ignorenulls=True).over(earlier_blocks).alias(carry))
             combined[name] = F.coalesce(name, carry)
 
-        blocked = rows.withColumn(_BLOCK, self.block)
+        blocked = self._with_block(rows)
         carries = (
             blocked.groupBy(*blocks)
             .agg(*per_block)
             .select(*blocks, *carried, F.count("*").over(earlier_blocks).alias("_earlier_blocks"))
-            .where(F.col("_earlier_blocks") > 0)
+            .where("_earlier_blocks > 0")
         )
         return (
             blocked.withColumns(in_block)
@@ -130,6 +130,11 @@ class Ordering:
         counted = self.with_earlier(rows, counts={name: F.lit(True)})
         return counted.withColumn(name, F.col(name) + 1)
 
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        # A join would add this filter to only one of the two passes, and they could not share work.
+        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
+        return rows.where(has_keys).withColumn(_BLOCK, self.block)
+
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*keys).orderBy(*map(direction, order))

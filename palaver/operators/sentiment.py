@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from palaver.functions.clock import week_of
 from palaver.functions.text import smiley_of, tokens_of
 from palaver.operators.assembly import written_by_people
+from palaver.operators.blocks import BLOCK, with_block
 from palaver.operators.feed import POST_COLUMNS, posts
 from palaver.operators.groups import summarize
-from palaver.operators.ordering import line_block
 from palaver.operators.replies import answers, export_replies
 from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
 from palaver.options import DEFAULT_OPTIONS, StatOptions
@@ -85,10 +85,10 @@ def text_sentiment(
 ) -> DataFrame:
     """Per chat and sender: the scores of their words, and their positive and negative messages."""
     # Assembled messages lie together by block, so grouping by it too spares a shuffle.
-    texts = messages.select(*SCOPE_KEYS, line_block("seq").alias("block"), "seq", "text")
+    texts = with_block(messages).select(*SCOPE_KEYS, BLOCK, "seq", "text")
     per_message = (
         scored_tokens(texts, word_scores, None, options)
-        .groupBy(*SCOPE_KEYS, "block", "seq")
+        .groupBy(*SCOPE_KEYS, BLOCK, "seq")
         .agg(F.expr("count(score) AS n"), F.expr("nvl(sum(score), 0) AS total"))
     )
     totals = aggregate_scopes(
@@ -107,14 +107,14 @@ def weekly_mood(messages: DataFrame, word_scores: DataFrame, smiley_scores: Data
     """Per chat and week: word and smiley scores per message, last week's, and the reply delay."""
     keys = ["chat_id", "week"]
     texts = (
-        written_by_people(messages)
+        written_by_people(with_block(messages))
         .where("day IS NOT NULL")
-        .withColumns({"week": week_of("day"), "block": line_block("seq")})
-        .select(*keys, "block", "seq", "text")
+        .withColumn("week", week_of("day"))
+        .select(*keys, BLOCK, "seq", "text")
     )
     weeks = (
         scored_tokens(texts, word_scores, smiley_scores)
-        .groupBy(*keys, "block", "seq")
+        .groupBy(*keys, BLOCK, "seq")
         .agg(F.sum("score").alias("score"), F.sum("polarity").alias("polarity"))
         .groupBy(*keys)
         .agg(

@@ -9,23 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
-from palaver.operators.flagged import mark_flagged
-from palaver.operators.groups import top_k
-from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
+from palaver.operators.counting import (
+    FIELD_STATS,
+    TOKEN_STATS,
+    count_contenders,
+    count_items,
+    rank_items,
+)
+from palaver.operators.scopes import SCOPE_KEYS, with_scope
 from palaver.operators.spans import active_days, summarize_spans
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
 
-FIELD_STATS = ("sender", "media", "date", "time", "text")
-TOKEN_STATS = ("word", "long_word", "flagged_word")
 SPAN_STATS = ("streak", "silence")
 # All statistics, in the order of a report's sections.
-STATS = (*FIELD_STATS, *TOKEN_STATS, "smiley", *SPAN_STATS)
+STATS = (*FIELD_STATS, *TOKEN_STATS, *SPAN_STATS)
+
+# The statistics whose distinct items grow with the messages, and are too many to shuffle.
+_OPEN_ENDED = frozenset({"text", "word", "long_word"})
 
 
 def chat_stats(
@@ -53,8 +56,7 @@ def chat_stats(
     spans = [stat for stat in SPAN_STATS if stat in stats]
     parts = []
     if counted:
-        limits = {stat: Limit(1, 1) if stat == "media" else options.limit(stat) for stat in counted}
-        ranked = rank_items(count_items(messages, counted, lexicon, options), limits)
+        ranked = _rankings(messages, counted, lexicon, options)
         no_dates = ("date(NULL) AS from_day", "date(NULL) AS to_day")
         item = "if(stat = 'media', NULL, item) AS item"
         parts.append(ranked.selectExpr(*SCOPE_KEYS, "stat", "rank", item, "n", *no_dates))
@@ -84,78 +86,10 @@ def media_count(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) ->
     return counted.select("chat_id", "scope", "sender", "n")
 
 
-def count_items(
-    messages: DataFrame,
-    stats: Sequence[str],
-    lexicon: DataFrame | None = None,
-    options: StatOptions = DEFAULT_OPTIONS,
-    by_sender: bool = True,
+def _rankings(
+    messages: DataFrame, stats: Sequence[str], lexicon: DataFrame | None, options: StatOptions
 ) -> DataFrame:
-    """The full count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender."""
-    stat, item = F.col("stat"), F.col("item")
-    tests = {name: test for name, test in _token_tests(item, options).items() if name in stats}
-    facts = _items_of(messages, stats, options)
-    facts = mark_flagged(facts, lexicon if "flagged_word" in stats else None, "item")
-    facts = facts.where(reduce(or_, tests.values(), stat != "token"))
-
-    keys, n = ["stat", "item", "is_flagged"], F.sum("weight").alias("n")
-    counts = aggregate_scopes(facts, keys, n) if by_sender else facts.groupBy("chat_id", *keys).agg(n)
-    if tests:
-        # A token is counted once, and only then filed under each statistic that it belongs to.
-        filed = F.array(*(F.when(test, name) for name, test in tests.items()))
-        names = F.when(stat == "token", filed).otherwise(F.array(stat))
-        counts = counts.withColumn("stat", F.explode(names)).where("stat IS NOT NULL")
-    return counts.drop("is_flagged")
-
-
-def rank_items(counts: DataFrame, limits: dict[str, Limit]) -> DataFrame:
-    """Keep each scope's most frequent items per statistic; ties go to the first in byte order."""
-    longest = max(max(limit) for limit in limits.values())
-    cases = " ".join(
-        f"WHEN '{stat}' THEN if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
-        for stat, limit in limits.items()
-    )
-    ranked = top_k(counts, [*SCOPE_KEYS, "stat"], [F.desc("n"), "item"], longest)
-    return ranked.where(f"rank <= CASE stat {cases} END")
-
-
-def _token_tests(token: Column, options: StatOptions) -> dict[str, Column]:
-    word = is_word(token, options)
-    return {
-        "word": word,
-        "long_word": word & is_long_word(token, options),
-        "flagged_word": F.col("is_flagged"),
-    }
-
-
-def _items_of(messages: DataFrame, stats: Sequence[str], options: StatOptions) -> DataFrame:
-    """One row per countable thing in a message: its ``stat`` (or ``token``), item and weight."""
-    is_media = F.col("text") == options.media_marker
-    every_field = {
-        "sender": "sender",
-        "media": F.lit(""),
-        "date": "date_raw",
-        "time": "time_raw",
-        "text": F.when(~is_media, F.col("text")),
-    }
-    fields = {name: value for name, value in every_field.items() if name in stats}
-    lists = [F.array(*fields.values())] if fields else []
-    if not set(stats) <= set(FIELD_STATS):
-        lists.append(tokens_of("text", options))
-
-    names = ", ".join(f"'{name}'" for name in [*fields, "token"])
-    facts = messages.select("*", F.posexplode(F.concat(*lists)).alias("_pos", "item"))
-    facts = facts.withColumn("stat", F.expr(f"array({names})[least(_pos, {len(fields)})]"))
-    # Every message adds to the media count, most of them 0, so that a count of 0 gets its row.
-    counts = (F.col("stat") != "media") | is_media if "media" in stats else F.lit(True)
-    facts = facts.select(*SCOPE_KEYS, "stat", "item", counts.cast("int").alias("weight"))
-    if "smiley" in stats:
-        smiley = F.when(F.col("stat") == "token", smiley_of(F.col("item"), options))
-        facts = (
-            facts.withColumn("smiley", smiley)
-            .unpivot([*SCOPE_KEYS, "stat", "weight"], ["item", "smiley"], "role", "value")
-            .selectExpr(
-                *SCOPE_KEYS, "if(role = 'smiley', role, stat) AS stat", "value AS item", "weight"
-            )
-        )
-    return facts.where("item IS NOT NULL")
+    limits = {stat: Limit(1, 1) if stat == "media" else options.limit(stat) for stat in stats}
+    if _OPEN_ENDED.isdisjoint(stats):
+        return rank_items(count_items(messages, stats, lexicon, options), limits)
+    return rank_items(count_contenders(messages, limits, lexicon, options), limits)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palaver.functions.tally import tally
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of, words_of
 from palaver.operators.assembly import written_by_people
+from palaver.operators.blocks import gather_scopes
+from palaver.operators.counting import TOKEN_STATS, count_items, count_listed, rank_items
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import salt, top_k, with_group_totals
-from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
-from palaver.operators.statistics import TOKEN_STATS, count_items, rank_items
+from palaver.operators.scopes import SCOPE_KEYS, with_scope
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 from palaver.workspace import materialize
 
@@ -34,33 +36,33 @@ def message_tokens(
 
 def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every word of every chat and sender: occurrences, messages holding it and share of words."""
-    # A message lists its words, then its distinct words, so one aggregate takes both counts.
-    listed = messages.select(*SCOPE_KEYS, words_of("text", options).alias("words")).selectExpr(
-        *SCOPE_KEYS,
-        "size(words) AS n_words",
-        "posexplode(concat(words, array_distinct(words))) AS (pos, word)",
-    )
-    n, n_messages = F.expr("count_if(pos < n_words)"), F.expr("count_if(pos >= n_words)")
+    # Both tallies list the same words in the same order.
+    occurrences = tally(F.flatten("words"))
+    holders = tally(F.flatten(F.transform("words", F.array_distinct)))
+    both = F.zip_with(occurrences, holders, lambda a, b: F.struct(a.item, a.n, b.n.alias("m")))
     counts = materialize(
-        aggregate_scopes(listed, ["word"], n.alias("n"), n_messages.alias("n_messages"))
+        gather_scopes(messages, words=words_of("text", options))
+        .select(*SCOPE_KEYS, "is_whole", F.size(F.flatten("words")).alias("total"), both.alias("both"))
+        .selectExpr("* EXCEPT (both)", "inline_outer(both) AS (word, n, n_messages)")
+        .where("word IS NOT NULL")
+    )
+    split = (
+        counts.where("NOT is_whole")
+        .groupBy(*SCOPE_KEYS, "word")
+        .agg(F.sum("n").alias("n"), F.sum("n_messages").alias("n_messages"))
     )
-    totalled = with_group_totals(counts, SCOPE_KEYS, salt(counts, "word"), total=F.col("n"))
-    return with_scope(totalled.selectExpr("* EXCEPT (total)", "n / total AS share"))
+    split = with_group_totals(split, SCOPE_KEYS, salt(split, "word"), total=F.col("n"))
+    together = counts.where("is_whole").select(split.columns).unionByName(split)
+    return with_scope(together.selectExpr("* EXCEPT (total)", "n / total AS share"))
 
 
 def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The most used pairs of adjacent words per chat and sender, as many as the top words."""
-    pairs = (
-        messages.select(*SCOPE_KEYS, words_of("text", options).alias("words"))
-        .selectExpr(
-            *SCOPE_KEYS, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)"
-        )
-        .where("next IS NOT NULL")
-        .selectExpr(*SCOPE_KEYS, "concat(word, ' ', next) AS item")
-    )
-    counts = aggregate_scopes(pairs, ["item"], F.count("*").alias("n"))
-    ranked = rank_items(counts.withColumn("stat", F.lit("pair")), {"pair": options.limit("word")})
-    return with_scope(ranked.drop("stat"))
+    blocks = gather_scopes(messages, words=words_of("text", options))
+    pairs = "transform(slice(own, 2, size(own)), (word, i) -> concat(own[i], ' ', word))"
+    limit = options.limit("word")
+    counts = count_listed(blocks, "pair", F.expr(f"flatten(transform(words, own -> {pairs}))"), limit)
+    return with_scope(rank_items(counts, {"pair": limit}).drop("stat"))
 
 
 def corpus_top_items(
@@ -70,9 +72,8 @@ def corpus_top_items(
     k: int = 100,
 ) -> DataFrame:
     """The ``k`` most used texts, words, long words, flagged words and smileys over all chats."""
-    stats = ["text", *TOKEN_STATS, "smiley"]
     totals = (
-        count_items(messages, stats, lexicon, options, by_sender=False)
+        count_items(messages, ["text", *TOKEN_STATS], lexicon, options, by_sender=False)
         .groupBy("stat", "item")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_chats"))
     )

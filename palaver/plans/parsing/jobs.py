@@ -15,7 +15,7 @@ from palaver.workspace import scratch_folder
 
 def assemble_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed messages from raw export lines, with multi-line texts joined."""
-    return inputs.messages(spark, data_dir)
+    return inputs.messages(spark, data_dir).select("chat_id", *assembly.MESSAGE_COLUMNS)
 
 
 def message_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,5 @@ def detect_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_regional_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed messages from exports of mixed formats, each parsed by its own."""
-    return formats.parse_regional_exports(inputs.lines(spark, data_dir))
+    messages = formats.parse_regional_exports(inputs.lines(spark, data_dir))
+    return messages.select("chat_id", *assembly.MESSAGE_COLUMNS)

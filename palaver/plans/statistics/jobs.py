@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palaver.operators import spans, statistics
 from palaver.plans import inputs
-from palaver.sources.mapping import ColumnMapping, map_messages
+from palaver.sources.mapping import ColumnMapping, messages_from_table
 from palaver.sources.tables import read_table
 
 
@@ -18,14 +18,14 @@ def chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics for the chats of other apps, plugged in as a table."""
     users = read_table(spark, data_dir, "app_users")
-    messages = map_messages(inputs.feed(spark, data_dir), inputs.FEED_MAPPING, users)
+    messages = messages_from_table(inputs.feed(spark, data_dir), inputs.FEED_MAPPING, users)
     return statistics.chat_stats(messages, inputs.lexicon(spark, data_dir))
 
 
 def undated_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that need no clock, for a table of conversation turns."""
     mapping = ColumnMapping("conv_id", message_id="turn", sender="role", text="text", strip=False)
-    messages = map_messages(read_table(spark, data_dir, "conversations"), mapping)
+    messages = messages_from_table(read_table(spark, data_dir, "conversations"), mapping)
     stats = statistics.chat_stats(messages, stats=["sender", "text", "word", "long_word"])
     return stats.drop("from_day", "to_day")
 

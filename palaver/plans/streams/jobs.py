@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.plans import inputs
-from palaver.sources.replay import Replay, UploadReplay
+from palaver.sources.replay import Replay, UploadReplay, slices
 from palaver.sources.tables import read_table
 from palaver.streaming.activity import LiveHourlyActivity, LiveStreaks
 from palaver.streaming.conversations import LiveQuotedReplies, LiveSessions
@@ -15,18 +15,20 @@ from palaver.streaming.ingest import LiveFeed
 from palaver.streaming.words import LiveFlaggedAlerts, LiveSenderTotals, LiveTopWords
 from palaver.workspace import scratch_folder
 
+BATCHES = 3
+
 
 def stream_assemble_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages assembled while their lines arrive in no particular order."""
-    lines = Replay(inputs.lines(spark, data_dir), F.hash("chat_id", "line_no"))
-    return LiveMessages(spark, scratch_folder(spark, "messages")).backfill(lines)
+    lines = slices(inputs.lines(spark, data_dir), F.hash("chat_id", "line_no"), BATCHES)
+    return LiveMessages(spark, scratch_folder(spark, "messages")).backfill(Replay(lines))
 
 
 def stream_upload_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each chat's newest export, as files land in a watched folder."""
-    uploads = UploadReplay(read_table(spark, data_dir, "export_files"), F.hash("upload_id"))
+    uploads = slices(read_table(spark, data_dir, "export_files"), F.hash("upload_id"), BATCHES)
     job = LiveUploadStats(spark, scratch_folder(spark, "stats"), inputs.lexicon(spark, data_dir))
-    return job.backfill(uploads)
+    return job.backfill(UploadReplay(uploads))
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,9 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_counts_with_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message and word totals per sender, as messages, edits and deletions arrive."""
-    changes = Replay(read_table(spark, data_dir, "message_edits"), F.col("edit_id"))
+    changes = slices(read_table(spark, data_dir, "message_edits"), F.col("edit_id"), BATCHES)
     job = LiveSenderTotals(spark, scratch_folder(spark, "totals"))
-    return job.backfill(_feed(spark, data_dir), changes)
+    return job.backfill(_feed(spark, data_dir), Replay(changes))
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +81,4 @@ def stream_quoted_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(inputs.feed(spark, data_dir), inputs.arrival())
+    return Replay(slices(inputs.feed(spark, data_dir), inputs.arrival(), BATCHES))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from palaver.files import URI_PREFIX, copy_files, file_type, list_files
 from palaver.operators.ordering import Ordering
+from palaver.session import listing_settings, unless_set
 from palaver.workspace import qualified, scratch_folder
 
 # Paths that Spark's file sources pass over or cannot open, such as ``_chat.txt``.
@@ -42,7 +43,8 @@ def read_export_lines(spark: SparkSession, path: str, only: DataFrame | None = N
     ``only`` restricts the result to the files that it lists.
     """
     folder, files = list_exports(spark, path)
-    lines = number_lines(_scan(spark.read, qualified(spark, path), folder), only)
+    with unless_set(spark, listing_settings(spark)):
+        lines = number_lines(_scan(spark.read, qualified(spark, path), folder), only)
 
     # Awkward files are read from copies under plain names, which keep any compression suffix.
     suffix = F.regexp_extract("file", r"\.[a-z0-9]{1,8}\z", 0)
@@ -67,7 +69,8 @@ def stream_export_files(
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     source = qualified(spark, folder)
-    return _scan(reader, source, source)
+    with unless_set(spark, listing_settings(spark)):
+        return _scan(reader, source, source)
 
 
 def number_lines(scanned: DataFrame, only: DataFrame | None = None) -> DataFrame:

@@ -44,10 +44,10 @@ class ColumnMapping:
     strip: bool = True
 
 
-def map_messages(
+def messages_from_table(
     table: DataFrame, mapping: ColumnMapping, users: DataFrame | None = None
 ) -> DataFrame:
-    """The table's messages without ``seq``, which is all that the statistics need.
+    """The table's messages, with each chat numbered from 1 by time (unknown last), then id.
 
     Rows that agree in all mapped columns are copies and count once.
 
@@ -59,7 +59,7 @@ def map_messages(
     Raises:
         ValueError: a mapped column is missing or has the wrong type.
     """
-    rows = _select_mapped(table, mapping, users).distinct()
+    rows = _time_order().with_number(_select_mapped(table, mapping, users).distinct(), "seq")
     if users is not None:
         names = users.selectExpr("user_id AS sender", "display_name")
         rows = rows.join(names, "sender", "left").withColumn("sender", F.col("display_name"))
@@ -78,19 +78,17 @@ def map_messages(
         "text": F.when(F.col("message_type") == mapping.media_type, MEDIA_MARKER).otherwise(text),
         "kind": F.when(is_notification, "notification").otherwise("message"),
     }
-    is_media = (F.col("text") == MEDIA_MARKER).alias("is_media")
-    return rows.withColumns(fields).select("message_id", "chat_id", "sent_at", *fields, is_media)
+    return (
+        rows.withColumns(fields)
+        .withColumn("is_media", F.col("text") == MEDIA_MARKER)
+        .select("message_id", "chat_id", *MESSAGE_COLUMNS)
+    )
 
 
-def messages_from_table(
-    table: DataFrame, mapping: ColumnMapping, users: DataFrame | None = None
-) -> DataFrame:
-    """As ``map_messages``, with each chat numbered from 1 by time (unknown last), then id."""
-    messages = map_messages(table, mapping, users)
+def _time_order() -> Ordering:
     hour = time_slot(F.col("sent_at"), HOUR_SECONDS)
     block = F.coalesce(hour, line_block("message_id") + _UNDATED_BLOCKS, F.lit(2 * _UNDATED_BLOCKS))
-    numbered = Ordering(["chat_id"], ["sent_at", "message_id"], block).with_number(messages, "seq")
-    return numbered.select("message_id", "chat_id", *MESSAGE_COLUMNS)
+    return Ordering(["chat_id"], ["sent_at", "message_id"], block)
 
 
 def _select_mapped(table: DataFrame, mapping: ColumnMapping, users: DataFrame | None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,20 @@ def slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
 
 
 class Replay:
-    """A file stream that receives a table one slice at a time."""
+    """A file stream that receives some batches of rows, one at a time."""
 
-    def __init__(self, table: DataFrame, position: Column, batches: int = 3):
-        self.spark = table.sparkSession
-        self.slices = slices(table, position, batches)
+    def __init__(self, batches: Sequence[DataFrame]):
+        self.batches = batches
+        self.spark = batches[0].sparkSession
         self.folder = scratch_folder(self.spark, "replay")
 
     def stream(self) -> DataFrame:
         """The stream of what has been delivered."""
-        return self.spark.readStream.schema(self.slices[0].schema).parquet(self.folder)
+        return self.spark.readStream.schema(self.batches[0].schema).parquet(self.folder)
 
     def deliver(self, number: int) -> None:
-        """Let one slice arrive."""
-        self.slices[number].write.mode("append").parquet(self.folder)
+        """Let one batch arrive."""
+        self.batches[number].write.mode("append").parquet(self.folder)
 
 
 class UploadReplay(Replay):
@@ -48,4 +50,4 @@ class UploadReplay(Replay):
         return stream_export_files(self.spark, self.folder)
 
     def deliver(self, number: int) -> None:
-        unpack_uploads(self.slices[number], self.folder)
+        unpack_uploads(self.batches[number], self.folder)

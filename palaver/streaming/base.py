@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from palaver.session import listing_settings, unless_set
 from palaver.sinks.tables import Batch, Table, TableSet
 from palaver.sources.replay import Replay
 
@@ -57,7 +57,8 @@ class LiveJob(ABC):
             .option("checkpointLocation", f"{self.tables.folder}/checkpoint")
             .foreachBatch(self._take)
         )
-        with _unless_set(self.spark, STATE_SETTINGS):
+        # A stream keeps the settings that it was started with.
+        with unless_set(self.spark, {**STATE_SETTINGS, **listing_settings(self.spark)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -69,9 +70,9 @@ class LiveJob(ABC):
             query.stop()
 
     def backfill(self, *replays: Replay) -> DataFrame:
-        """Play stored tables through the job, resuming it for each slice; return the result."""
+        """Play stored tables through the job, resuming it for each batch; return the result."""
         streams = [replay.stream() for replay in replays]
-        for number in range(len(replays[0].slices)):
+        for number in range(len(replays[0].batches)):
             for replay in replays:
                 replay.deliver(number)
             self.catch_up(*streams)
@@ -84,16 +85,3 @@ class LiveJob(ABC):
             return
         with self.tables.batch(batch_id) as batch:
             self.update(rows, batch)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those it was started with."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -26,13 +26,13 @@ CHAT_IDS = [1, -7, 0, 2**63 - 1, -(2**63), 2**40, 5, 6]
 NAMES = ["Ann", "ann", "Bo-Li", "+1 555-0100", "Zoë, Jr.", "😀", "～", "", "Notification"]
 TOKENS = (
     "ok|Ok|hello|hello|good|bad|meh|the|darn|darn|Darn|darn!|heck|heck-darn|darn,darn|omitted>"
-    "|<Media||😂|😂😂😂|😊😂|ok😂|😭|😭|😇|😂️|👍|😊😊|a:b|10:30|-|]|why?|?|naïve|naïve"
-    "|привет|你好世界|x\ty|x y|x\u0085y|x |\x00|%s|\\|'|﻿|(a,1)"
+    "|<Media||😂|😂😂😂|😊😂|ok😂|😭|😭|😇|😂\ufe0f|👍|😊😊|a:b|10:30|-|]|why?|?|naïve|nai\u0308ve"
+    "|привет|你好世界|x\ty|x\u00a0y|x\u0085y|x\u2028|\x00|%s|\\|'|\ufeff|(a,1)"
 ).split("|")
 FORWARDED = "this long passage is passed on from chat to chat word for word"
 TIMES = (
     "9:05 AM|9:05 AM|9:06 AM|12:00 AM|12:30 pm|2:30 AM|09:07:33 Pm|21:05|21.05|2:30|0:00|23:59:59"
-    "|9:05 am|24:00|0:10 AM|13:00 PM|9:60|9:05:60|9:5|9:05AM|9.05.33||noon|9:05\u0085"
+    "|9:05\u202fam|24:00|0:10 AM|13:00 PM|9:60|9:05:60|9:5|9:05AM|9.05.33||noon|9:05\u0085"
 ).split("|")
 ODD_DATES = ["03/09/24", "2/30/24", "2/29/23", "13/1/24", "0/0/00", "3/9/4", "12/31/23", "3/9/2024"]
 NOTICES = ["{} added {}", "{} removed {}", "{} joined", "{} left", "{} added {} left", "{} waved"]
@@ -133,12 +133,12 @@ def _export_lines(rng: random.Random) -> list[tuple]:
 
 
 def _export_files(rng: random.Random) -> list[tuple]:
-    texts = [(1, text) for text in (None, "", "﻿", "\n", "﻿﻿note\r\r\n\n", "x ")]
+    texts = [(1, text) for text in (None, "", "\ufeff", "\n", "\ufeff\ufeffnote\r\r\n\n", "x\u2028")]
     for chat_id in CHAT_IDS[:4]:
         lines = _export(rng, 40)
         for start, end in ((0, 25), (0, 25), (15, 45), (5, None)):
             ending = rng.choice(["\n", "\r\n", "\r"])
-            text = rng.choice(["", "﻿"]) + ending.join(lines[start:end])
+            text = rng.choice(["", "\ufeff"]) + ending.join(lines[start:end])
             texts.append((chat_id, text + rng.choice(["", ending])))
     return [
         (number - 3, chat_id, FILE_NAMES[number % len(FILE_NAMES)], _upload_time(rng), text)

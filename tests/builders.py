@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -92,3 +93,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows in sorted order, nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    """Store texts byte for byte under their relative paths."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def files_in(folder: Path) -> dict[str, str]:
+    """The text of every file under a folder, hidden ones included."""
+    paths = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in paths}

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from palaver.plans.definitions import definition
@@ -42,6 +45,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` for all selected tests that use it, with their parameters.
+
+    One small Spark job leaves most cores idle, so several run at a time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {field.type}" for field in table.schema]
 

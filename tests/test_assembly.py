@@ -22,7 +22,7 @@ HEADERS = {
     "1/2/16, 9:05 AM - Ann:": ("9:05 AM", "Ann", "", "message"),
     "1/2/16, 9:05 AM - ": ("9:05 AM", "Notification", "", "notification"),
     "1/2/16, 9:05:33 AM - Ann: hi": ("9:05:33 AM", "Ann", "hi", "message"),
-    "1/2/16, 9.05 -\tAnn\x01: hi \t": ("9.05", "Ann", " hi ", "message"),
+    "1/2/16, 9.05 -\tAnn\x01:\u00a0hi\u2028\t": ("9.05", "Ann", "\u00a0hi\u2028", "message"),
     "1/5/16, works for me": (None, "unavailable", "works for me", "malformed"),
     "1/2/16,": (None, "unavailable", "", "malformed"),
     "1/2/16,-": (None, "unavailable", "-", "malformed"),
@@ -123,7 +123,7 @@ def test_clock_times_are_read_strictly_and_without_a_zone(spark):
     expected = {
         "12:00 AM": (0, 0, 0),
         "12:00 pm": (12, 0, 0),
-        "9:05:33 PM": (21, 5, 33),
+        "9:05:33\u202fPM": (21, 5, 33),
         "21.05": (21, 5, 0),
         # In the session's zone this time does not exist on this day.
         "2:30": (2, 30, 0),
