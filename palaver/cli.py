@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from palaver.incremental.ingest import ExportArchive
@@ -16,6 +17,8 @@ from palaver.sources.lexicon import read_lexicon
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("palaver").setLevel(logging.INFO)
     args.command(args)
 
 

@@ -1,5 +1,5 @@
 """The graphs in a message feed: quote threads, linked chats, and who answers whom.
 
-Iterations are DataFrame joins. Each is written to the shared scratch folder, which keeps plans short
-and lets a job outlive its executors.
+Iterations are DataFrame joins. Each is written to the shared scratch folder, which keeps plans
+short and lets a job outlive its executors.
 """

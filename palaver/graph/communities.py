@@ -13,22 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.graph.forest import find_roots, relabel, union_all
-from palaver.operators.feed import posts
-from palaver.operators.groups import salt, with_group_totals
+from palaver.operators.groups import group_size, look_up, salt, with_group_totals
 from palaver.operators.replies import answers
 from palaver.workspace import materialize, materialize_and_measure
 
 
 def sender_communities(feed: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The community of every sender who answered or was answered, named by its smallest id."""
-    edges = answers(posts(feed)).selectExpr("sender_id AS a", "to_sender_id AS b", "1 AS weight")
+    edges = answers(feed).selectExpr("sender_id AS a", "to_sender_id AS b", "1 AS weight")
     return find_communities(edges, tolerance).withColumnRenamed("node", "sender_id")
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Split an undirected graph ``a, b, weight`` into ``node, community_id, community_size``.
 
-    Merging stops once all proposed merges together would add at most ``tolerance`` to the modularity.
+    Merging stops once all proposals together would add at most ``tolerance`` to the modularity.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
     graph, totals = materialize_and_measure(_merge_parallel(both_ways), volume=F.sum("weight"))
@@ -39,14 +38,18 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
         proposals, totals = materialize_and_measure(_propose(graph, volume), gain=F.sum("gain"))
         if 2 * (totals["gain"] or 0) / volume <= tolerance:
             break
-        merges.append(materialize(_accept(proposals, step)))
+        merges.append(materialize(_accept(proposals, volume, step)))
         graph = materialize(_merge_parallel(relabel(graph, merges[-1], "a", "b")))
 
     roots = find_roots(union_all(merges).withColumnRenamed("root", "parent"))
     labelled = materialize(relabel(nodes, roots, "label"))
-    by_node = salt(edges, "node")
-    named = with_group_totals(labelled, ["label"], by_node, F.min, community_id=F.col("node"))
-    return with_group_totals(named, ["label"], by_node, community_size=F.lit(1)).drop("label")
+    return with_group_totals(
+        labelled,
+        ["label"],
+        salt(edges, "node"),
+        community_id=(F.min, "node"),
+        community_size=group_size(),
+    ).drop("label")
 
 
 def _merge_parallel(edges: DataFrame) -> DataFrame:
@@ -59,27 +62,26 @@ def _propose(graph: DataFrame, volume: int) -> DataFrame:
     # The tie-break is the same from both ends, so the best edge of all is always chosen by both.
     best = (
         graph.where("a != b")
-        .join(degrees, "a")
-        .join(degrees.toDF("b", "target_degree"), "b")
+        .transform(look_up, degrees, "a")
+        .transform(look_up, degrees.toDF("b", "target_degree"), "b")
         .withColumn("gain", F.expr(f"weight - degree * target_degree / {volume}"))
         .where("gain > 0")
         .groupBy("a", "degree")
-        .agg(F.expr("max((gain, xxhash64(a ^ b), least(a, b), b, target_degree)) AS choice"))
-    )
-    return best.where("(degree, xxhash64(a)) < (choice.target_degree, xxhash64(choice.b))").selectExpr(
-        "a AS node", "choice.b AS root", "choice.gain", "degree", f"degree / {volume} AS share"
+        .agg(F.expr("max((gain, xxhash64(a ^ b), b, target_degree)) AS choice"))
     )
+    upward = best.where("(degree, xxhash64(a)) < (choice.target_degree, xxhash64(choice.b))")
+    return upward.selectExpr("a AS node", "choice.b AS root", "choice.gain", "degree")
 
 
-def _accept(proposals: DataFrame, step: int) -> DataFrame:
+def _accept(proposals: DataFrame, volume: int, step: int) -> DataFrame:
     """The proposals that can be carried out at once: stars around communities that stay put."""
     # Joining the same community also joins one another, at a cost that each must be able to bear.
     crowds = proposals.groupBy("root").agg(
-        F.sum("share").alias("crowd"), F.max_by("node", F.struct("gain", "node")).alias("keenest")
+        F.sum("degree").alias("crowd"), F.max_by("node", F.struct("gain", "node")).alias("keenest")
     )
     willing = (
-        proposals.join(crowds, "root")
-        .where("node = keenest OR gain > degree * (crowd - share) / 2")
+        look_up(proposals, crowds, "root")
+        .where(f"node = keenest OR 2 * gain > degree * (crowd - degree) / {volume}")
         .join(proposals.selectExpr("node AS root", "true AS is_restless"), "root", "left")
         # Where the target wants to move on too, a coin decides, so that long chains break up.
         .where(f"is_restless IS NULL OR xxhash64(node, {step}) > 0")

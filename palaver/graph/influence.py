@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.operators.feed import post_order, posts
-from palaver.operators.groups import salt, with_group_totals
+from palaver.operators.groups import group_size, salt, with_group_totals
 from palaver.workspace import materialize, materialize_and_measure
 
 _SENDER = ["chat_id", "sender_id"]
@@ -25,14 +25,14 @@ def sender_influence(
     """
     # Posts that answer nobody have a null target. They make their sender a node all the same.
     edges = (
-        post_order()
+        post_order(feed)
         .with_neighbours(posts(feed), "sender_id")
         .groupBy(*_SENDER, F.expr("nullif(prev.sender_id, sender_id) AS target"))
         .agg(F.count("*").alias("weight"))
     )
     edges = materialize(edges)
     sized, sizes = materialize_and_measure(
-        with_group_totals(edges, ["chat_id"], salt(edges, "sender_id"), n_edges=F.lit(1)),
+        with_group_totals(edges, ["chat_id"], salt(edges, "sender_id"), n_edges=group_size()),
         largest=F.max("n_edges"),
     )
     is_small = F.col("n_edges") <= max_task_edges
@@ -67,7 +67,7 @@ def _rank_with_joins(edges: DataFrame, damping: float, iterations: int) -> DataF
     senders = edges.groupBy(*_SENDER).agg(
         F.expr("sum(weight) FILTER (WHERE target IS NOT NULL) AS outgoing")
     )
-    counted = with_group_totals(senders, ["chat_id"], by_sender, n=F.lit(1))
+    counted = with_group_totals(senders, ["chat_id"], by_sender, n=group_size())
     ranks = materialize(counted.withColumn("influence", 1 / F.col("n")))
     links = materialize(edges.where("target IS NOT NULL").select(*_SENDER, "target", "weight"))
     stranded = F.expr("if(outgoing IS NULL, influence, 0)")
@@ -79,7 +79,7 @@ def _rank_with_joins(edges: DataFrame, damping: float, iterations: int) -> DataF
             .agg(F.expr("sum(influence * weight / outgoing) AS inflow"))
         )
         ranks = materialize(
-            with_group_totals(ranks, ["chat_id"], by_sender, stranded=stranded)
+            with_group_totals(ranks, ["chat_id"], by_sender, stranded=(F.sum, stranded))
             .join(inflows, _SENDER, "left")
             .select(*_SENDER, "outgoing", "n", value.alias("influence"))
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from palaver.graph.forest import find_roots, relabel, union_all
 from palaver.operators.feed import only_posts
-from palaver.operators.groups import salt, with_group_totals
+from palaver.operators.groups import group_size, salt, with_group_totals
 from palaver.workspace import materialize, materialize_and_measure
 
 
@@ -20,14 +20,14 @@ def linked_chats(feed: DataFrame) -> DataFrame:
     members = only_posts(feed).select("sender_id", "chat_id").distinct()
     by_chat = salt(feed, "chat_id")
     members = materialize(
-        with_group_totals(members, ["sender_id"], by_chat, F.min, first_chat=F.col("chat_id"))
+        with_group_totals(members, ["sender_id"], by_chat, first_chat=(F.min, "chat_id"))
     )
     roots = connected_components(members.selectExpr("chat_id AS a", "first_chat AS b"))
     # Every sender is counted in exactly one of their chats.
     chats = members.groupBy("chat_id").agg(F.expr("count_if(chat_id = first_chat) AS n_own"))
     placed = relabel(chats.withColumn("network_id", F.col("chat_id")), roots, "network_id")
     sized = with_group_totals(
-        placed, ["network_id"], by_chat, n_chats=F.lit(1), n_senders=F.col("n_own")
+        placed, ["network_id"], by_chat, n_chats=group_size(), n_senders=(F.sum, "n_own")
     )
     return sized.select("chat_id", "network_id", "n_chats", "n_senders")
 

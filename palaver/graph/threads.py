@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.graph.forest import find_roots
-from palaver.operators.groups import salt, with_group_totals
+from palaver.operators.groups import look_up
 from palaver.workspace import materialize
 
 
@@ -26,4 +26,7 @@ def reply_threads(feed: DataFrame) -> DataFrame:
     threaded = messages.join(roots, "message_id", "left").selectExpr(
         "message_id", "chat_id", "nvl(root, message_id) AS root_id", "nvl(depth, 0) AS depth"
     )
-    return with_group_totals(threaded, ["root_id"], salt(feed, "message_id"), thread_size=F.lit(1))
+    sizes = roots.groupBy(F.col("root").alias("root_id")).agg(F.count("*").alias("n_replies"))
+    return look_up(threaded, sizes, "root_id").selectExpr(
+        *threaded.columns, "1 + nvl(n_replies, 0) AS thread_size"
+    )

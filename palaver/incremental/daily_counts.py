@@ -25,7 +25,7 @@ class DailyCounts:
         self.tables = TableSet(spark, folder, TABLES)
 
     def add(self, feed: DataFrame, batch_id: object) -> None:
-        """Count the messages of a batch that no earlier batch held, and upsert the days they touch."""
+        """Count the messages that no earlier batch held, and upsert the days that they touch."""
         if self.tables.has_batch(batch_id):
             return
         arrived = feed.select(

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.operators.feed import only_texts
@@ -20,7 +20,7 @@ FEATURE_PATTERN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
 def rated_texts(feed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each text message once, with the ``mood`` and ``held_out`` flag of its rating, if it has one."""
+    """Each text message once, with the ``mood`` and ``held_out`` flag of its rating, if any."""
     texts = only_texts(feed).select("message_id", "chat_id", "body").dropDuplicates(["message_id"])
     return texts.join(labels, "message_id", "left")
 
@@ -37,7 +37,7 @@ class MoodModel:
         label = F.array_position(F.lit(list(MOODS)), F.col("mood")) - 1
         training = texts.where("NOT held_out").select("body", label.alias("label"))
         # One blank text per mood smooths the priors, and keeps a mood that nobody was rated with.
-        blanks = texts.sparkSession.range(0, len(MOODS), 1, 1).selectExpr("'' AS body", "id AS label")
+        blanks = texts.sparkSession.range(len(MOODS)).selectExpr("'' AS body", "id AS label")
         stages = [
             RegexTokenizer(inputCol="body", outputCol="parts", pattern=FEATURE_PATTERN, gaps=False),
             HashingTF(inputCol="parts", outputCol="features", numFeatures=n_features, binary=True),
@@ -72,7 +72,7 @@ class MoodModel:
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the held-out messages, the ``accuracy`` on them, and that of the commonest mood."""
     return (
-        predictions.where(F.col("held_out") & F.col("mood").isin(*MOODS))
+        _held_out(predictions)
         .groupBy("mood")
         .agg(F.count("*").alias("n"), F.expr("count_if(predicted = mood) AS n_right"))
         .selectExpr(
@@ -81,3 +81,13 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
             "max(n) / sum(n) AS baseline",
         )
     )
+
+
+def held_out_confusion(predictions: DataFrame) -> DataFrame:
+    """How many held-out messages of each rated ``mood`` got each prediction, and their share."""
+    counts = _held_out(predictions).groupBy("mood", "predicted").agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("mood")))
+
+
+def _held_out(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.col("held_out") & F.col("mood").isin(*MOODS))

@@ -33,13 +33,13 @@ def sender_style_clusters(
     habits, measured = materialize_and_measure(
         habits,
         **{f"mean_{i}": F.expr(f"avg({value})") for i, value in enumerate(FEATURES)},
-        **{f"spread_{i}": F.expr(f"nvl(stddev_pop({value}), 0)") for i, value in enumerate(FEATURES)},
+        **{f"spread_{i}": F.expr(f"stddev_pop({value})") for i, value in enumerate(FEATURES)},
     )
     # A feature that is the same for everyone tells no one apart.
     standardised = [
         (F.expr(value) - measured[f"mean_{i}"]) / measured[f"spread_{i}"]
         for i, value in enumerate(FEATURES)
-        if measured[f"spread_{i}"] > 1e-12
+        if (measured[f"spread_{i}"] or 0) > 1e-12
     ]
     if not standardised:
         return habits.withColumn("cluster", F.lit(0))

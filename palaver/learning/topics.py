@@ -29,14 +29,15 @@ class TopicOptions:
         max_terms: the size of the vocabulary, which takes the terms found in the most documents.
             Every task holds ``topics * max_terms`` weights.
         iterations: the steps of online variational Bayes.
-        batch_documents: the documents per step. A large corpus takes more, so that the steps
-            together draw as many documents as there are.
+        passes: how often the steps together draw each document, on average and at least.
+        batch_documents: the fewest documents that a step draws, if there are that many.
     """
 
     topics: int = 10
     seed: int = 42
     max_terms: int = 1 << 18
-    iterations: int = 30
+    iterations: int = 15
+    passes: float = 3.0
     batch_documents: int = 2000
 
 
@@ -81,12 +82,12 @@ class TopicModel:
         )
 
     def gists(self) -> DataFrame:
-        """Each topic's five weightiest terms, joined by spaces."""
+        """Each topic's five weightiest terms, joined by spaces: one row per topic."""
         gist = F.expr("array_join(sort_array(collect_list((rank, term))).term, ' ') AS gist")
         return self.terms(GIST_TERMS).groupBy("topic").agg(gist)
 
     def mixtures(self, documents: DataFrame) -> DataFrame:
-        """Each document's ``n_terms`` and topic ``shares``, null if the model knows none of its terms."""
+        """Each document's ``n_terms`` and topic ``shares``, null if no term of it is known."""
         vectors = _vectors(documents, self.vocabulary, self.lda.vocabSize())
         shares = F.when(F.col("n_known") > 0, vector_to_array(F.col("topicDistribution")))
         return self.lda.transform(vectors).select(*DOCUMENT, "n_terms", shares.alias("shares"))
@@ -103,7 +104,7 @@ class TopicModel:
             .select("chat_id", "n_terms", F.posexplode(shares).alias("topic", "share"))
             .groupBy("chat_id", "topic")
             .agg(F.expr("sum(n_terms) AS total"), F.expr("sum(share * n_terms) AS weighted"))
-            .join(self.gists(), "topic")
+            .join(F.broadcast(self.gists()), "topic")
             .selectExpr("chat_id", "topic", "total AS n_terms", "weighted / total AS share", "gist")
         )
 
@@ -114,7 +115,7 @@ class TopicModel:
             materialize(self.mixtures(documents))
             .withColumn("share", F.array_max("shares"))
             .withColumn("topic", F.expr("int(array_position(shares, share)) - 1"))
-            .join(self.gists(), "topic", "left")
+            .join(F.broadcast(self.gists()), "topic", "left")
             .select(*DOCUMENT, "n_terms", "topic", "share", "gist")
         )
 
@@ -170,11 +171,12 @@ def _fit_sizes(
         blank = ("id AS chat_id", "date(NULL) AS day", "'' AS term", "id AS n")
         documents, n_terms = documents.sparkSession.range(1).selectExpr(*blank), 1
     vectors = _vectors(documents, vocabulary, n_terms)
-    rate = min(1.0, max(options.batch_documents / vectors.count(), 1 / options.iterations))
-    # The optimizer samples partition by partition, so a fixed layout makes the seed mean something.
-    corpus = vectors.repartition(shuffle_partitions(vectors), *DOCUMENT).sortWithinPartitions(
-        *DOCUMENT
-    )
+    n_documents = vectors.count()
+    rate = min(1.0, max(options.batch_documents / n_documents, options.passes / options.iterations))
+    # Every partition returns a whole matrix of weights in each step, so none should be small. The
+    # optimizer samples partition by partition, so a fixed layout also makes the seed repeatable.
+    partitions = min(1 + n_documents // options.batch_documents, shuffle_partitions(vectors))
+    corpus = vectors.repartition(partitions, *DOCUMENT).sortWithinPartitions(*DOCUMENT)
     estimator = LDA(
         seed=options.seed, maxIter=options.iterations, subsamplingRate=rate, learningOffset=1.0
     )
@@ -203,6 +205,7 @@ def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFram
     """
     spark = documents.sparkSession
     known = "collect_list((term_id, double(n) AS n)) FILTER (WHERE term_id IS NOT NULL)"
+    sparse = f"(0Y AS type, {size} AS size, known.term_id AS indices, known.n AS values)"
     rows = (
         documents.join(vocabulary, "term", "left")
         .groupBy(*DOCUMENT)
@@ -211,10 +214,10 @@ def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFram
             *DOCUMENT,
             "n_terms",
             "size(known) AS n_known",
-            f"(0Y AS type, {size} AS size, known.term_id AS indices, known.n AS values) AS features",
+            f"{sparse} AS features",
         )
     )
-    path = f"{scratch_folder(spark, 'vectors')}/rows"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema[:-1].add("features", VectorUDT())).parquet(path)
 

@@ -31,7 +31,10 @@ def smiley_taught_word_scores(
         .agg(F.sum("polarity").alias("lean"))
         .where("lean != 0")
     )
-    tallies = {"n_positive": F.expr("count_if(lean > 0)"), "n_negative": F.expr("count_if(lean < 0)")}
+    tallies = {
+        "n_positive": F.expr("count_if(lean > 0)"),
+        "n_negative": F.expr("count_if(lean < 0)"),
+    }
     labelled, totals = materialize_and_measure(
         texts.join(labels, ["chat_id", "seq"]).select("text", "lean"), **tallies
     )
@@ -55,10 +58,11 @@ def lexicon_suggestions(
 ) -> DataFrame:
     """Up to ``k`` unlisted terms that are used like the flagged ones, the most certain first.
 
-    Flagged words keep each other's company. From the listed terms and from all others, the job learns
-    how likely a message of a given length is to hold another flagged word as well. Each message of
-    an unlisted term is then evidence for one kind or the other, as in naive Bayes. Judging by length
-    keeps the words of long messages, which hold a bit of everything, from looking guilty.
+    Flagged words keep each other's company. From the listed terms and from all others, the job
+    learns how likely a message of a given length is to hold another flagged word as well. Each
+    message of an unlisted term is then evidence for one kind or the other, as in naive Bayes.
+    Comparing like lengths keeps the words of long messages, which hold a bit of everything, from
+    looking guilty.
 
     Returns:
         ``rank, term, n_messages, n_with_flagged``, the ``log_odds`` of being used like a listed

@@ -51,7 +51,7 @@ def daily_activity(messages: DataFrame, peak_floor: int = 10, peak_factor: int =
 
 
 def weekday_hour_activity(messages: DataFrame) -> DataFrame:
-    """Messages per weekday (1 is Monday) and hour for each chat and sender, with the peak marked."""
+    """Messages per weekday (1 is Monday) and hour of each chat and sender, and the peak."""
     slots = timed_messages(messages).selectExpr(
         *SCOPE_KEYS, "weekday(date(sent_at)) + 1 AS weekday", "hour(sent_at) AS hour"
     )

@@ -16,7 +16,7 @@ from palaver.operators.ordering import Ordering, line_block
 
 
 def export_audit(lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Per export: how its lines classify, its impossible and backward dates and its missing lines."""
+    """Per export: how its lines classify, its bad and backward dates, and its missing lines."""
     ordering = Ordering.by_line("chat_id", position="line_no")
     marks = _read_lines(lines, export_format).selectExpr(
         "chat_id",
@@ -48,14 +48,13 @@ def doubtful_lines(
     """The lines to quarantine, each with the first ``reason`` that applies.
 
     ``no_header``: its export has no header at all. ``preamble``: it precedes the first header.
-    ``malformed``: it is a header of that kind. ``bad_date``: it is a header with an impossible date.
+    ``malformed``: it is a header of that kind. ``bad_date``: it is a header without a real date.
     """
     placed = with_group_totals(
         _read_lines(lines, export_format),
         [key],
         line_block("line_no"),
-        combine=F.min,
-        first_header=F.expr("if(is_header, line_no, NULL)"),
+        first_header=(F.min, F.expr("if(is_header, line_no, NULL)")),
     )
     reason = """CASE WHEN first_header IS NULL THEN 'no_header'
                      WHEN NOT is_header THEN 'preamble'

@@ -41,10 +41,10 @@ def gather_scopes(messages: DataFrame, **lists: Column) -> DataFrame:
         .where("is_whole")
     )
     values = (value.alias(name) for name, value in lists.items())
-    return (
-        in_both_scopes(blocked.repartition(*BLOCK_KEYS).select(*BLOCK_KEYS, "sender", *values))
-        .groupBy(*BLOCK_KEYS, "sender")
-        .agg(*(F.collect_list(name).alias(name) for name in lists))
+    rows = (
+        blocked.repartition(*BLOCK_KEYS)
         .join(whole, list(BLOCK_KEYS), "left")
-        .withColumn("is_whole", F.col("is_whole").isNotNull())
+        .select(*BLOCK_KEYS, F.expr("is_whole IS NOT NULL AS is_whole"), "sender", *values)
     )
+    gathered = (F.collect_list(name).alias(name) for name in lists)
+    return in_both_scopes(rows).groupBy(*BLOCK_KEYS, "is_whole", "sender").agg(*gathered)

@@ -59,7 +59,7 @@ def conversation_sessions(feed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
 
 def conversation_roles(feed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per chat and sender: sessions joined, started, ended and held alone, and their turns."""
-    order, sent_at = post_order(), F.col("sent_at")
+    order, sent_at = post_order(feed), F.col("sent_at")
     opens = _is_pause(F.col("prev.sent_at"), sent_at, gap_minutes)
     marked = order.with_neighbours(posts(feed), "sender_id", "sent_at").select(
         *order.keys,
@@ -92,7 +92,7 @@ def question_wait_times(feed: DataFrame, patience_hours: int = 24) -> DataFrame:
 
     A question is left hanging if there is no such post within ``patience_hours``.
     """
-    order = post_order()
+    order = post_order(feed)
     is_question = strip_blanks("body").endswith("?").alias("is_question")
     # The answer is the post that follows the next change of sender, so other posts don't matter.
     relevant = (

@@ -88,7 +88,8 @@ def count_contenders(
 
     entries = _unpack(blocks.withColumn("tokens", tally(tokens)), lists)
     if "flagged_word" in limits:
-        entries = mark_flagged(entries, lexicon, "item").where("is_flagged OR stat != 'flagged_word'")
+        entries = mark_flagged(entries, lexicon, "item")
+        entries = entries.where("is_flagged OR stat != 'flagged_word'")
     return _add_up(entries)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palaver.functions.clock import HOUR_SECONDS, time_slot
 from palaver.operators.ordering import Ordering
 
 POST_COLUMNS = ("message_id", "chat_id", "sender_id", "sent_at")
@@ -35,10 +34,9 @@ def posts(feed: DataFrame, *columns: Column | str) -> DataFrame:
     return only_posts(feed).select(*POST_COLUMNS, *columns).dropDuplicates(["message_id"])
 
 
-def post_order() -> Ordering:
-    """A chat's posts by time, then id, in blocks of an hour."""
-    hour = time_slot(F.col("sent_at"), HOUR_SECONDS)
-    return Ordering(["chat_id"], ["sent_at", "message_id"], hour)
+def post_order(feed: DataFrame) -> Ordering:
+    """The order of a chat's posts: by time, then id."""
+    return Ordering.by_range(only_posts(feed), ["chat_id"], ["sent_at", "message_id"])
 
 
 def is_late() -> Column:

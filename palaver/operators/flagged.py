@@ -50,10 +50,9 @@ def flagged_messages_in_context(messages: DataFrame, lexicon: DataFrame) -> Data
             F.first("context").alias("context"),
         )
     )
-    neighbours = (f"context.{side}_{part}" for side in ("prev", "next") for part in ("sender", "text"))
-    return hits.select(
-        "chat_id", "seq", "context.sender", "context.text", "n_hits", "first_word", *neighbours
-    )
+    first = ["chat_id", "seq", "sender", "text", "n_hits", "first_word"]
+    neighbours = ["prev_sender", "prev_text", "next_sender", "next_text"]
+    return hits.select("*", "context.*").select(*first, *neighbours)
 
 
 def missed_flagged_variants(messages: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def parse_regional_exports(
     if export_format is not None:
         return assemble_messages(lines, export_format)
     dated, votes = _votes(lines)
-    labelled = with_group_totals(dated, ["chat_id"], line_block("line_no"), **votes).selectExpr(
+    sums = {name: (F.sum, vote) for name, vote in votes.items()}
+    labelled = with_group_totals(dated, ["chat_id"], line_block("line_no"), **sums).selectExpr(
         "chat_id", "line_no", "line", f"{_BRACKETED} AS bracketed", f"{_DAY_FIRST} AS day_first"
     )
     return assemble_messages(labelled, _DetectedFormat())

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Aggregate = Callable[[Column | str], Column]
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -31,26 +33,37 @@ def salt(rows: DataFrame, column: str) -> Column:
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    piece: Column,
-    combine: Callable[[Column | str], Column] = F.sum,
-    **values: Column,
+    rows: DataFrame, keys: Sequence[str], piece: Column, **totals: tuple[Aggregate, Column | str]
 ) -> DataFrame:
-    """Give each row the totals of ``values`` over its whole group. Keys may be null.
+    """Give each row aggregates over its whole group, such as ``size=(F.sum, "n")``.
 
     A window, or a join on the keys, would take a group to one task. Here each ``piece`` of a group
-    is totalled, only those subtotals meet, and the result is joined back piece by piece. The rows
-    are read twice. ``combine`` may be any aggregate that applies to its own results, like ``min``.
+    is aggregated, only those subtotals meet, and the result is joined back piece by piece. So an
+    aggregate must apply to its own results, like ``sum``, ``min`` or ``max``. The rows are read
+    twice. Keys may be null.
     """
     pieces = rows.withColumn("_piece", F.struct(*keys, piece.alias("piece")))
     group = Window.partitionBy(*(f"_piece.{key}" for key in keys))
-    totals = (
-        pieces.groupBy("_piece")
-        .agg(*(combine(value).alias(name) for name, value in values.items()))
-        .select("_piece", *(combine(name).over(group).alias(name) for name in values))
-    )
-    return pieces.join(totals, "_piece").drop("_piece")
+    per_piece = [combine(value).alias(name) for name, (combine, value) in totals.items()]
+    per_group = [combine(name).over(group).alias(name) for name, (combine, _) in totals.items()]
+    found = pieces.groupBy("_piece").agg(*per_piece).select("_piece", *per_group)
+    return pieces.join(found, "_piece").drop("_piece")
+
+
+def group_size() -> tuple[Aggregate, Column]:
+    """The total that counts a group's rows."""
+    return F.sum, F.lit(1)
+
+
+def look_up(rows: DataFrame, aggregated: DataFrame, *keys: str) -> DataFrame:
+    """Left-join an aggregate by its keys, which may be null, so that Spark can split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
+    on wrapped keys gives the aggregate one, which the plain keys would not.
+    """
+    key = F.struct(*keys)
+    wrapped = aggregated.withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(wrapped, "_key", "left").drop("_key")
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], value: str, **counts: Column) -> DataFrame:

@@ -13,15 +13,24 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from palaver.operators.groups import shuffle_partitions
+
 # A block of an export spans 2 ** 12 line numbers.
 LINE_BLOCK_BITS = 12
 
+# How many ranges a sample is cut into, and how many of its rows lie in each.
+_RANGES_PER_TASK = 8
+_MAX_RANGES = 16384
+_DRAWS = 16
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _BLOCK = "_block"
 
 
 def line_block(line_no: Column | str) -> Column:
     """The block that a line number, or a message's ``seq``, falls in."""
-    return F.shiftright(line_no, LINE_BLOCK_BITS)
+    # Never null, so a join on it adds no filter that would keep branches from sharing a shuffle.
+    return F.coalesce(F.shiftright(line_no, LINE_BLOCK_BITS), F.lit(0))
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,6 +54,33 @@ class Ordering:
         """Rows in the order of their line numbers in an export."""
         return cls(keys, [position], line_block(position))
 
+    @classmethod
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+        """Any order, in blocks of about equal size for rows that are spread like these.
+
+        As in a distributed sort, a small sample, drawn now, chooses the cuts. They fall where the
+        rows are: most groups stay in one block, and even a burst within one instant is split. The
+        sample only shares out the work; no result depends on it.
+        """
+        position = F.struct(*keys, *order)
+        n_ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows), _MAX_RANGES)
+        sample = rows.select(position.alias("at")).orderBy(F.rand(0)).limit(n_ranges * _DRAWS)
+        # A cut is needed only where one group fills the whole range before it.
+        same_group = " AND ".join(f"at.{key} = get(drawn, i - {_DRAWS}).{key}" for key in keys)
+        chosen = sample.selectExpr("sort_array(collect_set(at)) AS drawn").selectExpr(
+            f"filter(drawn, (at, i) -> i % {_DRAWS} = 0 AND {same_group}) AS cuts"
+        )
+        n_cuts, as_text = chosen.select(F.size("cuts"), F.to_json("cuts", _FULL_PRECISION)).first()
+        cuts = F.from_json(F.lit(as_text), chosen.schema["cuts"].dataType, _FULL_PRECISION)
+        # A binary search counts the cuts at or before a row.
+        steps = F.lit([1 << bit for bit in reversed(range(max(n_cuts, 1).bit_length()))])
+        block = F.aggregate(
+            steps,
+            F.lit(0),
+            lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n),
+        )
+        return cls(keys, order, block)
+
     def reversed(self) -> Ordering:
         """The opposite order, in which "earlier" rows are the later ones."""
         return replace(self, descending=not self.descending)

@@ -35,15 +35,16 @@ def message_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def answers(chat_posts: DataFrame, *carried: str) -> DataFrame:
-    """The posts that answer another, with ``to_sender_id`` and their delay in ``seconds``.
+def answers(feed: DataFrame) -> DataFrame:
+    """The posts that answer another, with ``to_sender_id`` and their delay in ``seconds``."""
+    return answers_among(posts(feed), post_order(feed))
 
-    The struct ``prev`` holds the ``carried`` columns of the post that was answered.
-    """
+
+def answers_among(chat_posts: DataFrame, order: Ordering, *carried: str) -> DataFrame:
+    """As ``answers``; the struct ``prev`` holds the ``carried`` columns of the answered post."""
     seconds = seconds_between(F.col("prev.sent_at"), F.col("sent_at"))
     return (
-        post_order()
-        .with_neighbours(chat_posts, "sender_id", "sent_at", *carried)
+        order.with_neighbours(chat_posts, "sender_id", "sent_at", *carried)
         .where("prev.sender_id != sender_id")
         .withColumns({"to_sender_id": F.col("prev.sender_id"), "seconds": seconds})
     )
@@ -55,7 +56,7 @@ def reply_pairs(feed: DataFrame) -> DataFrame:
     n = F.col("n")
     both_ways = Window.partitionBy("chat_id", F.least(*keys[1:]), F.greatest(*keys[1:]))
     by_sender = Window.partitionBy("chat_id", "sender_id")
-    return summarize(answers(posts(feed)), keys, "seconds").select(
+    return summarize(answers(feed), keys, "seconds").select(
         *keys,
         n.alias("n_replies"),
         (F.sum(n).over(both_ways) - n).alias("n_back"),

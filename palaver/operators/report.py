@@ -59,7 +59,9 @@ def render_report(stats: DataFrame, group_flags: DataFrame | bool = False) -> Da
     # A chat has a few dozen rows per sender here, however many messages it holds.
     section = F.array_position(F.lit(list(STATS)), F.col("stat")).cast("int")
     own_row = F.array(F.struct(section.alias("section"), F.col("rank").alias("position")))
-    headings = F.expr(f"transform(sequence(1, {len(HEADINGS)}), n -> (n AS section, 0 AS position))")
+    headings = F.expr(
+        f"transform(sequence(1, {len(HEADINGS)}), n -> (n AS section, 0 AS position))"
+    )
     rows = F.when(F.col("stat") == "media", F.concat(own_row, headings)).otherwise(own_row)
     block = F.dense_rank().over(Window.partitionBy("chat_id").orderBy("sender")) - 1
 

@@ -15,9 +15,9 @@ from palaver.functions.clock import week_of
 from palaver.functions.text import smiley_of, tokens_of
 from palaver.operators.assembly import written_by_people
 from palaver.operators.blocks import BLOCK, with_block
-from palaver.operators.feed import POST_COLUMNS, posts
+from palaver.operators.feed import POST_COLUMNS, post_order, posts
 from palaver.operators.groups import summarize
-from palaver.operators.replies import answers, export_replies
+from palaver.operators.replies import answers_among, export_replies
 from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 
@@ -58,7 +58,8 @@ def scored_tokens(
     """
     tokens = rows.withColumn("word", F.explode_outer(tokens_of("text", options))).drop("text")
     if word_scores is not None:
-        tokens = tokens.join(word_scores.where("word != ''").select("word", "score"), "word", "left")
+        rated = word_scores.where("word != ''").select("word", "score")
+        tokens = tokens.join(rated, "word", "left")
     if smiley_scores is not None:
         tokens = tokens.withColumn("smiley", smiley_of(F.col("word"), options))
         tokens = tokens.join(smiley_scores.select("smiley", "polarity"), "smiley", "left")
@@ -188,7 +189,7 @@ def reply_delay_by_tone(feed: DataFrame, word_scores: DataFrame) -> DataFrame:
         .groupBy(*POST_COLUMNS)
         .agg(_tone(F.sum("score")).alias("tone"))
     )
-    answered = answers(toned, "tone").selectExpr(
+    answered = answers_among(toned, post_order(feed), "tone").selectExpr(
         "chat_id", "prev.tone", "prev.tone = tone AS kept", "seconds"
     )
     return summarize(answered, ["chat_id", "tone"], "seconds", n_kept=F.col("kept")).selectExpr(

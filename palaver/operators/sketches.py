@@ -67,7 +67,7 @@ def approx_reply_delay_quantiles(feed: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of answer delays per chat, and overall (null chat)."""
     quantiles = f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS q"
     return (
-        answers(posts(feed))
+        answers(feed)
         .rollup("chat_id")
         .agg(F.count("*").alias("n_replies"), F.expr(quantiles))
         .selectExpr("chat_id", "n_replies", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
@@ -75,7 +75,7 @@ def approx_reply_delay_quantiles(feed: DataFrame) -> DataFrame:
 
 
 def approx_frequent_words(feed: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """Per month, every word with at least ``min_share`` of all words, and none with under half that.
+    """Per month, every word with at least ``min_share`` of all words, and none below half that.
 
     Each task keeps one frequent-items sketch per month. A sketch that tracks ``m`` words misjudges
     a count by at most ``3.5 / m`` of the total, which here is below a quarter of ``min_share``.

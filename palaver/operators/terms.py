@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from palaver.functions.clock import week_of
 from palaver.functions.text import terms_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.groups import salt, top_k, with_group_totals
+from palaver.operators.groups import look_up, top_k
 from palaver.workspace import materialize
 
 
@@ -33,7 +33,7 @@ def chat_keywords(messages: DataFrame, stop_words: DataFrame, k: int = 10) -> Da
     terms = message_terms(messages, stop_words, "chat_id")
     counts = materialize(terms.groupBy("chat_id", "term").agg(F.count("*").alias("n")))
     all_chats = counts.select(F.count_distinct("chat_id")).scalar()
-    spread = with_group_totals(counts, ["term"], salt(counts, "chat_id"), n_chats=F.lit(1))
+    spread = look_up(counts, counts.groupBy("term").agg(F.count("*").alias("n_chats")), "term")
     scored = spread.withColumn("score", F.col("n") * F.ln(all_chats / F.col("n_chats")))
     # Scores that differ only by floating-point noise tie, and fall back on the term.
     ranked = top_k(scored, ["chat_id"], [F.round("score", 9).desc(), "term"], k)

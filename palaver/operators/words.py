@@ -11,10 +11,9 @@ from palaver.operators.assembly import written_by_people
 from palaver.operators.blocks import gather_scopes
 from palaver.operators.counting import TOKEN_STATS, count_items, count_listed, rank_items
 from palaver.operators.flagged import mark_flagged
-from palaver.operators.groups import salt, top_k, with_group_totals
+from palaver.operators.groups import look_up, top_k
 from palaver.operators.scopes import SCOPE_KEYS, with_scope
 from palaver.options import DEFAULT_OPTIONS, StatOptions
-from palaver.workspace import materialize
 
 
 def tokenize(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -36,22 +35,23 @@ def message_tokens(
 
 def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every word of every chat and sender: occurrences, messages holding it and share of words."""
+    blocks = gather_scopes(messages, words=words_of("text", options)).withColumn(
+        "total", F.size(F.flatten("words"))
+    )
     # Both tallies list the same words in the same order.
     occurrences = tally(F.flatten("words"))
     holders = tally(F.flatten(F.transform("words", F.array_distinct)))
     both = F.zip_with(occurrences, holders, lambda a, b: F.struct(a.item, a.n, b.n.alias("m")))
-    counts = materialize(
-        gather_scopes(messages, words=words_of("text", options))
-        .select(*SCOPE_KEYS, "is_whole", F.size(F.flatten("words")).alias("total"), both.alias("both"))
-        .selectExpr("* EXCEPT (both)", "inline_outer(both) AS (word, n, n_messages)")
-        .where("word IS NOT NULL")
+    counts = blocks.select(
+        *SCOPE_KEYS, "is_whole", "total", F.inline(both).alias("word", "n", "n_messages")
     )
-    split = (
+    split_counts = (
         counts.where("NOT is_whole")
         .groupBy(*SCOPE_KEYS, "word")
         .agg(F.sum("n").alias("n"), F.sum("n_messages").alias("n_messages"))
     )
-    split = with_group_totals(split, SCOPE_KEYS, salt(split, "word"), total=F.col("n"))
+    split_totals = blocks.where("NOT is_whole").groupBy(*SCOPE_KEYS).agg(F.expr("sum(total) total"))
+    split = look_up(split_counts, split_totals, *SCOPE_KEYS)
     together = counts.where("is_whole").select(split.columns).unionByName(split)
     return with_scope(together.selectExpr("* EXCEPT (total)", "n / total AS share"))
 
@@ -59,9 +59,9 @@ def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIO
 def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The most used pairs of adjacent words per chat and sender, as many as the top words."""
     blocks = gather_scopes(messages, words=words_of("text", options))
-    pairs = "transform(slice(own, 2, size(own)), (word, i) -> concat(own[i], ' ', word))"
-    limit = options.limit("word")
-    counts = count_listed(blocks, "pair", F.expr(f"flatten(transform(words, own -> {pairs}))"), limit)
+    of_message = "transform(slice(own, 2, size(own)), (word, i) -> concat(own[i], ' ', word))"
+    pairs, limit = F.expr(f"flatten(transform(words, own -> {of_message}))"), options.limit("word")
+    counts = count_listed(blocks, "pair", pairs, limit)
     return with_scope(rank_items(counts, {"pair": limit}).drop("stat"))
 
 
@@ -82,7 +82,7 @@ def corpus_top_items(
 
 
 def forwarded_texts(messages: DataFrame, min_length: int = 50) -> DataFrame:
-    """Long texts found word for word in several chats: their reach, and where they first appeared."""
+    """Long texts found word for word in several chats: their reach, and their first sighting."""
     long_texts = written_by_people(messages).where(
         ~F.col("is_media") & (F.length("text") >= min_length)
     )

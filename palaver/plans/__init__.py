@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of input tables. Each takes ``(spark, data_dir)``.
 
 A job wires the tables to the library's operators and returns a DataFrame. Jobs that store files,
-tables or models put them in a scratch folder; call the underlying operator to choose the place.
+tables or models put them in a new folder under ``spark.checkpoint.dir``; call the underlying
+operator to choose the place.
 
 Where SQL can state a job's result, a ``.sql`` file of the same name lies beside the job. It is an
 independent definition in DuckDB's dialect, which the tests compare the job with.

@@ -6,5 +6,6 @@ WITH counts AS (
     GROUP BY chat_id, weekday, hour, ROLLUP (sender)
 )
 SELECT *, n / sum(n) OVER (PARTITION BY chat_id, sender) AS share,
-       row_number() OVER (PARTITION BY chat_id, sender ORDER BY n DESC, weekday, hour) = 1 AS is_peak
+       row_number() OVER (PARTITION BY chat_id, sender
+                          ORDER BY n DESC, weekday, hour) = 1 AS is_peak
 FROM counts

@@ -12,19 +12,19 @@ from palaver.incremental.reexports import ChatHistory
 from palaver.plans import inputs
 from palaver.sources.replay import slices
 from palaver.sources.tables import read_table
-from palaver.workspace import scratch_folder
+from palaver.workspace import result_folder
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of uploads loaded into a message table, with doubtful lines quarantined."""
-    archive = ExportArchive(spark, scratch_folder(spark, "archive"))
+    archive = ExportArchive(spark, result_folder(spark, "archive"))
     archive.load(inputs.upload_folder(spark, data_dir))
     return archive.messages().drop("file")
 
 
 def merge_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping exports merged into one history that holds each message once."""
-    history = ChatHistory(spark, scratch_folder(spark, "history"))
+    history = ChatHistory(spark, result_folder(spark, "history"))
     uploads = read_table(spark, data_dir, "export_files")
     for number, batch in enumerate(slices(uploads, F.col("upload_id"), 2)):
         history.merge(batch, number)
@@ -33,7 +33,7 @@ def merge_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_message_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed after all its edits and deletions."""
-    stored = EditedMessages(spark, scratch_folder(spark, "messages"))
+    stored = EditedMessages(spark, result_folder(spark, "messages"))
     stored.load(inputs.feed(spark, data_dir), "messages")
     changes = read_table(spark, data_dir, "message_edits")
     for number, batch in enumerate(slices(changes, F.col("edit_id"), 2)):
@@ -43,7 +43,7 @@ def apply_message_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts per chat and sender, updated in the order of arrival."""
-    daily = DailyCounts(spark, scratch_folder(spark, "daily-counts"))
+    daily = DailyCounts(spark, result_folder(spark, "daily-counts"))
     for number, batch in enumerate(slices(inputs.feed(spark, data_dir), inputs.arrival(), 3)):
         daily.add(batch, number)
     return daily.counts()

@@ -45,7 +45,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder with every uploaded export as a file."""
-    folder = scratch_folder(spark, "uploads")
+    folder = scratch_folder(spark)
     unpack_uploads(read_table(spark, data_dir, "export_files"), folder)
     return folder
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from palaver.learning import mood, styles, topics, word_lists
 from palaver.plans import inputs
 from palaver.sources.tables import read_table
-from palaver.workspace import materialize, scratch_folder
+from palaver.workspace import materialize, result_folder, store
 
 FIRST_SCORED_DAY = date(2024, 7, 1)
 
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten topics learned from all chat days, each shown by its main terms."""
     model = topics.TopicModel.fit(_chat_days(spark, data_dir))
-    model.save(scratch_folder(spark, "topics"))
+    model.save(result_folder(spark, "topics"))
     return model.terms()
 
 
@@ -33,7 +33,7 @@ def chat_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main topic of each newer chat day, by a model saved from the older ones."""
-    documents, folder = _chat_days(spark, data_dir), scratch_folder(spark, "topics")
+    documents, folder = _chat_days(spark, data_dir), result_folder(spark, "topics")
     is_new = F.col("day") >= FIRST_SCORED_DAY
     topics.TopicModel.fit(documents.where(~is_new)).save(folder)
     return topics.TopicModel.load(spark, folder).main_topics(documents.where(is_new))
@@ -46,16 +46,20 @@ def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mood_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of every text message, by a model that is saved with its held-out accuracy."""
-    labels = read_table(spark, data_dir, "mood_labels")
-    texts = materialize(mood.rated_texts(inputs.feed(spark, data_dir), labels))
-    model, folder = mood.MoodModel.fit(texts), scratch_folder(spark, "mood")
+    texts = _rated_texts(spark, data_dir)
+    model, folder = mood.MoodModel.fit(texts), result_folder(spark, "mood-model")
     model.save(folder)
-    quality = mood.held_out_accuracy(model.predict(texts.where("held_out")))
-    quality.write.json(f"{folder}/accuracy")
-    logger.info("mood model and its held-out accuracy saved in %s", folder)
+    accuracy = mood.held_out_accuracy(model.predict(texts.where("held_out")))
+    logger.info("mood model: %s", store(accuracy, f"{folder}/accuracy").first().asDict())
     return model.predict(texts.drop("mood"))
 
 
+def mood_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which moods the model mistakes for which, on the held-out ratings."""
+    texts = _rated_texts(spark, data_dir)
+    return mood.held_out_confusion(mood.MoodModel.fit(texts).predict(texts.where("held_out")))
+
+
 def smiley_taught_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment word list in the chats' own slang, with smileys as labels."""
     return word_lists.smiley_taught_word_scores(
@@ -82,3 +86,8 @@ def sender_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chat_days(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words = read_table(spark, data_dir, "stop_words")
     return topics.chat_days(inputs.messages(spark, data_dir), stop_words)
+
+
+def _rated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "mood_labels")
+    return materialize(mood.rated_texts(inputs.feed(spark, data_dir), labels))

@@ -10,7 +10,7 @@ from palaver.sources import mapping
 from palaver.sources.export_files import read_export_lines
 from palaver.sources.tables import read_table
 from palaver.sources.uploads import with_upload_columns
-from palaver.workspace import scratch_folder
+from palaver.workspace import result_folder, store
 
 
 def assemble_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,7 @@ def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored quarantine of the lines that the parser drops or cannot fully read."""
     doubtful = audit.doubtful_lines(inputs.lines(spark, data_dir))
-    path = f"{scratch_folder(spark, 'quarantine')}/lines"
-    doubtful.write.parquet(path)
-    return spark.read.schema(doubtful.schema).parquet(path)
+    return store(doubtful, result_folder(spark, "quarantine"))
 
 
 def detect_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ def chat_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return participants.chat_overview(inputs.messages(spark, data_dir), chats)
 
 
+def chat_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster of each chat in report order, from its headers alone."""
+    return participants.participants(inputs.messages(spark, data_dir))
+
+
 def participant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chat's senders in report order, with their totals."""
     lexicon = inputs.lexicon(spark, data_dir)

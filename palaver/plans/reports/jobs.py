@@ -15,7 +15,7 @@ from palaver.sinks.exports import EXPORT_SUFFIX, write_exports
 from palaver.sources.export_files import read_export_lines
 from palaver.sources.tables import read_table
 from palaver.sources.uploads import with_upload_columns, with_upload_path
-from palaver.workspace import materialize, scratch_folder
+from palaver.workspace import materialize, result_folder
 
 
 def render_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def render_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a folder of export files to one report file each, returned as read back."""
     uploads = with_upload_path(read_table(spark, data_dir, "export_files"))
-    output_folder = scratch_folder(spark, "reports")
+    output_folder = result_folder(spark, "reports")
     written = reports.write_export_reports(
         spark,
         inputs.upload_folder(spark, data_dir),
@@ -45,7 +45,7 @@ def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report file per chat, written in two sittings and returned as read back."""
     stats = materialize(chat_stats(spark, data_dir))
-    chats, folder = read_table(spark, data_dir, "chats"), scratch_folder(spark, "reports")
+    chats, folder = read_table(spark, data_dir, "chats"), result_folder(spark, "reports")
     reports.write_chat_reports(stats, folder, chats, waves=2, stop_after=1)
     reports.write_chat_reports(stats, folder, chats)
     found = (
@@ -60,7 +60,7 @@ def write_reports_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chats of other apps written as export files, returned as their lines."""
-    folder = scratch_folder(spark, "exports")
+    folder = result_folder(spark, "exports")
     write_exports(messages_from_table(spark, data_dir), folder)
     chat_id = F.substring_index("file", EXPORT_SUFFIX, 1).cast("long").alias("chat_id")
     return read_export_lines(spark, folder).select(chat_id, "line_no", "line")

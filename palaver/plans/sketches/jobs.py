@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palaver.operators import sketches
 from palaver.plans import inputs
-from palaver.workspace import materialize
+from palaver.workspace import result_folder, store
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +16,8 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active senders per app, from stored daily sketches."""
-    stored = materialize(sketches.daily_sender_sketches(inputs.feed(spark, data_dir)))
-    return sketches.active_senders(stored)
+    daily = sketches.daily_sender_sketches(inputs.feed(spark, data_dir))
+    return sketches.active_senders(store(daily, result_folder(spark, "daily-sketches")))
 
 
 def approx_reply_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

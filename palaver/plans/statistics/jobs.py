@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palaver.operators import spans, statistics
+from palaver.operators import formats, spans, statistics
 from palaver.plans import inputs
 from palaver.sources.mapping import ColumnMapping, messages_from_table
 from palaver.sources.tables import read_table
+from palaver.workspace import materialize
 
 
 def chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,12 @@ def chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.chat_stats(inputs.messages(spark, data_dir), inputs.lexicon(spark, data_dir))
 
 
+def regional_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statistics with each export read in its own format, so none is lost or misdated."""
+    messages = materialize(formats.parse_regional_exports(inputs.lines(spark, data_dir)))
+    return statistics.chat_stats(messages, inputs.lexicon(spark, data_dir))
+
+
 def app_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics for the chats of other apps, plugged in as a table."""
     users = read_table(spark, data_dir, "app_users")

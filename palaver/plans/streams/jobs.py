@@ -13,7 +13,7 @@ from palaver.streaming.conversations import LiveQuotedReplies, LiveSessions
 from palaver.streaming.exports import LiveMessages, LiveUploadStats
 from palaver.streaming.ingest import LiveFeed
 from palaver.streaming.words import LiveFlaggedAlerts, LiveSenderTotals, LiveTopWords
-from palaver.workspace import scratch_folder
+from palaver.workspace import result_folder
 
 BATCHES = 3
 
@@ -21,62 +21,62 @@ BATCHES = 3
 def stream_assemble_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages assembled while their lines arrive in no particular order."""
     lines = slices(inputs.lines(spark, data_dir), F.hash("chat_id", "line_no"), BATCHES)
-    return LiveMessages(spark, scratch_folder(spark, "messages")).backfill(Replay(lines))
+    return LiveMessages(spark, result_folder(spark, "messages")).backfill(Replay(lines))
 
 
 def stream_upload_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each chat's newest export, as files land in a watched folder."""
     uploads = slices(read_table(spark, data_dir, "export_files"), F.hash("upload_id"), BATCHES)
-    job = LiveUploadStats(spark, scratch_folder(spark, "stats"), inputs.lexicon(spark, data_dir))
+    job = LiveUploadStats(spark, result_folder(spark, "stats"), inputs.lexicon(spark, data_dir))
     return job.backfill(UploadReplay(uploads))
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed message stored once, in the message table or the quarantine."""
-    job = LiveFeed(spark, scratch_folder(spark, "feed"))
+    job = LiveFeed(spark, result_folder(spark, "feed"))
     return job.backfill(_feed(spark, data_dir)).drop("app", "received_at", "reply_to")
 
 
 def stream_counts_with_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message and word totals per sender, as messages, edits and deletions arrive."""
     changes = slices(read_table(spark, data_dir, "message_edits"), F.col("edit_id"), BATCHES)
-    job = LiveSenderTotals(spark, scratch_folder(spark, "totals"))
+    job = LiveSenderTotals(spark, result_folder(spark, "totals"))
     return job.backfill(_feed(spark, data_dir), Replay(changes))
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each chat's five most used words."""
-    job = LiveTopWords(spark, scratch_folder(spark, "board"))
+    job = LiveTopWords(spark, result_folder(spark, "board"))
     return job.backfill(_feed(spark, data_dir))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per chat by sending time, with very late arrivals apart."""
-    job = LiveHourlyActivity(spark, scratch_folder(spark, "hours"))
+    job = LiveHourlyActivity(spark, result_folder(spark, "hours"))
     return job.backfill(_feed(spark, data_dir))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversations, extended and merged as posts arrive out of order."""
-    job = LiveSessions(spark, scratch_folder(spark, "sessions"))
+    job = LiveSessions(spark, result_folder(spark, "sessions"))
     return job.backfill(_feed(spark, data_dir))
 
 
 def stream_flagged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert wherever a sender uses three flagged words within an hour."""
-    job = LiveFlaggedAlerts(spark, scratch_folder(spark, "alerts"), inputs.lexicon(spark, data_dir))
+    job = LiveFlaggedAlerts(spark, result_folder(spark, "alerts"), inputs.lexicon(spark, data_dir))
     return job.backfill(_feed(spark, data_dir))
 
 
 def stream_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest streak, latest streak and longest silence of each chat and sender."""
-    job = LiveStreaks(spark, scratch_folder(spark, "streaks"))
+    job = LiveStreaks(spark, result_folder(spark, "streaks"))
     return job.backfill(_feed(spark, data_dir))
 
 
 def stream_quoted_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies matched to the posts they quote, whichever arrives first."""
-    job = LiveQuotedReplies(spark, scratch_folder(spark, "replies"))
+    job = LiveQuotedReplies(spark, result_folder(spark, "replies"))
     return job.backfill(_feed(spark, data_dir))
 
 

@@ -20,7 +20,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. ``spark-submit`` names the master if not given."""
+    """Start a session, or return the running one. By default ``spark-submit`` names the master."""
     builder = SparkSession.builder.appName("palaver").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -74,7 +74,7 @@ def write_chat_reports(
         waves: into how many jobs to divide the chats.
         stop_after: stop after this many waves, to fit a large run into a window of time.
     """
-    finished = materialize(_report_files(stats.sparkSession, folder))
+    finished = materialize(list_files(stats.sparkSession, folder))
     file = F.concat(F.url_encode(F.col("chat_id").cast("string")), F.lit(f"/{CHAT_REPORT_NAME}"))
     pending = stats.join(finished, file == F.col("file"), "left_anti")
     return sum(
@@ -84,8 +84,9 @@ def write_chat_reports(
 
 
 def read_chat_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports of ``write_chat_reports``, as ``chat_id`` (a string) and ``report``."""
-    return read_text_files(_report_files(spark, folder), folder).selectExpr(
+    """Every file in the folders of ``write_chat_reports``, as ``chat_id`` (text) and ``report``."""
+    files = list_files(spark, folder).where(F.col("file").contains("/"))
+    return read_text_files(files, folder).selectExpr(
         "url_decode(substring_index(file, '/', 1)) AS chat_id", "text AS report"
     )
 
@@ -99,10 +100,6 @@ def report_sizes(stats: DataFrame) -> DataFrame:
     )
 
 
-def _report_files(spark: SparkSession, folder: str) -> DataFrame:
-    return list_files(spark, folder).where(F.col("file").endswith(f"/{CHAT_REPORT_NAME}"))
-
-
 def _write(stats: DataFrame, group_flags: DataFrame | bool, file: Column, folder: str) -> int:
     rows = with_report_text(render_report(stats, group_flags))
     return write_text_files(rows.withColumn("file", file), folder, REPORT_ORDER)

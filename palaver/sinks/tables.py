@@ -6,9 +6,9 @@ one empty marker file::
     <folder>/<table>/<version>/part-*.parquet
     <folder>/batches/<version>.<batch id>
 
-Readers look only at versions that have a marker. So a batch changes all its tables or none, one that
-stopped halfway can be run again, and nothing is ever overwritten or removed. A folder must have one
-writer at a time.
+Readers look only at versions that have a marker. So a batch changes all its tables or none, one
+that stopped halfway can be run again, and nothing is ever overwritten or removed. A folder must
+have one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from palaver.files import open_location
-from palaver.workspace import materialize, qualified
+from palaver.workspace import materialize, qualified, scratch_scope
 
 # Marks a version that holds all rows. Quoting never makes this of a batch id.
 _SNAPSHOT = "@snapshot"
@@ -35,7 +35,7 @@ _SNAPSHOT = "@snapshot"
 class Table:
     """A table's columns in DDL, and its key.
 
-    Without a key, batches append. With one, a batch replaces all earlier rows of the keys it writes.
+    Without a key, batches append. With one, a batch replaces all rows of the keys that it writes.
     """
 
     schema: str
@@ -68,7 +68,7 @@ class TableSet:
         versions = self._live_versions(name)
         rows = self.scan(name, versions)
         if keys is not None and versions:
-            wanted = keys.toDF(*(f"_wanted_{column}" for column in keys.columns))
+            wanted = keys.distinct().toDF(*(f"_wanted_{column}" for column in keys.columns))
             matches = " AND ".join(f"{column} <=> _wanted_{column}" for column in keys.columns)
             rows = rows.join(wanted, F.expr(matches), "left_semi")
         key = self.tables[name].key
@@ -102,7 +102,8 @@ class TableSet:
     @contextmanager
     def _version(self, label: str) -> Iterator[Batch]:
         batch = Batch(self, len(self._committed()))
-        yield batch
+        with scratch_scope():
+            yield batch
         if len(self._committed()) != batch.number:
             raise RuntimeError(f"another writer changed {self.folder} meanwhile")
         self._filesystem.create_dir(f"{self._root}/batches")

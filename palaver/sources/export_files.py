@@ -50,7 +50,7 @@ def read_export_lines(spark: SparkSession, path: str, only: DataFrame | None = N
     suffix = F.regexp_extract("file", r"\.[a-z0-9]{1,8}\z", 0)
     awkward = (files if only is None else only).where(F.col("file").rlike(AWKWARD_PATH))
     renamed = awkward.select("file", F.concat(F.sha2("file", 256), suffix).alias("target"))
-    copies = scratch_folder(spark, "exports")
+    copies = scratch_folder(spark)
     if copy_files(renamed, folder, copies):
         copied = number_lines(_scan(spark.read, copies, copies)).withColumnRenamed("file", "target")
         lines = lines.unionByName(copied.join(renamed, "target").drop("target"))

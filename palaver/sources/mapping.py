@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampNTZType, TimestampType
 
-from palaver.functions.clock import HOUR_SECONDS, format_day, format_time, time_slot
+from palaver.functions.clock import format_day, format_time
 from palaver.functions.text import strip_blanks
 from palaver.operators.assembly import MESSAGE_COLUMNS
-from palaver.operators.ordering import Ordering, line_block
+from palaver.operators.ordering import Ordering
 from palaver.options import MEDIA_MARKER, NOTIFICATION_SENDER, UNKNOWN_SENDER
 
-# Added to the blocks of undated messages, so that they follow every hour of the calendar.
-_UNDATED_BLOCKS = 1 << 60
-
 
 @dataclass(frozen=True)
 class ColumnMapping:
@@ -59,7 +56,9 @@ def messages_from_table(
     Raises:
         ValueError: a mapped column is missing or has the wrong type.
     """
-    rows = _time_order().with_number(_select_mapped(table, mapping, users).distinct(), "seq")
+    mapped = _select_mapped(table, mapping, users).selectExpr("*", "sent_at IS NULL AS is_undated")
+    ordering = Ordering.by_range(mapped, ["chat_id"], ["is_undated", "sent_at", "message_id"])
+    rows = ordering.with_number(mapped.distinct(), "seq")
     if users is not None:
         names = users.selectExpr("user_id AS sender", "display_name")
         rows = rows.join(names, "sender", "left").withColumn("sender", F.col("display_name"))
@@ -85,12 +84,6 @@ def messages_from_table(
     )
 
 
-def _time_order() -> Ordering:
-    hour = time_slot(F.col("sent_at"), HOUR_SECONDS)
-    block = F.coalesce(hour, line_block("message_id") + _UNDATED_BLOCKS, F.lit(2 * _UNDATED_BLOCKS))
-    return Ordering(["chat_id"], ["sent_at", "message_id"], block)
-
-
 def _select_mapped(table: DataFrame, mapping: ColumnMapping, users: DataFrame | None) -> DataFrame:
     """Check the mapping against the table, and give the mapped columns their standard names."""
     by_number = users is not None and isinstance(users.schema["user_id"].dataType, IntegralType)

@@ -1,4 +1,4 @@
-"""Play a stored table back in batches, to backfill incremental tables and streams from an archive."""
+"""Play a stored table back in batches, to backfill incremental tables and streams."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ class Replay:
     def __init__(self, batches: Sequence[DataFrame]):
         self.batches = batches
         self.spark = batches[0].sparkSession
-        self.folder = scratch_folder(self.spark, "replay")
+        self.folder = scratch_folder(self.spark)
 
     def stream(self) -> DataFrame:
         """The stream of what has been delivered."""

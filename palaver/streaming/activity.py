@@ -38,7 +38,8 @@ class LiveHourlyActivity(LiveJob):
                 " AS hour_start",
                 "is_late",
                 "msg_type = 'media' AS is_media",
-                "stack(2, true, message_id, false, if(is_late, NULL, sender_id)) AS (is_message, id)",
+                "stack(2, true, message_id, false, if(is_late, NULL, sender_id))"
+                " AS (is_message, id)",
             )
             .where("id IS NOT NULL")
             .dropDuplicates([*_HOUR, "is_message", "id"])

@@ -1,4 +1,4 @@
-"""Follow conversations live: sessions that grow and merge, and replies matched to what they quote."""
+"""Follow conversations live: sessions that grow and merge, and replies to quoted posts."""
 
 from __future__ import annotations
 
@@ -108,7 +108,10 @@ class LiveQuotedReplies(LiveJob):
 
     def _match(self, replies: DataFrame, candidates: DataFrame) -> DataFrame:
         quoted = candidates.selectExpr(
-            "chat_id", "message_id AS quoted_id", "sender_id AS quoted_sender_id", "sent_at AS since"
+            "chat_id",
+            "message_id AS quoted_id",
+            "sender_id AS quoted_sender_id",
+            "sent_at AS since",
         )
         sent_at, since = F.col("sent_at"), F.col("since")
         return (

@@ -1,37 +1,70 @@
-"""Scratch space in the cluster's shared checkpoint folder.
+"""Working space in the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 Intermediate results go there rather than to executor memory or disks, so losing an executor never
-loses them.
+loses them. Only scratch folders that this application made itself are ever removed.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+logger = logging.getLogger(__name__)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that all executors can reach. It is removed when the application ends."""
-    name = f"palaver-{purpose}-{uuid.uuid4().hex}"
-    filesystem, folder = _resolve(spark, f"{_shared_folder(spark)}/{name}")
-    filesystem.mkdirs(folder)
-    filesystem.deleteOnExit(folder)
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
+
+def result_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder for what a job stores. It is kept, and its place is logged."""
+    folder = _new_folder(spark, purpose)[1].toString()
+    logger.info("%s stored in %s", purpose, folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder that is removed at the end of the application or of ``scratch_scope``."""
+    filesystem, folder = _new_folder(spark, "scratch")
+    made = _made_in_scope.get()
+    if made is None:
+        filesystem.deleteOnExit(folder)
+    else:
+        made.append((filesystem, folder))
     return folder.toString()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, so that a long-lived job leaves no pile."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for filesystem, folder in made:
+            filesystem.delete(folder, True)
+
+
+def store(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows as a Parquet table in a new folder, and return that table."""
+    rows.write.parquet(f"{folder}/rows")
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once, into a scratch table, and return that table.
 
     This cuts the lineage, and tells the optimizer the true size when it plans later joins. Pass
     ``spark`` to take a micro-batch out of its stream's session, where adaptive execution is off.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_folder(rows.sparkSession), spark)
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -52,6 +85,13 @@ def _resolve(spark: SparkSession, path: str):
     return filesystem, filesystem.makeQualified(hadoop_path)
 
 
+def _new_folder(spark: SparkSession, purpose: str):
+    name = f"palaver-{purpose}-{uuid.uuid4().hex}"
+    filesystem, folder = _resolve(spark, f"{_shared_folder(spark)}/{name}")
+    filesystem.mkdirs(folder)
+    return filesystem, folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -133,7 +133,8 @@ def _export_lines(rng: random.Random) -> list[tuple]:
 
 
 def _export_files(rng: random.Random) -> list[tuple]:
-    texts = [(1, text) for text in (None, "", "\ufeff", "\n", "\ufeff\ufeffnote\r\r\n\n", "x\u2028")]
+    no_chats = (None, "", "\ufeff", "\n", "\ufeff\ufeffnote\r\r\n\n", "x\u2028")
+    texts = [(1, text) for text in no_chats]
     for chat_id in CHAT_IDS[:4]:
         lines = _export(rng, 40)
         for start, end in ((0, 25), (0, 25), (15, 45), (5, None)):
@@ -160,6 +161,7 @@ def _feed(rng: random.Random) -> list[tuple]:
         clocks[chat_id] += timedelta(seconds=rng.choice(pauses))
         members = [1, 1, 1, 2, 3, 4, -5, None] if chat_id < 5 else [chat_id, chat_id - 1]
         quotable = earlier.setdefault(chat_id, [None])
+        quotes = [quotable[-1], None, message_id, rng.choice(ids), 999]
         row = (
             message_id,
             chat_id,
@@ -169,7 +171,7 @@ def _feed(rng: random.Random) -> list[tuple]:
             clocks[chat_id] + timedelta(seconds=rng.choice(delays)),
             rng.choices(["text", "media", "system", "Text", None], [20, 3, 2, 1, 1])[0],
             _body(rng),
-            rng.choices([quotable[-1], None, message_id, rng.choice(ids), 999], [20, 5, 1, 2, 1])[0],
+            rng.choices(quotes, [20, 5, 1, 2, 1])[0],
         )
         quotable.append(message_id)
         rows += [row] * rng.choices([1, 2, 5], [20, 3, 1])[0]
@@ -181,5 +183,6 @@ def _edits(rng: random.Random, feed: list[tuple]) -> list[tuple]:
     for edit_id in rng.sample(range(-20, 400), 150):
         edited_at = START + timedelta(hours=rng.choice([4.5, 5.25, 6]))
         edit_type = rng.choices(["edit", "delete", "Delete"], [10, 1, 1])[0]
-        rows += [(edit_id, rng.choice(targets), edited_at, edit_type, _body(rng))] * rng.randint(1, 2)
+        row = (edit_id, rng.choice(targets), edited_at, edit_type, _body(rng))
+        rows += [row] * rng.randint(1, 2)
     return rows

@@ -41,7 +41,8 @@ def test_no_file_is_skipped_for_its_name(spark, tmp_path):
     folder = tmp_path / "my [exports]"
     write_files(folder, {name: f"{name}\nend" for name in names})
     (folder / "_packed.gz").write_bytes(gzip.compress(b"_packed.gz\nend"))
-    expected = [row for name in [*names, "_packed.gz"] for row in [(name, 1, name), (name, 2, "end")]]
+    names.append("_packed.gz")
+    expected = [row for name in names for row in [(name, 1, name), (name, 2, "end")]]
     assert rows_of(read_export_lines(spark, str(folder))) == sorted(expected)
 
 
@@ -85,7 +86,8 @@ def test_files_are_written_in_order_and_replace_only_themselves(spark, tmp_path)
         f"{n}/out.txt": "".join(f"{i}\r\n" for i in reversed(range(n, 25_000, 2))) for n in (0, 1)
     }
     assert files_in(tmp_path) == {**expected, "bystander.txt": "stays"}
-    assert dict(rows_of(read_text_files(pieces.select("file").distinct(), str(tmp_path)))) == expected
+    read_back = read_text_files(pieces.select("file").distinct(), str(tmp_path))
+    assert dict(rows_of(read_back)) == expected
 
 
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):

@@ -33,7 +33,8 @@ def test_batches_append_upsert_add_and_delete(spark, tables):
         batch.add("totals", batch.write("log", frame(spark, SCHEMA, [(None, -1), ("c", 4)])))
     expected = [(None, 2), ("b", 5), ("c", 4)]
     assert rows_of(tables.read("totals")) == expected
-    assert rows_of(tables.read("totals", frame(spark, "key string", [(None,), ("a",)]))) == [(None, 2)]
+    some_keys = frame(spark, "key string", [(None,), ("a",)])
+    assert rows_of(tables.read("totals", some_keys)) == [(None, 2)]
 
     assert len(tables.compact()) == 5
     assert rows_of(tables.read("totals")) == expected
@@ -96,7 +97,11 @@ def test_overlapping_exports_merge_whatever_their_order(spark, tmp_path):
 
 def test_changes_apply_whether_they_come_before_or_after_their_message(spark, tmp_path):
     stored = EditedMessages(spark, str(tmp_path))
-    first = [(1, 1, at(9), "edit", "newest"), (2, 2, at(1), "delete", None), (3, 3, at(1), "edit", None)]
+    first = [
+        (1, 1, at(9), "edit", "newest"),
+        (2, 2, at(1), "delete", None),
+        (3, 3, at(1), "edit", None),
+    ]
     second = [first[0], (4, 1, at(2), "edit", "older"), (5, 2, at(5), "edit", "too late")]
     stored.load(table(spark, "app_messages", [post(1), post(2)]), "a")
     for batch_id, changes in [("b", first), ("c", second), ("c", second)]:

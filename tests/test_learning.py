@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -28,12 +29,19 @@ def test_the_mood_model_beats_guessing_on_held_out_messages(spark, medium_dir):
     quality = held_out_accuracy(predictions.join(labels, "message_id")).first()
     assert quality.accuracy >= quality.baseline + 0.1
 
+    rated = predictions.join(labels, "message_id").where("held_out AND mood IS NOT NULL")
+    pairs = Counter(rows_of(rated, "mood", "predicted"))
+    per_mood = Counter(mood for mood, _ in pairs.elements())
+    expected = [(*pair, n, n / per_mood[pair[0]]) for pair, n in pairs.items()]
+    assert_same_rows(rows_of(jobs.mood_confusion(spark, medium_dir)), expected)
+    assert quality.accuracy == sum(n for (a, b), n in pairs.items() if a == b) / pairs.total()
+
 
 def test_the_mood_model_never_learns_from_held_out_ratings(spark, tmp_path):
     bodies = ["yay 😂", "ugh 😭", "secret", "😂!", "UGH", "", "unseen", None]
     feed = table(spark, "app_messages", [post(n, body=body) for n, body in enumerate(bodies)] * 2)
-    ratings = [(0, "positive", False), (1, "negative", False), (2, "negative", True), (6, "?", False)]
-    texts = rated_texts(feed, table(spark, "mood_labels", ratings))
+    ratings = [(0, "positive", False), (1, "negative", False), (2, "negative", True)]
+    texts = rated_texts(feed, table(spark, "mood_labels", [*ratings, (6, "odd", False)]))
     MoodModel.fit(texts).save(str(tmp_path))
     columns = ["message_id", "predicted", "p_negative", "p_neutral", "p_positive"]
     found = rows_of(MoodModel.load(str(tmp_path)).predict(texts), *columns)
@@ -87,7 +95,7 @@ def test_words_taken_off_the_list_are_suggested_again(spark, medium_dir):
     hidden = [word for (word,) in sql_rows(medium_dir, f"{common} AND n >= 8 ORDER BY rank")[::3]]
     lexicon = inputs.lexicon(spark, medium_dir).where(~F.lower("word").isin(hidden))
     chats, stop_words = inputs.messages(spark, medium_dir), word_list(spark)
-    suggested = {term for (term,) in rows_of(lexicon_suggestions(chats, lexicon, stop_words), "term")}
+    suggested = {row.term for row in lexicon_suggestions(chats, lexicon, stop_words).collect()}
     assert len(suggested & set(hidden)) >= len(hidden) / 2
 
 

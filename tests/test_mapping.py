@@ -45,7 +45,7 @@ def test_any_table_maps_onto_the_common_columns(posts):
         ({"text": "body"}, "text: the table has no column 'body'"),
         ({"sender": None}, "sender: the table has no column"),
         ({"sent_at": "said"}, "sent_at: 'said' is string"),
-        ({"sender": "id", "message_id": "room"}, "message_id: 'room' is string.*sender: 'id' is int"),
+        ({"sender": "id", "message_id": "room"}, "'room' is string.*sender: 'id' is int"),
     ],
 )
 def test_a_mapping_that_does_not_fit_is_refused(posts, change, complaint):

@@ -18,7 +18,11 @@ from tests.compare import assert_same_rows
 SCHEMA = "key int, position bigint, value bigint"
 
 few_examples = settings(
-    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 keyed_values = st.dictionaries(
     st.tuples(st.integers(0, 2), st.integers(-20, 40)), st.none() | st.integers(0, 5), min_size=15
@@ -88,7 +92,7 @@ def test_numbering_has_no_gaps(spark):
 @pytest.mark.parametrize(("combine", "expected"), [(F.sum, [5, 5, 12, 12]), (F.min, [2, 2, 5, 5])])
 def test_group_totals_treat_null_as_a_key(spark, combine, expected):
     rows = frame(spark, SCHEMA, [(None, 1, 2), (None, 2, 3), (7, 3, 5), (7, 4, 7)])
-    found = with_group_totals(rows, ["key"], salt(rows, "position"), combine, total=F.col("value"))
+    found = with_group_totals(rows, ["key"], salt(rows, "position"), total=(combine, "value"))
     assert [total for _, total in rows_of(found, "position", "total")] == expected
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from palaver.cli import main
-from palaver.operators.report import HEADINGS, SPAN_CAPTIONS, render_report
+from palaver.operators.report import SPAN_CAPTIONS, render_report
 from palaver.operators.statistics import chat_stats
 from palaver.plans.definitions import definition
 from palaver.plans.reports import jobs
@@ -118,7 +118,8 @@ def test_every_upload_with_a_header_gets_its_report(spark, awkward_dir):
 def test_the_reports_command_can_run_again_beside_its_input(spark, tmp_path, capsys):
     exports = {"a/_chat.txt": says("Ann", "darn 😂"), "empty.txt": "", "note.txt": "no chat"}
     write_files(tmp_path / "in", exports)
-    write_files(tmp_path, {"words.txt": "  darn \n", "flags.csv": "file,is_group\na/_chat.txt,true"})
+    write_files(tmp_path, {"words.txt": "  darn \n"})
+    write_files(tmp_path, {"flags.csv": "file,is_group\na/_chat.txt,true"})
     folder, lexicon = str(tmp_path / "in"), str(tmp_path / "words.txt")
     for flags in (["--group"], ["--group-flags", str(tmp_path / "flags.csv")]):
         main(["reports", folder, folder, "--lexicon", lexicon, *flags])

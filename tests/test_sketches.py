@@ -47,8 +47,8 @@ def test_active_senders(spark, data_dir):
 
 def test_reply_delay_quantiles(spark, data_dir):
     delays = defaultdict(list)
-    answers = f"SELECT * FROM ({definition('posts')}) WHERE sender_id <> prev_sender_id"
-    for chat_id, seconds in sql_rows(data_dir, f"SELECT chat_id, seconds FROM ({answers}) ORDER BY 2"):
+    answers = f"FROM ({definition('posts')}) WHERE sender_id <> prev_sender_id"
+    for chat_id, seconds in sql_rows(data_dir, f"SELECT chat_id, seconds {answers} ORDER BY 2"):
         delays[chat_id].append(seconds)
         delays[None].append(seconds)
     found = rows_of(jobs.approx_reply_delay_quantiles(spark, data_dir))

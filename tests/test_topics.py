@@ -84,13 +84,15 @@ def test_terms_of_one_topic_occur_together(spark, medium_dir, typical):
     together = set()
     for topic in range(10):
         terms, weights = zip(*(row[2:] for row in found if row[0] == topic))
-        assert list(weights) == sorted(weights, reverse=True) and 0 < weights[-1] < sum(weights) <= 1
+        assert list(weights) == sorted(weights, reverse=True)
+        assert 0 < weights[-1] < sum(weights) <= 1
         together.update(combinations(sorted(terms), 2))
     found_in = {row[2]: {key for key, terms in typical.items() if row[2] in terms} for row in found}
     assert len(found_in) >= 50
 
     def overlap(pairs) -> float:
-        return fmean(len(found_in[a] & found_in[b]) / len(found_in[a] | found_in[b]) for a, b in pairs)
+        sets = [(found_in[a], found_in[b]) for a, b in pairs]
+        return fmean(len(a & b) / len(a | b) for a, b in sets)
 
     assert overlap(together) > overlap(set(combinations(sorted(found_in), 2)) - together)
 
@@ -116,7 +118,7 @@ def test_a_chats_main_topic_is_typical_of_it(spark, medium_dir, typical):
 
 def test_newer_days_mention_the_gist_of_their_topic(spark, medium_dir, typical):
     found = jobs.topic_of_day(spark, medium_dir).collect()
-    newer = {key: terms.total() for key, terms in typical.items() if key[1] >= jobs.FIRST_SCORED_DAY}
+    newer = {key: own.total() for key, own in typical.items() if key[1] >= jobs.FIRST_SCORED_DAY}
     assert {(row.chat_id, row.day): row.n_terms for row in found} == newer
     mentions = [
         not typical[row.chat_id, row.day].keys().isdisjoint(row.gist.split())
