@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from palaver.incremental.ingest import ExportArchive
 from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat
+from palaver.options import MEDIA_MARKER, StatOptions
 from palaver.plans.catalog import all_jobs
 from palaver.session import build_session
 from palaver.sinks.reports import write_export_reports
@@ -34,6 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     exports.add_argument(
         "--date-format", default=DEFAULT_FORMAT.date_format, help="for example d/M/yy"
     )
+    exports.add_argument(
+        "--media-marker", default=MEDIA_MARKER, help="what the exports print for an attachment"
+    )
 
     parser = argparse.ArgumentParser(prog="palaver", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -59,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _export_format(args: argparse.Namespace) -> ExportFormat:
+    return ExportFormat(args.header_pattern, args.date_format, args.media_marker)
+
+
 def _reports(args: argparse.Namespace) -> None:
     spark = build_session()
     group_flags = args.group
@@ -72,14 +80,17 @@ def _reports(args: argparse.Namespace) -> None:
         args.output,
         lexicon=read_lexicon(spark, args.lexicon) if args.lexicon else None,
         group_flags=group_flags,
-        export_format=ExportFormat(args.header_pattern, args.date_format),
+        options=StatOptions(
+            media_marker=args.media_marker, dropped_tokens=tuple(args.media_marker.split(" "))
+        ),
+        export_format=_export_format(args),
     )
     print(f"{written.count()} report(s) written to {args.output}")
 
 
 def _ingest(args: argparse.Namespace) -> None:
     archive = ExportArchive(build_session(), args.output)
-    archive.load(args.input, ExportFormat(args.header_pattern, args.date_format))
+    archive.load(args.input, _export_format(args))
     messages, doubtful = archive.messages().count(), archive.quarantine().count()
     print(f"{args.output} holds {messages} message(s) and {doubtful} quarantined line(s)")
 

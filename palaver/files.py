@@ -20,6 +20,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from palaver.session import shuffle_partitions
 from palaver.workspace import qualified
 
 # Task code travels with the job, so executors need not have this package installed.
@@ -106,8 +107,10 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
             written += 1
         yield pa.record_batch({"n": [written]})
 
-    in_order = pieces.repartition("file").sortWithinPartitions("file", *order)
-    return _total(in_order.select("file", "text").mapInArrow(write, "n bigint"))
+    # The cost lies in the number of files, so Spark must not merge tasks for having few bytes.
+    by_file = pieces.repartition(shuffle_partitions(pieces), "file")
+    in_order = by_file.sortWithinPartitions("file", *order).select("file", "text")
+    return _total(in_order.mapInArrow(write, "n bigint"))
 
 
 def copy_files(files: DataFrame, source_folder: str, target_folder: str) -> int:

@@ -1,48 +1,35 @@
-"""Count and rank the elements of an array within its row."""
+"""Count and rank the elements of an array within its row.
 
-from __future__ import annotations
+``transform(array(x), name -> ...)[0]`` is how SQL gives ``x`` a name. The value is then computed
+once, although the lambdas inside read it for every element.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INDEXES = 1 << 31
-
-
-def tally(items: Column) -> Column:
-    """The distinct elements of an array without nulls, in byte order, as structs of ``item, n``."""
-
-    def runs(ordered: Column) -> Column:
-        # An index before the start or past the end gives null, so both ends are cuts too.
-        cuts = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)),
-        )
-        return once(
-            cuts,
-            lambda at: F.transform(
-                F.slice(at, 2, F.size(at)),
-                lambda end, i: F.struct(ordered[end - 1].alias("item"), (end - at[i]).alias("n")),
-            ),
-        )
-
-    return once(F.sort_array(items), runs)
-
 
-def most_frequent(tallied: Column, k: Column | int) -> Column:
-    """The ``k`` entries of a tally with the highest counts; ties keep their order."""
+def tally(items: str) -> Column:
+    """The distinct elements of an array without nulls, in byte order, as structs of ``item, n``.
 
-    def best(entries: Column) -> Column:
-        # Count and index are packed into one number, as numbers sort much faster than structs.
-        order = F.sort_array(F.transform(entries, lambda entry, i: i - entry.n * _INDEXES))
-        return F.transform(
-            F.slice(order, 1, k), lambda key: entries[F.pmod(key, _INDEXES).cast("int")]
-        )
+    The array is sorted and cut wherever an element differs from the one before. An index outside
+    the array gives null, so both ends are cuts too.
+    """
+    cuts = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i) <=> get(sorted, i - 1))"
+    run = "(stop, i) -> struct(sorted[stop - 1] AS item, stop - cuts[i] AS n)"
+    runs = f"transform(array({cuts}), cuts -> transform(slice(cuts, 2, size(cuts)), {run}))[0]"
+    return F.expr(f"transform(array(sort_array({items})), sorted -> {runs})[0]")
 
-    return once(tallied, best)
 
+def most_frequent(tallied: str, k: str | int) -> Column:
+    """The ``k`` entries of a tally with the highest counts, all if ``k`` is null.
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even if a lambda reads it for every element."""
-    return F.transform(F.array(value), use)[0]
+    Ties go to the earlier entry. Count and index are packed into one number, as numbers sort much
+    faster than structs.
+    """
+    order = "sort_array(transform(entries, (entry, i) -> i - shiftleft(bigint(entry.n), 32)))"
+    best = f"transform(slice({order}, 1, {k}), packed -> entries[int(packed & 4294967295)])"
+    return F.expr(
+        f"transform(array({tallied}), entries -> if(size(entries) > {k}, {best}, entries))[0]"
+    )

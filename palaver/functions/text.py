@@ -56,13 +56,3 @@ def smiley_of(token: Column, options: StatOptions = DEFAULT_OPTIONS) -> Column:
 def terms_of(text: Column | str) -> Column:
     """The runs of three or more letters or marks in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
-
-
-def text_before(text: Column, separator: Column | str) -> Column:
-    """What precedes the first separator; empty if there is none."""
-    return F.substr(text, F.lit(1), F.instr(text, separator) - 1)
-
-
-def text_after(text: Column, separator: Column | str) -> Column:
-    """What follows the first one-character separator; the whole text if there is none."""
-    return F.substr(text, F.instr(text, separator) + 1)

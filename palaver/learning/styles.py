@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.operators.assembly import written_by_people
-from palaver.operators.groups import shuffle_partitions
 from palaver.operators.participants import participant_profiles
 from palaver.operators.scopes import SCOPE_KEYS
+from palaver.session import shuffle_partitions
 from palaver.workspace import materialize_and_measure
 
 FEATURES = ("log1p(words_per_message)", "smileys_per_message", "media_share")

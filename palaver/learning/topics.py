@@ -11,8 +11,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from palaver.operators.groups import shuffle_partitions
 from palaver.operators.terms import message_terms
+from palaver.session import shuffle_partitions
 from palaver.workspace import materialize, materialize_and_measure, scratch_folder
 
 DOCUMENT = ("chat_id", "day")
@@ -185,15 +185,19 @@ def _fit_sizes(
 
 def _vocabulary(documents: DataFrame, max_terms: int) -> tuple[DataFrame, int]:
     """The terms found in most documents, and how many. Terms of one document are a last resort."""
-    counts = documents.groupBy("term").count()
-    commonest_first = [F.desc("count"), "term"]
-    term_id = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*commonest_first)) - 1
-    for min_documents in (2, 1):
-        kept = counts.where(F.col("count") >= min_documents).orderBy(*commonest_first)
-        numbered = kept.limit(max_terms).select("term", term_id.alias("term_id"))
-        vocabulary, measured = materialize_and_measure(numbered, size=F.count("*"))
-        if measured["size"]:
-            break
+    counts = documents.groupBy("term").agg(F.count("*").alias("n_documents"))
+    # A histogram tells how common a term must be, so that only the kept ones are sorted.
+    commonest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("n_documents"))
+    fits = f"n_documents > 1 AND n_terms <= {max_terms:d}"
+    floor = (
+        counts.groupBy("n_documents")
+        .count()
+        .withColumn("n_terms", F.sum("count").over(commonest_first))
+        .selectExpr(f"nvl(min(n_documents) FILTER (WHERE {fits}), max(n_documents))")
+    )
+    kept = counts.where(F.col("n_documents") >= floor.scalar()).orderBy("term").limit(max_terms)
+    numbered = kept.selectExpr("posexplode(sort_array(collect_list(term))) AS (term_id, term)")
+    vocabulary, measured = materialize_and_measure(numbered, size=F.count("*"))
     return vocabulary, measured["size"]
 
 

@@ -12,6 +12,7 @@ from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.sentiment import scored_tokens
 from palaver.operators.terms import drop_stop_words
+from palaver.options import SMILEYS
 from palaver.workspace import materialize, materialize_and_measure
 
 
@@ -23,7 +24,8 @@ def smiley_taught_word_scores(
     A message is positive or negative by the sum of its smileys' polarities. ``score`` is the log of
     the smoothed ratio of a term's frequency in positive and in negative messages.
     """
-    texts = written_by_people(messages).select("chat_id", "seq", "text")
+    has_smiley = F.col("text").rlike(f"[{SMILEYS}]")
+    texts = written_by_people(messages).where(has_smiley).select("chat_id", "seq", "text")
     labels = (
         scored_tokens(texts, smiley_scores=smiley_scores)
         .where("polarity != 0")

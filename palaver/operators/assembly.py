@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.clock import parse_timestamp
-from palaver.functions.text import strip_blanks, text_after, text_before
+from palaver.functions.text import strip_blanks
 from palaver.operators.blocks import BLOCK, with_block
 from palaver.operators.ordering import Ordering
 from palaver.options import MEDIA_MARKER, NOTIFICATION_SENDER, UNKNOWN_SENDER
@@ -34,7 +34,8 @@ class ExportFormat:
             first comma, and its time from there to the first hyphen, or to the first ``]`` if the
             line starts with ``[``.
         date_format: Spark datetime pattern of the date. Two-digit years mean 2000 to 2099.
-        media_marker: the whole text of a media message.
+        media_marker: the whole text that sets ``is_media``. Statistics take their marker from
+            ``StatOptions``.
         notification_sender: the sender given to notifications.
     """
 
@@ -66,32 +67,31 @@ def with_header_fields(lines: DataFrame, export_format: ExportFormat = DEFAULT_F
     A header without a colon after its time is a ``notification``. One whose time never ends, or
     is followed by nothing, is ``malformed``; all that follows its date becomes its text.
     """
-    line, after_date, after_time = F.col("line"), F.col("_after_date"), F.col("_after_time")
-    time_end = F.when(line.startswith("["), "]").otherwise("-")
-    malformed = ~after_date.contains(time_end) | (after_time == "")
-    has_sender = after_time.contains(":")
-    date_raw = F.ltrim(F.substring_index(line, ",", 1), F.lit("["))
-    sender = (
-        F.when(malformed, UNKNOWN_SENDER)
-        .when(has_sender, strip_blanks(text_before(after_time, ":")))
-        .otherwise(export_format.notification_sender)
-    )
-    text = F.when(malformed, after_date).otherwise(text_after(after_time, ":"))
-    kind = F.when(malformed, "malformed").when(has_sender, "message").otherwise("notification")
-    return (
-        lines.withColumns({"date_raw": date_raw, "_after_date": text_after(line, ",")})
-        .withColumn("_after_time", text_after(after_date, time_end))
-        .withColumns(
-            {
-                "time_raw": F.when(~malformed, strip_blanks(text_before(after_date, time_end))),
-                "day": export_format.day(F.col("date_raw")),
-                "sender": sender,
-                "text": strip_blanks(text),
-                "kind": kind,
-            }
+    kind = """CASE WHEN _time_end = 0 OR _after_time = '' THEN 'malformed'
+                   WHEN contains(_after_time, ':') THEN 'message'
+                   ELSE 'notification' END"""
+    cut = (
+        lines.selectExpr(
+            "*",
+            "trim(LEADING '[' FROM substring_index(line, ',', 1)) AS date_raw",
+            "substr(line, instr(line, ',') + 1) AS _after_date",
         )
-        .drop("_after_date", "_after_time")
+        .selectExpr("*", "instr(_after_date, if(startswith(line, '['), ']', '-')) AS _time_end")
+        .selectExpr("*", "substr(_after_date, _time_end + 1) AS _after_time")
+        .selectExpr("*", f"{kind} AS kind")
     )
+    time_raw = "if(kind = 'malformed', NULL, left(_after_date, _time_end - 1))"
+    text = "if(kind = 'malformed', _after_date, substr(_after_time, instr(_after_time, ':') + 1))"
+    sender = f"""CASE kind WHEN 'message' THEN substring_index(_after_time, ':', 1)
+                           WHEN 'malformed' THEN '{UNKNOWN_SENDER}' END"""
+    notifier = F.lit(export_format.notification_sender)
+    fields = {
+        "time_raw": strip_blanks(F.expr(time_raw)),
+        "day": export_format.day(F.col("date_raw")),
+        "sender": F.coalesce(strip_blanks(F.expr(sender)), notifier),
+        "text": strip_blanks(F.expr(text)),
+    }
+    return cut.withColumns(fields).drop("_after_date", "_time_end", "_after_time")
 
 
 def parse_headers(
@@ -99,7 +99,7 @@ def parse_headers(
 ) -> DataFrame:
     """One row per header, with the fields it holds itself. This needs no shuffle."""
     headers = with_header_fields(lines.where(export_format.is_header(F.col("line"))), export_format)
-    return headers.select(key, F.col("line_no").alias("seq"), *MESSAGE_COLUMNS[1:-1])
+    return headers.selectExpr(key, "line_no AS seq", *MESSAGE_COLUMNS[1:-1])
 
 
 def assemble_messages(
@@ -117,17 +117,17 @@ def assemble_messages(
     caller uses neither ``text`` nor ``is_media``, the optimizer reduces the plan to a scan of the
     headers.
     """
-    lines = lines.where(F.col(key).isNotNull())
-    headers = parse_headers(lines, export_format, key).withColumn("is_tail", F.lit(False))
-    tails = _continuation_texts(lines, export_format, key).withColumn("is_tail", F.lit(True))
+    lines = lines.where(f"{key} IS NOT NULL")
+    headers = parse_headers(lines, export_format, key).selectExpr("*", "false AS is_tail")
+    tails = _continuation_texts(lines, export_format, key).selectExpr("*", "true AS is_tail")
     # Sorting places a tail right behind its header. Any other successor has a null tail.
-    in_block = Window.partitionBy(key, BLOCK).orderBy("seq", "is_tail")
+    own_tail = f"lead(tail) OVER (PARTITION BY {key}, {BLOCK} ORDER BY seq, is_tail)"
     return (
         with_block(headers.unionByName(tails, allowMissingColumns=True))
-        .withColumn("text", F.concat_ws("\n", "text", F.lead("tail").over(in_block)))
-        .where(~F.col("is_tail"))
+        .withColumn("text", F.concat_ws("\n", "text", F.expr(own_tail)))
+        .where("NOT is_tail")
         .withColumn("is_media", F.col("text") == export_format.media_marker)
-        .select(key, *MESSAGE_COLUMNS, BLOCK)
+        .selectExpr(key, *MESSAGE_COLUMNS, BLOCK)
     )
 
 

@@ -37,14 +37,14 @@ def gather_scopes(messages: DataFrame, **lists: Column) -> DataFrame:
     blocked = with_block(messages)
     whole = (
         blocked.groupBy("chat_id")
-        .agg(F.min(BLOCK).alias(BLOCK), (F.min(BLOCK) == F.max(BLOCK)).alias("is_whole"))
+        .agg(F.expr(f"min({BLOCK}) AS {BLOCK}"), F.expr(f"min({BLOCK}) = max({BLOCK}) AS is_whole"))
         .where("is_whole")
     )
-    values = (value.alias(name) for name, value in lists.items())
     rows = (
         blocked.repartition(*BLOCK_KEYS)
         .join(whole, list(BLOCK_KEYS), "left")
-        .select(*BLOCK_KEYS, F.expr("is_whole IS NOT NULL AS is_whole"), "sender", *values)
+        .withColumns(lists)
+        .selectExpr(*BLOCK_KEYS, "is_whole IS NOT NULL AS is_whole", "sender", *lists)
     )
     gathered = (F.collect_list(name).alias(name) for name in lists)
     return in_both_scopes(rows).groupBy(*BLOCK_KEYS, "is_whole", "sender").agg(*gathered)

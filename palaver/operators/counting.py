@@ -35,12 +35,13 @@ def count_items(
 ) -> DataFrame:
     """The full count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender."""
     stat, item = F.col("stat"), F.col("item")
-    every_test = {
-        "word": is_word(item, options),
-        "long_word": is_word(item, options) & is_long_word(item, options),
-        "flagged_word": F.col("is_flagged"),
-    }
-    tests = {name: test for name, test in every_test.items() if name in stats}
+    tests = {}
+    if "word" in stats:
+        tests["word"] = is_word(item, options)
+    if "long_word" in stats:
+        tests["long_word"] = is_word(item, options) & is_long_word(item, options)
+    if "flagged_word" in stats:
+        tests["flagged_word"] = F.col("is_flagged")
     facts = _occurrences(messages, stats, options)
     facts = mark_flagged(facts, lexicon if "flagged_word" in stats else None, "item")
     facts = facts.where(reduce(or_, tests.values(), stat != "token"))
@@ -65,43 +66,23 @@ def count_contenders(
     options: StatOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """As ``count_items``, but items that are sure to miss the limits may be left out."""
-    fields = _fields(limits, options)
-    # A block's senders are listed under another name, as ``sender`` names the scope.
-    blocks = gather_scopes(
-        messages, texts=F.col("text"), **{f"{stat}_list": value for stat, value in fields.items()}
-    )
-    tallies = {stat: tally(F.col(f"{stat}_list")) for stat in fields}
-    tokens = F.flatten(F.transform("texts", lambda text: tokens_of(text, options)))
-    tallies["word"] = F.filter("tokens", lambda token: is_word(token.item, options))
-    tallies["long_word"] = F.filter(tallies["word"], lambda word: is_long_word(word.item, options))
-    lists = {stat: contenders(tallies[stat], limits[stat]) for stat in tallies if stat in limits}
-
-    # These three are short or not final yet, so they are passed on in full.
-    if "media" in limits:
-        n_media = F.size("texts") - F.size(F.array_remove("texts", options.media_marker))
-        lists["media"] = F.array(_entry(F.lit(""), n_media))
-    if "smiley" in limits:
-        smileys = F.filter("tokens", lambda token: smiley_of(token.item, options).isNotNull())
-        lists["smiley"] = F.transform(smileys, lambda it: _entry(smiley_of(it.item, options), it.n))
-    if "flagged_word" in limits:
-        lists["flagged_word"] = F.col("tokens")
-
-    entries = _unpack(blocks.withColumn("tokens", tally(tokens)), lists)
+    fields = {f"{stat}_list": value for stat, value in _fields(limits, options).items()}
+    blocks = gather_scopes(messages, texts="text", **fields)
+    if not set(limits).isdisjoint(TOKEN_STATS):
+        tokens = F.flatten(F.transform("texts", lambda text: tokens_of(text, options)))
+        blocks = blocks.withColumn("tokens", tokens).withColumn("tokens", tally("tokens"))
+    # Smileys are not added up yet, and flagged words not picked out, so neither can be cut here.
+    final = {stat: limits[stat] for stat in limits if stat not in ("smiley", "flagged_word")}
+    entries = _contenders(blocks, {stat: _tally_of(stat, options) for stat in limits}, final)
     if "flagged_word" in limits:
         entries = mark_flagged(entries, lexicon, "item")
         entries = entries.where("is_flagged OR stat != 'flagged_word'")
     return _add_up(entries)
 
 
-def count_listed(blocks: DataFrame, stat: str, items: Column, limit: Limit) -> DataFrame:
+def count_listed(blocks: DataFrame, stat: str, items: str, limit: Limit) -> DataFrame:
     """As ``count_contenders``, for any array of items made from the rows of ``gather_scopes``."""
-    return _add_up(_unpack(blocks, {stat: contenders(tally(items), limit)}))
-
-
-def contenders(tallied: Column, limit: Limit) -> Column:
-    """What a block must pass on of a tally: the best if it holds a whole chat, else all of it."""
-    k = F.expr(_length(limit))
-    return F.when(F.col("is_whole"), most_frequent(tallied, k)).otherwise(tallied)
+    return _add_up(_contenders(blocks, {stat: tally(items)}, {stat: limit}))
 
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
@@ -118,13 +99,11 @@ def _length(limit: Limit) -> str:
 
 def _fields(stats: Collection[str], options: StatOptions) -> dict[str, Column]:
     """For the rankings with one item per message: that item, null where it doesn't count."""
-    fields = {
-        "sender": F.col("sender"),
-        "date": F.col("date_raw"),
-        "time": F.col("time_raw"),
-        "text": F.when(F.col("text") != options.media_marker, F.col("text")),
-    }
-    return {stat: value for stat, value in fields.items() if stat in stats}
+    columns = {"sender": "sender", "date": "date_raw", "time": "time_raw"}
+    fields = {stat: F.col(name) for stat, name in columns.items() if stat in stats}
+    if "text" in stats:
+        fields["text"] = F.nullif("text", F.lit(options.media_marker))
+    return fields
 
 
 def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptions) -> DataFrame:
@@ -155,14 +134,38 @@ def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptio
     return facts.where("item IS NOT NULL")
 
 
-def _entry(item: Column, n: Column) -> Column:
-    return F.struct(item.alias("item"), n.alias("n"))
-
-
-def _unpack(blocks: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
-    named = (F.struct(F.lit(stat).alias("stat"), it.alias("entries")) for stat, it in lists.items())
-    per_stat = blocks.select(*SCOPE_KEYS, F.inline(F.array(*named)))
-    return per_stat.select(*SCOPE_KEYS, "stat", F.inline("entries"))
+def _tally_of(stat: str, options: StatOptions) -> Column:
+    """One statistic's entries of ``item, n`` in a block, from its lists and its tally of tokens."""
+    if stat == "media":
+        n_media = F.size("texts") - F.size(F.array_remove("texts", options.media_marker))
+        return F.array(F.struct(F.lit("").alias("item"), n_media.alias("n")))
+    if stat in FIELD_STATS:
+        return tally(f"{stat}_list")
+    if stat == "flagged_word":
+        return F.col("tokens")
+    if stat == "smiley":
+        found = F.filter("tokens", lambda token: smiley_of(token.item, options).isNotNull())
+        return F.transform(found, lambda it: it.withField("item", F.substring(it.item, -1, 1)))
+    words = F.filter("tokens", lambda token: is_word(token.item, options))
+    return words if stat == "word" else F.filter(words, lambda it: is_long_word(it.item, options))
+
+
+def _contenders(
+    blocks: DataFrame, tallies: Mapping[str, Column], limits: Mapping[str, Limit]
+) -> DataFrame:
+    """One row per entry. A block that holds a whole chat keeps only those within the limits."""
+    names = {stat: f"{stat}_tally" for stat in tallies}
+    best = {
+        names[stat]: most_frequent(names[stat], f"if(is_whole, {_length(limit)}, NULL)")
+        for stat, limit in limits.items()
+    }
+    listed = ", ".join(f"('{stat}' AS stat, {name} AS entries)" for stat, name in names.items())
+    return (
+        blocks.withColumns({names[stat]: entries for stat, entries in tallies.items()})
+        .withColumns(best)
+        .selectExpr(*SCOPE_KEYS, f"inline(array({listed}))")
+        .selectExpr(*SCOPE_KEYS, "stat", "inline(entries)")
+    )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:

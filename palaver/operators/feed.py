@@ -36,7 +36,7 @@ def posts(feed: DataFrame, *columns: Column | str) -> DataFrame:
 
 def post_order(feed: DataFrame) -> Ordering:
     """The order of a chat's posts: by time, then id."""
-    return Ordering.by_range(only_posts(feed), ["chat_id"], ["sent_at", "message_id"])
+    return Ordering.by_range(feed, ["chat_id"], ["sent_at", "message_id"])
 
 
 def is_late() -> Column:

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from palaver.functions.clock import is_calendar_date, parse_day
 from palaver.operators.assembly import ExportFormat, assemble_messages
-from palaver.operators.groups import with_group_totals
-from palaver.operators.ordering import line_block
+from palaver.operators.groups import look_up
+from palaver.workspace import materialize
 
 DATED_LINE = r"^\[?([0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2})),"
 
-_BRACKETED = "2 * n_bracketed > n_dated"
-_DAY_FIRST = "n_day_first > n_month_first"
-
 
 @dataclass(frozen=True)
 class _DetectedFormat(ExportFormat):
@@ -29,7 +26,7 @@ class _DetectedFormat(ExportFormat):
     header_pattern: str = DATED_LINE
 
     def is_header(self, line: Column) -> Column:
-        return (line.startswith("[") == F.col("bracketed")) & super().is_header(line)
+        return (line.startswith("[") == F.expr("bracketed IS TRUE")) & super().is_header(line)
 
     def day(self, date_raw: Column) -> Column:
         day_first = parse_day(date_raw, day_first=True)
@@ -38,18 +35,23 @@ class _DetectedFormat(ExportFormat):
 
 def detect_export_formats(lines: DataFrame) -> DataFrame:
     """Per export: its header layout and date order, with the counts that decide them."""
-    dated, votes = _votes(lines)
-    tallies = dated.groupBy("chat_id").agg(
-        *(F.sum(vote).alias(name) for name, vote in votes.items())
-    )
-    return tallies.selectExpr(
-        "chat_id",
-        "n_dated",
-        f"{_BRACKETED} AS bracketed",
-        "2 * n_long_year > n_dated AS long_year",
-        "n_month_first",
-        "n_day_first",
-        f"if({_DAY_FIRST}, 'DMY', 'MDY') AS date_order",
+    first, second, year = (F.expr(f"try_cast(get(parts, {i}) AS int)") for i in range(3))
+    long_year = F.expr("length(get(parts, 2)) = 4")
+    year = F.when(long_year, year).otherwise(year + 2000)
+    n_dated = F.count("parts")
+    date = F.nullif(F.col("date"), F.lit(""))
+    return (
+        lines.withColumn("date", F.regexp_extract("line", DATED_LINE, 1))
+        .withColumn("parts", F.split(date, "/"))
+        .groupBy("chat_id")
+        .agg(
+            n_dated.alias("n_dated"),
+            (F.expr("2 * count_if(date != '' AND line LIKE '[%')") > n_dated).alias("bracketed"),
+            (2 * F.count_if(long_year) > n_dated).alias("long_year"),
+            F.count_if(is_calendar_date(year, first, second)).alias("n_month_first"),
+            F.count_if(is_calendar_date(year, second, first)).alias("n_day_first"),
+        )
+        .withColumn("date_order", F.expr("if(n_day_first > n_month_first, 'DMY', 'MDY')"))
     )
 
 
@@ -59,25 +61,10 @@ def parse_regional_exports(
     """Assemble each export's messages by its own detected format, or all by the one given."""
     if export_format is not None:
         return assemble_messages(lines, export_format)
-    dated, votes = _votes(lines)
-    sums = {name: (F.sum, vote) for name, vote in votes.items()}
-    labelled = with_group_totals(dated, ["chat_id"], line_block("line_no"), **sums).selectExpr(
-        "chat_id", "line_no", "line", f"{_BRACKETED} AS bracketed", f"{_DAY_FIRST} AS day_first"
+    # Few exports differ from the usual format. Storing them tells Spark if it can broadcast them.
+    unusual = materialize(
+        detect_export_formats(lines)
+        .selectExpr("chat_id", "bracketed", "date_order = 'DMY' AS day_first")
+        .where("bracketed OR day_first")
     )
-    return assemble_messages(labelled, _DetectedFormat())
-
-
-def _votes(lines: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """Lines with the parts of their leading date, and what each adds to the tallies."""
-    dated = lines.withColumn("parts", F.split(F.regexp_extract("line", DATED_LINE, 1), "/"))
-    first, second, year = (F.expr(f"try_cast(get(parts, {i}) AS int)") for i in range(3))
-    long_year = F.expr("length(get(parts, 2)) = 4")
-    year = F.when(long_year, year).otherwise(year + 2000)
-    tests = {
-        "n_dated": F.expr("size(parts) = 3"),
-        "n_bracketed": F.expr("size(parts) = 3 AND startswith(line, '[')"),
-        "n_long_year": long_year,
-        "n_month_first": is_calendar_date(year, first, second),
-        "n_day_first": is_calendar_date(year, second, first),
-    }
-    return dated, {name: F.when(test, 1).otherwise(0) for name, test in tests.items()}
+    return assemble_messages(look_up(lines, unusual, "chat_id"), _DetectedFormat())

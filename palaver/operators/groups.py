@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palaver.session import shuffle_partitions
+
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -22,11 +24,6 @@ def top_k(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of these rows starts out with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salt(rows: DataFrame, column: str) -> Column:
     """Deal rows out by a column's hash, into as many pieces as a shuffle has tasks."""
     return F.pmod(F.xxhash64(column), F.lit(shuffle_partitions(rows)))

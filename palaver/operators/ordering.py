@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palaver.operators.groups import shuffle_partitions
+from palaver.session import shuffle_partitions
 
 # A block of an export spans 2 ** 12 line numbers.
 LINE_BLOCK_BITS = 12
@@ -25,6 +25,7 @@ _DRAWS = 16
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _BLOCK = "_block"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def line_block(line_no: Column | str) -> Column:
@@ -64,7 +65,8 @@ class Ordering:
         """
         position = F.struct(*keys, *order)
         n_ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows), _MAX_RANGES)
-        sample = rows.select(position.alias("at")).orderBy(F.rand(0)).limit(n_ranges * _DRAWS)
+        fraction = min(1.0, n_ranges * _DRAWS / max(rows.count(), 1))
+        sample = rows.sample(fraction=fraction, seed=0).select(position.alias("at"))
         # A cut is needed only where one group fills the whole range before it.
         same_group = " AND ".join(f"at.{key} = get(drawn, i - {_DRAWS}).{key}" for key in keys)
         chosen = sample.selectExpr("sort_array(collect_set(at)) AS drawn").selectExpr(
@@ -99,20 +101,20 @@ class Ordering:
         They are null at the ends of a group. Rows inside a block are finished after one window;
         the first and last row of each block find their missing neighbour among their own kind.
         """
-        value = F.struct(*columns)
-        in_block = self._window([*self.keys, _BLOCK], self.order)
-        across_blocks = self._window(self.keys, [_BLOCK, *self.order])
-        paired = self._with_block(rows).withColumns(
-            {"prev": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)}
+        value = f"struct({', '.join(columns)})"
+        in_block = self._over([*self.keys, _BLOCK], self.order)
+        across_blocks = self._over(self.keys, self.order)
+        paired = self._with_block(rows).selectExpr(
+            f"* EXCEPT ({_BLOCK})",
+            f"lag({value}) {in_block} AS prev",
+            f"lead({value}) {in_block} AS next",
         )
-        on_edge = F.col("prev").isNull() | F.col("next").isNull()
-        edges = paired.where(on_edge).withColumns(
-            {
-                "prev": F.coalesce("prev", F.lag(value).over(across_blocks)),
-                "next": F.coalesce("next", F.lead(value).over(across_blocks)),
-            }
+        edges = paired.where("prev IS NULL OR next IS NULL").selectExpr(
+            "* EXCEPT (prev, next)",
+            f"nvl(prev, lag({value}) {across_blocks}) AS prev",
+            f"nvl(next, lead({value}) {across_blocks}) AS next",
         )
-        return paired.where(~on_edge).unionByName(edges).drop(_BLOCK)
+        return paired.where("prev IS NOT NULL AND next IS NOT NULL").unionByName(edges)
 
     def with_earlier(
         self,
@@ -130,35 +132,33 @@ class Ordering:
         """
         counts, latest = counts or {}, latest or {}
         blocks = [*self.keys, _BLOCK]
-        before = (Window.unboundedPreceding, -1)
-        earlier_rows = self._window(blocks, self.order).rowsBetween(*before)
-        earlier_blocks = self._window(self.keys, [_BLOCK]).rowsBetween(*before)
-
-        in_block, per_block, carried, combined = {}, [], [], {}
-        for name, condition in counts.items():
-            carry = f"_carried_{name}"
-            in_block[name] = F.count_if(condition).over(earlier_rows)
-            per_block.append(F.count_if(condition).alias(name))
-            carried.append(F.sum(name).over(earlier_blocks).alias(carry))
-            combined[name] = F.col(name) + F.coalesce(carry, F.lit(0))
-        for name, value in latest.items():
-            carry = f"_carried_{name}"
-            in_block[name] = F.last(value, ignorenulls=True).over(earlier_rows)
-            per_block.append(self._last_non_null(value).alias(name))
-            carried.append(F.last(name, ignorenulls=True).over(earlier_blocks).alias(carry))
-            combined[name] = F.coalesce(name, carry)
-
-        blocked = self._with_block(rows)
+        earlier_rows = self._over(blocks, self.order, _EARLIER)
+        earlier_blocks = self._over(self.keys, [_BLOCK], _EARLIER)
+        last_by, position = "min_by" if self.descending else "max_by", ", ".join(self.order)
+
+        in_block, per_block, carried, combined = [], [], [], []
+        for name in counts:
+            in_block.append(f"count_if({name}) {earlier_rows} AS _own_{name}")
+            per_block.append(f"count_if({name}) AS {name}")
+            carried.append(f"sum({name}) {earlier_blocks} AS _carried_{name}")
+            combined.append(f"_own_{name} + nvl(_carried_{name}, 0) AS {name}")
+        for name in latest:
+            in_block.append(f"last({name}) IGNORE NULLS {earlier_rows} AS _own_{name}")
+            per_block.append(f"{last_by}({name}, nvl2({name}, ({position}), NULL)) AS {name}")
+            carried.append(f"last({name}) IGNORE NULLS {earlier_blocks} AS _carried_{name}")
+            combined.append(f"nvl(_own_{name}, _carried_{name}) AS {name}")
+
+        blocked = self._with_block(rows).withColumns({**counts, **latest})
         carries = (
             blocked.groupBy(*blocks)
-            .agg(*per_block)
-            .select(*blocks, *carried, F.count("*").over(earlier_blocks).alias("_earlier_blocks"))
+            .agg(*map(F.expr, per_block))
+            .selectExpr(*blocks, *carried, f"count(*) {earlier_blocks} AS _earlier_blocks")
             .where("_earlier_blocks > 0")
         )
         return (
-            blocked.withColumns(in_block)
+            blocked.selectExpr("*", *in_block)
             .join(carries, blocks, "left")
-            .select(*rows.columns, *(value.alias(name) for name, value in combined.items()))
+            .selectExpr(*(f"`{name}`" for name in rows.columns), *combined)
         )
 
     def with_number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -171,11 +171,6 @@ class Ordering:
         has_keys = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
         return rows.where(has_keys).withColumn(_BLOCK, self.block)
 
-    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc if self.descending else F.asc
-        return Window.partitionBy(*keys).orderBy(*map(direction, order))
-
-    def _last_non_null(self, value: Column) -> Column:
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        pick = F.min_by if self.descending else F.max_by
-        return pick(value, F.when(value.isNotNull(), position))
+    def _over(self, keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+        directed = (f"{name} {'DESC' if self.descending else 'ASC'}" for name in order)
+        return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(directed)} {frame})"

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from palaver.functions.text import is_word, smiley_of, tokens_of
 from palaver.operators.assembly import written_by_people
+from palaver.operators.blocks import message_order, with_block
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.ordering import Ordering
 from palaver.operators.scopes import SCOPE_KEYS
 from palaver.options import DEFAULT_OPTIONS, StatOptions
+from palaver.workspace import materialize
 
 # How a notification names a member, and whether they enter or leave. The first that fits applies.
 MEMBERSHIP_RULES = (
@@ -85,14 +87,14 @@ def chat_overview(messages: DataFrame, chats: DataFrame) -> DataFrame:
 
 def sender_messages(messages: DataFrame, sender: str | None = None) -> DataFrame:
     """One person's messages in every chat, numbered; by default each chat's busiest person's."""
-    written = written_by_people(messages)
+    written = written_by_people(with_block(messages))
     if sender is not None:
         chosen = written.where(F.col("sender") == sender)
     else:
         counts = written.groupBy(*SCOPE_KEYS).count()
-        busiest = top_k(counts, ["chat_id"], [F.desc("count"), "sender"], 1)
+        busiest = materialize(top_k(counts, ["chat_id"], [F.desc("count"), "sender"], 1))
         chosen = written.join(busiest, list(SCOPE_KEYS), "left_semi")
-    numbered = Ordering.by_line("chat_id").with_number(chosen, "message_no")
+    numbered = message_order().with_number(chosen, "message_no")
     return numbered.select(
         "chat_id", "seq", "message_no", "sender", "day", "time_raw", "text", "is_media"
     )
@@ -102,10 +104,11 @@ def membership_spans(messages: DataFrame) -> DataFrame:
     """Each member's stays in a group, rebuilt from notifications, and what they wrote in each.
 
     A stay has no start if the member was there before the export begins, and no end if they still
-    are. An entry after an entry, or an exit after an exit, changes nothing.
+    are. An entry after an entry, or an exit after an exit, changes nothing. Only the first line of
+    a text matters, so the rows of ``parse_headers`` will do as messages.
     """
     ordering = Ordering.by_line("chat_id", "member")
-    changes = (
+    changes = materialize(
         ordering.with_neighbours(_membership_events(messages), "enters")
         .where("prev IS NULL OR prev.enters != enters")
         .drop("prev", "next")

@@ -39,8 +39,8 @@ def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIO
         "total", F.size(F.flatten("words"))
     )
     # Both tallies list the same words in the same order.
-    occurrences = tally(F.flatten("words"))
-    holders = tally(F.flatten(F.transform("words", F.array_distinct)))
+    occurrences = tally("flatten(words)")
+    holders = tally("flatten(transform(words, own -> array_distinct(own)))")
     both = F.zip_with(occurrences, holders, lambda a, b: F.struct(a.item, a.n, b.n.alias("m")))
     counts = blocks.select(
         *SCOPE_KEYS, "is_whole", "total", F.inline(both).alias("word", "n", "n_messages")
@@ -50,7 +50,8 @@ def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIO
         .groupBy(*SCOPE_KEYS, "word")
         .agg(F.sum("n").alias("n"), F.sum("n_messages").alias("n_messages"))
     )
-    split_totals = blocks.where("NOT is_whole").groupBy(*SCOPE_KEYS).agg(F.expr("sum(total) total"))
+    split_blocks = blocks.where("NOT is_whole")
+    split_totals = split_blocks.groupBy(*SCOPE_KEYS).agg(F.sum("total").alias("total"))
     split = look_up(split_counts, split_totals, *SCOPE_KEYS)
     together = counts.where("is_whole").select(split.columns).unionByName(split)
     return with_scope(together.selectExpr("* EXCEPT (total)", "n / total AS share"))
@@ -60,7 +61,7 @@ def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS)
     """The most used pairs of adjacent words per chat and sender, as many as the top words."""
     blocks = gather_scopes(messages, words=words_of("text", options))
     of_message = "transform(slice(own, 2, size(own)), (word, i) -> concat(own[i], ' ', word))"
-    pairs, limit = F.expr(f"flatten(transform(words, own -> {of_message}))"), options.limit("word")
+    pairs, limit = f"flatten(transform(words, own -> {of_message}))", options.limit("word")
     counts = count_listed(blocks, "pair", pairs, limit)
     return with_scope(rank_items(counts, {"pair": limit}).drop("stat"))
 

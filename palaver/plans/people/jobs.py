@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palaver.operators import participants
+from palaver.operators import assembly, participants
 from palaver.plans import inputs
 from palaver.sources.tables import read_table
 
@@ -33,4 +33,4 @@ def sender_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was in each group when, and how much they wrote in each stay."""
-    return participants.membership_spans(inputs.messages(spark, data_dir))
+    return participants.membership_spans(assembly.parse_headers(inputs.lines(spark, data_dir)))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Text takes much work per byte, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -22,7 +24,10 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or return the running one. By default ``spark-submit`` names the master."""
     builder = SparkSession.builder.appName("palaver").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in listing_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager
@@ -42,3 +47,8 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List folders with one task per core. By default Spark starts a task for every subfolder."""
     cores = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of these rows starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

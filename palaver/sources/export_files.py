@@ -20,8 +20,8 @@ from palaver.workspace import qualified, scratch_folder
 
 # Paths that Spark's file sources pass over or cannot open, such as ``_chat.txt``.
 AWKWARD_PATH = r"(^|/)[_.]|\._COPYING_(/|\z)|:"
-# The checksums and success markers that Hadoop leaves next to data.
-BOOKKEEPING_PATH = r"(^|/)(\.[^/]*\.crc|_SUCCESS)\z"
+# The binary checksum files that Hadoop keeps beside data on local disks.
+CHECKSUM_PATH = r"(^|/)\.[^/]+\.crc\z"
 
 
 def list_exports(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
@@ -33,7 +33,7 @@ def list_exports(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     if kind == FileType.File:
         folder, name = source.rsplit("/", 1)
         return folder, spark.range(1).select(F.lit(name).alias("file"))
-    return source, list_files(spark, source).where(~F.col("file").rlike(BOOKKEEPING_PATH))
+    return source, list_files(spark, source).where(~F.col("file").rlike(CHECKSUM_PATH))
 
 
 def read_export_lines(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
@@ -82,7 +82,10 @@ def number_lines(scanned: DataFrame, only: DataFrame | None = None) -> DataFrame
     if only is not None:
         counted = counted.join(only, "file", "left_semi")
     ordering = Ordering(["file"], ["arrival"], F.col("split_start"))
-    return ordering.with_number(counted, "line_no").select("file", "line_no", "line")
+    # True for every line. It names all columns so that the files are read only once.
+    every_line = F.expr("arrival >= 0 AND line IS NOT NULL")
+    numbered = ordering.with_earlier(ordering.in_blocks(counted), counts={"before": every_line})
+    return numbered.selectExpr("file", "before + 1 AS line_no", "line")
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, source: str, folder: str) -> DataFrame:

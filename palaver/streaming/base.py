@@ -38,7 +38,7 @@ class LiveJob(ABC):
         self.tables = TableSet(spark, folder, self.TABLES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, including what it keeps in Spark's state store."""
+        """The streaming part of the job, with Spark's state. It takes one argument per stream."""
         return stream
 
     @abstractmethod
@@ -58,16 +58,17 @@ class LiveJob(ABC):
             .foreachBatch(self._take)
         )
         # A stream keeps the settings that it was started with.
-        with unless_set(self.spark, {**STATE_SETTINGS, **listing_settings(self.spark)}):
+        with unless_set(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        query = self.start(*streams, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with unless_set(self.spark, listing_settings(self.spark)):
+            query = self.start(*streams, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def backfill(self, *replays: Replay) -> DataFrame:
         """Play stored tables through the job, resuming it for each batch; return the result."""

@@ -17,7 +17,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=400m",
             "spark.buffer.pageSize": "2m",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

@@ -1,0 +1,21 @@
+"""Counting within a row must equal counting in Python."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from palaver.functions.tally import most_frequent, tally
+from tests.builders import frame
+
+
+def test_tallies_and_their_leaders(spark):
+    rng = random.Random(4)
+    lists = [rng.choices(["", "a", "B", "b", "é", "～", "😂"], k=n % 25) for n in range(100)]
+    rows = frame(spark, "items array<string>", [(items,) for items in lists])
+    tallied = rows.withColumn("tallied", tally("items"))
+    cut = {"best": most_frequent("tallied", 2), "all": most_frequent("tallied", "NULL")}
+    for row in tallied.withColumns(cut).collect():
+        expected = sorted(Counter(row["items"]).items())
+        assert row.tallied == row["all"] == expected
+        assert set(row.best) == set(sorted(expected, key=lambda entry: -entry[1])[:2])
