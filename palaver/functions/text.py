@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 
-# The space and every control character below it.
-BLANKS = "".join(map(chr, range(0x21)))
+# The space and every control character below it, as a SQL literal.
+_BLANKS = "'" + "".join(f"\\u{code:04x}" for code in range(0x21)) + "'"
 
 
-def strip_blanks(text: Column | str) -> Column:
-    """Remove characters up to U+0020 from both ends; other Unicode white space stays."""
-    return F.btrim(text, F.lit(BLANKS))
+def strip_blanks(text: str) -> Column:
+    """Remove characters up to U+0020 from both ends; other Unicode white space stays.
+
+    ``text`` is a column name or SQL. Trimming a set of characters is several times slower than
+    trimming spaces, so it is done only where a blank is left after those.
+    """
+    trimmed = f"trim({text})"
+    is_done = f"{trimmed} >= '!' AND substr(binary({trimmed}), -1) > binary(' ')"
+    return F.expr(f"if({is_done}, {trimmed}, btrim({trimmed}, {_BLANKS}))")
 
 
 def tokens_of(text: Column | str, options: StatOptions = DEFAULT_OPTIONS) -> Column:

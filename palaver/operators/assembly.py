@@ -67,31 +67,38 @@ def with_header_fields(lines: DataFrame, export_format: ExportFormat = DEFAULT_F
     A header without a colon after its time is a ``notification``. One whose time never ends, or
     is followed by nothing, is ``malformed``; all that follows its date becomes its text.
     """
-    kind = """CASE WHEN _time_end = 0 OR _after_time = '' THEN 'malformed'
-                   WHEN contains(_after_time, ':') THEN 'message'
-                   ELSE 'notification' END"""
-    cut = (
-        lines.selectExpr(
-            "*",
-            "trim(LEADING '[' FROM substring_index(line, ',', 1)) AS date_raw",
-            "substr(line, instr(line, ',') + 1) AS _after_date",
-        )
-        .selectExpr("*", "instr(_after_date, if(startswith(line, '['), ']', '-')) AS _time_end")
-        .selectExpr("*", "substr(_after_date, _time_end + 1) AS _after_time")
-        .selectExpr("*", f"{kind} AS kind")
-    )
-    time_raw = "if(kind = 'malformed', NULL, left(_after_date, _time_end - 1))"
-    text = "if(kind = 'malformed', _after_date, substr(_after_time, instr(_after_time, ':') + 1))"
-    sender = f"""CASE kind WHEN 'message' THEN substring_index(_after_time, ':', 1)
-                           WHEN 'malformed' THEN '{UNKNOWN_SENDER}' END"""
-    notifier = F.lit(export_format.notification_sender)
+    cut = _cut(lines, "line", "','", "_date", "_after_date")
+    cut = _cut(cut, "_after_date", "if(startswith(line, '['), ']', '-')", "_time", "_rest")
+    cut = _cut(cut, "_rest", "':'", "_name", "_said")
+    kind = """CASE WHEN _rest = '' THEN 'malformed'
+                   WHEN contains(_rest, ':') THEN 'message'
+                   ELSE 'notification' END AS kind"""
+    text = """CASE kind WHEN 'message' THEN _said
+                        WHEN 'notification' THEN _rest
+                        ELSE _after_date END AS text"""
+    is_malformed = F.expr("_rest = ''")
     fields = {
-        "time_raw": strip_blanks(F.expr(time_raw)),
-        "day": export_format.day(F.col("date_raw")),
-        "sender": F.coalesce(strip_blanks(F.expr(sender)), notifier),
-        "text": strip_blanks(F.expr(text)),
+        "date_raw": F.expr("trim(LEADING '[' FROM _date)"),
+        "time_raw": F.when(~is_malformed, strip_blanks("_time")),
+        "sender": F.when(F.expr("contains(_rest, ':')"), strip_blanks("_name"))
+        .when(is_malformed, UNKNOWN_SENDER)
+        .otherwise(export_format.notification_sender),
+        "text": strip_blanks("text"),
     }
-    return cut.withColumns(fields).drop("_after_date", "_time_end", "_after_time")
+    return (
+        cut.selectExpr("*", kind)
+        .selectExpr("*", text)
+        .withColumns({**fields, "day": export_format.day(fields["date_raw"])})
+        .drop("_date", "_after_date", "_time", "_rest", "_name", "_said")
+    )
+
+
+def _cut(rows: DataFrame, column: str, separator: str, before: str, after: str) -> DataFrame:
+    """Cut a text at its first one-byte separator. Without one, nothing is left for ``after``."""
+    # Slicing bytes is a plain copy, whereas slicing characters decodes the whole text.
+    rest = f"string(substr(binary({column}), octet_length({before}) + 2))"
+    first = rows.selectExpr("*", f"substring_index({column}, {separator}, 1) AS {before}")
+    return first.selectExpr("*", f"{rest} AS {after}")
 
 
 def parse_headers(

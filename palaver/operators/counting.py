@@ -67,7 +67,7 @@ def count_contenders(
 ) -> DataFrame:
     """As ``count_items``, but items that are sure to miss the limits may be left out."""
     fields = {f"{stat}_list": value for stat, value in _fields(limits, options).items()}
-    blocks = gather_scopes(messages, texts="text", **fields)
+    blocks = gather_scopes(messages, texts=F.col("text"), **fields)
     if not set(limits).isdisjoint(TOKEN_STATS):
         tokens = F.flatten(F.transform("texts", lambda text: tokens_of(text, options)))
         blocks = blocks.withColumn("tokens", tokens).withColumn("tokens", tally("tokens"))

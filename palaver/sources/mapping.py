@@ -63,9 +63,8 @@ def messages_from_table(
         names = users.selectExpr("user_id AS sender", "display_name")
         rows = rows.join(names, "sender", "left").withColumn("sender", F.col("display_name"))
 
-    name, text = F.col("sender"), F.coalesce("text", F.lit(""))
-    if mapping.strip:
-        name, text = F.nullif(strip_blanks(name), F.lit("")), strip_blanks(text)
+    name = F.nullif(strip_blanks("sender"), F.lit("")) if mapping.strip else F.col("sender")
+    text = F.coalesce(strip_blanks("text") if mapping.strip else F.col("text"), F.lit(""))
     is_notification = F.col("message_type") == mapping.notification_type
     name = F.coalesce(name, F.lit(UNKNOWN_SENDER))
     day = F.col("sent_at").cast("date")
