@@ -12,13 +12,14 @@ import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from palaver.session import shuffle_partitions
 from palaver.workspace import qualified
@@ -50,31 +51,25 @@ def open_location(uri: str) -> tuple[FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every finished ``file`` under a folder, whatever its name. Tasks walk the subfolders."""
+    """Every finished ``file`` under a folder, whatever its name, and when it was ``modified``.
+
+    That time is in seconds since 1970. Only the top level is listed here; tasks walk the rest.
+    """
     uri = qualified(spark, folder)
     filesystem, root = open_location(uri)
-    entries = filesystem.get_file_info(FileSelector(root, allow_not_found=True))
-    top_level = pa.table(
-        {
-            "name": pa.array([entry.base_name for entry in entries], pa.string()),
-            "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
-        }
-    )
+    top_level = filesystem.get_file_info(FileSelector(root, allow_not_found=True))
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_location(uri)
         for batch in batches:
-            found = []
-            for name, is_file in _rows([batch]):
-                if is_file:
-                    found.append(name)
-                else:
-                    below = filesystem.get_file_info(FileSelector(f"{root}/{name}", recursive=True))
-                    found += [entry.path[len(root) + 1 :] for entry in below if entry.is_file]
-            finished = [file for file in found if not file.endswith(_UNFINISHED)]
-            yield pa.record_batch({"file": pa.array(finished, pa.string())})
+            folders = (f"{root}/{name}" for name, _, is_file in _rows([batch]) if not is_file)
+            below = (filesystem.get_file_info(FileSelector(it, recursive=True)) for it in folders)
+            yield batch
+            yield _describe(chain.from_iterable(below), root)
 
-    return spark.createDataFrame(top_level).mapInArrow(walk, "file string")
+    entries = spark.createDataFrame(pa.Table.from_batches([_describe(top_level, root)]))
+    is_finished = F.col("is_file") & ~F.col("file").endswith(_UNFINISHED)
+    return entries.mapInArrow(walk, entries.schema).where(is_finished).drop("is_file")
 
 
 def read_text_files(files: DataFrame, folder: str) -> DataFrame:
@@ -149,6 +144,19 @@ def _publish(filesystem: FileSystem, root: str, file: str, chunks: Iterable[byte
     filesystem.move(unfinished, target)
 
 
+def _describe(entries: Iterable[FileInfo], root: str) -> pa.RecordBatch:
+    rows = [
+        {
+            "file": entry.path[len(root) :].lstrip("/"),
+            "modified": (entry.mtime_ns or 0) // 10**9,
+            "is_file": entry.is_file,
+        }
+        for entry in entries
+    ]
+    schema = pa.schema({"file": pa.string(), "modified": pa.int64(), "is_file": pa.bool_()})
+    return pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _chunks(stream: pa.NativeFile) -> Iterator[bytes]:
     while chunk := stream.read(_CHUNK_BYTES):
         yield chunk

@@ -146,7 +146,7 @@ def choose_topic_count(
         weights = weights.join(_term_weights(model.lda, f"weights_{k}"), "term_id")
     per_model = ", ".join(f"{k}, shares_{k}, weights_{k}" for k in sizes)
     chance = "aggregate(zip_with(shares, weights, (s, w) -> s * w), 0D, (sum, p) -> sum + p)"
-    scores = (
+    scores = materialize(
         documents.where(is_held_out & ~is_shown)
         .join(materialize(shown.where("n_known > 0").drop("features")), list(DOCUMENT))
         .join(materialize(weights), "term")
@@ -157,8 +157,8 @@ def choose_topic_count(
             F.expr(f"exp(-sum(n * ln({chance})) / sum(n)) AS perplexity"),
         )
     )
-    best_first = Window.partitionBy(F.lit(0)).orderBy("perplexity", "n_topics")
-    return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
+    best = scores.selectExpr("min_by(n_topics, (perplexity, n_topics))").scalar()
+    return scores.withColumn("chosen", F.col("n_topics") == best)
 
 
 def _fit_sizes(
@@ -187,10 +187,10 @@ def _vocabulary(documents: DataFrame, max_terms: int) -> tuple[DataFrame, int]:
     """The terms found in most documents, and how many. Terms of one document are a last resort."""
     counts = documents.groupBy("term").agg(F.count("*").alias("n_documents"))
     # A histogram tells how common a term must be, so that only the kept ones are sorted.
-    commonest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("n_documents"))
-    fits = f"n_documents > 1 AND n_terms <= {max_terms:d}"
+    commonest_first = Window.partitionBy("is_shared").orderBy(F.desc("n_documents"))
+    fits = f"is_shared AND n_terms <= {max_terms:d}"
     floor = (
-        counts.groupBy("n_documents")
+        counts.groupBy("n_documents", F.expr("n_documents > 1 AS is_shared"))
         .count()
         .withColumn("n_terms", F.sum("count").over(commonest_first))
         .selectExpr(f"nvl(min(n_documents) FILTER (WHERE {fits}), max(n_documents))")

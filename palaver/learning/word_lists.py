@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from palaver.functions.text import terms_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.blocks import BLOCK_KEYS, with_block
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.sentiment import scored_tokens
@@ -17,7 +16,7 @@ from palaver.workspace import materialize, materialize_and_measure
 
 
 def smiley_taught_word_scores(
-    messages: DataFrame, smiley_scores: DataFrame, stop_words: DataFrame, min_messages: int = 5
+    messages: DataFrame, smiley_scores: DataFrame, stop_words: DataFrame, min_texts: int = 5
 ) -> DataFrame:
     """Score terms by the smileys of the messages that hold them.
 
@@ -46,7 +45,7 @@ def smiley_taught_word_scores(
         drop_stop_words(terms, stop_words)
         .groupBy("term")
         .agg(*(tally.alias(name) for name, tally in tallies.items()))
-        .where(F.expr("n_positive + n_negative") >= min_messages)
+        .where(F.expr("n_positive + n_negative") >= min_texts)
         .withColumn("score", F.ln(positive / negative))
     )
 
@@ -55,7 +54,7 @@ def lexicon_suggestions(
     messages: DataFrame,
     lexicon: DataFrame,
     stop_words: DataFrame,
-    k: int = 100,
+    k: int = 1000,
     min_probability: float = 0.9,
 ) -> DataFrame:
     """Up to ``k`` unlisted terms that are used like the flagged ones, the most certain first.
@@ -67,7 +66,7 @@ def lexicon_suggestions(
     looking guilty.
 
     Returns:
-        ``rank, term, n_messages, n_with_flagged``, the ``log_odds`` of being used like a listed
+        ``rank, term, n_texts, n_with_flagged``, the ``log_odds`` of being used like a listed
         term, and the same as a ``probability``.
     """
     usage = materialize(_company_by_term(messages, lexicon, stop_words))
@@ -84,7 +83,7 @@ def lexicon_suggestions(
         .join(rates, "length_class")
         .groupBy("term")
         .agg(
-            F.sum("n").alias("n_messages"),
+            F.sum("n").alias("n_texts"),
             F.sum("n_with").alias("n_with_flagged"),
             F.expr(f"sum(if(listed > usual, {evidence}, 0)) AS log_odds"),
         )
@@ -99,10 +98,16 @@ def lexicon_suggestions(
 def _company_by_term(messages: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per term and class of message length: its messages, and those with another flagged term."""
     term = F.explode(F.array_distinct(terms_of("text"))).alias("term")
-    typed = written_by_people(with_block(messages)).where("NOT is_media")
-    terms = drop_stop_words(typed.select(*BLOCK_KEYS, "seq", term), stop_words)
+    # A text that is forwarded a thousand times is still one piece of evidence.
+    texts = (
+        written_by_people(messages)
+        .where("NOT is_media")
+        .select(F.unhex(F.md5("text")).alias("digest"), "text")
+        .dropDuplicates(["digest"])
+    )
+    terms = drop_stop_words(texts.select("digest", term), stop_words)
     listed = lexicon.selectExpr("lower(word) AS word")
-    message = Window.partitionBy(*BLOCK_KEYS, "seq")
+    message = Window.partitionBy("digest")
     others_flagged = F.count_if("is_flagged").over(message) - F.col("is_flagged").cast("int")
     return (
         mark_flagged(terms, listed, "term")

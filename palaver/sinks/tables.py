@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from palaver.files import open_location
 from palaver.workspace import materialize, qualified, scratch_scope
 
-# Marks a version that holds all rows. Quoting never makes this of a batch id.
+# Marks a version that holds all rows of its tables. Quoting never makes this of a batch id.
 _SNAPSHOT = "@snapshot"
 
 
@@ -77,27 +77,29 @@ class TableSet:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return _visible(rows)
 
-    def compact(self) -> list[str]:
-        """Rewrite every table as one version, which speeds up reading.
-
-        Returns the folders that are no longer read, for a retention job to remove.
-        """
+    def compact(self, *names: str) -> None:
+        """Rewrite tables as one version each, to speed up reading; by default the keyed ones."""
         with self._version(_SNAPSHOT) as snapshot:
-            for name in self.tables:
+            for name in names or [name for name, table in self.tables.items() if table.key]:
                 snapshot.write(name, self.read(name))
+
+    def unused_folders(self) -> list[str]:
+        """What compacting and failed attempts left behind, for a retention job to remove."""
+        next_number = len(self._committed())
         return [
             f"{self.folder}/{name}/{version}"
             for name in self.tables
-            for version in self._names(name)
-            if version != snapshot.version
+            for version in sorted(set(self._names(name)) - set(self._live_versions(name)))
+            if int(version.split("-")[0]) < next_number
         ]
 
     def scan(self, name: str, versions: list[str]) -> DataFrame:
         """The rows of some versions of a table as stored, with ``_version`` and ``_deleted``."""
         schema = f"{self.tables[name].schema}, _version bigint, _deleted boolean"
         paths = [f"{self.folder}/{name}/{version}" for version in versions]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
     def _version(self, label: str) -> Iterator[Batch]:
@@ -114,12 +116,13 @@ class TableSet:
         return dict(marker.split(".", 1) for marker in self._names("batches"))
 
     def _live_versions(self, name: str) -> list[str]:
-        live = set()
-        for version, label in self._committed().items():
-            if label == _SNAPSHOT:
-                live.clear()
-            live.add(version)
-        return [version for version in self._names(name) if version in live]
+        committed, written, live = self._committed(), set(self._names(name)), []
+        for version, label in committed.items():
+            if version in written:
+                if label == _SNAPSHOT:
+                    live.clear()
+                live.append(version)
+        return live
 
     def _names(self, subfolder: str) -> list[str]:
         selector = FileSelector(f"{self._root}/{subfolder}", allow_not_found=True)

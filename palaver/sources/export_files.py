@@ -25,14 +25,14 @@ CHECKSUM_PATH = r"(^|/)\.[^/]+\.crc\z"
 
 
 def list_exports(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The folder of an export file or tree of files, and each ``file`` relative to it."""
+    """The folder of an export file or tree of files, and their listing relative to it."""
     source = qualified(spark, path)
     kind = file_type(spark, source)
     if kind == FileType.NotFound:
         raise FileNotFoundError(f"there are no exports at {path}")
     if kind == FileType.File:
         folder, name = source.rsplit("/", 1)
-        return folder, spark.range(1).select(F.lit(name).alias("file"))
+        return folder, spark.range(1).select(F.lit(name).alias("file"), F.expr("0L AS modified"))
     return source, list_files(spark, source).where(~F.col("file").rlike(CHECKSUM_PATH))
 
 
@@ -40,11 +40,13 @@ def read_export_lines(spark: SparkSession, path: str, only: DataFrame | None = N
     """``file, line_no, line`` for one export file or for all under a folder, at any depth.
 
     ``file`` is the path relative to the folder, so equal names in different subfolders stay apart.
-    ``only`` restricts the result to the files that it lists.
+    ``only`` restricts the result to some rows of ``list_exports``. Files older than all of those
+    are not even opened.
     """
     folder, files = list_exports(spark, path)
+    since = None if only is None else only.select(F.min("modified")).first()[0]
     with unless_set(spark, listing_settings(spark)):
-        lines = number_lines(_scan(spark.read, qualified(spark, path), folder), only)
+        lines = number_lines(_scan(spark.read, qualified(spark, path), folder, since), only)
 
     # Awkward files are read from copies under plain names, which keep any compression suffix.
     suffix = F.regexp_extract("file", r"\.[a-z0-9]{1,8}\z", 0)
@@ -88,18 +90,18 @@ def number_lines(scanned: DataFrame, only: DataFrame | None = None) -> DataFrame
     return numbered.selectExpr("file", "before + 1 AS line_no", "line")
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, source: str, folder: str) -> DataFrame:
+def _scan(
+    reader: DataFrameReader | DataStreamReader, source: str, folder: str, since: int | None = None
+) -> DataFrame:
     literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", source)
     path = F.regexp_replace("_metadata.file_path", URI_PREFIX, "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     file = F.substr(decoded, F.lit(len(re.sub(URI_PREFIX, "", folder).rstrip("/")) + 2))
-    return (
-        reader.option("recursiveFileLookup", True)
-        .text(literal_path)
-        .select(
-            file.alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-        .where(~F.col("file").rlike(AWKWARD_PATH))
-    )
+    lines = reader.option("recursiveFileLookup", True).text(literal_path)
+    if since is not None:
+        lines = lines.where(f"unix_seconds(_metadata.file_modification_time) >= {since:d}")
+    return lines.select(
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.make_valid_utf8("value").alias("line"),
+    ).where(~F.col("file").rlike(AWKWARD_PATH))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,8 @@ def messages_from_table(
     """
     mapped = _select_mapped(table, mapping, users).selectExpr("*", "sent_at IS NULL AS is_undated")
     ordering = Ordering.by_range(mapped, ["chat_id"], ["is_undated", "sent_at", "message_id"])
+    # Ids need not be unique. Breaking ties by content makes a retried task number its rows alike.
+    ordering = replace(ordering, order=[*ordering.order, "sender", "text", "message_type"])
     rows = ordering.with_number(mapped.distinct(), "seq")
     if users is not None:
         names = users.selectExpr("user_id AS sender", "display_name")

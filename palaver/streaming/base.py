@@ -28,10 +28,12 @@ class LiveJob(ABC):
     """A stream whose results are stored under one folder. Start it there again to resume.
 
     After a stop Spark repeats the last micro-batch under the same id. The tables record the ids
-    that they have taken, so each batch takes effect exactly once.
+    that they have taken, so each batch takes effect exactly once. After every ``compact_every``
+    batches the upserted tables are compacted.
     """
 
     TABLES: ClassVar[Mapping[str, Table]]
+    compact_every = 100
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -86,3 +88,5 @@ class LiveJob(ABC):
             return
         with self.tables.batch(batch_id) as batch:
             self.update(rows, batch)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.tables.compact()

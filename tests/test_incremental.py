@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import os
 from datetime import date
 
 import pytest
@@ -36,7 +38,10 @@ def test_batches_append_upsert_add_and_delete(spark, tables):
     some_keys = frame(spark, "key string", [(None,), ("a",)])
     assert rows_of(tables.read("totals", some_keys)) == [(None, 2)]
 
-    assert len(tables.compact()) == 5
+    tables.compact()
+    assert len(tables.unused_folders()) == 3
+    tables.compact("log")
+    assert len(tables.unused_folders()) == 5
     assert rows_of(tables.read("totals")) == expected
     assert tables.read("log").count() == 5
     assert tables.has_batch("first/1") and not tables.has_batch(4)
@@ -53,6 +58,7 @@ def test_a_batch_that_stops_halfway_leaves_no_trace(spark, tables):
     with pytest.raises(ValueError, match="already"), tables.batch(1):
         pass
     assert rows_of(tables.read("log")) == [("a", 1)]
+    assert len(tables.unused_folders()) == 1
 
 
 def test_a_second_writer_is_noticed(tables):
@@ -69,8 +75,12 @@ def test_slices_hold_every_row_once(spark):
 def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     inbox, archive = tmp_path / "in", ExportArchive(spark, str(tmp_path / "archive"))
     write_files(inbox, {"a.txt": f"preamble\n{says('Ann', 'one')}", "_b.txt": "no header"})
+    (inbox / "old.gz").write_bytes(gzip.compress(b""))
     archive.load(str(inbox))
     archive.load(str(inbox))
+    # Corrupted on purpose: opening this file again would fail.
+    (inbox / "old.gz").write_bytes(b"no longer gzip")
+    os.utime(inbox / "old.gz", (1e9, 1e9))
     write_files(inbox, {"7_8_2024-03-01T09~05~00/a.txt": says("Bo", "two", day="2/30/24")})
     archive.load(str(inbox))
     assert rows_of(archive.messages(), "upload_id", "chat_id", "seq", "text") == [

@@ -118,11 +118,13 @@ def test_late_lines_extend_messages_and_late_headers_split_them(spark, tmp_path)
 def test_a_late_post_joins_two_sessions(spark, tmp_path):
     batches = [[post(1, minute=0), post(2, minute=60), post(3, minute=91)], [post(4, minute=30)]]
     job = LiveSessions(spark, str(tmp_path))
+    job.compact_every = 2
     replay = Replay([table(spark, "app_messages", rows) for rows in batches])
     assert list(results_after_each(job, replay, "started_at", "n_posts")) == [
         [(at(0), 1), (at(60), 1), (at(91), 1)],
         [(at(0), 3), (at(91), 1)],
     ]
+    assert len(job.tables.unused_folders()) == 2
 
 
 def test_only_a_newer_upload_with_a_header_replaces_a_chats_statistics(spark, tmp_path):
