@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -180,7 +182,14 @@ def _fit_sizes(
     estimator = LDA(
         seed=options.seed, maxIter=options.iterations, subsamplingRate=rate, learningOffset=1.0
     )
-    return [TopicModel(estimator.setK(k).fit(corpus), vocabulary) for k in sizes]
+
+    def fit(k: int) -> TopicModel:
+        return TopicModel(estimator.fit(corpus, {estimator.k: k}), vocabulary)
+
+    # The cluster idles while a fit updates its model between steps, so the fits run side by side.
+    with ThreadPoolExecutor(len(sizes)) as pool:
+        fits = [pool.submit(inheritable_thread_target(corpus.sparkSession)(fit), k) for k in sizes]
+    return [done.result() for done in fits]
 
 
 def _vocabulary(documents: DataFrame, max_terms: int) -> tuple[DataFrame, int]:

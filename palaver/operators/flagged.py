@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.text import tokens_of
-from palaver.operators.blocks import BLOCK_KEYS, message_order, with_block
+from palaver.operators.blocks import BLOCK, BLOCK_KEYS, message_order, with_block
 
 
 def lexicon_hits(tokens: DataFrame, lexicon: DataFrame, column: str = "token") -> DataFrame:
@@ -29,30 +29,31 @@ def mark_flagged(tokens: DataFrame, lexicon: DataFrame | None, column: str = "to
 
 def flagged_messages_in_context(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every message with a flagged word, with the messages just before and after it."""
-    texts = with_block(messages).select(*BLOCK_KEYS, "seq", "sender", "text")
-    context = (
-        "(sender, text, prev.sender AS prev_sender, prev.text AS prev_text,"
-        " next.sender AS next_sender, next.text AS next_text) AS context"
+    message = [*BLOCK_KEYS, "seq", "sender"]
+    # Only a message's first token carries the text along, so a long one is not copied per token.
+    tokens = (
+        with_block(messages)
+        .select(*message, "text", F.posexplode(tokens_of("text")).alias("pos", "token"))
+        .withColumn("text", F.expr("if(pos = 0, text, NULL)"))
     )
-    distinct_tokens = (
-        message_order()
-        .with_neighbours(texts, "sender", "text")
-        .select("chat_id", "seq", F.expr(context), tokens_of("text").alias("tokens"))
-        .selectExpr("*", "posexplode(array_distinct(tokens)) AS (pos, token)")
-    )
-    hits = (
-        lexicon_hits(distinct_tokens, lexicon)
-        .selectExpr("* EXCEPT (tokens)", "size(tokens) - size(array_remove(tokens, token)) AS n")
-        .groupBy("chat_id", "seq")
+    with_hits = (
+        mark_flagged(tokens, lexicon)
+        .where("is_flagged OR pos = 0")
+        .groupBy(*message)
         .agg(
-            F.sum("n").alias("n_hits"),
-            F.min_by("token", "pos").alias("first_word"),
-            F.first("context").alias("context"),
+            F.expr("max(text) AS text"),
+            F.expr("count_if(is_flagged) AS n_hits"),
+            F.expr("min_by(token, pos) FILTER (WHERE is_flagged) AS first_word"),
         )
     )
-    first = ["chat_id", "seq", "sender", "text", "n_hits", "first_word"]
-    neighbours = ["prev_sender", "prev_text", "next_sender", "next_text"]
-    return hits.select("*", "context.*").select(*first, *neighbours)
+    in_context = message_order().with_neighbours(with_hits, "sender", "text")
+    return in_context.where("n_hits > 0").selectExpr(
+        f"* EXCEPT ({BLOCK}, prev, next)",
+        "prev.sender AS prev_sender",
+        "prev.text AS prev_text",
+        "next.sender AS next_sender",
+        "next.text AS next_text",
+    )
 
 
 def missed_flagged_variants(messages: DataFrame, lexicon: DataFrame) -> DataFrame:

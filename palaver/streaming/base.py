@@ -59,8 +59,10 @@ class LiveJob(ABC):
             .option("checkpointLocation", f"{self.tables.folder}/checkpoint")
             .foreachBatch(self._take)
         )
-        # A stream keeps the settings that it was started with.
-        with unless_set(self.spark, STATE_SETTINGS):
+        # A stream keeps the settings that it was started with. Each partition has a store of its
+        # own to open and commit in every batch, so by default there is one per core.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with unless_set(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:

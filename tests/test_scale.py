@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from palaver.operators.assembly import assemble_messages
 from palaver.operators.counting import count_contenders
 from palaver.operators.feed import post_order
 from palaver.operators.statistics import chat_stats
@@ -46,6 +47,18 @@ def test_more_senders_and_chats_take_no_more_jobs(spark):
     assert jobs_for(40) <= jobs_for(2)
 
 
+def test_an_export_with_a_third_of_all_lines_is_shared_out(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = spark.range(240_000).selectExpr(
+        "if(id < 80000, -1, id div 100) AS chat_id",
+        "id AS line_no",
+        "if(id % 5 = 4, 'more', '3/1/24, 12:00 - Ann: made up') AS line",
+    )
+    per_task = assemble_messages(lines).groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+    loads = [load for _, load in per_task.collect()]
+    assert max(loads) < sum(loads) / 4
+
+
 def test_a_burst_within_one_instant_is_split_and_small_chats_are_not(spark):
     feed = spark.range(30_000).selectExpr(
         "id AS message_id",
