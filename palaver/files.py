@@ -82,7 +82,7 @@ def read_text_files(files: DataFrame, folder: str) -> DataFrame:
             with filesystem.open_input_file(f"{root}/{file}") as stream:
                 yield pa.record_batch({"file": [file], "text": [stream.read().decode()]})
 
-    return files.select("file").mapInArrow(read, "file string, text string")
+    return _by_file(files.select("file")).mapInArrow(read, "file string, text string")
 
 
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
@@ -102,9 +102,7 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
             written += 1
         yield pa.record_batch({"n": [written]})
 
-    # The cost lies in the number of files, so Spark must not merge tasks for having few bytes.
-    by_file = pieces.repartition(shuffle_partitions(pieces), "file")
-    in_order = by_file.sortWithinPartitions("file", *order).select("file", "text")
+    in_order = _by_file(pieces).sortWithinPartitions("file", *order).select("file", "text")
     return _total(in_order.mapInArrow(write, "n bigint"))
 
 
@@ -123,7 +121,12 @@ def copy_files(files: DataFrame, source_folder: str, target_folder: str) -> int:
             copied += 1
         yield pa.record_batch({"n": [copied]})
 
-    return _total(files.select("file", "target").mapInArrow(copy, "n bigint"))
+    return _total(_by_file(files.select("file", "target")).mapInArrow(copy, "n bigint"))
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Spread files over tasks. The cost is per file, so tasks with few bytes must not be merged."""
+    return rows.repartition(shuffle_partitions(rows), "file")
 
 
 def _publish(filesystem: FileSystem, root: str, file: str, chunks: Iterable[bytes]) -> None:

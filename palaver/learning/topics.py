@@ -223,12 +223,7 @@ def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFram
         documents.join(vocabulary, "term", "left")
         .groupBy(*DOCUMENT)
         .agg(F.sum("n").alias("n_terms"), F.expr(f"sort_array({known}) AS known"))
-        .selectExpr(
-            *DOCUMENT,
-            "n_terms",
-            "size(known) AS n_known",
-            f"{sparse} AS features",
-        )
+        .selectExpr(*DOCUMENT, "n_terms", "size(known) AS n_known", f"{sparse} AS features")
     )
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)

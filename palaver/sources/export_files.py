@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from palaver.files import URI_PREFIX, copy_files, file_type, list_files
 from palaver.operators.ordering import Ordering
 from palaver.session import listing_settings, unless_set
-from palaver.workspace import qualified, scratch_folder
+from palaver.workspace import materialize_and_measure, qualified, scratch_folder
 
 # Paths that Spark's file sources pass over or cannot open, such as ``_chat.txt``.
 AWKWARD_PATH = r"(^|/)[_.]|\._COPYING_(/|\z)|:"
@@ -48,15 +48,17 @@ def read_export_lines(spark: SparkSession, path: str, only: DataFrame | None = N
     with unless_set(spark, listing_settings(spark)):
         lines = number_lines(_scan(spark.read, qualified(spark, path), folder, since), only)
 
-    # Awkward files are read from copies under plain names, which keep any compression suffix.
+    # Awkward files are read from copies under plain names that keep any compression suffix.
     suffix = F.regexp_extract("file", r"\.[a-z0-9]{1,8}\z", 0)
     awkward = (files if only is None else only).where(F.col("file").rlike(AWKWARD_PATH))
-    renamed = awkward.select("file", F.concat(F.sha2("file", 256), suffix).alias("target"))
+    target = F.concat(F.sha2("file", 256), suffix).alias("target")
+    renamed, found = materialize_and_measure(awkward.select("file", target), files=F.count("*"))
+    if not found["files"]:
+        return lines
     copies = scratch_folder(spark)
-    if copy_files(renamed, folder, copies):
-        copied = number_lines(_scan(spark.read, copies, copies)).withColumnRenamed("file", "target")
-        lines = lines.unionByName(copied.join(renamed, "target").drop("target"))
-    return lines
+    copy_files(renamed, folder, copies)
+    copied = number_lines(_scan(spark.read, copies, copies)).withColumnRenamed("file", "target")
+    return lines.unionByName(copied.join(renamed, "target").drop("target"))
 
 
 def stream_export_files(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,5 +24,11 @@ def clean_lexicon(entries: DataFrame, column: str = "entry") -> DataFrame:
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
-    """Load a lexicon from a UTF-8 text file with one entry per line."""
+    """Load a lexicon from a UTF-8 text file with one entry per line.
+
+    Raises:
+        ValueError: the name starts with a dot or an underscore, and Spark would read it as empty.
+    """
+    if posixpath.basename(path).startswith((".", "_")):
+        raise ValueError(f"Spark skips hidden files; give the lexicon {path} another name")
     return clean_lexicon(spark.read.text(str(path)), "value")

@@ -45,7 +45,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        """Write what one micro-batch of prepared rows changes. ``rows`` must be read only once."""
+        """Write what one micro-batch of prepared rows changes. Compute ``rows`` only once."""
 
     @abstractmethod
     def result(self) -> DataFrame:

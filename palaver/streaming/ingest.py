@@ -9,7 +9,6 @@ from palaver.operators.feed import is_late
 from palaver.sinks.tables import Batch, Table
 from palaver.sources.tables import SCHEMAS
 from palaver.streaming.base import LiveJob
-from palaver.workspace import materialize
 
 ACCEPTED = ("ok", "late")
 
@@ -37,10 +36,13 @@ class LiveFeed(LiveJob):
         return stream.dropDuplicates(["message_id"]).withColumn("status", status)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        checked = materialize(rows, self.spark)
         accepted = F.col("status").isin(*ACCEPTED)
-        batch.write("messages", checked.where(accepted))
-        batch.write("quarantine", checked.where(~accepted))
+        rows.persist()
+        try:
+            batch.write("messages", rows.where(accepted))
+            batch.write("quarantine", rows.where(~accepted))
+        finally:
+            rows.unpersist()
 
     def result(self) -> DataFrame:
         """Both tables together; ``quarantined`` tells which one a message is in."""

@@ -74,6 +74,8 @@ def test_a_lexicon_file_is_trimmed(spark, tmp_path):
     write_files(tmp_path, {"words.txt": "    darn \r\n\theck \n    darn \n \nDarn"})
     found = rows_of(read_lexicon(spark, str(tmp_path / "words.txt")))
     assert found == [("Darn", 1), ("darn", 2), ("heck", 1)]
+    with pytest.raises(ValueError, match="hidden"):
+        read_lexicon(spark, str(tmp_path / "_words.txt"))
 
 
 def test_files_are_written_in_order_and_replace_only_themselves(spark, tmp_path):

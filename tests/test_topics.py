@@ -126,3 +126,11 @@ def test_newer_days_mention_the_gist_of_their_topic(spark, medium_dir, typical):
         if row.n_terms >= 30
     ]
     assert fmean(mentions) >= 0.7
+
+
+def test_a_bounded_vocabulary_keeps_the_terms_of_most_documents(spark):
+    spread = {"often": 4, "also": 3, "twice": 2, "once": 1}
+    rows = [(chat_id, DAY, term, 1) for term, n in spread.items() for chat_id in range(n)]
+    options = TopicOptions(topics=2, max_terms=2, iterations=1)
+    model = TopicModel.fit(frame(spark, DOCUMENTS, rows), options)
+    assert rows_of(model.vocabulary, "term") == [("also",), ("often",)]
