@@ -79,8 +79,11 @@ def activity_rollup(feed: DataFrame, chats: DataFrame) -> DataFrame:
         .groupBy("app", "chat_id", "sender_id", "month")
         .agg(F.count("*").alias("n_messages"), F.count_if("is_media").alias("n_media"))
     )
+    # A row that counts for nothing, so that even an empty feed has its overall total.
+    nothing = feed.sparkSession.sql("SELECT 0L AS n_messages, 0L AS n_media")
     totals = (
         per_member.join(chats, "chat_id", "left")
+        .unionByName(nothing, allowMissingColumns=True)
         .withColumn("chat_type", F.expr("if(is_group, 'group', 'direct')"))
         .rollup("app", "chat_type", "month")
         .agg(
@@ -91,7 +94,7 @@ def activity_rollup(feed: DataFrame, chats: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT sender_id) AS n_senders"),
         )
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return totals.where("level = 0 OR n_messages > 0").selectExpr("level", "* EXCEPT (level)")
 
 
 def sender_retention(feed: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.clock import format_day
+from palaver.operators.groups import look_up
+from palaver.operators.scopes import SCOPE_KEYS
 from palaver.operators.statistics import STATS
 
 REPORT_ORDER = ("block", "section", "position")
@@ -46,29 +48,29 @@ def render_report(stats: DataFrame, group_flags: DataFrame | bool = False) -> Da
     which is there even when the section is empty. Spans have a caption instead of a heading.
 
     Args:
-        stats: the result of ``chat_stats``.
+        stats: the result of ``chat_stats``, best from a stored table, as it is read twice.
         group_flags: whether the chats are groups, which only changes the captions of spans. Either
             one flag for all, or ``chat_id`` and ``is_group``; a chat without a flag is no group.
     """
+    # Every scope has exactly one media row. It stands for its block, and brings the headings along.
+    block = F.row_number().over(Window.partitionBy("chat_id").orderBy("sender")) - 1
+    blocks = stats.where("stat = 'media'").select(*SCOPE_KEYS, block.alias("block"))
     if isinstance(group_flags, DataFrame):
-        stats = stats.join(group_flags.select("chat_id", "is_group"), "chat_id", "left")
+        blocks = blocks.join(group_flags.select("chat_id", "is_group"), "chat_id", "left")
     else:
-        stats = stats.withColumn("is_group", F.lit(group_flags))
+        blocks = blocks.withColumn("is_group", F.lit(group_flags))
 
-    # Every scope has exactly one media row, so that row brings along the headings of its block.
-    # A chat has a few dozen rows per sender here, however many messages it holds.
     section = F.array_position(F.lit(list(STATS)), F.col("stat")).cast("int")
     own_row = F.array(F.struct(section.alias("section"), F.col("rank").alias("position")))
     headings = F.expr(
         f"transform(sequence(1, {len(HEADINGS)}), n -> (n AS section, 0 AS position))"
     )
     rows = F.when(F.col("stat") == "media", F.concat(own_row, headings)).otherwise(own_row)
-    block = F.dense_rank().over(Window.partitionBy("chat_id").orderBy("sender")) - 1
 
     is_heading = F.col("position") == 0
     heading = F.element_at(F.lit(list(HEADINGS.values())), F.col("section"))
     return (
-        stats.withColumn("block", block)
+        look_up(stats, blocks, *SCOPE_KEYS)
         .select("*", F.inline(rows))
         .select(
             "chat_id",

@@ -20,7 +20,8 @@ from palaver.workspace import materialize, result_folder
 
 def render_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chat's report as ordered rows of headings, captions and entries."""
-    return report.render_report(chat_stats(spark, data_dir), read_table(spark, data_dir, "chats"))
+    stats = materialize(chat_stats(spark, data_dir))
+    return report.render_report(stats, read_table(spark, data_dir, "chats"))
 
 
 def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

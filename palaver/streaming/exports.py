@@ -21,7 +21,7 @@ _BLOCK = ["chat_id", "block"]
 
 
 class LiveMessages(LiveJob):
-    """Assemble messages from a stream of ``chat_id, line_no, line`` that arrive in any order.
+    """Assemble messages from a stream of ``chat_id, line_no, line`` that arrive once, in any order.
 
     A late line may extend a stored message, and a late header may cut one short. Each batch
     assembles again only the blocks of lines around its own, not whole chats.
