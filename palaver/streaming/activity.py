@@ -10,6 +10,7 @@ from palaver.operators.scopes import in_both_scopes, with_scope
 from palaver.operators.spans import summarize_spans
 from palaver.sinks.tables import Batch, Table
 from palaver.streaming.base import LiveJob
+from palaver.streaming.copies import drop_copies
 
 _HOUR = ("chat_id", "hour_start")
 _SCOPE = ("chat_id", "sender_id")
@@ -42,7 +43,7 @@ class LiveHourlyActivity(LiveJob):
                 " AS (is_message, id)",
             )
             .where("id IS NOT NULL")
-            .dropDuplicates([*_HOUR, "is_message", "id"])
+            .transform(drop_copies, *_HOUR, "is_message", "id")
         )
         return sightings.groupBy(*_HOUR).agg(
             F.expr("count_if(is_message AND NOT is_late) AS n_messages"),

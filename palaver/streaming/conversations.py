@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from palaver.functions.clock import seconds_between
 from palaver.operators.conversations import SESSION_GAP_MINUTES, number_sessions, session_slot
-from palaver.operators.feed import posts
+from palaver.operators.feed import POST_COLUMNS, only_posts
 from palaver.sinks.tables import Batch, Table
 from palaver.streaming.base import LiveJob
+from palaver.streaming.copies import drop_copies
 from palaver.workspace import materialize
 
 
@@ -34,7 +35,7 @@ class LiveSessions(LiveJob):
         self.gap_minutes = gap_minutes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return posts(stream, F.expr("msg_type = 'media' AS is_media"))
+        return _new_posts(stream, "msg_type = 'media' AS is_media")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         stretches = rows.groupBy("chat_id", session_slot(self.gap_minutes).alias("slot")).agg(
@@ -93,7 +94,7 @@ class LiveQuotedReplies(LiveJob):
         self.reach = F.expr(f"INTERVAL {max_hours:d} HOURS")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return posts(stream, "reply_to")
+        return _new_posts(stream, "reply_to")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         new = batch.write("posts", rows)
@@ -121,3 +122,7 @@ class LiveQuotedReplies(LiveJob):
             .where(sent_at.between(since, since + self.reach))
             .withColumn("delay_seconds", seconds_between(since, sent_at))
         )
+
+
+def _new_posts(stream: DataFrame, column: str) -> DataFrame:
+    return drop_copies(only_posts(stream).selectExpr(*POST_COLUMNS, column), "message_id")

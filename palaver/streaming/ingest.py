@@ -9,6 +9,7 @@ from palaver.operators.feed import is_late
 from palaver.sinks.tables import Batch, Table
 from palaver.sources.tables import SCHEMAS
 from palaver.streaming.base import LiveJob
+from palaver.streaming.copies import drop_copies
 
 ACCEPTED = ("ok", "late")
 
@@ -33,7 +34,7 @@ class LiveFeed(LiveJob):
             .when(is_late(), "late")
             .otherwise("ok")
         )
-        return stream.dropDuplicates(["message_id"]).withColumn("status", status)
+        return drop_copies(stream, "message_id").withColumn("status", status)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         accepted = F.col("status").isin(*ACCEPTED)

@@ -12,6 +12,7 @@ from palaver.operators.groups import top_k
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 from palaver.sinks.tables import Batch, Table
 from palaver.streaming.base import LiveJob
+from palaver.streaming.copies import drop_copies
 from palaver.workspace import materialize
 
 
@@ -32,7 +33,7 @@ class LiveTopWords(LiveJob):
         return (
             only_texts(stream)
             .select("message_id", "chat_id", "body")
-            .dropDuplicates(["message_id"])
+            .transform(drop_copies, "message_id")
             .select("chat_id", F.explode(words_of("body", self.options)).alias("word"))
             .groupBy("chat_id", "word")
             .agg(F.count("*").alias("n"))
@@ -139,7 +140,7 @@ class LiveFlaggedAlerts(LiveJob):
         # Each hit also stands for its post, at position -1. Dropping copies leaves one such row.
         return (
             hits.selectExpr(*POST_COLUMNS, "explode(array(pos, -1)) AS pos")
-            .dropDuplicates(["message_id", "pos"])
+            .transform(drop_copies, "message_id", "pos")
             .groupBy("chat_id", "sender_id", F.window("sent_at", self.window, self.slide))
             .agg(F.expr("count_if(pos >= 0) AS n_hits"), F.expr("count_if(pos < 0) AS n_posts"))
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from palaver.operators.feed import post_order
 from palaver.operators.statistics import chat_stats
 from palaver.options import Limit
 from palaver.plans.statistics import jobs
+from palaver.streaming.copies import thin_copies
 from palaver.workspace import materialize, scratch_folder, scratch_scope
 from tests.builders import frame, messages, rows_of, says
 
@@ -72,6 +74,13 @@ def test_a_burst_within_one_instant_is_split_and_small_chats_are_not(spark):
     assert sum(row.chat_id >= 0 for row in blocks) == 1000
 
 
+def test_copies_are_thinned_before_a_stream_shuffles_them(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS id", "int(NULL) AS x")
+    kept = Counter(row.id for row in thin_copies(rows).collect())
+    assert kept.pop(-1) == 4
+    assert kept == Counter(n for n in range(3000) if n % 3)
+
+
 def test_a_word_that_leads_no_block_can_still_lead_its_chat(spark):
     rows = [(1, block * 10**6, "A", f"own{block} own{block} shared") for block in range(3)]
     rows.append((2, 1, "A", "top top rare"))
