@@ -80,7 +80,8 @@ def lexicon_suggestions(
     evidence = "n_with * ln(listed / usual) + (n - n_with) * ln((1 - listed) / (1 - usual))"
     candidates = (
         usage.where("NOT is_flagged")
-        .join(rates, "length_class")
+        # A class is a power of two of a text's terms, so there are at most 32 rates.
+        .join(F.broadcast(rates), "length_class")
         .groupBy("term")
         .agg(
             F.sum("n").alias("n_texts"),

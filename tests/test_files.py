@@ -100,6 +100,11 @@ def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     assert files_in(tmp_path) == {"out.txt": "old"}
 
 
+def test_what_a_lost_executor_left_half_written_is_never_read(spark, tmp_path):
+    write_files(tmp_path, {".0123.palaver-unfinished": "half", "whole.txt": "whole"})
+    assert rows_of(read_export_lines(spark, str(tmp_path))) == [("whole.txt", 1, "whole")]
+
+
 def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
     pieces = frame(spark, "file string, text string", [("../outside.txt", "x")])
     with pytest.raises(PythonException, match="not a plain path"):

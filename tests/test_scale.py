@@ -26,7 +26,7 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
-def test_the_statistics_stay_in_the_jvm_and_shuffle_each_text_once(spark, small_dir):
+def test_the_statistics_stay_in_the_jvm_and_place_the_blocks_once(spark, small_dir):
     plan = final_plan(jobs.chat_stats(spark, small_dir))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
     assert len(re.findall(r"- Exchange hashpartitioning\(chat_id\S+ seq_block", plan)) == 1
