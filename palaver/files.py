@@ -98,7 +98,7 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
         filesystem, root = open_location(uri)
         written = 0
         for file, rows in groupby(_rows(batches), itemgetter(0)):
-            _publish(filesystem, root, file, (text.encode() for _, text in rows))
+            publish(filesystem, root, file, (text.encode() for _, text in rows))
             written += 1
         yield pa.record_batch({"n": [written]})
 
@@ -117,7 +117,7 @@ def copy_files(files: DataFrame, source_folder: str, target_folder: str) -> int:
         copied = 0
         for file, target in _rows(batches):
             with source.open_input_file(f"{source_root}/{file}") as stream:
-                _publish(*destination, target, _chunks(stream))
+                publish(*destination, target, _chunks(stream))
             copied += 1
         yield pa.record_batch({"n": [copied]})
 
@@ -129,8 +129,8 @@ def _by_file(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), "file")
 
 
-def _publish(filesystem: FileSystem, root: str, file: str, chunks: Iterable[bytes]) -> None:
-    """Write under a name of this attempt's own, then rename into place."""
+def publish(filesystem: FileSystem, root: str, file: str, chunks: Iterable[bytes]) -> None:
+    """From a task: write a file under a name of this attempt's own, then rename it into place."""
     if {"", ".", ".."} & set(file.split("/")):
         raise ValueError(f"{file!r} is not a plain path inside the folder")
     target = f"{root}/{file}"

@@ -6,19 +6,27 @@ loses them. Only scratch folders that this application made itself are ever remo
 
 from __future__ import annotations
 
+import io
 import logging
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 logger = logging.getLogger(__name__)
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_shipped_to: WeakSet = WeakSet()
+_shipping = threading.Lock()
 
 
 def result_folder(spark: SparkSession, purpose: str) -> str:
@@ -74,6 +82,27 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package, so that executors need not have it installed."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A package that runs from an archive came with ``--py-files`` and is everywhere already.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        filesystem, folder = _new_folder(spark, "code")
+        filesystem.deleteOnExit(folder)
+        path = folder.suffix(f"/{folder.getName()}.zip")
+        stream = filesystem.create(path)
+        stream.write(content.getvalue())
+        stream.close()
+        spark.sparkContext.addPyFile(path.toUri().toString())
+        _shipped_to.add(spark.sparkContext)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme and authority that Spark would read it under."""
     return _resolve(spark, path)[1].toString()
@@ -99,5 +128,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="palaver-"))
-    return context.getCheckpointDir()
+    return _folder_for_local_mode()
+
+
+@cache
+def _folder_for_local_mode() -> str:
+    return tempfile.mkdtemp(prefix="palaver-")
