@@ -1,11 +1,13 @@
-"""Tell a text's language by how well it compresses with a sample of each language at hand.
+"""Tell a text's language by how well it compresses with each language's words at hand.
 
-Each language's sample is a raw-content zstandard dictionary. The language whose dictionary gives
-the smallest result wins, unless the runner-up comes too close.
+A language's commonest words form a raw-content zstandard dictionary. The language whose dictionary
+gives the smallest result wins, unless the runner-up comes too close. A text is compressed with each
+of its words once, in lower case: repeats would shrink just as well without any dictionary.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -20,37 +22,40 @@ from palaver.operators.groups import top_k
 UNDETERMINED = "und"
 
 _HAS_LETTER = r"\p{L}"
+_SIGNS_TO_SPACES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
+# A text is compressed in frames of this size, so that its own past never outweighs the dictionary.
+_FRAME_BYTES = 4096
+# Zstandard seeks no match in the last bytes, and stores as it is what shrinks too little.
+_TAIL = bytes(64)
 _VERDICTS = "doc_id bigint, best_lang string, margin double, score double, lang string"
 
 
 @dataclass(frozen=True)
 class LanguageDictionaries:
-    """The sample text of each language. Ties go to the earlier language."""
+    """The dictionary content of each language. Ties go to the earlier language."""
 
-    samples: Mapping[str, bytes]
-    level: int = 3
+    contents: Mapping[str, bytes]
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         """One compressor per language."""
+        # At a negative level, bytes outside matches are stored as they are, so every match pays.
+        tuning = zstandard.ZstdCompressionParameters.from_level(-1, min_match=5, hash_log=16)
         made = []
-        for sample in self.samples.values():
-            dictionary = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
-            # Short matches are what tells languages apart, so they are sought out.
-            parameters = zstandard.ZstdCompressionParameters.from_level(
-                self.level, dict_size=len(sample), min_match=4
-            )
-            dictionary.precompute_compress(compression_params=parameters)
-            made.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
+        for content in self.contents.values():
+            raw = zstandard.ZstdCompressionDict(content + _TAIL, zstandard.DICT_TYPE_RAWCONTENT)
+            raw.precompute_compress(compression_params=tuning)
+            made.append(zstandard.ZstdCompressor(dict_data=raw, compression_params=tuning))
         return made
 
 
 def fit_dictionaries(
     examples: DataFrame,
-    sample_rows: int = 256,
+    sample_rows: int = 1000,
     excerpt_chars: int = 512,
-    max_languages: int = 256,
+    dictionary_bytes: int = 1 << 15,
+    max_languages: int = 1024,
 ) -> LanguageDictionaries:
-    """Build a dictionary for each ``lang`` from a bounded sample of its rows' ``text``.
+    """Build a dictionary for each ``lang``, commonest first, from a bounded sample of its rows.
 
     Rows without a language or without a letter teach nothing, and repeated texts count once. The
     sample depends on the texts alone, not on their order or partitioning.
@@ -59,8 +64,15 @@ def fit_dictionaries(
         examples: ``text`` and ``lang``.
         sample_rows: the texts drawn per language.
         excerpt_chars: how much of each is used, from a place that its hash chooses.
+        dictionary_bytes: the greatest size of a dictionary.
         max_languages: more languages than this are refused, as the model is broadcast.
     """
+
+    def build(batches: Batches) -> Results:
+        for batch in batches:
+            contents = [_commonest_last(sample.as_py()) for sample in batch["sample"]]
+            yield batch["lang"], [content[-dictionary_bytes:] for content in contents]
+
     spare = f"greatest(length(text) - {excerpt_chars:d}, 0)"
     excerpt = f"substr(text, 1 + pmod(xxhash64(text), {spare} + 1), {excerpt_chars:d}) AS excerpt"
     excerpts = (
@@ -69,20 +81,18 @@ def fit_dictionaries(
         .selectExpr("lang", excerpt)
         .distinct()
     )
-    samples = (
-        top_k(excerpts, ["lang"], [F.xxhash64("excerpt"), "excerpt"], sample_rows)
-        .groupBy("lang")
-        .agg(F.expr("array_join(sort_array(collect_list((rank, excerpt))).excerpt, ' ') AS sample"))
-    )
-    counted = samples.join(excerpts.groupBy("lang").count(), "lang")
+    drawn = top_k(excerpts, ["lang"], [F.xxhash64("excerpt"), "excerpt"], sample_rows)
+    samples = drawn.groupBy("lang").agg(F.collect_list("excerpt").alias("sample"))
+    built = map_batches(samples, build, "lang string, content binary")
+    counted = built.join(excerpts.groupBy("lang").count(), "lang")
     rows = counted.orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
     if len(rows) > max_languages:
         raise ValueError(f"the examples have more than {max_languages} languages")
-    return LanguageDictionaries({row["lang"]: row["sample"].encode() for row in rows})
+    return LanguageDictionaries({row["lang"]: bytes(row["content"]) for row in rows})
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageDictionaries, min_margin: float = 0.01
+    documents: DataFrame, model: LanguageDictionaries, min_margin: float = 0.05
 ) -> DataFrame:
     """Compress every whole text with each dictionary, and choose the smallest result.
 
@@ -91,11 +101,11 @@ def identify_languages(
 
     Returns:
         ``doc_id``; ``best_lang``; its ``margin``, the share of the runner-up's bytes that it saves;
-        a ``score`` from 0 to 1, where each byte saved doubles a language's odds; and ``lang``, which
-        is ``best_lang``, or ``und`` if the margin is below ``min_margin``.
+        a ``score`` from 0 to 1, where each byte saved doubles a language's odds; and ``lang``,
+        which is ``best_lang``, or ``und`` if the margin is below ``min_margin``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    names = np.array([*model.samples, UNDETERMINED], object)
+    names = np.array([*model.contents, UNDETERMINED], object)
 
     def identify(batches: Batches) -> Results:
         compressors = shared.value.compressors()
@@ -105,14 +115,29 @@ def identify_languages(
             rows = np.flatnonzero(*numbers(chunk, "has_letter"))
             if compressors and len(rows):
                 texts = chunk["text"].take(rows).to_pylist()
-                sizes = np.array([[len(c.compress(text)) for text in texts] for c in compressors])
+                sizes = np.array([_compressed_sizes(text, compressors) for text in texts]).T
                 least, second = np.sort(np.vstack([sizes, np.full(len(rows), np.inf)]), axis=0)[:2]
                 best[rows], margin[rows] = sizes.argmin(axis=0), 1 - least / second
                 score[rows] = 1 / np.exp2(least - sizes).sum(axis=0)
             accepted = np.where(margin >= min_margin, best, -1)
             yield chunk["doc_id"], names[best], margin, score, names[accepted]
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text()).select(
-        "doc_id", F.col("text").rlike(_HAS_LETTER).alias("has_letter"), F.col("text").cast("binary")
-    )
-    return map_batches(texts, identify, _VERDICTS)
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
+    marked = texts.withColumn("has_letter", F.col("text").rlike(_HAS_LETTER))
+    return map_batches(marked, identify, _VERDICTS)
+
+
+def _distinct_words(text: str) -> list[bytes]:
+    return list(dict.fromkeys(text.lower().encode().translate(_SIGNS_TO_SPACES).split()))
+
+
+def _commonest_last(texts: list[str]) -> bytes:
+    """The words of some texts in a row. The end of a dictionary is the cheapest to refer to."""
+    holders = Counter(word for text in texts for word in _distinct_words(text))
+    return b" ".join([b"", *sorted(holders, key=lambda word: (holders[word], word)), b""])
+
+
+def _compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
+    words = b" ".join([b"", *_distinct_words(text), b""])
+    frames = [words[at : at + _FRAME_BYTES] + _TAIL for at in range(0, len(words), _FRAME_BYTES)]
+    return [sum(map(len, map(compressor.compress, frames))) for compressor in compressors]
