@@ -16,10 +16,11 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from typing import NamedTuple
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.files import list_files, open_location
+from palaver.files import file_type, list_files, open_location
 from palaver.llm.tasks import Batches, Results, map_batches, staged
 from palaver.llm.warc import Record, scan_records
 from palaver.session import shuffle_partitions
@@ -57,6 +58,8 @@ def write_tree(spark: SparkSession, archive: str, tree_folder: str) -> DataFrame
     without files has an empty tree. Each file streams through one task.
     """
     uri = qualified(spark, archive)
+    if file_type(spark, uri) != FileType.Directory:
+        raise FileNotFoundError(f"there is no folder {archive}")
 
     def hash_files(batches: Batches) -> Results:
         filesystem, root = open_location(uri)
