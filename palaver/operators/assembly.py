@@ -34,8 +34,7 @@ class ExportFormat:
             first comma, and its time from there to the first hyphen, or to the first ``]`` if the
             line starts with ``[``.
         date_format: Spark datetime pattern of the date. Two-digit years mean 2000 to 2099.
-        media_marker: the whole text that sets ``is_media``. Statistics take their marker from
-            ``StatOptions``.
+        media_marker: the one line that is the whole text of a media message.
         notification_sender: the sender given to notifications.
     """
 
@@ -121,19 +120,23 @@ def assemble_messages(
 
     The result is partitioned by export and ``seq_block``, an extra column that later operators use
     to avoid shuffles and that is safe to drop. A huge export is thus shared out among tasks. If the
-    caller uses neither ``text`` nor ``is_media``, the optimizer reduces the plan to a scan of the
-    headers.
+    caller does not use ``text``, the optimizer joins no continuation lines, and without
+    ``is_media`` too it reduces the plan to a scan of the headers.
     """
     lines = lines.where(f"{key} IS NOT NULL")
     headers = parse_headers(lines, export_format, key).selectExpr("*", "false AS is_tail")
     tails = _continuation_texts(lines, export_format, key).selectExpr("*", "true AS is_tail")
     # Sorting places a tail right behind its header. Any other successor has a null tail.
-    own_tail = f"lead(tail) OVER (PARTITION BY {key}, {BLOCK} ORDER BY seq, is_tail)"
+    in_order = f"OVER (PARTITION BY {key}, {BLOCK} ORDER BY seq, is_tail)"
+    is_one_line = F.expr(f"lead(is_tail) {in_order} IS NOT TRUE")
+    whole = {
+        "text": F.concat_ws("\n", "text", F.expr(f"lead(tail) {in_order}")),
+        "is_media": (F.col("text") == export_format.media_marker) & is_one_line,
+    }
     return (
         with_block(headers.unionByName(tails, allowMissingColumns=True))
-        .withColumn("text", F.concat_ws("\n", "text", F.expr(own_tail)))
+        .withColumns(whole)
         .where("NOT is_tail")
-        .withColumn("is_media", F.col("text") == export_format.media_marker)
         .selectExpr(key, *MESSAGE_COLUMNS, BLOCK)
     )
 

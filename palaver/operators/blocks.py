@@ -8,7 +8,9 @@ it gives final results. Only the partial results of longer chats have to meet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.operators.ordering import Ordering, line_block
@@ -28,23 +30,33 @@ def message_order() -> Ordering:
     return Ordering(["chat_id"], ["seq"], F.col(BLOCK))
 
 
-def gather_scopes(messages: DataFrame, **lists: Column) -> DataFrame:
-    """One row per block and scope, with arrays of the non-null values of some message columns.
+def in_blocks(messages: DataFrame, *columns: str) -> DataFrame:
+    """The sender and some columns of messages, placed by block for several passes to share."""
+    placed = with_block(messages).repartition(*BLOCK_KEYS).select(*BLOCK_KEYS, "sender", *columns)
+    # True for every message. As it names all columns, every pass needs the very same shuffle.
+    return placed.where(f"sender >= '' OR hash({', '.join(columns)}) = 0")
 
-    An array has at most one element per line number of a block, however long the chat. ``is_whole``
-    tells whether the block holds all of its chat's messages.
-    """
-    blocked = with_block(messages)
+
+def mark_whole_chats(placed: DataFrame) -> DataFrame:
+    """Add ``is_whole`` to the rows of ``in_blocks``: whether the block holds all of its chat."""
     whole = (
-        blocked.groupBy("chat_id")
+        placed.groupBy("chat_id")
         .agg(F.expr(f"min({BLOCK}) AS {BLOCK}"), F.expr(f"min({BLOCK}) = max({BLOCK}) AS is_whole"))
         .where("is_whole")
     )
-    rows = (
-        blocked.repartition(*BLOCK_KEYS)
-        .join(whole, list(BLOCK_KEYS), "left")
-        .withColumns(lists)
-        .selectExpr(*BLOCK_KEYS, "is_whole IS NOT NULL AS is_whole", "sender", *lists)
-    )
-    gathered = (F.collect_list(name).alias(name) for name in lists)
-    return in_both_scopes(rows).groupBy(*BLOCK_KEYS, "is_whole", "sender").agg(*gathered)
+    return placed.join(whole, list(BLOCK_KEYS), "left").fillna(False, "is_whole")
+
+
+def count_in_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum the ``n`` of marked rows by ``keys``, for each block and each sender in it.
+
+    This is a hash aggregate, which spills to disk if it must, and it needs no shuffle.
+    """
+    scopes = in_both_scopes(items).groupBy(*BLOCK_KEYS, "is_whole", "sender", *keys)
+    return scopes.agg(F.sum("n").alias("n"))
+
+
+def may_rank(limit: Column, *rivals: Column | str) -> Column:
+    """Whether an ``item`` of ``count_in_blocks`` can be among the first of its scope and rivals."""
+    best_first = Window.partitionBy(*BLOCK_KEYS, "sender", *rivals).orderBy(F.desc("n"), "item")
+    return ~F.col("is_whole") | (F.row_number().over(best_first) <= limit)

@@ -1,8 +1,8 @@
 """Count the items of messages: their sender, date, time and text, their words and their smileys.
 
-There are two ways to count, with the same results. ``count_items`` is a plain aggregate, and suits
-items of which there are few. ``count_contenders`` suits texts and words, which are mostly rare: it
-counts block by block, and passes on only what can still reach a ranking.
+Every statistic takes the same path: one row per occurrence, filed under the statistics that it
+belongs to, and summed per scope. Texts and words are mostly rare, so on the way they are counted
+block by block, and whole chats pass on only what can still reach a ranking.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palaver.functions.tally import most_frequent, tally
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
-from palaver.operators.blocks import gather_scopes
+from palaver.operators.blocks import count_in_blocks, mark_whole_chats, may_rank
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
-from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes
+from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
 
 FIELD_STATS = ("sender", "media", "date", "time", "text")
 TOKEN_STATS = ("word", "long_word", "flagged_word", "smiley")
+# The statistics whose distinct items grow with the messages, and are too many to shuffle.
+OPEN_ENDED = frozenset({"text", "word", "long_word"})
 
 
 def count_items(
@@ -31,142 +32,96 @@ def count_items(
     stats: Collection[str],
     lexicon: DataFrame | None = None,
     options: StatOptions = DEFAULT_OPTIONS,
+    limits: Mapping[str, Limit] | None = None,
     by_sender: bool = True,
 ) -> DataFrame:
-    """The full count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender."""
-    stat, item = F.col("stat"), F.col("item")
-    tests = {}
-    if "word" in stats:
-        tests["word"] = is_word(item, options)
-    if "long_word" in stats:
-        tests["long_word"] = is_word(item, options) & is_long_word(item, options)
-    if "flagged_word" in stats:
-        tests["flagged_word"] = F.col("is_flagged")
-    facts = _occurrences(messages, stats, options)
-    facts = mark_flagged(facts, lexicon if "flagged_word" in stats else None, "item")
-    facts = facts.where(reduce(or_, tests.values(), stat != "token"))
-
-    keys, n = ["stat", "item", "is_flagged"], F.sum("weight").alias("n")
-    if by_sender:
-        counts = aggregate_scopes(facts, keys, n)
+    """The count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender.
+
+    With ``limits``, items that are sure to miss them may be left out. The messages must then come
+    from ``blocks.in_blocks``, and are counted per sender too.
+    """
+    if limits is None:
+        found = _occurrences(messages, stats, options)
     else:
-        counts = facts.groupBy("chat_id", *keys).agg(n)
-    if tests:
+        found = _occurrences(mark_whole_chats(messages), stats, options)
+        found = count_in_blocks(found, ["stat", "item"])
+    found = mark_flagged(found, lexicon if "flagged_word" in stats else None, "item")
+    filings = _filings(stats, options)
+    found = found.withColumns(filings)
+    if limits is not None:
+        found = _contenders(found, limits)
+    if filings:
         # A token is counted once, and only then filed under each statistic that it belongs to.
-        filed = F.array(*(F.when(test, name) for name, test in tests.items()))
-        names = F.when(stat == "token", filed).otherwise(F.array(stat))
-        counts = counts.withColumn("stat", F.explode(names)).where("stat IS NOT NULL")
-    return counts.drop("is_flagged")
-
-
-def count_contenders(
-    messages: DataFrame,
-    limits: Mapping[str, Limit],
-    lexicon: DataFrame | None = None,
-    options: StatOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """As ``count_items``, but items that are sure to miss the limits may be left out."""
-    fields = {f"{stat}_list": value for stat, value in _fields(limits, options).items()}
-    blocks = gather_scopes(messages, texts=F.col("text"), **fields)
-    if not set(limits).isdisjoint(TOKEN_STATS):
-        tokens = F.flatten(F.transform("texts", lambda text: tokens_of(text, options)))
-        blocks = blocks.withColumn("tokens", tokens).withColumn("tokens", tally("tokens"))
-    # Smileys are not added up yet, and flagged words not picked out, so neither can be cut here.
-    final = {stat: limits[stat] for stat in limits if stat not in ("smiley", "flagged_word")}
-    entries = _contenders(blocks, {stat: _tally_of(stat, options) for stat in limits}, final)
-    if "flagged_word" in limits:
-        entries = mark_flagged(entries, lexicon, "item")
-        entries = entries.where("is_flagged OR stat != 'flagged_word'")
-    return _add_up(entries)
-
-
-def count_listed(blocks: DataFrame, stat: str, items: str, limit: Limit) -> DataFrame:
-    """As ``count_contenders``, for any array of items made from the rows of ``gather_scopes``."""
-    return _add_up(_contenders(blocks, {stat: tally(items)}, {stat: limit}))
+        own = "stat, if(stat = 'token', NULL, item)"
+        pairs = ", ".join([own, *(f"'{stat}', {stat}" for stat in filings)])
+        stacked = f"stack({len(filings) + 1}, {pairs}) AS (stat, item)"
+        found = found.selectExpr(*SCOPE_KEYS, "n", stacked).where("item IS NOT NULL")
+    if by_sender and limits is None:
+        found = in_both_scopes(found)
+    keys = SCOPE_KEYS if by_sender else ["chat_id"]
+    return found.groupBy(*keys, "stat", "item").agg(F.sum("n").alias("n"))
 
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
     """Keep each scope's most frequent items per statistic; ties go to the first in byte order."""
     longest = max(max(limit) for limit in limits.values())
-    cases = " ".join(f"WHEN '{stat}' THEN {_length(limit)}" for stat, limit in limits.items())
     ranked = top_k(counts, [*SCOPE_KEYS, "stat"], [F.desc("n"), "item"], longest)
-    return ranked.where(f"rank <= CASE stat {cases} END")
-
+    return ranked.where(F.col("rank") <= ranking_length(limits))
 
-def _length(limit: Limit) -> str:
-    return f"if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
 
-
-def _fields(stats: Collection[str], options: StatOptions) -> dict[str, Column]:
-    """For the rankings with one item per message: that item, null where it doesn't count."""
-    columns = {"sender": "sender", "date": "date_raw", "time": "time_raw"}
-    fields = {stat: F.col(name) for stat, name in columns.items() if stat in stats}
-    if "text" in stats:
-        fields["text"] = F.nullif("text", F.lit(options.media_marker))
-    return fields
+def ranking_length(limits: Mapping[str, Limit]) -> Column:
+    """The limit for a row's ``stat`` and scope."""
+    cases = " ".join(
+        f"WHEN '{stat}' THEN if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
+        for stat, limit in limits.items()
+    )
+    return F.expr(f"CASE stat {cases} END")
 
 
 def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptions) -> DataFrame:
-    """One row per countable thing in a message: its ``stat`` (or ``token``), item and weight."""
-    fields, weight = _fields(stats, options), F.lit(1)
-    if "media" in stats:
-        # Every message adds to the media count, most of them 0, so that a count of 0 gets its row.
-        fields["media"] = F.lit("")
-        weight = ((F.col("stat") != "media") | (F.col("text") == options.media_marker)).cast("int")
+    """One row per countable thing in a message: its ``stat`` (or ``token``), ``item`` and ``n``."""
+    marker = options.media_marker
+    is_media = F.col("is_media") if marker is None else F.col("text") == marker
+    fields = {
+        "sender": F.col("sender"),
+        "media": F.lit(""),
+        "date": F.col("date_raw"),
+        "time": F.col("time_raw"),
+        "text": F.when(~is_media, F.col("text")),
+    }
+    fields = {stat: item for stat, item in fields.items() if stat in stats}
     lists = [F.array(*fields.values())] if fields else []
     if not set(stats).isdisjoint(TOKEN_STATS):
         lists.append(tokens_of("text", options))
-    names = ", ".join(f"'{name}'" for name in [*fields, "token"])
-    facts = (
-        messages.select("*", F.posexplode(F.concat(*lists)).alias("_pos", "item"))
-        .withColumn("stat", F.expr(f"array({names})[least(_pos, {len(fields)})]"))
-        .select(*SCOPE_KEYS, "stat", "item", weight.alias("weight"))
-    )
-    if "smiley" in stats:
-        smiley = F.when(F.col("stat") == "token", smiley_of(F.col("item"), options))
-        facts = (
-            facts.withColumn("smiley", smiley)
-            .unpivot([*SCOPE_KEYS, "stat", "weight"], ["item", "smiley"], "role", "value")
-            .selectExpr(
-                *SCOPE_KEYS, "if(role = 'smiley', role, stat) AS stat", "value AS item", "weight"
-            )
-        )
-    return facts.where("item IS NOT NULL")
-
-
-def _tally_of(stat: str, options: StatOptions) -> Column:
-    """One statistic's entries of ``item, n`` in a block, from its lists and its tally of tokens."""
-    if stat == "media":
-        n_media = F.size("texts") - F.size(F.array_remove("texts", options.media_marker))
-        return F.array(F.struct(F.lit("").alias("item"), n_media.alias("n")))
-    if stat in FIELD_STATS:
-        return tally(f"{stat}_list")
-    if stat == "flagged_word":
-        return F.col("tokens")
-    if stat == "smiley":
-        found = F.filter("tokens", lambda token: smiley_of(token.item, options).isNotNull())
-        return F.transform(found, lambda it: it.withField("item", F.substring(it.item, -1, 1)))
-    words = F.filter("tokens", lambda token: is_word(token.item, options))
-    return words if stat == "word" else F.filter(words, lambda it: is_long_word(it.item, options))
-
-
-def _contenders(
-    blocks: DataFrame, tallies: Mapping[str, Column], limits: Mapping[str, Limit]
-) -> DataFrame:
-    """One row per entry. A block that holds a whole chat keeps only those within the limits."""
-    names = {stat: f"{stat}_tally" for stat in tallies}
-    best = {
-        names[stat]: most_frequent(names[stat], f"if(is_whole, {_length(limit)}, NULL)")
-        for stat, limit in limits.items()
-    }
-    listed = ", ".join(f"('{stat}' AS stat, {name} AS entries)" for stat, name in names.items())
+    # Every message adds to the media count, most of them 0, so that a count of 0 gets its row.
+    counts = (F.col("stat") != "media") | is_media if "media" in stats else F.lit(True)
+    names = F.lit([*fields, "token"])
     return (
-        blocks.withColumns({names[stat]: entries for stat, entries in tallies.items()})
-        .withColumns(best)
-        .selectExpr(*SCOPE_KEYS, f"inline(array({listed}))")
-        .selectExpr(*SCOPE_KEYS, "stat", "inline(entries)")
+        messages.select("*", F.posexplode(F.concat(*lists)).alias("_pos", "item"))
+        .withColumn("stat", names[F.least("_pos", F.lit(len(fields)))])
+        .withColumn("n", counts.cast("long"))
+        .where("item IS NOT NULL")
     )
 
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*SCOPE_KEYS, "stat", "item").agg(F.sum("n").alias("n"))
+def _filings(stats: Collection[str], options: StatOptions) -> dict[str, Column]:
+    """For each statistic of tokens: the item that a row counts as there, or null."""
+    token = F.when(F.col("stat") == "token", F.col("item"))
+    filings = {
+        "word": F.when(is_word(token, options), token),
+        "long_word": F.when(is_word(token, options) & is_long_word(token, options), token),
+        "flagged_word": F.when(F.col("is_flagged"), token),
+        "smiley": smiley_of(token, options),
+    }
+    return {stat: item for stat, item in filings.items() if stat in stats}
+
+
+def _contenders(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
+    """Thin out block counts with one sort. A top word is a top long word or a top short one."""
+    of_words = [stat for stat in ("word", "long_word") if stat in limits]
+    longest = Limit(*map(max, zip((0, 0), *(limits[stat] for stat in of_words))))
+    kinds = (F.col(stat).isNull() for stat in of_words)
+    ranks = may_rank(ranking_length({**limits, "token": longest}), "stat", *kinds)
+    # Smileys are not added up yet, and flagged words have other rivals, so all of both go on.
+    exempt = (F.col(stat).isNotNull() for stat in ("flagged_word", "smiley") if stat in limits)
+    return counts.withColumn("stays", reduce(or_, exempt, ranks)).where("stays")

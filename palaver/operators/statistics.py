@@ -12,13 +12,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from palaver.operators.counting import (
-    FIELD_STATS,
-    TOKEN_STATS,
-    count_contenders,
-    count_items,
-    rank_items,
-)
+from palaver.operators.blocks import in_blocks
+from palaver.operators.counting import FIELD_STATS, OPEN_ENDED, TOKEN_STATS, count_items, rank_items
 from palaver.operators.scopes import SCOPE_KEYS, with_scope
 from palaver.operators.spans import active_days, summarize_spans
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
@@ -27,8 +22,14 @@ SPAN_STATS = ("streak", "silence")
 # All statistics, in the order of a report's sections.
 STATS = (*FIELD_STATS, *TOKEN_STATS, *SPAN_STATS)
 
-# The statistics whose distinct items grow with the messages, and are too many to shuffle.
-_OPEN_ENDED = frozenset({"text", "word", "long_word"})
+# The columns that a statistic reads besides the sender and the text.
+_READS = {
+    "media": ["is_media"],
+    "date": ["date_raw"],
+    "time": ["time_raw"],
+    "text": ["is_media"],
+    **dict.fromkeys(SPAN_STATS, ["kind", "day"]),
+}
 
 
 def chat_stats(
@@ -54,9 +55,15 @@ def chat_stats(
         raise ValueError(f"choose statistics from {STATS}, not {stats}")
     counted = [stat for stat in STATS if stat in stats and stat not in SPAN_STATS]
     spans = [stat for stat in SPAN_STATS if stat in stats]
+    by_block = not OPEN_ENDED.isdisjoint(stats)
+    if by_block:
+        columns = {column for stat in stats for column in _READS.get(stat, [])}
+        messages = in_blocks(messages, "text", *sorted(columns))
     parts = []
     if counted:
-        ranked = _rankings(messages, counted, lexicon, options)
+        limits = {stat: Limit(1, 1) if stat == "media" else options.limit(stat) for stat in counted}
+        counts = count_items(messages, counted, lexicon, options, limits if by_block else None)
+        ranked = rank_items(counts, limits)
         no_dates = ("date(NULL) AS from_day", "date(NULL) AS to_day")
         item = "if(stat = 'media', NULL, item) AS item"
         parts.append(ranked.selectExpr(*SCOPE_KEYS, "stat", "rank", item, "n", *no_dates))
@@ -84,12 +91,3 @@ def media_count(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) ->
     """The number of media messages per chat and sender, zeros included."""
     counted = chat_stats(messages, options=options, stats=["media"])
     return counted.select("chat_id", "scope", "sender", "n")
-
-
-def _rankings(
-    messages: DataFrame, stats: Sequence[str], lexicon: DataFrame | None, options: StatOptions
-) -> DataFrame:
-    limits = {stat: Limit(1, 1) if stat == "media" else options.limit(stat) for stat in stats}
-    if _OPEN_ENDED.isdisjoint(stats):
-        return rank_items(count_items(messages, stats, lexicon, options), limits)
-    return rank_items(count_contenders(messages, limits, lexicon, options), limits)

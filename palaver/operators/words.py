@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.functions.tally import tally
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of, words_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.blocks import gather_scopes
-from palaver.operators.counting import TOKEN_STATS, count_items, count_listed, rank_items
+from palaver.operators.blocks import count_in_blocks, in_blocks, mark_whole_chats, may_rank
+from palaver.operators.counting import TOKEN_STATS, count_items, rank_items, ranking_length
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import look_up, top_k
-from palaver.operators.scopes import SCOPE_KEYS, with_scope
+from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 
 
@@ -35,35 +34,35 @@ def message_tokens(
 
 def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every word of every chat and sender: occurrences, messages holding it and share of words."""
-    blocks = gather_scopes(messages, words=words_of("text", options)).withColumn(
-        "total", F.size(F.flatten("words"))
+    texts = in_blocks(messages, "text").withColumn("words", words_of("text", options))
+    # A message lists its words, and then once more its distinct words.
+    listed = texts.selectExpr(
+        *SCOPE_KEYS, "size(words) AS size", "posexplode(words || array_distinct(words)) (pos, word)"
     )
-    # Both tallies list the same words in the same order.
-    occurrences = tally("flatten(words)")
-    holders = tally("flatten(transform(words, own -> array_distinct(own)))")
-    both = F.zip_with(occurrences, holders, lambda a, b: F.struct(a.item, a.n, b.n.alias("m")))
-    counts = blocks.select(
-        *SCOPE_KEYS, "is_whole", "total", F.inline(both).alias("word", "n", "n_messages")
-    )
-    split_counts = (
-        counts.where("NOT is_whole")
-        .groupBy(*SCOPE_KEYS, "word")
-        .agg(F.sum("n").alias("n"), F.sum("n_messages").alias("n_messages"))
-    )
-    split_blocks = blocks.where("NOT is_whole")
-    split_totals = split_blocks.groupBy(*SCOPE_KEYS).agg(F.sum("total").alias("total"))
-    split = look_up(split_counts, split_totals, *SCOPE_KEYS)
-    together = counts.where("is_whole").select(split.columns).unionByName(split)
-    return with_scope(together.selectExpr("* EXCEPT (total)", "n / total AS share"))
+    tallies = F.expr("count_if(pos < size) AS n"), F.expr("count_if(pos >= size) AS n_messages")
+    totals = aggregate_scopes(texts, [], F.expr("sum(size(words)) AS total"))
+    counts = look_up(aggregate_scopes(listed, ["word"], *tallies), totals, *SCOPE_KEYS)
+    return with_scope(counts.selectExpr("* EXCEPT (total)", "n / total AS share"))
 
 
 def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The most used pairs of adjacent words per chat and sender, as many as the top words."""
-    blocks = gather_scopes(messages, words=words_of("text", options))
-    of_message = "transform(slice(own, 2, size(own)), (word, i) -> concat(own[i], ' ', word))"
-    pairs, limit = f"flatten(transform(words, own -> {of_message}))", options.limit("word")
-    counts = count_listed(blocks, "pair", pairs, limit)
-    return with_scope(rank_items(counts, {"pair": limit}).drop("stat"))
+    limits = {"pair": options.limit("word")}
+    of_message = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+    pairs = (
+        mark_whole_chats(in_blocks(messages, "text"))
+        .withColumn("words", words_of("text", options))
+        .selectExpr("*", f"explode({of_message}) AS item", "1L AS n")
+    )
+    counts = (
+        count_in_blocks(pairs, ["item"])
+        .withColumn("stat", F.lit("pair"))
+        .withColumn("stays", may_rank(ranking_length(limits)))
+        .where("stays")
+        .groupBy(*SCOPE_KEYS, "stat", "item")
+        .agg(F.sum("n").alias("n"))
+    )
+    return with_scope(rank_items(counts, limits).drop("stat"))
 
 
 def corpus_top_items(

@@ -44,7 +44,7 @@ class StatOptions:
 
     Attributes:
         limits: ranking lengths by statistic; those left out keep their default.
-        media_marker: the whole text of a media message.
+        media_marker: the whole text of a media message; by default ``is_media`` decides.
         dropped_tokens: tokens that are not words. The empty token never is one.
         long_word_length: a word is long if it has more UTF-16 code units than this.
         smileys: the counted smileys, one code point each.
@@ -52,7 +52,7 @@ class StatOptions:
     """
 
     limits: Mapping[str, Limit] = field(default_factory=dict)
-    media_marker: str = MEDIA_MARKER
+    media_marker: str | None = None
     dropped_tokens: tuple[str, ...] = DROPPED_TOKENS
     long_word_length: int = 4
     smileys: str = SMILEYS

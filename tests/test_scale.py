@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 import re
+import tempfile
 from collections import Counter
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from palaver.operators.assembly import assemble_messages
-from palaver.operators.counting import count_contenders
+from palaver.operators.blocks import in_blocks
+from palaver.operators.counting import count_items
 from palaver.operators.feed import post_order
-from palaver.operators.statistics import chat_stats
+from palaver.operators.statistics import chat_stats, top_items
 from palaver.options import Limit
+from palaver.plans.activity.jobs import daily_activity
 from palaver.plans.statistics import jobs
 from palaver.streaming.copies import thin_copies
 from palaver.workspace import materialize, scratch_folder, scratch_scope
@@ -33,6 +37,26 @@ def test_the_statistics_stay_in_the_jvm_and_place_the_blocks_once(spark, small_d
     assert re.search(r"BroadcastHashJoin \[item\S+ \[_listed", plan)
 
 
+@pytest.mark.parametrize("job", [jobs.chat_stats, jobs.top_words])
+def test_the_lines_are_scanned_twice_and_only_continuations_are_collected(spark, small_dir, job):
+    plan = final_plan(job(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[chat_id\S+line_no", plan)) == 2
+    assert set(re.findall(r"collect_\w+\((\w+\(\w+)", plan)) == {"struct(line_no"}
+
+
+@pytest.mark.parametrize("job", [jobs.media_count, daily_activity])
+def test_counting_media_joins_no_continuation_lines(spark, small_dir, job):
+    assert "collect_list" not in final_plan(job(spark, small_dir))
+
+
+def test_a_block_of_very_long_lines_is_counted(spark):
+    words = "array_join(transform(sequence(1, 3000), n -> concat('word', id % 64, '-', n)), ' ')"
+    line = f"concat('3/1/24, 12:00 - Ann: top ', {words}) AS line"
+    lines = spark.range(4096).selectExpr("1L AS chat_id", "id AS line_no", line)
+    best = top_items(assemble_messages(materialize(lines)), "word").where("sender IS NULL")
+    assert rows_of(best, "rank", "item", "n")[:2] == [(1, "top", 4096), (2, "word0-1", 64)]
+
+
 def test_a_statistic_of_headers_assembles_no_texts(spark, small_dir):
     plan = final_plan(jobs.top_senders(spark, small_dir))
     assert plan.count("FileScan") == 1 and "collect_list" not in plan
@@ -85,16 +109,17 @@ def test_a_word_that_leads_no_block_can_still_lead_its_chat(spark):
     rows = [(1, block * 10**6, "A", f"own{block} own{block} shared") for block in range(3)]
     rows.append((2, 1, "A", "top top rare"))
     texts = frame(spark, "chat_id bigint, seq bigint, sender string, text string", rows)
-    counts = count_contenders(texts, {"word": Limit(1, 1)}).where(F.col("sender").isNull())
+    counts = count_items(in_blocks(texts, "text"), ["word"], limits={"word": Limit(1, 1)})
+    counts = counts.where(F.col("sender").isNull())
     assert rows_of(counts, "chat_id", "item", "n")[3:] == [(1, "shared", 3), (2, "top", 2)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope():
         (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
-        shared = os.path.dirname(spark.sparkContext.getCheckpointDir())
-        path = file.removeprefix("file://")
-        assert path.startswith(shared.removeprefix("file:")) and os.path.exists(path)
+        shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
+        path = urlparse(file).path
+        assert path.startswith(urlparse(shared).path) and os.path.exists(path)
     assert not os.path.exists(path)
 
 

@@ -57,8 +57,11 @@ def trip(spark):
         "silence": [(5, date(2016, 3, 1), date(2016, 3, 6))],
     }.items(),
 )
-def test_whole_chat(trip, stat, expected):
+def test_whole_chat(spark, trip, stat, expected):
     assert trip[None, stat] == expected
+    chat = messages(spark, TRIP_EXPORT.splitlines())
+    alone = by_scope_and_stat(chat_stats(chat, word_list(spark, "darn"), stats=[stat]))
+    assert alone == {key: rows for key, rows in trip.items() if key[1] == stat and rows}
 
 
 def test_each_sender(trip):
