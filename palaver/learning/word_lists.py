@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from palaver.functions.text import terms_of
 from palaver.operators.assembly import written_by_people
 from palaver.operators.flagged import mark_flagged
-from palaver.operators.groups import top_k
+from palaver.operators.groups import numbered
 from palaver.operators.sentiment import scored_tokens
 from palaver.operators.terms import drop_stop_words
 from palaver.options import SMILEYS
@@ -54,10 +54,9 @@ def lexicon_suggestions(
     messages: DataFrame,
     lexicon: DataFrame,
     stop_words: DataFrame,
-    k: int = 1000,
     min_probability: float = 0.9,
 ) -> DataFrame:
-    """Up to ``k`` unlisted terms that are used like the flagged ones, the most certain first.
+    """All unlisted terms that are used like the flagged ones, the most certain first.
 
     Flagged words keep each other's company. From the listed terms and from all others, the job
     learns how likely a message of a given length is to hold another flagged word as well. Each
@@ -92,8 +91,8 @@ def lexicon_suggestions(
         .withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
         .where((F.col("probability") >= min_probability) & (F.col("n_with_flagged") > 1))
     )
-    ranked = top_k(candidates, [], [F.desc("log_odds"), "term"], k)
-    return ranked.select("rank", *candidates.columns)
+    ranked = numbered(candidates, "ahead", F.desc("log_odds"), "term")
+    return ranked.selectExpr("int(ahead + 1) AS rank", *candidates.columns)
 
 
 def _company_by_term(messages: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:

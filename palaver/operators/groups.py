@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.session import shuffle_partitions
+from palaver.workspace import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -24,6 +25,24 @@ def top_k(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number all rows from 0 in an order without ties, by a distributed sort that runs now."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    return without_gaps(stored, name)
+
+
+def without_gaps(stored: DataFrame, name: str) -> DataFrame:
+    """Renumber a stored column of ``monotonically_increasing_id`` from 0, keeping its order."""
+    # Such an id is the number of its task, followed by 33 bits that count within the task.
+    rows = stored.withColumn("_task", F.shiftright(name, 33))
+    # One row per task, which bounds both the window and the broadcast.
+    shift = "sum(count) OVER (ORDER BY _task) - count - shiftleft(_task, 33) AS _shift"
+    shifts = rows.groupBy("_task").count().selectExpr("_task", shift)
+    joined = rows.join(F.broadcast(shifts), "_task")
+    return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_task", "_shift")
+
+
 def salt(rows: DataFrame, column: str) -> Column:
     """Deal rows out by a column's hash, into as many pieces as a shuffle has tasks."""
     return F.pmod(F.xxhash64(column), F.lit(shuffle_partitions(rows)))

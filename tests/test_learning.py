@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -90,6 +91,15 @@ def test_a_word_in_bad_company_is_suggested_but_one_of_long_messages_is_not(spar
     assert rows_of(found, "rank", "term") == [(1, "fiddle")]
 
 
+def test_every_qualifying_term_is_suggested_however_many_there_are(spark):
+    terms = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    texts = [f"{term} darn {n}" for term in terms for n in range(12)]
+    texts += [f"darn heck {n}" for n in range(30_000)] + [f"fine day {n}" for n in range(30_000)]
+    chat = messages(spark, [says("Ann", text) for text in texts])
+    found = lexicon_suggestions(chat, word_list(spark, "darn", "heck"), word_list(spark))
+    assert rows_of(found, "rank", "term") == list(enumerate(terms, 1)) and len(terms) > 1000
+
+
 def test_words_taken_off_the_list_are_suggested_again(spark, medium_dir):
     common = f"SELECT item FROM ({definition('corpus_top_items')}) WHERE stat = 'flagged_word'"
     hidden = [word for (word,) in sql_rows(medium_dir, f"{common} AND n >= 8 ORDER BY rank")[::3]]
