@@ -1,4 +1,7 @@
-"""Topics by latent Dirichlet allocation (Blei, Ng and Jordan, 2003). A document is a chat's day."""
+"""Topics by latent Dirichlet allocation (Blei, Ng and Jordan, 2003). A document is a chat's day.
+
+Fitting is by expectation maximization, in which every step works through every document.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,28 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaver.operators.groups import numbered
 from palaver.operators.terms import message_terms
 from palaver.session import shuffle_partitions
-from palaver.workspace import materialize, materialize_and_measure, scratch_folder
+from palaver.workspace import materialize, scratch_folder
 
 DOCUMENT = ("chat_id", "day")
 GIST_TERMS = 5
 
+# Just above 1, the least that this optimizer takes: days have few topics, and topics few terms.
+_CONCENTRATION = 1.05
+# Steps are short, so a task gets at least this many of the documents' distinct terms.
+_TERMS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class TopicOptions:
@@ -28,19 +39,15 @@ class TopicOptions:
     Attributes:
         topics: the number of topics.
         seed: the seed of all random choices.
-        max_terms: the size of the vocabulary, which takes the terms found in the most documents.
-            Every task holds ``topics * max_terms`` weights.
-        iterations: the steps of online variational Bayes.
-        passes: how often the steps together draw each document, on average and at least.
-        batch_documents: the fewest documents that a step draws, if there are that many.
+        iterations: the passes over all documents.
+        max_weights: a fitted model is one matrix of topics by terms, which every scoring task
+            holds. A corpus whose matrix would be larger is refused, not cut.
     """
 
     topics: int = 10
     seed: int = 42
-    max_terms: int = 1 << 18
-    iterations: int = 15
-    passes: float = 3.0
-    batch_documents: int = 2000
+    iterations: int = 40
+    max_weights: int = 1 << 27
 
 
 DEFAULT_TOPIC_OPTIONS = TopicOptions()
@@ -61,7 +68,11 @@ class TopicModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, options: TopicOptions = DEFAULT_TOPIC_OPTIONS) -> TopicModel:
-        """Learn topics from the result of ``chat_days``. Without documents it knows no terms."""
+        """Learn topics from all documents of ``chat_days``, and all terms that two of them share.
+
+        Raises:
+            ValueError: the model would exceed ``options.max_weights``.
+        """
         return _fit_sizes(documents, options, [options.topics])[0]
 
     @classmethod
@@ -145,7 +156,7 @@ def choose_topic_count(
     for k, model in zip(sizes, models):
         inferred = model.lda.transform(shown, {model.lda.topicDistributionCol: f"shares_{k}"})
         shown = inferred.withColumn(f"shares_{k}", vector_to_array(F.col(f"shares_{k}")))
-        weights = weights.join(_term_weights(model.lda, f"weights_{k}"), "term_id")
+        weights = weights.withColumn(f"weights_{k}", _term_weights(model))
     per_model = ", ".join(f"{k}, shares_{k}, weights_{k}" for k in sizes)
     chance = "aggregate(zip_with(shares, weights, (s, w) -> s * w), 0D, (sum, p) -> sum + p)"
     scores = materialize(
@@ -167,24 +178,33 @@ def _fit_sizes(
     documents: DataFrame, options: TopicOptions, sizes: Sequence[int]
 ) -> list[TopicModel]:
     """Fit one model per number of topics, on the same vocabulary and vectors."""
-    vocabulary, n_terms = _vocabulary(documents, options.max_terms)
-    if not n_terms:
-        # MLlib cannot fit on nothing, but it can on one document without a known term.
-        blank = ("id AS chat_id", "date(NULL) AS day", "'' AS term", "id AS n")
-        documents, n_terms = documents.sparkSession.range(1).selectExpr(*blank), 1
-    vectors = _vectors(documents, vocabulary, n_terms)
-    n_documents = vectors.count()
-    rate = min(1.0, max(options.batch_documents / n_documents, options.passes / options.iterations))
-    # Every partition returns a whole matrix of weights in each step, so none should be small. The
-    # optimizer samples partition by partition, so a fixed layout also makes the seed repeatable.
-    partitions = min(1 + n_documents // options.batch_documents, shuffle_partitions(vectors))
+    vocabulary = _vocabulary(documents)
+    n_terms = vocabulary.count()
+    if n_terms * max(sizes) > options.max_weights:
+        raise ValueError(
+            f"{max(sizes)} topics of {n_terms} terms exceed max_weights={options.max_weights}"
+        )
+    if n_terms:
+        vectors = _vectors(documents, vocabulary, n_terms)
+    else:
+        # MLlib cannot fit on nothing, so it gets one term that no document will ever hold.
+        blank = ("id AS chat_id", "date(NULL) AS day", "'' AS term", "1L AS n", "0 AS term_id")
+        nothing = documents.sparkSession.range(1).selectExpr(*blank)
+        vectors = _vectors(nothing.drop("term_id"), nothing.select("term", "term_id"), 1)
+    size = vectors.agg(F.sum("n_known")).first()[0]
+    # The optimizer draws its start by partition, so a fixed layout makes a seed repeatable.
+    partitions = min(1 + size // _TERMS_PER_TASK, shuffle_partitions(vectors))
     corpus = vectors.repartition(partitions, *DOCUMENT).sortWithinPartitions(*DOCUMENT)
     estimator = LDA(
-        seed=options.seed, maxIter=options.iterations, subsamplingRate=rate, learningOffset=1.0
+        optimizer="em",
+        seed=options.seed,
+        maxIter=options.iterations,
+        docConcentration=[_CONCENTRATION],
+        topicConcentration=_CONCENTRATION,
     )
 
     def fit(k: int) -> TopicModel:
-        return TopicModel(estimator.fit(corpus, {estimator.k: k}), vocabulary)
+        return TopicModel(estimator.fit(corpus, {estimator.k: k}).toLocal(), vocabulary)
 
     # The cluster idles while a fit updates its model between steps, so the fits run side by side.
     with ThreadPoolExecutor(len(sizes)) as pool:
@@ -192,22 +212,12 @@ def _fit_sizes(
     return [done.result() for done in fits]
 
 
-def _vocabulary(documents: DataFrame, max_terms: int) -> tuple[DataFrame, int]:
-    """The terms found in most documents, and how many. Terms of one document are a last resort."""
-    counts = documents.groupBy("term").agg(F.count("*").alias("n_documents"))
-    # A histogram tells how common a term must be, so that only the kept ones are sorted.
-    commonest_first = Window.partitionBy("is_shared").orderBy(F.desc("n_documents"))
-    fits = f"is_shared AND n_terms <= {max_terms:d}"
-    floor = (
-        counts.groupBy("n_documents", F.expr("n_documents > 1 AS is_shared"))
-        .count()
-        .withColumn("n_terms", F.sum("count").over(commonest_first))
-        .selectExpr(f"nvl(min(n_documents) FILTER (WHERE {fits}), max(n_documents))")
-    )
-    kept = counts.where(F.col("n_documents") >= floor.scalar()).orderBy("term").limit(max_terms)
-    numbered = kept.selectExpr("posexplode(sort_array(collect_list(term))) AS (term_id, term)")
-    vocabulary, measured = materialize_and_measure(numbered, size=F.count("*"))
-    return vocabulary, measured["size"]
+def _vocabulary(documents: DataFrame) -> DataFrame:
+    """Number the terms found in two or more documents, or all terms if there are no such."""
+    counts = documents.groupBy("term").count()
+    floor = counts.selectExpr("least(max(count), 2)").scalar()
+    shared = numbered(counts.where(F.col("count") >= floor), "term_id", "term")
+    return materialize(shared.selectExpr("int(term_id) AS term_id", "term"))
 
 
 def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
@@ -230,11 +240,16 @@ def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFram
     return spark.read.schema(rows.schema[:-1].add("features", VectorUDT())).parquet(path)
 
 
-def _term_weights(lda: LocalLDAModel, name: str) -> DataFrame:
-    """Each ``term_id`` with an array of its probability in every topic."""
-    return (
-        lda.describeTopics(lda.vocabSize())
-        .selectExpr("topic", "inline(arrays_zip(termIndices, termWeights)) AS (term_id, weight)")
-        .groupBy("term_id")
-        .agg(F.expr("sort_array(collect_list((topic, weight))).weight").alias(name))
-    )
+def _term_weights(model: TopicModel) -> Column:
+    """The probability of a row's ``term_id`` in every topic."""
+    counts = model.lda.topicsMatrix().toArray()
+    # ``max_weights`` bounds this matrix.
+    shared = model.vocabulary.sparkSession.sparkContext.broadcast(counts + _CONCENTRATION - 1)
+    totals = shared.value.sum(axis=0)
+
+    @F.arrow_udf("array<double>")
+    def weights(term_ids: pa.Array) -> pa.Array:
+        rows = shared.value[term_ids.to_numpy()] / totals
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(totals), rows.ravel())
+
+    return weights("term_id")

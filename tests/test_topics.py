@@ -128,9 +128,17 @@ def test_newer_days_mention_the_gist_of_their_topic(spark, medium_dir, typical):
     assert fmean(mentions) >= 0.7
 
 
-def test_a_bounded_vocabulary_keeps_the_terms_of_most_documents(spark):
-    spread = {"often": 4, "also": 3, "twice": 2, "once": 1}
-    rows = [(chat_id, DAY, term, 1) for term, n in spread.items() for chat_id in range(n)]
-    options = TopicOptions(topics=2, max_terms=2, iterations=1)
-    model = TopicModel.fit(frame(spark, DOCUMENTS, rows), options)
-    assert rows_of(model.vocabulary, "term") == [("also",), ("often",)]
+def test_every_document_and_shared_term_enters_a_large_fit(spark):
+    # Each term is in two of 12,000 documents, once in one and twice in the other.
+    days = spark.range(12_000).selectExpr("id AS chat_id", "date '2024-01-01' AS day")
+    shared = days.selectExpr("*", "concat('t', chat_id div 2) AS term", "chat_id % 2 + 1 AS n")
+    own = days.selectExpr("*", "concat('own', chat_id) AS term", "1L AS n")
+    model = TopicModel.fit(shared.union(own), TopicOptions(topics=2, iterations=1))
+    terms = sorted(f"t{n}" for n in range(6000))
+    assert rows_of(model.vocabulary) == list(enumerate(terms))
+    assert model.lda.topicsMatrix().toArray().sum(axis=1) == pytest.approx([3] * 6000)
+
+
+def test_a_model_that_cannot_fit_is_refused_rather_than_cut(planted):
+    with pytest.raises(ValueError, match="3 topics of 75 terms exceed"):
+        TopicModel.fit(planted, TopicOptions(topics=3, max_weights=224))
