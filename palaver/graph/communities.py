@@ -18,16 +18,16 @@ from palaver.operators.replies import answers
 from palaver.workspace import materialize, materialize_and_measure
 
 
-def sender_communities(feed: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def sender_communities(feed: DataFrame) -> DataFrame:
     """The community of every sender who answered or was answered, named by its smallest id."""
     edges = answers(feed).selectExpr("sender_id AS a", "to_sender_id AS b", "1 AS weight")
-    return find_communities(edges, tolerance).withColumnRenamed("node", "sender_id")
+    return find_communities(edges).withColumnRenamed("node", "sender_id")
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Split an undirected graph ``a, b, weight`` into ``node, community_id, community_size``.
 
-    Merging stops once all proposals together would add at most ``tolerance`` to the modularity.
+    Merging stops only when no two communities would add to the modularity by joining.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
     graph, totals = materialize_and_measure(_merge_parallel(both_ways), volume=F.sum("weight"))
@@ -35,8 +35,8 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     merges = [graph.selectExpr("a AS node", "b AS root").limit(0)]
     for step in count():
-        proposals, totals = materialize_and_measure(_propose(graph, volume), gain=F.sum("gain"))
-        if 2 * (totals["gain"] or 0) / volume <= tolerance:
+        proposals, totals = materialize_and_measure(_propose(graph, volume), n=F.count("*"))
+        if not totals["n"]:
             break
         merges.append(materialize(_accept(proposals, volume, step)))
         graph = materialize(_merge_parallel(relabel(graph, merges[-1], "a", "b")))
@@ -76,12 +76,20 @@ def _propose(graph: DataFrame, volume: int) -> DataFrame:
 def _accept(proposals: DataFrame, volume: int, step: int) -> DataFrame:
     """The proposals that can be carried out at once: stars around communities that stay put."""
     # Joining the same community also joins one another, at a cost that each must be able to bear.
-    crowds = proposals.groupBy("root").agg(
-        F.sum("degree").alias("crowd"), F.max_by("node", F.struct("gain", "node")).alias("keenest")
+    # Proposers queue in lots that double in size. Each pays for all of the earlier lots and half of
+    # its own, so a community takes in as many at once as it can, and its keenest proposer at least.
+    queued = proposals.withColumn("lot", F.expr(f"length(bin(xxhash64(root, node, {step}) >>> 1))"))
+    lots = queued.groupBy("root", "lot").agg(
+        F.expr("sum(degree) AS crowd"), F.expr("max((gain, node)) AS keen")
+    )
+    lots = lots.selectExpr(
+        "*",
+        "sum(crowd) OVER (PARTITION BY root ORDER BY lot) - crowd AS ahead",
+        "max(keen) OVER (PARTITION BY root) AS keenest",
     )
     willing = (
-        look_up(proposals, crowds, "root")
-        .where(f"node = keenest OR 2 * gain > degree * (crowd - degree) / {volume}")
+        look_up(queued, lots, "root", "lot")
+        .where(f"node = keenest.node OR gain > degree * (ahead + (crowd - degree) / 2) / {volume}")
         .join(proposals.selectExpr("node AS root", "true AS is_restless"), "root", "left")
         # Where the target wants to move on too, a coin decides, so that long chains break up.
         .where(f"is_restless IS NULL OR xxhash64(node, {step}) > 0")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from palaver.graph import communities
 from palaver.graph.communities import find_communities, sender_communities
 from palaver.graph.influence import sender_influence
 from palaver.graph.networks import linked_chats
@@ -157,3 +158,13 @@ def test_a_bot_does_not_melt_circles_together_whatever_the_partitioning(spark, s
     assert_good_communities(edges, found)
     settings("spark.sql.shuffle.partitions", 3)
     assert rows_of(find_communities(graph.repartition(5))) == found
+
+
+def test_dense_even_groups_are_found_in_few_passes(spark, monkeypatch):
+    passes, propose = [], communities._propose
+    monkeypatch.setattr(communities, "_propose", lambda *args: passes.append(1) or propose(*args))
+    members = spark.range(4 * 241).selectExpr("id AS a", "id div 241 * 241 AS first")
+    edges = members.selectExpr("a", "explode(sequence(first, a)) AS b", "1L AS weight")
+    found = rows_of(find_communities(edges.where("a != b")))
+    assert found == [(node, node // 241 * 241, 241) for node in range(4 * 241)]
+    assert len(passes) <= 16
