@@ -13,8 +13,10 @@ _COUNTS = (
 )
 
 TABLES = {
-    "counted": Table(f"message_id bigint, received_at timestamp_ntz, {_COUNTS}"),
-    "counts": Table(_COUNTS, key=("chat_id", "sender_id", "day")),
+    "counted": Table(
+        f"message_id bigint, received_on date, {_COUNTS}", order=("received_on", "message_id")
+    ),
+    "counts": Table(_COUNTS, key=("day", "chat_id", "sender_id")),
 }
 
 
@@ -28,9 +30,10 @@ class DailyCounts:
         """Count the messages that no earlier batch held, and upsert the days that they touch."""
         if self.tables.has_batch(batch_id):
             return
+        received_on = F.expr("date(received_at) AS received_on")
         arrived = feed.select(
             "message_id",
-            "received_at",
+            received_on,
             "chat_id",
             "sender_id",
             F.expr("date(sent_at) AS day"),
@@ -38,12 +41,11 @@ class DailyCounts:
             F.expr("if(msg_type = 'media', 1L, 0L) AS n_media"),
             word_count("body").alias("n_words"),
         ).distinct()
-        # Copies share their time of first arrival, so older parts of the log are skipped unread.
-        oldest = feed.select(F.min("received_at")).scalar()
-        counted = self.tables.read("counted").where(F.col("received_at") >= oldest)
+        # Copies share their time of first arrival, so other days of the log are skipped unread.
+        counted = self.tables.read("counted", feed.select(received_on, "message_id"))
         with self.tables.batch(batch_id) as batch:
             new = batch.write("counted", arrived.join(counted, "message_id", "left_anti"))
-            batch.add("counts", new.drop("message_id", "received_at"))
+            batch.add("counts", new.drop("message_id", "received_on"))
 
     def counts(self) -> DataFrame:
         """The current counts. An unknown sender or day is a group of its own."""

@@ -22,8 +22,8 @@ TABLES = {
         "n_edits bigint, edited_at timestamp_ntz, is_deleted boolean",
         key=("message_id",),
     ),
-    "changes": Table(SCHEMAS["message_edits"]),
-    "set_aside": Table(SCHEMAS["message_edits"]),
+    "changes": Table(SCHEMAS["message_edits"], order=("message_id",)),
+    "set_aside": Table(SCHEMAS["message_edits"], order=("message_id",)),
 }
 
 
@@ -37,24 +37,26 @@ class EditedMessages:
         """Add the messages that are new, with any changes that arrived ahead of them."""
         if self.tables.has_batch(batch_id):
             return
+        ids = feed.select("message_id")
         new = (
             feed.select(*MESSAGE_COLUMNS)
             .dropDuplicates(["message_id"])
-            .join(self.tables.read("messages"), "message_id", "left_anti")
+            .join(self.tables.read("messages", ids), "message_id", "left_anti")
         )
         with self.tables.batch(batch_id) as batch:
-            _upsert(batch, new, self.tables.read("set_aside"))
+            _upsert(batch, new, self.tables.read("set_aside", ids))
 
     def merge(self, changes: DataFrame, batch_id: object) -> None:
         """Apply edits and deletions. Those to unknown messages are set aside until these arrive."""
         if self.tables.has_batch(batch_id):
             return
-        unseen = changes.distinct().join(self.tables.read("changes"), "edit_id", "left_anti")
+        logged = self.tables.read("changes", changes.select("message_id"))
+        unseen = changes.distinct().join(logged, "edit_id", "left_anti")
         with self.tables.batch(batch_id) as batch:
             new = batch.write("changes", unseen)
             touched = new.select("message_id")
             targets = materialize(self.tables.read("messages", touched).select(*MESSAGE_COLUMNS))
-            _upsert(batch, targets, new.unionByName(self.tables.read("changes", touched)))
+            _upsert(batch, targets, new.unionByName(logged))
             batch.write("set_aside", new.join(targets, "message_id", "left_anti"))
 
     def messages(self) -> DataFrame:

@@ -1,45 +1,55 @@
-"""Parquet tables that take batches of changes exactly once.
+"""Parquet tables that take batches of changes exactly once, at a cost that follows the batch.
 
-A batch writes only the rows that it changes, into a new subfolder of each table, and then leaves
-one empty marker file::
+A batch writes only the rows that it changes, into a new subfolder of each table. It then takes
+effect by adding one small state file, which names the subfolders that make up each table::
 
     <folder>/<table>/<version>/part-*.parquet
-    <folder>/batches/<version>.<batch id>
+    <folder>/states/<number>.json
+    <folder>/batches/id=<batch id>
 
-Readers look only at versions that have a marker. So a batch changes all its tables or none, one
-that stopped halfway can be run again, and nothing is ever overwritten or removed. A folder must
-have one writer at a time.
+So a batch changes all its tables or none, one that stopped halfway can be run again, and nothing is
+ever overwritten or listed. A folder must have one writer at a time.
+
+Rows are stored in key order and lookups push key ranges into the scan, so Parquet's statistics skip
+most of a large table. Small versions are merged into ever larger ones, which rewrites each row only
+a logarithmic number of times.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import quote
 
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from palaver.files import open_location
+from palaver.files import open_location, publish
 from palaver.workspace import materialize, qualified, scratch_scope
 
-# Marks a version that holds all rows of its tables. Quoting never makes this of a batch id.
-_SNAPSHOT = "@snapshot"
+# This many versions of one generation are merged into one of the next.
+MERGE_AT = 8
+# A lookup draws up to this many keys, to cover each of their columns with this many ranges.
+_MAX_KEYS, _MAX_RANGES = 10_000, 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns in DDL, and its key.
+    """A table's columns in DDL, its key, and the ``order`` to store it in if not by that key.
 
     Without a key, batches append. With one, a batch replaces all rows of the keys that it writes.
     """
 
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 class TableSet:
@@ -49,85 +59,133 @@ class TableSet:
         self.spark = spark
         self.folder = qualified(spark, folder)
         self.tables = tables
+        # The subfolders that this very object wrote, and so may remove again.
+        self.written: set[str] = set()
         self._filesystem, self._root = open_location(self.folder)
+        self._latest = {"number": 0, "batch": None, "versions": {}}
 
     def has_batch(self, batch_id: object) -> bool:
         """Whether a batch is done."""
-        return _label(batch_id) in self._committed().values()
+        return self._state()["batch"] == str(batch_id) or self._exists(_marker(batch_id))
 
     @contextmanager
     def batch(self, batch_id: object) -> Iterator[Batch]:
         """Write a batch. It takes effect when the block ends without an error."""
         if self.has_batch(batch_id):
             raise ValueError(f"batch {batch_id!r} is already in {self.folder}")
-        with self._version(_label(batch_id)) as batch:
+        with self._commit(str(batch_id)) as batch:
             yield batch
-
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or those that match ``keys`` in some or all key columns."""
-        versions = self._live_versions(name)
+        for name in self.tables:
+            while len(newest := self.versions(name)[-MERGE_AT:]) == MERGE_AT:
+                if _generation(newest[0]) > _generation(newest[-1]):
+                    break
+                self._merge(name, newest)
+
+    def read(
+        self, name: str, keys: DataFrame | None = None, recent: Column | None = None
+    ) -> DataFrame:
+        """A table's current rows, or only some.
+
+        Args:
+            name: the table.
+            keys: keep the rows that match one of these, best from a stored table. They have key
+                columns only, or any columns if the table has no key.
+            recent: keep the rows that meet this condition, which also reaches the scan. Where a
+                row meets it, any row that replaces or deletes that row must meet it too.
+        """
+        versions = self.versions(name)
         rows = self.scan(name, versions)
+        if recent is not None:
+            rows = rows.where(recent)
         if keys is not None and versions:
             wanted = keys.distinct().toDF(*(f"_wanted_{column}" for column in keys.columns))
             matches = " AND ".join(f"{column} <=> _wanted_{column}" for column in keys.columns)
-            rows = rows.join(wanted, F.expr(matches), "left_semi")
-        key = self.tables[name].key
-        if key and len(versions) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return _visible(rows)
+            rows = rows.where(_covering(keys)).join(wanted, F.expr(matches), "left_semi")
+        return _visible(self._newest(name, rows) if len(versions) > 1 else rows)
 
     def compact(self, *names: str) -> None:
-        """Rewrite tables as one version each, to speed up reading; by default the keyed ones."""
-        with self._version(_SNAPSHOT) as snapshot:
-            for name in names or [name for name, table in self.tables.items() if table.key]:
-                snapshot.write(name, self.read(name))
+        """Rewrite some tables, or all, as one version each."""
+        for name in names or self.tables:
+            if len(versions := self.versions(name)) > 1:
+                self._merge(name, versions)
 
     def unused_folders(self) -> list[str]:
-        """What compacting and failed attempts left behind, for a retention job to remove."""
-        next_number = len(self._committed())
-        return [
-            f"{self.folder}/{name}/{version}"
-            for name in self.tables
-            for version in sorted(set(self._names(name)) - set(self._live_versions(name)))
-            if int(version.split("-")[0]) < next_number
-        ]
-
-    def scan(self, name: str, versions: list[str]) -> DataFrame:
+        """What merging and failed attempts left behind, for a retention job to remove."""
+        state, unused = self._state(), []
+        for name in self.tables:
+            selector = FileSelector(f"{self._root}/{name}", allow_not_found=True)
+            found = {entry.base_name for entry in self._filesystem.get_file_info(selector)}
+            for version in sorted(found - set(state["versions"].get(name, []))):
+                if version[0].isdigit() and int(version.split("-")[0]) <= state["number"]:
+                    unused.append(f"{self.folder}/{name}/{version}")
+        return unused
+
+    def remove_own_unused(self) -> list[str]:
+        """Remove the unused folders that this object wrote, and return the other unused ones."""
+        live = {f"{name}/{version}" for name in self.tables for version in self.versions(name)}
+        for subfolder in self.written - live:
+            self._filesystem.delete_dir(f"{self._root}/{subfolder}")
+            self.written.remove(subfolder)
+        return self.unused_folders()
+
+    def versions(self, name: str) -> list[str]:
+        """The subfolders that make up a table, oldest first."""
+        return self._state()["versions"].get(name, [])
+
+    def scan(self, name: str, versions: Sequence[str]) -> DataFrame:
         """The rows of some versions of a table as stored, with ``_version`` and ``_deleted``."""
-        schema = f"{self.tables[name].schema}, _version bigint, _deleted boolean"
+        schema = f"{self.tables[name].schema}, _deleted boolean, _version bigint"
         paths = [f"{self.folder}/{name}/{version}" for version in versions]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _newest(self, name: str, rows: DataFrame) -> DataFrame:
+        if not (key := self.tables[name].key):
+            return rows
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _merge(self, name: str, newest: list[str]) -> None:
+        rows, table = self._newest(name, self.scan(name, newest)), self.tables[name]
+        older = self.versions(name)[: -len(newest)]
+        # A deletion has to be remembered only while an older version may still hold its key.
+        rows = rows if older else rows.where("_deleted IS NOT TRUE")
+        order = table.order or table.key
+        rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+        with self._commit(None) as batch:
+            batch.store(name, rows, older, _generation(newest[0]) + 1)
+
     @contextmanager
-    def _version(self, label: str) -> Iterator[Batch]:
-        batch = Batch(self, len(self._committed()))
+    def _commit(self, batch_id: str | None) -> Iterator[Batch]:
+        before = self._state()
+        batch = Batch(self, before["number"] + 1)
         with scratch_scope():
             yield batch
-        if len(self._committed()) != batch.number:
+        if self._state() != before:
             raise RuntimeError(f"another writer changed {self.folder} meanwhile")
-        self._filesystem.create_dir(f"{self._root}/batches")
-        marker = f"{self._root}/batches/{batch.version}.{label}"
-        self._filesystem.open_output_stream(marker, compression=None).close()
-
-    def _committed(self) -> dict[str, str]:
-        return dict(marker.split(".", 1) for marker in self._names("batches"))
-
-    def _live_versions(self, name: str) -> list[str]:
-        committed, written, live = self._committed(), set(self._names(name)), []
-        for version, label in committed.items():
-            if version in written:
-                if label == _SNAPSHOT:
-                    live.clear()
-                live.append(version)
-        return live
-
-    def _names(self, subfolder: str) -> list[str]:
-        selector = FileSelector(f"{self._root}/{subfolder}", allow_not_found=True)
-        names = (entry.base_name for entry in self._filesystem.get_file_info(selector))
-        return sorted(name for name in names if name[0].isdigit())
+        # Only the latest state is ever read, so the batch that it names now needs a marker.
+        if before["batch"] is not None:
+            publish(self._filesystem, self._root, _marker(before["batch"]), [])
+        versions = {**before["versions"], **batch.versions}
+        state = json.dumps({"number": batch.number, "batch": batch_id, "versions": versions})
+        publish(self._filesystem, self._root, _state_file(batch.number), [state.encode()])
+
+    def _state(self) -> dict:
+        """The latest state. States are numbered without gaps, so growing strides find it."""
+        number, stride = self._latest["number"], 1
+        while stride:
+            if self._exists(_state_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number != self._latest["number"]:
+            with self._filesystem.open_input_file(f"{self._root}/{_state_file(number)}") as file:
+                self._latest = json.loads(file.read())
+        return self._latest
+
+    def _exists(self, file: str) -> bool:
+        return self._filesystem.get_file_info(f"{self._root}/{file}").is_file
 
 
 class Batch:
@@ -136,18 +194,20 @@ class Batch:
     def __init__(self, tables: TableSet, number: int):
         self.tables = tables
         self.number = number
-        self.version = f"{number:010d}-{uuid.uuid4().hex}"
+        # What the tables that were written will consist of.
+        self.versions: dict[str, list[str]] = {}
 
     def write(self, name: str, rows: DataFrame, delete_if: Column | bool = False) -> DataFrame:
         """Append or upsert rows, once per table; ``delete_if`` marks rows whose key goes instead.
 
         Returns the rows as read back, so that using them again does not compute them again.
         """
-        schema = StructType.fromDDL(f"{self.tables.tables[name].schema}, _deleted boolean")
-        conformed = rows.withColumn("_deleted", F.lit(delete_if)).to(schema)
-        stamped = conformed.selectExpr("*", f"{self.number}L AS _version")
-        stamped.write.parquet(f"{self.tables.folder}/{name}/{self.version}")
-        return _visible(self.tables.scan(name, [self.version]))
+        return self.store(name, self._stamped(name, rows, delete_if), self.tables.versions(name))
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make rows the whole of a table, so that none of its earlier files is in use any more."""
+        generation = max(map(_generation, self.tables.versions(name)), default=0)
+        return self.store(name, self._stamped(name, rows, False), [], generation)
 
     def add(self, name: str, amounts: DataFrame) -> None:
         """Add amounts, which may be negative, to a keyed table of totals."""
@@ -157,10 +217,56 @@ class Batch:
         before = self.tables.read(name, changes.select(*key))
         self.write(name, before.unionByName(changes).groupBy(*key).agg(*sums))
 
+    def store(self, name: str, rows: DataFrame, older: list[str], generation: int = 0) -> DataFrame:
+        """Write rows with the columns of ``TableSet.scan`` as the version after the older ones."""
+        if name in self.versions:
+            raise ValueError(f"this batch has already written {name}")
+        table, version = self.tables.tables[name], f"{self.number}-{generation}-{uuid.uuid4().hex}"
+        order = table.order or table.key
+        in_order = rows.sortWithinPartitions(*order) if order else rows
+        in_order.write.parquet(f"{self.tables.folder}/{name}/{version}")
+        self.tables.written.add(f"{name}/{version}")
+        self.versions[name] = [*older, version]
+        return _visible(self.tables.scan(name, [version]))
+
+    def _stamped(self, name: str, rows: DataFrame, delete_if: Column | bool) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.tables.tables[name].schema}, _deleted boolean")
+        conformed = rows.withColumn("_deleted", F.lit(delete_if)).to(schema)
+        return conformed.selectExpr("*", f"{self.number}L AS _version")
+
+
+def _covering(keys: DataFrame) -> Column:
+    """A condition on the integer and date columns of keys that all of them meet."""
+    ranged = [f.name for f in keys.schema if isinstance(f.dataType, (IntegralType, DateType))]
+    if not ranged:
+        return F.lit(True)
+    drawn, n_ranges = keys.select(*ranged).distinct().take(_MAX_KEYS + 1), _MAX_RANGES
+    if len(drawn) > _MAX_KEYS:
+        extremes = keys.select(*(F.struct(*map(end, ranged)) for end in (F.min, F.max))).first()
+        drawn, n_ranges = [*extremes, [None] * len(ranged)], 1
+    conditions = []
+    for position, name in enumerate(ranged):
+        found = {key[position] for key in drawn}
+        values = sorted(found - {None})
+        # The ranges leave out the widest gaps between the values.
+        gaps = sorted(range(1, len(values)), key=lambda n: values[n] - values[n - 1], reverse=True)
+        cuts = sorted({0, *gaps[: n_ranges - 1], len(values)})
+        within = (F.col(name).between(values[a], values[b - 1]) for a, b in zip(cuts, cuts[1:]))
+        conditions.append(reduce(or_, within, F.col(name).isNull() & F.lit(None in found)))
+    return reduce(and_, conditions)
+
+
+def _generation(version: str) -> int:
+    return int(version.split("-")[1])
+
+
+def _state_file(number: int) -> str:
+    return f"states/{number:010d}.json"
+
 
-def _label(batch_id: object) -> str:
-    return quote(str(batch_id), safe="")
+def _marker(batch_id: object) -> str:
+    return f"batches/id={quote(str(batch_id), safe='')}"
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted", "_age")
+    return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from palaver.session import listing_settings, unless_set
+from palaver.session import listing_settings, overriding, unless_set
 from palaver.sinks.tables import Batch, Table, TableSet
 from palaver.sources.replay import Replay
 
@@ -28,12 +28,16 @@ class LiveJob(ABC):
     """A stream whose results are stored under one folder. Start it there again to resume.
 
     After a stop Spark repeats the last micro-batch under the same id. The tables record the ids
-    that they have taken, so each batch takes effect exactly once. After every ``compact_every``
-    batches the upserted tables are compacted.
+    that they have taken, so each batch takes effect exactly once.
+
+    Attributes:
+        state_partitions: into how many parts Spark cuts the stream's state; by default, the
+            session's ``spark.sql.shuffle.partitions``. The first start fixes it for good and the
+            state only grows, so set it for the size that the feed will reach.
     """
 
     TABLES: ClassVar[Mapping[str, Table]]
-    compact_every = 100
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -59,10 +63,10 @@ class LiveJob(ABC):
             .option("checkpointLocation", f"{self.tables.folder}/checkpoint")
             .foreachBatch(self._take)
         )
-        # A stream keeps the settings that it was started with. Each partition has a store of its
-        # own to open and commit in every batch, so by default there is one per core.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with unless_set(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        # A stream keeps the settings that it was started with.
+        count = self.state_partitions
+        partitions = {"spark.sql.shuffle.partitions": str(count)} if count else {}
+        with unless_set(self.spark, STATE_SETTINGS), overriding(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -90,5 +94,3 @@ class LiveJob(ABC):
             return
         with self.tables.batch(batch_id) as batch:
             self.update(rows, batch)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.tables.compact()

@@ -25,8 +25,9 @@ class LiveSessions(LiveJob):
     TABLES = {
         "sessions": Table(
             "chat_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_posts bigint, "
-            "n_media bigint",
+            "n_media bigint, ended_on date",
             key=("chat_id", "started_at"),
+            order=("ended_on", "chat_id"),
         )
     }
 
@@ -45,7 +46,7 @@ class LiveSessions(LiveJob):
             F.count_if("is_media").alias("n_media"),
         )
         arrived = materialize(stretches, self.spark)
-        stored = self.tables.read("sessions", arrived.select("chat_id"))
+        stored = self._within_reach(arrived)
         # Stored sessions have no slot. Those that end up inside an earlier one are deleted.
         merged = (
             number_sessions(arrived.unionByName(stored, allowMissingColumns=True), self.gap_minutes)
@@ -61,13 +62,25 @@ class LiveSessions(LiveJob):
             .where("is_changed")
             .selectExpr(
                 "* EXCEPT (old_starts)",
+                "date(ended_at) AS ended_on",
                 "explode(array_union(array(start), old_starts)) AS started_at",
             )
         )
         batch.write("sessions", merged, delete_if=F.expr("started_at != start"))
 
     def result(self) -> DataFrame:
-        return self.tables.read("sessions")
+        return self.tables.read("sessions").drop("ended_on")
+
+    def _within_reach(self, arrived: DataFrame) -> DataFrame:
+        """The stored sessions that lie in or near the time that a chat's new posts span."""
+        gap = F.expr(f"INTERVAL {self.gap_minutes:d} MINUTES")
+        since, until = F.min("started_at") - gap, F.max("ended_at") + gap
+        reach = arrived.groupBy("chat_id").agg(since.alias("since"), until.alias("until"))
+        # A session only ever ends later than it did, so the scan may skip those that ended early.
+        is_recent = F.col("ended_on") >= arrived.select(since.cast("date")).first()[0]
+        stored = self.tables.read("sessions", reach.select("chat_id"), is_recent)
+        near = stored.join(reach, "chat_id").where("ended_at >= since AND started_at <= until")
+        return near.drop("since", "until", "ended_on")
 
 
 class LiveQuotedReplies(LiveJob):
@@ -81,7 +94,8 @@ class LiveQuotedReplies(LiveJob):
     TABLES = {
         "posts": Table(
             "message_id bigint, chat_id bigint, sender_id bigint, sent_at timestamp_ntz, "
-            "reply_to bigint"
+            "reply_to bigint, sent_on date",
+            order=("sent_on", "chat_id", "message_id"),
         ),
         "matches": Table(
             "message_id bigint, chat_id bigint, sender_id bigint, quoted_id bigint, "
@@ -97,10 +111,10 @@ class LiveQuotedReplies(LiveJob):
         return _new_posts(stream, "reply_to")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        new = batch.write("posts", rows)
+        new = batch.write("posts", rows.selectExpr("*", "date(sent_at) AS sent_on"))
         # The bound reaches the scan, which skips the files that are too old to hold a partner.
-        oldest = new.select(F.min("sent_at") - self.reach).scalar()
-        old = self.tables.read("posts").where(F.col("sent_at") >= oldest)
+        first_day = new.select((F.min("sent_at") - self.reach).cast("date")).first()[0]
+        old = self.tables.read("posts", new.select("chat_id"), F.col("sent_on") >= first_day)
         matches = self._match(new, old.unionByName(new)).unionByName(self._match(old, new))
         batch.write("matches", matches)
 
