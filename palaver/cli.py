@@ -6,11 +6,16 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from palaver.incremental.folders import process_folder
 from palaver.incremental.ingest import ExportArchive
 from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat
+from palaver.operators.formats import DetectedFormat
 from palaver.options import MEDIA_MARKER, StatOptions
 from palaver.plans.catalog import all_jobs
 from palaver.session import build_session
+from palaver.sinks.moods import write_mood_reports
 from palaver.sinks.reports import write_export_reports
 from palaver.sources.lexicon import read_lexicon
 
@@ -35,20 +40,37 @@ def _parser() -> argparse.ArgumentParser:
     exports.add_argument(
         "--date-format", default=DEFAULT_FORMAT.date_format, help="for example d/M/yy"
     )
+    exports.add_argument(
+        "--detect-formats",
+        action="store_true",
+        help="read each export in the header layout and date order that its own lines show",
+    )
     exports.add_argument(
         "--media-marker", default=MEDIA_MARKER, help="what the exports print for an attachment"
     )
 
+    statistics = argparse.ArgumentParser(add_help=False, parents=[exports])
+    statistics.add_argument("--lexicon", help="text file with one flagged word per line")
+    groups = statistics.add_mutually_exclusive_group()
+    groups.add_argument("--group", action="store_true", help="all exports are group chats")
+    groups.add_argument("--group-flags", help="CSV file with the header file,is_group")
+
     parser = argparse.ArgumentParser(prog="palaver", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    reports = commands.add_parser("reports", parents=[exports], help="write a report per export")
-    reports.add_argument("--lexicon", help="text file with one flagged word per line")
-    groups = reports.add_mutually_exclusive_group()
-    groups.add_argument("--group", action="store_true", help="all exports are group chats")
-    groups.add_argument("--group-flags", help="CSV file with the header file,is_group")
+    reports = commands.add_parser("reports", parents=[statistics], help="write a report per export")
     reports.set_defaults(command=_reports)
 
+    in_place = "store the messages of mixed exports, and write each report beside its export"
+    process = commands.add_parser("process", parents=[statistics], help=in_place)
+    process.set_defaults(command=_process)
+
+    moods = commands.add_parser("moods", parents=[exports], help="report moods and main topics")
+    moods.add_argument("--word-scores", required=True, help="CSV file with the header word,score")
+    moods.add_argument("--smiley-scores", required=True, help="the same for smiley,polarity")
+    moods.add_argument("--stop-words", required=True, help="text file with one word per line")
+    moods.set_defaults(command=_moods)
+
     ingest = commands.add_parser("ingest", parents=[exports], help="load new exports into tables")
     ingest.set_defaults(command=_ingest)
 
@@ -63,29 +85,55 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _export_format(args: argparse.Namespace) -> ExportFormat:
-    return ExportFormat(args.header_pattern, args.date_format, args.media_marker)
+def _export_format(args: argparse.Namespace, detect: bool = False) -> ExportFormat:
+    """The format that the options ask for; ``detect`` applies unless they name a format."""
+    given = ExportFormat(args.header_pattern, args.date_format, args.media_marker)
+    is_unnamed = given == ExportFormat(media_marker=args.media_marker)
+    if args.detect_formats or (detect and is_unnamed):
+        return DetectedFormat(media_marker=args.media_marker)
+    return given
+
+
+def _statistics_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
+    flags = args.group_flags and _read_csv(spark, args.group_flags, "file string, is_group boolean")
+    return {
+        "lexicon": read_lexicon(spark, args.lexicon) if args.lexicon else None,
+        "group_flags": flags if args.group_flags else args.group,
+        "options": StatOptions(dropped_tokens=tuple(args.media_marker.split(" "))),
+    }
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.csv(path, schema, header=True, mode="FAILFAST")
 
 
 def _reports(args: argparse.Namespace) -> None:
     spark = build_session()
-    group_flags = args.group
-    if args.group_flags:
-        group_flags = spark.read.csv(
-            args.group_flags, "file string, is_group boolean", header=True, mode="FAILFAST"
-        )
-    written = write_export_reports(
+    chosen = {**_statistics_arguments(spark, args), "export_format": _export_format(args)}
+    written = write_export_reports(spark, args.input, args.output, **chosen)
+    print(f"{written.count()} report(s) written to {args.output}")
+
+
+def _process(args: argparse.Namespace) -> None:
+    spark = build_session()
+    chosen = {**_statistics_arguments(spark, args), "export_format": _export_format(args, True)}
+    exports = process_folder(spark, args.input, args.output, **chosen)
+    n_exports, n_reports = exports.selectExpr("count(*)", "count(report_file)").first()
+    print(f"{n_reports} of {n_exports} export(s) in {args.input} hold messages and have a report")
+
+
+def _moods(args: argparse.Namespace) -> None:
+    spark = build_session()
+    moods = write_mood_reports(
         spark,
         args.input,
         args.output,
-        lexicon=read_lexicon(spark, args.lexicon) if args.lexicon else None,
-        group_flags=group_flags,
-        options=StatOptions(
-            media_marker=args.media_marker, dropped_tokens=tuple(args.media_marker.split(" "))
-        ),
+        _read_csv(spark, args.word_scores, "word string, score int"),
+        _read_csv(spark, args.smiley_scores, "smiley string, polarity int"),
+        read_lexicon(spark, args.stop_words),
         export_format=_export_format(args),
     )
-    print(f"{written.count()} report(s) written to {args.output}")
+    print(f"{moods.where('sender IS NULL').count()} report(s) written to {args.output}")
 
 
 def _ingest(args: argparse.Namespace) -> None:

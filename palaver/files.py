@@ -1,4 +1,4 @@
-"""List, copy, read and write plain files from Spark tasks.
+"""List, read and write plain files from Spark tasks.
 
 Spark's own writers choose their file names and its readers skip some. Exports and reports have
 names that matter, so those few steps go through Arrow's file systems: local or mounted disks,
@@ -9,29 +9,29 @@ from __future__ import annotations
 
 import posixpath
 import re
-import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.session import shuffle_partitions
-from palaver.workspace import qualified
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from palaver.workspace import qualified, ship_package
 
 URI_PREFIX = r"^([^:/]+):(?://([^/]*))?"
+# The longest file name, in bytes, that common file systems accept.
+MAX_NAME_BYTES = 255
+
+Batches = Iterable[pa.RecordBatch]
 
 _UNFINISHED = ".palaver-unfinished"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_CHUNK_BYTES = 1 << 20
+_ENTRIES = "file string, size bigint, modified bigint, is_file boolean"
 
 
 def file_type(spark: SparkSession, path: str) -> FileType:
@@ -50,39 +50,52 @@ def open_location(uri: str) -> tuple[FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every finished ``file`` under a folder, whatever its name, and when it was ``modified``.
+def in_folder(
+    rows: DataFrame, folder: str, work: Callable[[Batches, FileSystem, str], Batches], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each task's batches, with the folder's file system and path at hand."""
+    ship_package(rows.sparkSession)
+    uri = qualified(rows.sparkSession, folder)
+    return rows.mapInArrow(lambda batches: work(batches, *open_location(uri)), schema)
+
 
-    That time is in seconds since 1970. Only the top level is listed here; tasks walk the rest.
+def list_files(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
+    """Every finished ``file`` under a folder, whatever its name, or just the file ``name`` in it.
+
+    Each has its ``size`` and when it was ``modified``, in nanoseconds since 1970. One task lists
+    the top level, and its subfolders are shared out among tasks.
     """
-    uri = qualified(spark, folder)
-    filesystem, root = open_location(uri)
-    top_level = filesystem.get_file_info(FileSelector(root, allow_not_found=True))
 
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(uri)
+    def top_level(_: Batches, filesystem: FileSystem, root: str) -> Batches:
+        wanted = [f"{root}/{name}"] if name else FileSelector(root, allow_not_found=True)
+        yield _describe(filesystem.get_file_info(wanted), root)
+
+    def below(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
         for batch in batches:
-            folders = (f"{root}/{name}" for name, _, is_file in _rows([batch]) if not is_file)
-            below = (filesystem.get_file_info(FileSelector(it, recursive=True)) for it in folders)
             yield batch
-            yield _describe(chain.from_iterable(below), root)
+            for subfolder in batch.filter(pc.invert(batch["is_file"]))["file"].to_pylist():
+                everything = FileSelector(f"{root}/{subfolder}", recursive=True)
+                yield _describe(filesystem.get_file_info(everything), root)
 
-    entries = spark.createDataFrame(pa.Table.from_batches([_describe(top_level, root)]))
-    is_finished = F.col("is_file") & ~F.col("file").endswith(_UNFINISHED)
-    return entries.mapInArrow(walk, entries.schema).where(is_finished).drop("is_file")
+    entries = in_folder(spark.range(0, 1, 1, 1), folder, top_level, _ENTRIES)
+    is_finished = F.col("is_file") & ~F.col("file").rlike(rf"(^|/)\.[0-9a-f]+\Q{_UNFINISHED}\E\z")
+    return in_folder(by_file(entries), folder, below, _ENTRIES).where(is_finished).drop("is_file")
 
 
-def read_text_files(files: DataFrame, folder: str) -> DataFrame:
-    """The whole ``text`` of each ``file``, exactly as stored."""
-    uri = qualified(files.sparkSession, folder)
+def read_files(files: DataFrame, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The ``content`` of each ``file``, or its first bytes."""
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(uri)
-        for (file,) in _rows(batches):
+    def read(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
+        for file in (file for batch in batches for file in batch["file"].to_pylist()):
             with filesystem.open_input_file(f"{root}/{file}") as stream:
-                yield pa.record_batch({"file": [file], "text": [stream.read().decode()]})
+                yield pa.record_batch({"file": [file], "content": [stream.read(max_bytes)]})
 
-    return _by_file(files.select("file")).mapInArrow(read, "file string, text string")
+    return in_folder(by_file(files.select("file")), folder, read, "file string, content binary")
+
+
+def read_text_files(files: DataFrame, folder: str) -> DataFrame:
+    """The whole ``text`` of each ``file``, exactly as stored."""
+    return read_files(files, folder).selectExpr("file", "string(content) AS text")
 
 
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
@@ -92,45 +105,25 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     under its name only when complete, replacing an earlier one; no other file is touched. Running
     again, or retrying a lost task, therefore gives the same files.
     """
-    uri = qualified(pieces.sparkSession, folder)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(uri)
+    def write(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
         written = 0
-        for file, rows in groupby(_rows(batches), itemgetter(0)):
-            publish(filesystem, root, file, (text.encode() for _, text in rows))
+        for file, buffers in groupby(_buffers_by_file(batches), itemgetter(0)):
+            publish(filesystem, root, file, map(itemgetter(1), buffers))
             written += 1
         yield pa.record_batch({"n": [written]})
 
-    in_order = _by_file(pieces).sortWithinPartitions("file", *order).select("file", "text")
-    return _total(in_order.mapInArrow(write, "n bigint"))
-
-
-def copy_files(files: DataFrame, source_folder: str, target_folder: str) -> int:
-    """Copy each ``file`` to the name in ``target``, and return how many there were."""
-    source_uri = qualified(files.sparkSession, source_folder)
-    target_uri = qualified(files.sparkSession, target_folder)
+    in_order = by_file(pieces).sortWithinPartitions("file", *order).select("file", "text")
+    return sum(task.n for task in in_folder(in_order, folder, write, "n bigint").collect())
 
-    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, source_root = open_location(source_uri)
-        destination = open_location(target_uri)
-        copied = 0
-        for file, target in _rows(batches):
-            with source.open_input_file(f"{source_root}/{file}") as stream:
-                publish(*destination, target, _chunks(stream))
-            copied += 1
-        yield pa.record_batch({"n": [copied]})
 
-    return _total(_by_file(files.select("file", "target")).mapInArrow(copy, "n bigint"))
-
-
-def _by_file(rows: DataFrame) -> DataFrame:
+def by_file(rows: DataFrame, *columns: str) -> DataFrame:
     """Spread files over tasks. The cost is per file, so tasks with few bytes must not be merged."""
-    return rows.repartition(shuffle_partitions(rows), "file")
+    return rows.repartition(shuffle_partitions(rows), "file", *columns)
 
 
 def publish(filesystem: FileSystem, root: str, file: str, chunks: Iterable[bytes]) -> None:
-    """From a task: write a file under a name of this attempt's own, then rename it into place."""
+    """Write a file under a name of this attempt's own, then rename it into place."""
     if {"", ".", ".."} & set(file.split("/")):
         raise ValueError(f"{file!r} is not a plain path inside the folder")
     target = f"{root}/{file}"
@@ -147,28 +140,31 @@ def publish(filesystem: FileSystem, root: str, file: str, chunks: Iterable[bytes
     filesystem.move(unfinished, target)
 
 
-def _describe(entries: Iterable[FileInfo], root: str) -> pa.RecordBatch:
-    rows = [
-        {
-            "file": entry.path[len(root) :].lstrip("/"),
-            "modified": (entry.mtime_ns or 0) // 10**9,
-            "is_file": entry.is_file,
-        }
-        for entry in entries
-    ]
-    schema = pa.schema({"file": pa.string(), "modified": pa.int64(), "is_file": pa.bool_()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+def fitted_name(name: str, max_bytes: int = MAX_NAME_BYTES) -> str:
+    """SQL for a file name that fits. A longer one ends in a hash of itself, to stay distinct."""
+    start = f"make_valid_utf8(string(left(binary({name}), {max_bytes - 20})))"
+    hashed = f"concat({start}, '~', left(sha2({name}, 256), 16))"
+    return f"if(octet_length({name}) > {max_bytes}, {hashed}, {name})"
 
 
-def _chunks(stream: pa.NativeFile) -> Iterator[bytes]:
-    while chunk := stream.read(_CHUNK_BYTES):
-        yield chunk
+def _describe(entries: Sequence[FileInfo], root: str) -> pa.RecordBatch:
+    # Broken links, pipes and the like are neither files nor folders.
+    entries = [entry for entry in entries if entry.type in (FileType.File, FileType.Directory)]
+    columns = {
+        "file": pa.array([entry.path[len(root) :].lstrip("/") for entry in entries], pa.string()),
+        "size": pa.array([entry.size for entry in entries], pa.int64()),
+        "modified": pa.array([entry.mtime_ns or 0 for entry in entries], pa.int64()),
+        "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
+    }
+    return pa.record_batch(columns)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _buffers_by_file(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each batch's texts, joined per file without passing through Python."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _total(per_task: DataFrame) -> int:
-    return sum(row.n for row in per_task.collect())
+        if batch["text"].null_count:
+            raise ValueError("a file cannot hold a null text")
+        runs = pc.run_end_encode(batch["file"])
+        pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+        texts = pc.binary_join(pieces, pa.scalar("", batch["text"].type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))

@@ -5,20 +5,30 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat, assemble_messages
 from palaver.operators.audit import doubtful_lines
+from palaver.operators.formats import detect_export_formats, with_formats
 from palaver.schemas import MESSAGE_FIELDS
 from palaver.sinks.tables import Table, TableSet
-from palaver.sources.export_files import list_exports, read_export_lines
+from palaver.sources.export_files import list_exports, read_lines
 from palaver.sources.uploads import with_upload_columns
 from palaver.workspace import materialize
 
-_ORIGIN = "file string, upload_id bigint, chat_id bigint"
+# An export is a content at a place. A file's size and time tell when it is worth reading again.
+EXPORT = ["source", "digest"]
+_SIGHTING = ["source", "size", "modified"]
+_ORIGIN = "source string, digest bigint, file string, upload_id bigint, chat_id bigint"
+_USUAL_FORMAT = {"bracketed": False, "long_year": False, "date_order": "MDY"}
 
 TABLES = {
-    "files": Table("file string"),
-    "messages": Table(f"{_ORIGIN}, {MESSAGE_FIELDS}"),
+    "files": Table(
+        "source string, size bigint, modified bigint, digest bigint, "
+        "bracketed boolean, long_year boolean, date_order string",
+        order=("modified",),
+    ),
+    "messages": Table(f"{_ORIGIN}, {MESSAGE_FIELDS}", order=("digest", "seq")),
     "quarantine": Table(f"{_ORIGIN}, line_no bigint, line string, reason string"),
 }
 
@@ -26,32 +36,51 @@ TABLES = {
 class ExportArchive:
     """The messages of all export files loaded so far. Each file is parsed on its own.
 
-    A file is known by its path within the loaded folder. ``upload_id`` and ``chat_id`` are filled
-    in if that is an upload folder.
+    An export is known by its full address, ``source``, and a ``digest`` of its lines. Equal names
+    in different folders thus stay apart, and a file that changed is one more export beside its
+    earlier content. ``upload_id`` and ``chat_id`` are filled in if the loaded folder is an upload
+    folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = TableSet(spark, folder, TABLES)
 
-    def load(self, path: str, export_format: ExportFormat = DEFAULT_FORMAT) -> None:
-        """Add the files under a path that have not been loaded before."""
-        spark = self.tables.spark
-        _, files = list_exports(spark, path)
-        new_files = materialize(files.join(self.tables.read("files"), "file", "left_anti"))
-        if new_files.isEmpty():
-            return
-        lines = materialize(read_export_lines(spark, path, only=new_files))
-        messages = assemble_messages(lines, export_format, key="file")
-        doubtful = doubtful_lines(lines, export_format, key="file")
-        with self.tables.batch(uuid.uuid4()) as batch:
-            batch.write("files", new_files)
-            batch.write("messages", with_upload_columns(messages))
-            batch.write("quarantine", with_upload_columns(doubtful))
+    def load(self, path: str, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
+        """Add the exports under a path that have not been loaded before.
+
+        Returns:
+            Every export there now: ``file``, ``source``, ``size``, ``modified``, ``digest``, and
+            the ``bracketed``, ``long_year`` and ``date_order`` that its lines show.
+        """
+        folder, manifest = list_exports(self.tables.spark, path)
+        listed = manifest.withColumn("source", F.concat(F.lit(f"{folder}/"), "file"))
+        seen = self.tables.read("files", listed.select(*_SIGHTING))
+        unseen = materialize(listed.join(seen, _SIGHTING, "left_anti"))
+        if not unseen.isEmpty():
+            seen = seen.unionByName(self._add(unseen, folder, export_format))
+        return listed.join(seen, _SIGHTING)
 
-    def messages(self) -> DataFrame:
-        """The stored messages."""
-        return self.tables.read("messages")
+    def messages(self, exports: DataFrame | None = None) -> DataFrame:
+        """The stored messages, or those of some rows that ``load`` returned."""
+        return self.tables.read("messages", None if exports is None else exports.select(*EXPORT))
 
     def quarantine(self) -> DataFrame:
         """The lines that were dropped or not fully read, with the reason."""
         return self.tables.read("quarantine")
+
+    def _add(self, files: DataFrame, folder: str, export_format: ExportFormat) -> DataFrame:
+        with self.tables.batch(uuid.uuid4()) as batch:
+            lines = materialize(read_lines(files, folder))
+            digest = F.expr("bit_xor(xxhash64(line_no, line)) AS digest")
+            read = files.join(detect_export_formats(lines, "file", digest), "file", "left")
+            sighted = batch.write("files", read.fillna({"digest": 0, **_USUAL_FORMAT}))
+            known = self.tables.read("files", sighted.select(*EXPORT))
+            new = sighted.join(known, EXPORT, "left_anti").join(files, _SIGHTING)
+            new = materialize(with_upload_columns(new))
+
+            lines = with_formats(lines, export_format, "file", new)
+            messages = assemble_messages(lines, export_format, key="file")
+            doubtful = doubtful_lines(lines, export_format, key="file")
+            batch.write("messages", messages.join(new, "file"))
+            batch.write("quarantine", doubtful.join(new, "file"))
+        return sighted

@@ -10,20 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.operators.assembly import assemble_messages
+from palaver.files import write_text_files
+from palaver.operators.assembly import MESSAGE_COLUMNS, assemble_messages
 from palaver.operators.ordering import Ordering
 from palaver.sinks.tables import Table, TableSet
-from palaver.workspace import materialize
+from palaver.sources.export_files import read_lines
+from palaver.workspace import materialize, scratch_folder
 
 CONTENT = ("date_raw", "time_raw", "sender", "text")
 IDENTITY = ("chat_id", *CONTENT, "occurrence")
 
 TABLES = {
-    "uploads": Table("upload_id bigint, chat_id bigint, uploaded_at timestamp_ntz"),
+    "uploads": Table(
+        "upload_id bigint, chat_id bigint, uploaded_at timestamp_ntz", order=("upload_id",)
+    ),
     "history": Table(
         "chat_id bigint, date_raw string, time_raw string, sender string, text string, "
         "occurrence bigint, n_uploads bigint, "
-        "first_seen struct<uploaded_at: timestamp_ntz, upload_id: bigint, seq: bigint>, "
+        "first_seen struct<uploaded_at: timestamp_ntz, upload_id: bigint, seq: bigint, "
+        "day: date, kind: string, is_media: boolean>, "
         "last_seen struct<uploaded_at: timestamp_ntz, upload_id: bigint>",
         key=IDENTITY,
     ),
@@ -31,16 +36,17 @@ TABLES = {
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
-    """Cut each upload's ``file_text`` into numbered lines, as reading it from a file would."""
-    content = F.regexp_replace("file_text", r"\A\ufeff", "")
-    unix_text = F.regexp_replace("content", r"\r\n?", "\n")
-    lines = F.split(F.regexp_replace(unix_text, r"\n\z", ""), "\n")
-    return (
-        uploads.select("upload_id", content.alias("content"))
-        .where("content != ''")
-        .select("upload_id", F.posexplode(lines).alias("pos", "line"))
-        .selectExpr("upload_id", "pos + 1L AS line_no", "line")
-    )
+    """Store the numbered lines of each upload's ``file_text``.
+
+    The texts are laid out as files, so that a long one is read in splits, not cut within one row.
+    """
+    folder = scratch_folder(uploads.sparkSession)
+    file = "concat(pmod(upload_id, 256), '/', upload_id) AS file"
+    texts = uploads.selectExpr(file, "file_text AS text")
+    write_text_files(texts, folder)
+    lines = read_lines(texts.selectExpr("file", "bigint(octet_length(text)) AS size"), folder)
+    upload_id = "bigint(substring_index(file, '/', -1)) AS upload_id"
+    return materialize(lines.selectExpr(upload_id, "line_no", "line"))
 
 
 class ChatHistory:
@@ -53,7 +59,7 @@ class ChatHistory:
         """Upsert the messages of some uploads. Uploads that were merged before are passed over."""
         if self.tables.has_batch(batch_id):
             return
-        merged = self.tables.read("uploads")
+        merged = self.tables.read("uploads", uploads.select("upload_id"))
         new = uploads.where("file_text IS NOT NULL").join(merged, "upload_id", "left_anti")
         with self.tables.batch(batch_id) as batch:
             origins = batch.write("uploads", new)
@@ -63,7 +69,7 @@ class ChatHistory:
                 .selectExpr(
                     *IDENTITY,
                     "1L AS n_uploads",
-                    "(uploaded_at, upload_id, seq) AS first_seen",
+                    "(uploaded_at, upload_id, seq, day, kind, is_media) AS first_seen",
                     "(uploaded_at, upload_id) AS last_seen",
                     "true AS is_new",
                 )
@@ -91,10 +97,20 @@ class ChatHistory:
             "n_uploads",
         )
 
+    def as_chats(self) -> DataFrame:
+        """The histories in the common message columns, as input for statistics.
+
+        Each message is as it was read in the first upload that holds it. Its ``seq`` counts within
+        that ``upload_id``, so the order of a history is by ``uploaded_at``, upload and ``seq``.
+        """
+        rows = self.tables.read("history").select("chat_id", *CONTENT, "first_seen.*")
+        return rows.select("chat_id", "uploaded_at", "upload_id", *MESSAGE_COLUMNS)
+
 
 def _numbered_messages(uploads: DataFrame) -> DataFrame:
     messages = assemble_messages(upload_lines(uploads), key="upload_id")
+    others = ("upload_id", "seq", "day", "kind", "is_media")
     # Inside a struct a null time equals a null time.
-    contents = materialize(messages.select("upload_id", "seq", F.struct(*CONTENT).alias("content")))
+    contents = materialize(messages.select(*others, F.struct(*CONTENT).alias("content")))
     numbered = Ordering.by_line("upload_id", "content").with_number(contents, "occurrence")
-    return numbered.select("upload_id", "seq", "content.*", "occurrence")
+    return numbered.select(*others, "content.*", "occurrence")

@@ -20,8 +20,8 @@ DATED_LINE = r"^\[?([0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2})),"
 
 
 @dataclass(frozen=True)
-class _DetectedFormat(ExportFormat):
-    """A format that varies by chat, read from the columns ``bracketed`` and ``day_first``."""
+class DetectedFormat(ExportFormat):
+    """The format that each export's own lines show. ``with_formats`` prepares lines for it."""
 
     header_pattern: str = DATED_LINE
 
@@ -33,8 +33,14 @@ class _DetectedFormat(ExportFormat):
         return F.when(F.col("day_first"), day_first).otherwise(parse_day(date_raw))
 
 
-def detect_export_formats(lines: DataFrame) -> DataFrame:
-    """Per export: its header layout and date order, with the counts that decide them."""
+DETECTED_FORMAT = DetectedFormat()
+
+
+def detect_export_formats(lines: DataFrame, key: str = "chat_id", *also: Column) -> DataFrame:
+    """Per export: its header layout and date order, with the counts that decide them.
+
+    Further aggregates of its lines can ``also`` be had in the same pass.
+    """
     first, second, year = (F.expr(f"try_cast(get(parts, {i}) AS int)") for i in range(3))
     long_year = F.expr("length(get(parts, 2)) = 4")
     year = F.when(long_year, year).otherwise(year + 2000)
@@ -43,28 +49,39 @@ def detect_export_formats(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("date", F.regexp_extract("line", DATED_LINE, 1))
         .withColumn("parts", F.split(date, "/"))
-        .groupBy("chat_id")
+        .groupBy(key)
         .agg(
             n_dated.alias("n_dated"),
             (F.expr("2 * count_if(date != '' AND line LIKE '[%')") > n_dated).alias("bracketed"),
             (2 * F.count_if(long_year) > n_dated).alias("long_year"),
             F.count_if(is_calendar_date(year, first, second)).alias("n_month_first"),
             F.count_if(is_calendar_date(year, second, first)).alias("n_day_first"),
+            *also,
         )
         .withColumn("date_order", F.expr("if(n_day_first > n_month_first, 'DMY', 'MDY')"))
     )
 
 
 def parse_regional_exports(
-    lines: DataFrame, export_format: ExportFormat | None = None
+    lines: DataFrame, export_format: ExportFormat = DETECTED_FORMAT
 ) -> DataFrame:
     """Assemble each export's messages by its own detected format, or all by the one given."""
-    if export_format is not None:
-        return assemble_messages(lines, export_format)
+    return assemble_messages(with_formats(lines, export_format), export_format)
+
+
+def with_formats(
+    lines: DataFrame,
+    export_format: ExportFormat,
+    key: str = "chat_id",
+    detected: DataFrame | None = None,
+) -> DataFrame:
+    """Add the columns that a format reads, if any; formats may be ``detected`` already."""
+    if not isinstance(export_format, DetectedFormat):
+        return lines
     # Few exports differ from the usual format. Storing them tells Spark if it can broadcast them.
     unusual = materialize(
-        detect_export_formats(lines)
-        .selectExpr("chat_id", "bracketed", "date_order = 'DMY' AS day_first")
+        (detect_export_formats(lines, key) if detected is None else detected)
+        .selectExpr(key, "bracketed", "date_order = 'DMY' AS day_first")
         .where("bracketed OR day_first")
     )
-    return assemble_messages(look_up(lines, unusual, "chat_id"), _DetectedFormat())
+    return look_up(lines, unusual, key)

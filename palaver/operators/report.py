@@ -36,6 +36,9 @@ SPAN_CAPTIONS = {
     ("silence", "individual", False): "Longest silence of this person:",
 }
 
+# How the name of an export's report ends, and how its text begins.
+REPORT_SUFFIX, MOOD_SUFFIX = "_output.txt", "_mood.txt"
+MOOD_BANNER = "##### MOOD AND GIST #####\n"
 CHAT_BANNER = "##### WHOLE CHAT #####\n"
 SENDERS_BANNER = "\n##### SENDER BY SENDER #####\n"
 SENDER_BANNER = "\n----- %s -----\n"

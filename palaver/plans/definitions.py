@@ -18,6 +18,7 @@ def definition(name: str) -> str:
 
     A file names the definitions that it builds on in lines like ``-- uses: a, b as c``. They become
     common table expressions; ``b as c`` makes ``b`` stand in for the table or definition ``c``.
+    With ``(b) as c``, all that ``b`` builds on stays hidden inside it.
     """
     steps: dict[str, str] = {}
     text = _collect(name, steps)
@@ -32,5 +33,7 @@ def _collect(name: str, steps: dict[str, str]) -> str:
         for use in line.split(", "):
             used, _, alias = use.partition(" as ")
             if (alias or used) not in steps:
-                steps[alias or used] = _collect(used, steps)
+                is_closed = used.startswith("(")
+                step = definition(used[1:-1]) if is_closed else _collect(used, steps)
+                steps[alias or used] = step
     return text

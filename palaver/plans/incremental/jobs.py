@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.incremental.daily_counts import DailyCounts
 from palaver.incremental.edits import EditedMessages
+from palaver.incremental.erasure import RECORD_IDS, FeedStore
 from palaver.incremental.ingest import ExportArchive
 from palaver.incremental.reexports import ChatHistory
+from palaver.operators.statistics import chat_stats
 from palaver.plans import inputs
 from palaver.sources.replay import slices
 from palaver.sources.tables import read_table
@@ -19,16 +23,17 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of uploads loaded into a message table, with doubtful lines quarantined."""
     archive = ExportArchive(spark, result_folder(spark, "archive"))
     archive.load(inputs.upload_folder(spark, data_dir))
-    return archive.messages().drop("file")
+    return archive.messages().drop("source", "digest", "file")
 
 
 def merge_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping exports merged into one history that holds each message once."""
-    history = ChatHistory(spark, result_folder(spark, "history"))
-    uploads = read_table(spark, data_dir, "export_files")
-    for number, batch in enumerate(slices(uploads, F.col("upload_id"), 2)):
-        history.merge(batch, number)
-    return history.messages()
+    return _history(spark, data_dir).messages()
+
+
+def history_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eleven statistics over each chat's merged history, in which every message counts once."""
+    return chat_stats(_history(spark, data_dir).as_chats(), inputs.lexicon(spark, data_dir))
 
 
 def apply_message_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +52,25 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, batch in enumerate(slices(inputs.feed(spark, data_dir), inputs.arrival(), 3)):
         daily.add(batch, number)
     return daily.counts()
+
+
+def erase_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed, edits and ratings after erasing the senders who are no listed users."""
+    store = FeedStore(spark, result_folder(spark, "feed"))
+    store.load(**{name: read_table(spark, data_dir, name) for name in RECORD_IDS})
+    store.erase(store.unlisted_senders(read_table(spark, data_dir, "app_users")))
+    tables = (
+        store.tables.read(name).selectExpr(f"'{name}' AS source", f"{key} AS record_id", "*")
+        for name, key in RECORD_IDS.items()
+    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    shared = ("source", "record_id", "message_id", "chat_id", "sender_id", "reply_to")
+    return rows.selectExpr(*shared, "coalesce(body, new_body, mood) AS content")
+
+
+def _history(spark: SparkSession, data_dir: str) -> ChatHistory:
+    history = ChatHistory(spark, result_folder(spark, "history"))
+    uploads = read_table(spark, data_dir, "export_files")
+    for number, batch in enumerate(slices(uploads, F.col("upload_id"), 2)):
+        history.merge(batch, number)
+    return history

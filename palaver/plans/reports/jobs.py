@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.files import read_text_files
-from palaver.operators import report
+from palaver.files import list_files, read_text_files
+from palaver.incremental.folders import process_folder
+from palaver.incremental.ingest import ExportArchive
+from palaver.operators import report, statistics
 from palaver.plans import inputs
 from palaver.plans.parsing.jobs import messages_from_table
 from palaver.plans.statistics.jobs import chat_stats
 from palaver.sinks import reports
 from palaver.sinks.exports import EXPORT_SUFFIX, write_exports
+from palaver.sinks.moods import write_mood_reports
 from palaver.sources.export_files import read_export_lines
 from palaver.sources.tables import read_table
 from palaver.sources.uploads import with_upload_columns, with_upload_path
@@ -26,14 +29,13 @@ def render_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a folder of export files to one report file each, returned as read back."""
-    uploads = with_upload_path(read_table(spark, data_dir, "export_files"))
     output_folder = result_folder(spark, "reports")
     written = reports.write_export_reports(
         spark,
         inputs.upload_folder(spark, data_dir),
         output_folder,
         lexicon=inputs.lexicon(spark, data_dir),
-        group_flags=uploads.join(read_table(spark, data_dir, "chats"), "chat_id"),
+        group_flags=_group_flags(spark, data_dir),
     )
     texts = read_text_files(written.selectExpr("report_file AS file"), output_folder)
     return (
@@ -43,6 +45,39 @@ def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_files_to_mood_and_gist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a folder of export files to a report each on mood, reply delays and main topic."""
+    lists = (read_table(spark, data_dir, n) for n in ("word_scores", "smiley_scores", "stop_words"))
+    folders = inputs.upload_folder(spark, data_dir), result_folder(spark, "moods")
+    moods = write_mood_reports(spark, *folders, *lists)
+    return with_upload_columns(moods).select("upload_id", "chat_id", *moods.columns[1:])
+
+
+def process_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every export after a folder of mixed formats was processed in place, twice."""
+    folder, archive = inputs.upload_folder(spark, data_dir), result_folder(spark, "archive")
+    lexicon = inputs.lexicon(spark, data_dir)
+    for _ in range(2):
+        exports = process_folder(spark, folder, archive, lexicon, _group_flags(spark, data_dir))
+    exports = materialize(with_upload_columns(exports))
+
+    others = list_files(spark, folder).join(exports, "file", "left_anti")
+    found = with_upload_columns(read_text_files(others, folder)).groupBy("upload_id")
+    found = found.agg(F.count("*").alias("n_reports"), F.max("text").alias("report"))
+    messages = ExportArchive(spark, archive).messages().withColumn("chat_id", F.col("upload_id"))
+    sizes = reports.report_sizes(statistics.chat_stats(messages, lexicon))
+    counts = ["n_reports", "n_blocks", "n_entries"]
+    return (
+        exports.join(found, "upload_id", "left")
+        .join(sizes.selectExpr("chat_id AS upload_id", *counts[1:]), "upload_id", "left")
+        .fillna(0, counts)
+        .select(
+            *("upload_id", "chat_id", "bracketed", "long_year", "date_order"),
+            *("n_messages", "first_day", "last_day", *counts, "report"),
+        )
+    )
+
+
 def write_reports_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report file per chat, written in two sittings and returned as read back."""
     stats = materialize(chat_stats(spark, data_dir))
@@ -65,3 +100,8 @@ def feed_to_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_exports(messages_from_table(spark, data_dir), folder)
     chat_id = F.substring_index("file", EXPORT_SUFFIX, 1).cast("long").alias("chat_id")
     return read_export_lines(spark, folder).select(chat_id, "line_no", "line")
+
+
+def _group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    uploads = with_upload_path(read_table(spark, data_dir, "export_files"))
+    return uploads.join(read_table(spark, data_dir, "chats"), "chat_id")

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.files import list_files, read_text_files, write_text_files
-from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat, assemble_messages
-from palaver.operators.report import REPORT_ORDER, render_report, with_report_text
+from palaver.files import MAX_NAME_BYTES, fitted_name, list_files, read_text_files, write_text_files
+from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat
+from palaver.operators.formats import parse_regional_exports
+from palaver.operators.report import REPORT_ORDER, REPORT_SUFFIX, render_report, with_report_text
 from palaver.operators.statistics import chat_stats
 from palaver.options import DEFAULT_OPTIONS, StatOptions
-from palaver.sources.export_files import read_export_lines
+from palaver.sources.export_files import list_exports, read_lines
 from palaver.sources.replay import slices
-from palaver.workspace import materialize
+from palaver.workspace import materialize, qualified
 
-REPORT_SUFFIX = "_output.txt"
 CHAT_REPORT_NAME = "report.txt"
 
 
@@ -30,7 +30,8 @@ def write_export_reports(
     """The whole job: read export files, compute all statistics, and write a report for each.
 
     The report of ``a/chat.txt`` is ``a/chat.txt_output.txt`` in the output folder, and replaces an
-    earlier one. A file without a header, such as an earlier report, gets none.
+    earlier one. A file without a header gets none. The output folder may be the input folder:
+    reports are never read as exports, and never written over one.
 
     Args:
         spark: the session.
@@ -39,20 +40,55 @@ def write_export_reports(
         lexicon: the flagged words, as from ``read_lexicon``.
         group_flags: one flag for all exports, or a table of ``file`` and ``is_group``.
         options: what the statistics count.
-        export_format: how the exports write their headers.
+        export_format: how the exports write their headers, or ``formats.DETECTED_FORMAT``.
 
     Returns:
         One row per report: ``file``, ``report_file`` and the columns of ``report_sizes``.
     """
-    # Parsing reads the lines three times, so the many small files are turned into a table first.
-    lines = materialize(read_export_lines(spark, input_path).withColumnRenamed("file", "chat_id"))
-    stats = materialize(chat_stats(assemble_messages(lines, export_format), lexicon, options))
+    messages = messages_to_report(spark, input_path, output_folder, export_format)
+    stats = materialize(chat_stats(messages, lexicon, options))
+    write_reports_of_files(stats, output_folder, group_flags)
+    sizes = report_sizes(stats).withColumn("report_file", report_file("chat_id"))
+    return sizes.withColumnRenamed("chat_id", "file")
+
+
+def messages_to_report(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    export_format: ExportFormat,
+    suffix: str = REPORT_SUFFIX,
+) -> DataFrame:
+    """The messages of exports whose reports can safely be written, with files as ``chat_id``."""
+    folder, exports = list_exports(spark, input_path)
+    refuse_to_overwrite(exports, folder, output_folder, suffix)
+    # Parsing reads the lines more than once, so the many small files become a table first.
+    lines = materialize(read_lines(exports, folder).withColumnRenamed("file", "chat_id"))
+    return parse_regional_exports(lines, export_format)
+
+
+def write_reports_of_files(stats: DataFrame, folder: str, group_flags: DataFrame | bool) -> int:
+    """Write the reports of stored statistics whose ``chat_id`` is a file; return how many."""
     if isinstance(group_flags, DataFrame):
         group_flags = group_flags.selectExpr("file AS chat_id", "is_group")
-    report_file = F.concat("chat_id", F.lit(REPORT_SUFFIX))
-    _write(stats, group_flags, report_file, output_folder)
-    sizes = report_sizes(stats).withColumn("report_file", report_file)
-    return sizes.withColumnRenamed("chat_id", "file")
+    return _write(stats, group_flags, report_file("chat_id"), folder)
+
+
+def report_file(file: str, suffix: str = REPORT_SUFFIX) -> Column:
+    """The report's path for a column of export paths. A name is shortened only if it has to be."""
+    name = fitted_name(f"substring_index({file}, '/', -1)", MAX_NAME_BYTES - len(suffix))
+    return F.concat(F.regexp_replace(file, r"[^/]*\z", ""), F.expr(name), F.lit(suffix))
+
+
+def refuse_to_overwrite(
+    exports: DataFrame, folder: str, output_folder: str, suffix: str = REPORT_SUFFIX
+) -> None:
+    """Raise ``FileExistsError`` if one export lies where the report of another would go."""
+    source, target = (f"{qualified(exports.sparkSession, it)}/" for it in (folder, output_folder))
+    if source.startswith(target) or target.startswith(source):
+        reports = exports.select(F.concat(F.lit(target), report_file("file", suffix)))
+        if clash := exports.select(F.concat(F.lit(source), "file")).intersect(reports).first():
+            raise FileExistsError(f"a report would replace {clash[0]}, which is no report")
 
 
 def write_chat_reports(

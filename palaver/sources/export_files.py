@@ -1,109 +1,170 @@
 """Read export files as numbered lines.
 
-LF, CR and CRLF end a line, and a byte order mark at the start of a file is dropped. Large files are
-read in splits like any other text, and numbered afterwards.
+A folder is listed once, into a manifest, and tasks read the files that it names, whatever they are
+called. LF, CR and CRLF end a line, and a byte order mark at the start of a file is dropped. Large
+files are read in splits, and no line is shuffled to be numbered.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
+from collections.abc import Iterator
 
-from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from palaver.files import URI_PREFIX, copy_files, file_type, list_files
-from palaver.operators.ordering import Ordering
+from palaver.files import URI_PREFIX, Batches, by_file, file_type, in_folder, list_files, read_files
+from palaver.operators.report import CHAT_BANNER, MOOD_BANNER, MOOD_SUFFIX, REPORT_SUFFIX
 from palaver.session import listing_settings, unless_set
-from palaver.workspace import materialize_and_measure, qualified, scratch_folder
+from palaver.workspace import materialize, materialize_and_measure, qualified
 
-# Paths that Spark's file sources pass over or cannot open, such as ``_chat.txt``.
-AWKWARD_PATH = r"(^|/)[_.]|\._COPYING_(/|\z)|:"
-# The binary checksum files that Hadoop keeps beside data on local disks.
-CHECKSUM_PATH = r"(^|/)\.[^/]+\.crc\z"
+SPLIT_BYTES = 32 << 20
+# Paths that Spark's file streams pass over, such as ``_chat.txt``.
+HIDDEN_PATH = r"(^|/)[_.]|\._COPYING_(/|\z)"
+
+# What lies among exports without being one, by how its name ends and how its content begins: this
+# library's reports, and the checksum files that Hadoop keeps beside data on local disks.
+_NO_EXPORTS = {REPORT_SUFFIX: CHAT_BANNER, MOOD_SUFFIX: MOOD_BANNER, ".crc": "crc\0"}
+# Compressed files by their first bytes.
+_CODECS = {"gzip": rb"\x1f\x8b", "zstd": rb"\x28\xb5\x2f\xfd", "bz2": rb"BZh[1-9]1AY&SY"}
+_LINE_END = re.compile(rb"\r\n?|\n")
+_PIECE_BYTES = 1 << 20
 
 
 def list_exports(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The folder of an export file or tree of files, and their listing relative to it."""
-    source = qualified(spark, path)
-    kind = file_type(spark, source)
+    """The folder of an export file or tree of files, and their stored manifest.
+
+    The manifest has the columns of ``list_files``. This library's own reports are not in it.
+    """
+    source, kind = qualified(spark, path), file_type(spark, path)
     if kind == FileType.NotFound:
         raise FileNotFoundError(f"there are no exports at {path}")
-    if kind == FileType.File:
-        folder, name = source.rsplit("/", 1)
-        return folder, spark.range(1).select(F.lit(name).alias("file"), F.expr("0L AS modified"))
-    return source, list_files(spark, source).where(~F.col("file").rlike(CHECKSUM_PATH))
+    folder, name = source.rsplit("/", 1) if kind == FileType.File else (source, "")
+    return folder, only_exports(list_files(spark, folder, name), folder)
+
+
+def only_exports(files: DataFrame, folder: str) -> DataFrame:
+    """Store a listing without reports and checksums. Only files with such names are looked into."""
+    file, start = F.col("file"), F.col("content").cast("string")
+    telltale = F.coalesce(*(F.when(file.endswith(end), text) for end, text in _NO_EXPORTS.items()))
+    listed, measured = materialize_and_measure(files, doubtful=F.count(telltale))
+    if not measured["doubtful"]:
+        return listed
+    heads = read_files(listed.where(telltale.isNotNull()), folder, 64)
+    return materialize(listed.join(heads.where(start.startswith(telltale)), "file", "left_anti"))
 
 
-def read_export_lines(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``file, line_no, line`` for one export file or for all under a folder, at any depth.
 
     ``file`` is the path relative to the folder, so equal names in different subfolders stay apart.
-    ``only`` restricts the result to some rows of ``list_exports``. Files older than all of those
-    are not even opened.
     """
-    folder, files = list_exports(spark, path)
-    since = None if only is None else only.select(F.min("modified")).first()[0]
-    with unless_set(spark, listing_settings(spark)):
-        lines = number_lines(_scan(spark.read, qualified(spark, path), folder, since), only)
+    folder, manifest = list_exports(spark, path)
+    return read_lines(manifest, folder, split_bytes)
+
 
-    # Awkward files are read from copies under plain names that keep any compression suffix.
-    suffix = F.regexp_extract("file", r"\.[a-z0-9]{1,8}\z", 0)
-    awkward = (files if only is None else only).where(F.col("file").rlike(AWKWARD_PATH))
-    target = F.concat(F.sha2("file", 256), suffix).alias("target")
-    renamed, found = materialize_and_measure(awkward.select("file", target), files=F.count("*"))
-    if not found["files"]:
-        return lines
-    copies = scratch_folder(spark)
-    copy_files(renamed, folder, copies)
-    copied = number_lines(_scan(spark.read, copies, copies)).withColumnRenamed("file", "target")
-    return lines.unionByName(copied.join(renamed, "target").drop("target"))
+def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``file, line_no, line`` for the files of a stored manifest, numbered from 1.
+
+    Of a file with several splits, all but the last are read twice: first to count their lines. A
+    file compressed with gzip, zstandard or bzip2 cannot be split, and streams through one task.
+    """
+
+    def count(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
+        for batch in batches:
+            counts = [
+                sum(piece.count(b"\n") for piece in _pieces(filesystem, root, split))
+                if split["end"] < split["size"]
+                else 0
+                for split in batch.to_pylist()
+            ]
+            yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
+
+    def read(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            first = split["first"]
+            for piece in _pieces(filesystem, root, split):
+                yield pa.record_batch({"file": [split["file"]], "first": [first], "piece": [piece]})
+                first += piece.count(b"\n")
+
+    splits = manifest.where("size > 0").selectExpr(
+        "file", "size", f"explode(sequence(0L, size - 1, {split_bytes:d})) AS start"
+    )
+    splits = by_file(splits.withColumn("end", F.col("start") + split_bytes), "start")
+    counted = "file string, size bigint, start bigint, end bigint, n_lines bigint"
+    first = "sum(n_lines) OVER (PARTITION BY file ORDER BY start) - n_lines + 1 AS first"
+    placed = by_file(in_folder(splits, folder, count, counted).selectExpr("*", first), "start")
+    lines = "split(make_valid_utf8(string(left(piece, length(piece) - 1))), '\\n')"
+    return (
+        in_folder(placed, folder, read, "file string, first bigint, piece binary")
+        .selectExpr("file", "first", f"posexplode({lines}) AS (pos, line)")
+        .selectExpr("file", "first + pos AS line_no", "line")
+    )
 
 
 def stream_export_files(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Watch a folder for new export files. Pass each micro-batch to ``number_lines``.
+    """Watch a folder: a stream of the ``file`` and ``size`` of what lands, for ``read_lines``.
 
-    A file must appear in one step. As with any Spark file stream, a leading dot or underscore marks
-    one that is still being written.
+    A file must appear in one step. Spark does not report the files that match ``HIDDEN_PATH``, so a
+    job has to look for these in the ``watched_folder`` itself.
     """
-    reader = spark.readStream
+    source = qualified(spark, folder)
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    source = qualified(spark, folder)
     with unless_set(spark, listing_settings(spark)):
-        return _scan(reader, source, source)
-
-
-def number_lines(scanned: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Number freshly scanned lines from 1 in file order, for all files or ``only`` those listed.
-
-    One task reads a split from front to back, so the split's offset and a counter give the order.
-    """
-    counted = scanned.withColumn("arrival", F.monotonically_increasing_id())
-    if only is not None:
-        counted = counted.join(only, "file", "left_semi")
-    ordering = Ordering(["file"], ["arrival"], F.col("split_start"))
-    # True for every line. It names all columns so that the files are read only once.
-    every_line = F.expr("arrival >= 0 AND line IS NOT NULL")
-    numbered = ordering.with_earlier(ordering.in_blocks(counted), counts={"before": every_line})
-    return numbered.selectExpr("file", "before + 1 AS line_no", "line")
-
-
-def _scan(
-    reader: DataFrameReader | DataStreamReader, source: str, folder: str, since: int | None = None
-) -> DataFrame:
-    literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", source)
-    path = F.regexp_replace("_metadata.file_path", URI_PREFIX, "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    file = F.substr(decoded, F.lit(len(re.sub(URI_PREFIX, "", folder).rstrip("/")) + 2))
-    lines = reader.option("recursiveFileLookup", True).text(literal_path)
-    if since is not None:
-        lines = lines.where(f"unix_seconds(_metadata.file_modification_time) >= {since:d}")
-    return lines.select(
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.make_valid_utf8("value").alias("line"),
-    ).where(~F.col("file").rlike(AWKWARD_PATH))
+        landed = reader.load(re.sub(r"([\\*?\[\]{}])", r"\\\1", source))
+    path = F.regexp_replace("path", URI_PREFIX, "")
+    file = F.substr(path, F.lit(len(re.sub(URI_PREFIX, "", source).rstrip("/")) + 2))
+    files = landed.select(file.alias("file", metadata={"folder": source}), F.expr("length AS size"))
+    return files.where(~F.col("file").rlike(HIDDEN_PATH))
+
+
+def watched_folder(stream: DataFrame) -> str:
+    """The folder that a stream of ``stream_export_files`` watches."""
+    return stream.schema["file"].metadata["folder"]
+
+
+def _pieces(filesystem: FileSystem, root: str, split: dict) -> Iterator[bytes]:
+    """The lines of a split, many at a time, each of them ending in LF."""
+    with filesystem.open_input_file(f"{root}/{split['file']}") as file:
+        head = file.read_at(16, 0)
+        codec = next((name for name, magic in _CODECS.items() if re.match(magic, head)), None)
+        if codec is None:
+            start, end = (_line_start(file, split[edge]) for edge in ("start", "end"))
+            yield from _whole_lines(file.get_stream(start, end - start), start == 0)
+        elif split["start"] == 0:
+            packed = file.get_stream(0, file.size())
+            yield from _whole_lines(pa.CompressedInputStream(packed, codec), True)
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    """Where splits meet: after the first line ending from an offset on."""
+    if not offset:
+        return 0
+    for start in range(offset, file.size(), 1 << 16):
+        # One more byte shows whether a CR at the very end is half of a CRLF.
+        found = _LINE_END.search(file.read_at((1 << 16) + 1, start))
+        if found and found.start() < 1 << 16:
+            return start + found.end()
+    return file.size()
+
+
+def _whole_lines(stream: pa.NativeFile, is_file_start: bool) -> Iterator[bytes]:
+    rest = stream.read(3).removeprefix(codecs.BOM_UTF8) if is_file_start else b""
+    while True:
+        more = stream.read(_PIECE_BYTES)
+        text = rest + more
+        # A CR at the very end waits, in case that an LF follows.
+        cut = max(text.rfind(b"\n"), text.rfind(b"\r", 0, -1)) + 1 if more else len(text)
+        piece, rest = text[:cut].replace(b"\r\n", b"\n").replace(b"\r", b"\n"), text[cut:]
+        if piece:
+            yield piece.removesuffix(b"\n") + b"\n"
+        if not more:
+            return

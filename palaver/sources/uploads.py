@@ -1,8 +1,8 @@
 """The upload folder: every uploaded export lies in a subfolder that says where it came from.
 
-A path looks like ``17_4_2024-03-07T09~05~00/Chat with Ann.txt``: upload id, chat id and upload
-time, then the file's own name. Jobs need no catalogue beside the folder, and uploads that share a
-file name stay apart.
+A path looks like ``11/17_4_2024-03-07T09~05~00/Chat with Ann.txt``: one of 256 shelves, so that the
+top level stays small; upload id, chat id and upload time; and the file's own name. Jobs need no
+catalogue beside the folder, and uploads that share a file name stay apart.
 """
 
 from __future__ import annotations
@@ -10,31 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.files import write_text_files
+from palaver.files import fitted_name, write_text_files
+
+# The shelf may be missing.
+_UPLOAD_PATH = r"^(?:[0-9a-f]{2}/)?(-?[0-9]+)_(-?[0-9]+)_([^/]+)/"
 
 
 def with_upload_path(uploads: DataFrame) -> DataFrame:
     """Add each upload's ``file``.
 
-    Its name is the uploader's, made harmless: no separators or control characters, not hidden,
-    short enough for any file system, and ending in ``.txt``.
+    Its name is the uploader's, as far as file systems accept it: separators and control characters
+    become hyphens, an empty or dots-only name gains one, and a name over 255 bytes is shortened.
     """
+    shelf = F.expr("format_string('%02x', pmod(upload_id, 256))")
     folder = F.expr("concat_ws('_', upload_id, chat_id, translate(uploaded_at, ' :', 'T~'))")
-    name = F.expr("if(octet_length(file_name) > 200, left(file_name, 50), file_name)")
-    name = F.regexp_replace(name, r"[\x00-\x1f/\\:]", "-")
-    name = F.concat(F.regexp_replace(name, r"\.txt\z", ""), F.lit(".txt"))
-    name = F.regexp_replace(name, "^[_.]", "export$0")
-    return uploads.withColumn("file", F.concat_ws("/", folder, name))
+    unacceptable = r"[\x00-\x1f/\\:]|^(?=\.{0,2}\z)"
+    name = F.regexp_replace(F.expr(fitted_name("file_name")), unacceptable, "-")
+    return uploads.withColumn("file", F.concat_ws("/", shelf, folder, name))
 
 
 def with_upload_columns(rows: DataFrame) -> DataFrame:
     """Add the ``upload_id``, ``chat_id`` and ``uploaded_at`` that ``file`` names, else nulls."""
-    part = "split_part(substring_index(file, '/', 1), '_', {})".format
+    upload_id, chat_id, time = (F.regexp_extract("file", _UPLOAD_PATH, n) for n in (1, 2, 3))
     return rows.withColumns(
         {
-            "upload_id": F.expr(f"try_cast({part(1)} AS bigint)"),
-            "chat_id": F.expr(f"try_cast({part(2)} AS bigint)"),
-            "uploaded_at": F.expr(f"try_cast(replace({part(3)}, '~', ':') AS timestamp_ntz)"),
+            "upload_id": upload_id.try_cast("bigint"),
+            "chat_id": chat_id.try_cast("bigint"),
+            "uploaded_at": F.translate(time, "~", ":").try_cast("timestamp_ntz"),
         }
     )
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from palaver.files import list_files
 from palaver.operators.assembly import assemble_messages, classify_lines
 from palaver.operators.groups import top_k
 from palaver.operators.ordering import line_block
@@ -12,10 +15,10 @@ from palaver.operators.statistics import chat_stats
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 from palaver.schemas import MESSAGE_FIELDS, STAT_FIELDS
 from palaver.sinks.tables import Batch, Table
-from palaver.sources.export_files import number_lines
+from palaver.sources.export_files import HIDDEN_PATH, only_exports, read_lines, watched_folder
 from palaver.sources.uploads import with_upload_columns
 from palaver.streaming.base import LiveJob
-from palaver.workspace import materialize
+from palaver.workspace import materialize, scratch_scope
 
 _BLOCK = ["chat_id", "block"]
 
@@ -28,8 +31,10 @@ class LiveMessages(LiveJob):
     """
 
     TABLES = {
-        "lines": Table("chat_id bigint, block bigint, line_no bigint, line string"),
-        "blocks": Table("chat_id bigint, block bigint, has_header boolean"),
+        "lines": Table(
+            "chat_id bigint, block bigint, line_no bigint, line string", order=tuple(_BLOCK)
+        ),
+        "blocks": Table("chat_id bigint, block bigint, has_header boolean", order=tuple(_BLOCK)),
         "messages": Table(f"chat_id bigint, {MESSAGE_FIELDS}", key=("chat_id", "seq")),
     }
 
@@ -40,7 +45,7 @@ class LiveMessages(LiveJob):
         known = self.tables.read("blocks", touched.select("chat_id"))
         affected = materialize(_affected_blocks(known, touched))
 
-        old_lines = self.tables.read("lines").join(affected, _BLOCK, "left_semi")
+        old_lines = self.tables.read("lines", affected.select(*_BLOCK))
         messages = assemble_messages(new_lines.unionByName(old_lines))
         rebuilt = messages.withColumn("block", line_block("seq")).join(
             affected.where("is_rebuilt"), _BLOCK, "left_semi"
@@ -78,15 +83,23 @@ class LiveUploadStats(LiveJob):
     """Keep each chat's statistics in step with its newest upload that has a header.
 
     Start it on ``stream_export_files`` of an upload folder. Uploads may land in any order; one that
-    is older than the stored one is never analysed.
+    is older than the stored one is never analysed. A file that cannot be used is in ``rejects``.
+
+    Attributes:
+        sweep_every: Spark does not report files with names like ``_chat.txt``, so the folder is
+            swept for them in every so many batches, and at the end of ``catch_up``.
     """
 
+    sweep_every = 10
+
     TABLES = {
         "uploads": Table(
             "chat_id bigint, upload_id bigint, uploaded_at timestamp_ntz, file string",
             key=("chat_id",),
         ),
         "stats": Table(f"chat_id bigint, upload_id bigint, {STAT_FIELDS}", key=("chat_id",)),
+        "rejects": Table("file string, reason string"),
+        "swept": Table("file string"),
     }
 
     def __init__(
@@ -100,10 +113,24 @@ class LiveUploadStats(LiveJob):
         self.lexicon = lexicon
         self.options = options
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self._inbox = watched_folder(stream)
+        return stream
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        super().catch_up(*streams)
+        self._sweep()
+
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        lines = materialize(number_lines(rows), self.spark)
-        with_header = classify_lines(lines).where("is_header").select("file").distinct()
-        landed = with_upload_columns(with_header).where("chat_id IS NOT NULL")
+        files = with_upload_columns(only_exports(materialize(rows, self.spark), self._inbox))
+        is_upload = F.expr("NOT (upload_id IS NULL OR chat_id IS NULL OR uploaded_at IS NULL)")
+        lines = materialize(read_lines(files.where(is_upload), self._inbox))
+        headed = classify_lines(lines).where("is_header").select("file", "is_header").distinct()
+        files = materialize(files.drop("size").join(headed, "file", "left"))
+        reason = F.when(is_upload, "no_header").otherwise("not_in_an_upload_folder")
+        batch.write("rejects", files.where("is_header IS NULL").withColumn("reason", reason))
+
+        landed = files.where("is_header").drop("is_header")
         stored = self.tables.read("uploads", landed.select("chat_id"))
         rivals = landed.withColumn("is_new", F.lit(True)).unionByName(stored, True)
         newest_first = [F.desc("uploaded_at"), F.desc("upload_id"), F.asc_nulls_first("is_new")]
@@ -115,3 +142,22 @@ class LiveUploadStats(LiveJob):
 
     def result(self) -> DataFrame:
         return self.tables.read("stats")
+
+    def rejects(self) -> DataFrame:
+        """Each ``file`` that belongs to no known chat or holds no message, with that ``reason``."""
+        return self.tables.read("rejects")
+
+    def _take(self, rows: DataFrame, batch_id: int) -> None:
+        super()._take(rows, batch_id)
+        if (batch_id + 1) % self.sweep_every == 0:
+            self._sweep()
+
+    def _sweep(self) -> None:
+        """Take the new files with hidden names, as a batch of their own."""
+        hidden = list_files(self.spark, self._inbox).where(F.col("file").rlike(HIDDEN_PATH))
+        with scratch_scope():
+            new = materialize(hidden.join(self.tables.read("swept"), "file", "left_anti"))
+            if not new.isEmpty():
+                with self.tables.batch(uuid.uuid4()) as batch:
+                    batch.write("swept", new)
+                    self.update(new, batch)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
+import random
+import re
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,7 +16,8 @@ from palaver.operators.assembly import MESSAGE_COLUMNS, assemble_messages
 from palaver.sinks.exports import write_exports
 from palaver.sources.export_files import read_export_lines
 from palaver.sources.lexicon import read_lexicon
-from tests.builders import TRIP_EXPORT, files_in, frame, messages, rows_of, write_files
+from palaver.sources.uploads import unpack_uploads
+from tests.builders import TRIP_EXPORT, at, files_in, frame, messages, rows_of, table, write_files
 
 
 def test_only_lf_cr_and_crlf_end_a_line(spark, tmp_path):
@@ -57,12 +61,30 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         read_export_lines(spark, str(tmp_path / "missing"))
 
 
-def test_line_numbers_do_not_depend_on_splits(spark, settings, tmp_path):
-    lines = [f"line {n} {'é' * (n % 7)}" * (n % 5) for n in range(1, 3001)]
-    write_files(tmp_path, {"chat.txt": "\r\n".join(lines) + "\r\n"})
-    settings("spark.sql.files.maxPartitionBytes", 4001)
-    found = rows_of(read_export_lines(spark, str(tmp_path)), "line_no", "line")
-    assert found == list(enumerate(lines, 1))
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
+    draw = random.Random(0)
+    text = "".join(draw.choices(["\r\n", "\r", "\n", "é", "a line of some length"], k=3000)) + "end"
+    write_files(tmp_path, {"chat.txt": "\ufeff" + text, "plain.gz": text})
+    (tmp_path / "packed").write_bytes(bz2.compress(text.encode()))
+    lines = list(enumerate(re.split("\r\n|\r|\n", text), 1))
+    expected = [(file, *line) for file in ("chat.txt", "packed", "plain.gz") for line in lines]
+    assert rows_of(read_export_lines(spark, str(tmp_path), split_bytes=37)) == expected
+
+
+@pytest.mark.parametrize("split_bytes", [(1 << 20) - (1 << 16) + 3, 1 << 30])
+def test_a_line_ending_may_straddle_two_reads(spark, tmp_path, split_bytes):
+    write_files(tmp_path, {"chat.txt": "x" * ((1 << 20) + 2) + "\r\ny"})
+    lines = read_export_lines(spark, str(tmp_path), split_bytes)
+    assert rows_of(lines.selectExpr("line_no", "length(line)")) == [(1, (1 << 20) + 2), (2, 1)]
+
+
+def test_uploads_keep_every_name_that_a_file_system_takes(spark, tmp_path):
+    names = ["é" * 127 + "x", "_chat.txt", "no suffix", "é" * 128, "a/b", ".."]
+    uploads = [(n, 1, name, at(0), name) for n, name in enumerate(names)]
+    unpack_uploads(table(spark, "export_files", uploads), str(tmp_path))
+    stored = {text: path.split("/")[2] for path, text in files_in(tmp_path).items()}
+    assert re.fullmatch("é{117}.~[0-9a-f]{16}", stored.pop("é" * 128))
+    assert stored == {**{name: name for name in names[:3]}, "a/b": "a-b", "..": "-.."}
 
 
 def test_invalid_bytes_are_replaced(spark, tmp_path):

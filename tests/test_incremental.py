@@ -6,15 +6,20 @@ import gzip
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from palaver.incremental.daily_counts import DailyCounts
 from palaver.incremental.edits import EditedMessages
+from palaver.incremental.erasure import FeedStore
 from palaver.incremental.ingest import ExportArchive
 from palaver.incremental.reexports import ChatHistory
+from palaver.operators.statistics import chat_stats
+from palaver.sinks import tables as stored_tables
 from palaver.sinks.tables import Table, TableSet
 from palaver.sources.replay import slices
+from palaver.workspace import materialize
 from tests.builders import at, frame, post, rows_of, says, table, write_files
 
 SCHEMA = "key string, n bigint"
@@ -38,9 +43,9 @@ def test_batches_append_upsert_add_and_delete(spark, tables):
     some_keys = frame(spark, "key string", [(None,), ("a",)])
     assert rows_of(tables.read("totals", some_keys)) == [(None, 2)]
 
-    tables.compact()
+    tables.compact("totals")
     assert len(tables.unused_folders()) == 3
-    tables.compact("log")
+    tables.compact()
     assert len(tables.unused_folders()) == 5
     assert rows_of(tables.read("totals")) == expected
     assert tables.read("log").count() == 5
@@ -61,6 +66,33 @@ def test_a_batch_that_stops_halfway_leaves_no_trace(spark, tables):
     assert len(tables.unused_folders()) == 1
 
 
+def test_versions_are_merged_as_they_pile_up(spark, tables, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGE_AT", 2)
+    for n in range(6):
+        rows = frame(spark, SCHEMA, [(f"k{n}", n), ("k0", -1)][: 1 + (n == 4)])
+        with tables.batch(n) as batch:
+            batch.write("totals", batch.write("log", rows), delete_if=F.expr("n < 0"))
+    reopened = TableSet(spark, tables.folder, tables.tables)
+    assert len(reopened.versions("log")) == len(reopened.versions("totals")) == 2
+    assert rows_of(reopened.read("totals")) == [(f"k{n}", n) for n in range(1, 6)]
+    assert reopened.read("log").count() == 7
+    assert [reopened.has_batch(n) for n in range(7)] == [True] * 6 + [False]
+
+
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_large_history(spark, settings, tmp_path):
+    history = TableSet(spark, str(tmp_path), {"totals": Table("key bigint, n bigint", ("key",))})
+    for n in range(3):
+        with history.batch(n) as batch:
+            rows = spark.range(0, 10**6, 1, 2).selectExpr(f"hash(id, {n}) AS key", "id AS n")
+            batch.write("totals", rows)
+    keys = materialize(spark.range(5, 7).selectExpr("bigint(hash(id, 1)) AS key"))
+    settings("spark.sql.adaptive.enabled", False)
+    found = history.read("totals", keys)
+    assert sorted(row.n for row in found.collect()) == [5, 6]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.1 * 3 * 10**6
+
+
 def test_a_second_writer_is_noticed(tables):
     with pytest.raises(RuntimeError, match="another writer"), tables.batch(1), tables.batch(2):
         pass
@@ -79,8 +111,9 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     archive.load(str(inbox))
     archive.load(str(inbox))
     # Corrupted on purpose: opening this file again would fail.
-    (inbox / "old.gz").write_bytes(b"no longer gzip")
-    os.utime(inbox / "old.gz", (1e9, 1e9))
+    modified = (inbox / "old.gz").stat().st_mtime_ns
+    (inbox / "old.gz").write_bytes(gzip.compress(b"")[:10] + b"\xff" * 10)
+    os.utime(inbox / "old.gz", ns=(modified, modified))
     write_files(inbox, {"7_8_2024-03-01T09~05~00/a.txt": says("Bo", "two", day="2/30/24")})
     archive.load(str(inbox))
     assert rows_of(archive.messages(), "upload_id", "chat_id", "seq", "text") == [
@@ -90,6 +123,15 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     assert rows_of(archive.quarantine(), "reason") == [("bad_date",), ("no_header",), ("preamble",)]
 
 
+def test_equal_names_elsewhere_and_changed_files_are_loaded_but_touched_ones_not(spark, tmp_path):
+    archive = ExportArchive(spark, str(tmp_path / "archive"))
+    for folder, text in [("a", "one"), ("b", "two"), ("a", "new"), ("a", "new")]:
+        write_files(tmp_path / folder, {"chat.txt": says("Ann", text)})
+        archive.load(str(tmp_path / folder))
+    found = rows_of(archive.messages().selectExpr("right(source, 10)", "text"))
+    assert found == [("a/chat.txt", "new"), ("a/chat.txt", "one"), ("b/chat.txt", "two")]
+
+
 def test_overlapping_exports_merge_whatever_their_order(spark, tmp_path):
     ok, early, late = says("Ann", "ok"), says("Ann", "early"), "3/1/24, malformed"
     older = (9, 1, "chat.txt", at(0), "\n".join([early, ok, ok]))
@@ -103,6 +145,8 @@ def test_overlapping_exports_merge_whatever_their_order(spark, tmp_path):
         ("ok", 1, 9, 2, 5, 2),
         ("ok", 2, 9, 3, 9, 1),
     ]
+    senders = chat_stats(history.as_chats(), stats=["sender"]).where("sender IS NULL")
+    assert rows_of(senders, "item", "n") == [("Ann", 3), ("unavailable", 1)]
 
 
 def test_changes_apply_whether_they_come_before_or_after_their_message(spark, tmp_path):
@@ -136,3 +180,21 @@ def test_daily_counts_take_late_messages_and_ignore_copies(spark, tmp_path):
         (1, None, None, 1, 0, 0),
         (1, 1, date(2024, 3, 1), 2, 0, 4),
     ]
+
+
+def test_erased_senders_leave_no_trace_in_any_file(spark, tmp_path):
+    feed = [post(1, 7, body="secret"), post(2, 8, reply_to=1), post(3, None, reply_to=99)]
+    edits = [(1, 1, at(1), "edit", "secret"), (2, 99, at(1), "edit", "unknown")]
+    rows = {"app_messages": feed * 2, "message_edits": edits, "mood_labels": [(1, "secret", True)]}
+    store = FeedStore(spark, str(tmp_path))
+    store.load(**{name: table(spark, name, own) for name, own in rows.items()})
+    assert store.erase([7]) == store.erase([7]) == []
+    quotes = rows_of(store.tables.read("app_messages"), "message_id", "reply_to")
+    assert quotes == [(2, None), (3, 99)]
+    stored = (pq.read_table(file)["message_id"] for file in tmp_path.rglob("*.parquet"))
+    assert sorted(message_id for ids in stored for message_id in ids.to_pylist()) == [2, 3, 99]
+
+    # A later run may not remove what an earlier one wrote, and names those folders instead.
+    later = FeedStore(spark, str(tmp_path))
+    assert len(later.erase([8])) == 3
+    assert rows_of(later.tables.read("app_messages"), "message_id") == [(3,)]

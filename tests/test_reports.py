@@ -11,7 +11,7 @@ from palaver.operators.report import SPAN_CAPTIONS, render_report
 from palaver.operators.statistics import chat_stats
 from palaver.plans.definitions import definition
 from palaver.plans.reports import jobs
-from palaver.sinks.reports import write_chat_reports
+from palaver.sinks.reports import write_chat_reports, write_export_reports
 from palaver.workspace import materialize
 from tests.builders import TRIP_EXPORT, files_in, messages, rows_of, says, write_files
 from tests.compare import sql_rows
@@ -127,6 +127,18 @@ def test_the_reports_command_can_run_again_beside_its_input(spark, tmp_path, cap
         assert files_in(tmp_path / "in") == {**exports, "a/_chat.txt_output.txt": WHOLE_REPORT}
 
 
+def test_a_report_with_a_dated_line_is_no_export_and_no_export_is_overwritten(spark, tmp_path):
+    names = ["c.txt", "x" * 244, "x" * 255]
+    write_files(tmp_path, dict.fromkeys(names, f"{says('Ann', 'see you on')}\n3/9/24"))
+    for _ in range(2):
+        assert write_export_reports(spark, str(tmp_path), str(tmp_path)).count() == 3
+    files = files_in(tmp_path)
+    assert len(files) == 6 and "\n3/9/24,1)" in files["x" * 244 + "_output.txt"]
+    write_files(tmp_path, {"c.txt_output.txt": says("Bo", "an export")})
+    with pytest.raises(FileExistsError, match="c.txt_output.txt"):
+        write_export_reports(spark, str(tmp_path), str(tmp_path))
+
+
 def test_the_other_commands(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert "top_senders" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from palaver.plans import inputs
 from palaver.sinks.tables import TableSet
+from palaver.sources.export_files import stream_export_files
 from palaver.sources.replay import Replay, UploadReplay
 from palaver.sources.tables import read_table
 from palaver.streaming.activity import LiveHourlyActivity, LiveStreaks
@@ -17,10 +19,12 @@ from palaver.streaming.conversations import LiveQuotedReplies, LiveSessions
 from palaver.streaming.exports import LiveMessages, LiveUploadStats
 from palaver.streaming.ingest import LiveFeed
 from palaver.streaming.words import LiveFlaggedAlerts, LiveSenderTotals, LiveTopWords
-from tests.builders import at, post, rows_of, says, table
+from tests.builders import at, post, rows_of, says, table, word_list, write_files
 from tests.compare import assert_matches_definition, side_by_side
 
-FEED_JOBS = {
+JOBS = {
+    "stream_assemble_messages": LiveMessages,
+    "stream_upload_stats": LiveUploadStats,
     "stream_ingest_feed": LiveFeed,
     "stream_counts_with_edits": LiveSenderTotals,
     "stream_top_words": LiveTopWords,
@@ -30,6 +34,12 @@ FEED_JOBS = {
     "stream_streaks": LiveStreaks,
     "stream_quoted_replies": LiveQuotedReplies,
 }
+# The tables of the jobs that read something other than the feed alone.
+SOURCES = {
+    LiveMessages: ["export_lines"],
+    LiveUploadStats: ["export_files"],
+    LiveSenderTotals: ["app_messages", "message_edits"],
+}
 
 
 class CrashingTables(TableSet):
@@ -55,7 +65,8 @@ class CrashingTables(TableSet):
 def scattered(spark, data_dir: str, name: str) -> Replay:
     """Deal a table's shuffled rows out to three batches, so that copies part company."""
     rows = [tuple(row) for row in read_table(spark, data_dir, name).collect()]
-    return Replay([table(spark, name, rows[start::3]) for start in range(3)])
+    kind = UploadReplay if name == "export_files" else Replay
+    return kind([table(spark, name, rows[start::3]) for start in range(3)])
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +74,10 @@ def crash_runs(request, spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
 
     def run(name: str) -> None:
-        kind, replays = FEED_JOBS[name], [scattered(spark, awkward_dir, "app_messages")]
-        if kind is LiveSenderTotals:
-            replays.append(scattered(spark, awkward_dir, "message_edits"))
-        extras = [inputs.lexicon(spark, awkward_dir)] if kind is LiveFlaggedAlerts else []
+        kind = JOBS[name]
+        replays = [scattered(spark, awkward_dir, it) for it in SOURCES.get(kind, ["app_messages"])]
+        needs_lexicon = kind in (LiveFlaggedAlerts, LiveUploadStats)
+        extras = [inputs.lexicon(spark, awkward_dir)] if needs_lexicon else []
         job = kind(spark, str(folder / name), *extras)
         job.tables = CrashingTables(job.tables)
         streams = [replay.stream() for replay in replays]
@@ -84,7 +95,7 @@ def crash_runs(request, spark, awkward_dir, tmp_path_factory):
     yield from side_by_side(request, run)
 
 
-@pytest.mark.parametrize("name", FEED_JOBS)
+@pytest.mark.parametrize("name", JOBS)
 def test_crashes_lose_nothing_and_count_nothing_twice(request, crash_runs, name):
     crash_runs[request.node.name].result()
 
@@ -118,13 +129,13 @@ def test_late_lines_extend_messages_and_late_headers_split_them(spark, tmp_path)
 def test_a_late_post_joins_two_sessions(spark, tmp_path):
     batches = [[post(1, minute=0), post(2, minute=60), post(3, minute=91)], [post(4, minute=30)]]
     job = LiveSessions(spark, str(tmp_path))
-    job.compact_every = 2
+    job.state_partitions = 2
     replay = Replay([table(spark, "app_messages", rows) for rows in batches])
     assert list(results_after_each(job, replay, "started_at", "n_posts")) == [
         [(at(0), 1), (at(60), 1), (at(91), 1)],
         [(at(0), 3), (at(91), 1)],
     ]
-    assert len(job.tables.unused_folders()) == 2
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
 
 
 def test_only_a_newer_upload_with_a_header_replaces_a_chats_statistics(spark, tmp_path):
@@ -141,3 +152,92 @@ def test_only_a_newer_upload_with_a_header_replaces_a_chats_statistics(spark, tm
         {(2, None), (2, "Bo")},
         {(2, None), (2, "Bo")},
     ]
+
+
+def test_every_file_in_a_watched_folder_is_used_or_rejected(spark, tmp_path):
+    # Made-up exports.
+    names = ["É [1]*%20+#.txt", "_chat.txt", "plain.gz", "9:05.txt"]
+    paths = (f"{n}_{n}_2024-03-01T09~05~00/{name}" for n, name in enumerate(names))
+    files = dict.fromkeys(paths, says("Ann", "hi"))
+    files |= {"inbox/chat.txt": says("Bo", "hi"), "9_9_2024-03-01T09~05~00/note": "no chat"}
+    write_files(tmp_path / "my [uploads]", files)
+    job = LiveUploadStats(spark, str(tmp_path / "job"))
+    for _ in range(2):
+        job.catch_up(stream_export_files(spark, str(tmp_path / "my [uploads]")))
+    assert rows_of(job.result().select("chat_id").distinct()) == [(0,), (1,), (2,), (3,)]
+    assert rows_of(job.rejects()) == [
+        ("9_9_2024-03-01T09~05~00/note", "no_header"),
+        ("inbox/chat.txt", "not_in_an_upload_folder"),
+    ]
+
+
+DAY = 24 * 60
+STREAK = (2, date(2024, 3, 1), date(2024, 3, 9), 1, 3)
+# Made-up feeds at the edges of each job's rules, with the columns to look at and their rows.
+WORKED_BY_HAND = {
+    "stream_ingest_feed": (
+        [post(1, hours_late=24), post(2, hours_late=24.01), post(3, None, None, msg_type="poll")]
+        + [post(4, None, msg_type=None), post(5, None), post(6, None, msg_type="system")],
+        ["message_id", "status", "quarantined"],
+        [(1, "ok", False), (2, "late", False), (3, "no_time", True)]
+        + [(4, "bad_type", True), (5, "no_sender", True), (6, "ok", False)],
+    ),
+    "stream_counts_with_edits": (
+        [post(1, body="a b c"), post(2), post(3, body="a  b"), post(4, None, body=None)],
+        [],
+        [(1, None, 1, 0, 0), (1, 1, 2, 1, 3)],
+    ),
+    "stream_top_words": (
+        [post(1, body="f e d c b a"), post(2, None, None, "f"), post(3, msg_type="media")],
+        ["rank", "word", "n"],
+        [(1, "f", 2), (2, "a", 1), (3, "b", 1), (4, "c", 1), (5, "d", 1)],
+    ),
+    "stream_hourly_activity": (
+        [post(1, hours_late=24), post(2, 1, 59.99, msg_type="media"), post(3, None)]
+        + [post(4, 2, 60, hours_late=25), post(5, 3, None)],
+        [],
+        [(1, at(0), 3, 1, 1, 0), (1, at(60), 0, 0, 0, 1)],
+    ),
+    "stream_flagged_alerts": (
+        [post(1, 1, 0, "darn darn"), post(2, 1, 44, "darn Darn")]
+        + [post(3, 2, 0, "darn darn"), post(4, 2, 60, "darn")],
+        [],
+        [(1, 1, at(-15), 3, 2), (1, 1, at(0), 3, 2)],
+    ),
+    "stream_streaks": (
+        [post(day, 1, day * DAY) for day in (8, 0, 1, 4, 5)] + [post(9, 2, msg_type="system")],
+        [],
+        [(1, "combined", None, *STREAK), (1, "individual", 1, *STREAK)],
+    ),
+    "stream_quoted_replies": (
+        [post(1), post(2, 2, 0, reply_to=1), post(3, 2, DAY, reply_to=1), post(4, 1, 1, reply_to=1)]
+        + [post(5, 2, DAY + 1, reply_to=1), post(6, 2, -1, reply_to=1)]
+        + [post(7, 2, 1, reply_to=1, chat_id=2)],
+        [],
+        [(2, 1, 2, 1, 1, 0.0), (3, 1, 2, 1, 1, 86_400.0)],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def worked_runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("worked")
+
+    def run(name: str) -> None:
+        kind, (feed, columns, expected) = JOBS[name], WORKED_BY_HAND[name]
+        replays = [Replay([table(spark, "app_messages", feed * 2)])]
+        if kind is LiveSenderTotals:
+            edits = [(2, 1, at(1), "edit", "last"), (1, 1, at(1), "edit", "tied in time")]
+            edits += [(3, 2, at(1), "delete", None), (4, 2, at(2), "edit", "too late")]
+            replays.append(Replay([table(spark, "message_edits", edits)]))
+        extras = [word_list(spark, "darn")] if kind is LiveFlaggedAlerts else []
+        job = kind(spark, str(folder / name), *extras)
+        job.state_partitions = 1
+        assert rows_of(job.backfill(*replays), *columns) == expected
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", WORKED_BY_HAND)
+def test_a_feed_worked_by_hand(request, worked_runs, name):
+    worked_runs[request.node.name].result()
