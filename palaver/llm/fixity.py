@@ -75,11 +75,11 @@ def write_tree(spark: SparkSession, archive: str, tree_folder: str) -> DataFrame
     children = tree.where(f"level = {FILE_LEVEL}")
     listing = "array_join(sort_array(collect_list(concat(node, ' ', hex(digest), '\n'))), '')"
     for level in range(FILE_LEVEL - 1, -1, -1):
-        parent_digits = (0, 0, *_NAME_DIGITS)[level]
+        parent = f"left(name, {(0, 0, *_NAME_DIGITS)[level]}) AS parent"
         children = (
             children.groupBy(F.col("parent").alias("name"))
             .agg(F.expr(f"unhex(sha2({listing}, 256)) AS digest"))
-            .selectExpr(f"{level} level", f"left(name, {parent_digits}) parent", "name node", "digest")
+            .selectExpr(f"{level} AS level", parent, "name AS node", "digest")
         )
         tree = tree.unionByName(children, allowMissingColumns=True)
     tree.write.partitionBy("level").parquet(tree_folder)
@@ -136,7 +136,8 @@ def audit(expected: DataFrame, actual: DataFrame) -> DataFrame:
         own = leaves.where(f"{name} IS NOT NULL").select(name, f"{name}.*")
         return own.selectExpr("file", "digest", twin, name)
 
-    by_content = materialize(side("expected").join(side("actual"), ["file", "digest", "twin"], "full"))
+    content = ["file", "digest", "twin"]
+    by_content = materialize(side("expected").join(side("actual"), content, "full"))
     moved = by_content.where("expected IS NOT NULL AND actual IS NOT NULL")
     lost = by_content.where("actual IS NULL").select("file", "expected.offset", "expected")
     new = by_content.where("expected IS NULL").select("file", "actual.offset", "actual")

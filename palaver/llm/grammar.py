@@ -39,7 +39,7 @@ class Grammar:
     samples: np.ndarray
 
     def extract(self, start: int, end: int) -> np.ndarray:
-        """The ids from ``start`` to before ``end``. Only symbols that reach into them are opened."""
+        """The ids from ``start`` to before ``end``. Only the symbols that hold them are opened."""
         sizes = np.append(np.ones(self.n_ids, np.int64), self.lengths)
         first = np.searchsorted(self.samples, start, "right") - 1
         last = np.searchsorted(self.samples, end)

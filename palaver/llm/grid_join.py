@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from palaver.llm.arrays import owners, portions, ranges, run_bounds
 from palaver.llm.links import FOUND, tally_links, with_links
 from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, numbers, staged
-from palaver.session import shuffle_partitions
+from palaver.operators.groups import without_gaps
 from palaver.workspace import materialize, materialize_and_measure
 
 # Spark splits an interval into this many at a time. Tasks halve, down to this many rows.
@@ -107,9 +107,10 @@ def near_duplicate_vectors(
 def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     """The pairs ``a <= b`` of blocks of one label and width that may hold a link.
 
-    Blocks come in the order of their id, ``block``, with a box from corner ``low`` to ``high``.
+    Each ``block`` is a stored ``monotonically_increasing_id``, with a box from ``low`` to ``high``.
     """
-    boxes, measured = materialize_and_measure(_numbered(blocks), n=F.count("*"))
+    boxes = blocks.selectExpr("block", "label", "width", "low", "high", "block AS number")
+    boxes, measured = materialize_and_measure(without_gaps(boxes, "number"), n=F.count("*"))
     height = 1
     while _FAN_OUT**height < measured["n"]:
         height += 1
@@ -137,16 +138,6 @@ def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     return close.selectExpr("x.block AS a", "y.block AS b")
 
 
-def _numbered(blocks: DataFrame) -> DataFrame:
-    """Give the blocks a ``number`` without gaps. An id is a task's number and a count in it."""
-    boxes = blocks.selectExpr("block", "label", "width", "low", "high", "shiftright(block, 33) task")
-    # One row per task that made blocks.
-    earlier = boxes.groupBy("task").count()
-    earlier = earlier.selectExpr("task", "sum(count) OVER (ORDER BY task) - count AS earlier")
-    number = "earlier + block - shiftleft(task, 33) AS number"
-    return boxes.join(F.broadcast(earlier), "task").selectExpr("* EXCEPT (task, earlier)", number)
-
-
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Non-zero vectors as the rows of a matrix, scaled to length 1 and filled up with zeros."""
     widths = vectors.value_lengths().to_numpy()

@@ -9,7 +9,7 @@ frequency of its stem, and last from the counts of both classes together::
 
 ``own`` is the class's count less a discount, as a share of its total, and ``rest`` is what that
 leaves over. Only expressions on which the classes clearly differ keep counts of their own. Rare and
-neutral ones are left to the shared counts, so their noise cancels out when the classes are compared.
+neutral ones are left to the shared counts, so their noise cancels out in a comparison.
 
 All counts are continuation counts: a pair counts once for each different word before it, and a word
 once for each different context. A text that was copied a million times thus teaches no more than
@@ -135,7 +135,7 @@ def _previous(codes: np.ndarray, words: Words) -> np.ndarray:
 
 
 def _triples(batches: Batches) -> Results:
-    """The different triples of adjacent words in each chunk. 15 bits tell their first words apart."""
+    """The different triples of adjacent words in each chunk; 15 bits stand for the first word."""
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         word = _codes(words.hashes)
@@ -148,7 +148,7 @@ def _triples(batches: Batches) -> Results:
 
 @staged
 def _count(examples: DataFrame, max_entries: int) -> DataFrame:
-    """Counts ``n0, n1`` by ``kind`` and ``key``. A word's ``parent`` is its stem, a pair's its context."""
+    """Counts by ``kind`` and ``key``. A word's ``parent`` is its stem, and a pair's its context."""
     schema = "pair bigint, before smallint, stem int, label boolean"
     pairs = (
         map_batches(examples.select("text", "label"), _triples, schema)

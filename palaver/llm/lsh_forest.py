@@ -103,7 +103,7 @@ def _digits(values: pa.Array) -> np.ndarray:
 
 
 def _neighbours(signatures: DataFrame, forest: Forest, shortest: int) -> DataFrame:
-    """Each leaf with the ``previous`` one of its tree, if they share ``shortest`` digits or more."""
+    """Each leaf with the ``previous`` one of its tree, if they share ``shortest`` digits."""
 
     def compare(batches: Batches) -> Results:
         """Link adjacent leaves. A task's first and last leaf are also passed on, with labels."""
@@ -132,7 +132,7 @@ def _neighbours(signatures: DataFrame, forest: Forest, shortest: int) -> DataFra
 def _similar_pairs(
     neighbours: DataFrame, signatures: DataFrame, forest: Forest, shortest: int
 ) -> dict[float, float]:
-    """Estimate the pairs of different texts by similarity, from all neighbours in the first tree."""
+    """Estimate the pairs of different texts by similarity, from the first tree's neighbours."""
 
     def agree(batches: Batches) -> Results:
         for batch in batches:

@@ -34,8 +34,8 @@ class ChatTemplate:
     def render(self, turns: Column) -> Column:
         """The text of an array of turns."""
         opening, after_role, closing = map(F.lit, (self.opening, self.after_role, self.closing))
-        written = F.transform(turns, lambda t: F.concat(opening, t.role, after_role, t.text, closing))
-        return F.array_join(written, "")
+        each = F.transform(turns, lambda t: F.concat(opening, t.role, after_role, t.text, closing))
+        return F.array_join(each, "")
 
     def mask(self, turns: Column) -> Column:
         """The spans of ``render`` to train on, in characters from 0 and without their end."""

@@ -47,8 +47,8 @@ def remove_repeats(
         shard_bytes: the input per shard. Only what may be repeated of it reaches the shard.
 
     Returns:
-        Per row: ``doc_id``; ``version``, the ``xxhash64`` of its bytes; ``n_bytes``; ``spans`` as in
-        ``find_repeats``; and the ``kept`` bytes, whose cuts may lie inside a character.
+        Per row: ``doc_id``; ``version``, the ``xxhash64`` of its bytes; ``n_bytes``; ``spans`` as
+        in ``find_repeats``; and the ``kept`` bytes, whose cuts may lie inside a character.
     """
     found = find_repeats(documents, min_bytes, shard_bytes)
     rows = _whole_documents(documents).join(found, ["doc_id", "version"], "left")
@@ -71,8 +71,9 @@ def without_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     All other rows stay as they are, also those without an id or a text.
     """
     found = find_repeats(documents, min_bytes)
+    others = (f"`{name}`" for name in documents.columns if name != "text")
     rows = documents.select(
-        F.struct(*(F.col(f"`{name}`") for name in documents.columns if name != "text")).alias("row"),
+        F.struct(*others).alias("row"),
         F.col("doc_id").cast("long"),
         F.xxhash64(_text_bytes()).alias("version"),
         F.col("text").cast("binary").alias("data"),
@@ -101,8 +102,8 @@ def find_repeats(
 ) -> DataFrame:
     """For each ``doc_id`` and ``version`` with repeats: the maximal runs of them as ``spans``.
 
-    A span has its ``start`` and ``end`` in bytes, and as ``source_id`` the first document that holds
-    its first ``min_bytes``.
+    A span has its ``start`` and ``end`` in bytes, and as ``source_id`` the first document that
+    holds its first ``min_bytes``.
     """
     if not 8 <= min_bytes <= PIECE:
         raise ValueError(f"min_bytes must be from 8 to {PIECE}, not {min_bytes}")
@@ -143,7 +144,7 @@ def _in_lanes(dealt: DataFrame, lane_bytes: int) -> DataFrame:
 
 
 def _match(dealt: DataFrame, window: int) -> DataFrame:
-    """Runs of matched windows, with ``end`` and ``source_id``, and left over ones, with ``data``."""
+    """Runs of matched windows, with ``end`` and ``source_id``, and of the others, with ``data``."""
 
     def match(batches: Batches) -> Results:
         indexes = []

@@ -67,7 +67,8 @@ class Shard:
             sections.append(np.frombuffer(content, kind, size, offset))
             offset += sections[-1].nbytes
         doc_ids, bounds, samples, lengths, rules, sequence = sections
-        return cls(doc_ids, bounds, Grammar(n_ids, rules.reshape(-1, 2), lengths, sequence, samples))
+        grammar = Grammar(n_ids, rules.reshape(-1, 2), lengths, sequence, samples)
+        return cls(doc_ids, bounds, grammar)
 
 
 def write_token_shards(

@@ -56,9 +56,9 @@ def fit_toxicity(
     examples = identified_texts(documents).join(sample, "doc_id")
     classes = fit_class_models(examples)
     scored = score_toxicity(examples, ToxicityModel(classes)).join(sample, "doc_id")
-    seen = scored.groupBy("doc_id", "label").agg(F.max("log_ratio").alias("log_ratio")).toArrow()
-    seen = seen.sort_by("doc_id")
-    return ToxicityModel(classes, *_fit_line(seen["log_ratio"].to_numpy(), seen["label"].to_numpy()))
+    seen = scored.groupBy("doc_id", "label").agg(F.max("log_ratio")).toArrow().sort_by("doc_id")
+    _, is_toxic, ratio = (column.to_numpy() for column in seen.columns)
+    return ToxicityModel(classes, *_fit_line(ratio, is_toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

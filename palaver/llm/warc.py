@@ -45,8 +45,8 @@ def write_warc(
 ) -> DataFrame:
     """Write each page as a compressed ``resource`` record, and list the ``file`` names.
 
-    Every row is written, also a repeated one. Null HTML is empty, and a null URL is ``about:blank``.
-    Nothing is shuffled, and a retried task writes the same files again.
+    Every row is written, also a repeated one. Null HTML is empty, and a null URL is
+    ``about:blank``. Nothing is shuffled, and a retried task writes the same files again.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``.

@@ -17,7 +17,8 @@ def smith_waterman(item, text):
     for word in item:
         row = [0]
         for n, other in enumerate(text):
-            row.append(max(0, above[n] + (2 if word == other else -1), above[n + 1] - 1, row[n] - 1))
+            paired = above[n] + (2 if word == other else -1)
+            row.append(max(0, paired, above[n + 1] - 1, row[n] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -85,10 +86,8 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_job_finds_every_verbatim_item_and_scores_rightly(spark, medium_dir):
-    docs, items = (
-        {row[0]: words(row.text) for row in jobs.read_corpus_table(spark, medium_dir, name).collect()}
-        for name in ("documents", "benchmark")
-    )
+    tables = (jobs.read_corpus_table(spark, medium_dir, it) for it in ("documents", "benchmark"))
+    docs, items = ({row[0]: words(row.text) for row in rows.collect()} for rows in tables)
     joined = {doc_id: " ".join(own) for doc_id, own in docs.items()}
     verbatim = {(d, i) for i, item in items.items() for d in docs if " ".join(item) in joined[d]}
     found = {row[:2]: row.score for row in jobs.benchmark_leaks(spark, medium_dir).collect()}

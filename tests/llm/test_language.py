@@ -35,7 +35,8 @@ def test_odd_rows_ties_and_narrow_margins(spark):
     docs = [(1, text), (1, text), (None, prose("long", 50_000, "xyz")), (2, "é")]
     docs += [(3, None), (4, ""), (5, "12 ?! 😂")]
     found = identify_languages(documents(spark, docs), model).orderBy("doc_id").collect()
-    assert [(row.best_lang, row.lang) for row in found[:3]] == [("two", "two"), *[("one", "one")] * 2]
+    assert [row.best_lang for row in found[:3]] == ["two", "one", "one"]
+    assert all(row.lang == row.best_lang for row in found[:3])
     assert found[3] == (2, "two", 0.0, 0.5, "und")
     assert found[4:] == [(doc_id, "und", 0.0, 0.0, "und") for doc_id in (3, 4, 5)]
 

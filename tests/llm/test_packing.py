@@ -26,7 +26,10 @@ def padded(histogram, limits):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(counts, n_buckets):
     histogram, sizes = sorted(counts.items()), sorted(counts)
     limits = optimal_limits(*np.array(histogram).T, n_buckets)
@@ -67,7 +70,7 @@ def test_odd_rows_and_no_rows(spark):
 
 def test_odd_texts_have_at_least_their_end_token(spark):
     counted = count_tokens(documents(spark, [*enumerate(ODD_TEXTS), (None, "no id")]))
-    assert sorted(counted.collect()) == [(n, len(token_ids(t)) + 1) for n, t in enumerate(ODD_TEXTS)]
+    assert sorted(counted.collect()) == list(enumerate(len(token_ids(t)) + 1 for t in ODD_TEXTS))
 
 
 def test_the_job_places_all_tokens(spark, small_dir):

@@ -48,7 +48,8 @@ def test_random_pairs_with_odd_rows_match_a_plain_loop(spark, part_turns):
             row = (conv_id, turn, draw.choice(["bot", "bot", "me", None]))
             text = draw.choice([None, "", "é😂", "a", "b" * 5000])
             for own in sides.values():
-                own += [(*row, "other" if draw.random() < 0.1 else text)] * draw.choice([0, 2, *[1] * 9])
+                said = "other" if draw.random() < 0.1 else text
+                own += [(*row, said)] * draw.choice([0, 2, *[1] * 9])
     result = format_preferences(*(turns(spark, own) for own in sides.values()), BRIEF, part_turns)
     rows = result.orderBy("part").collect()
 
@@ -68,7 +69,7 @@ def test_random_pairs_with_odd_rows_match_a_plain_loop(spark, part_turns):
         trains = []
         for side in sides:
             rest = conversation(side, conv_id)[len(prompt) :]
-            masked = [part[side][start:end] for part in parts for start, end in part[f"{side}_mask"]]
+            masked = [part[side][slice(*span)] for part in parts for span in part[f"{side}_mask"]]
             assert "".join(part[side] for part in parts) == rendered(rest)
             assert masked == [f"{text}>" for _, role, text in rest if role == "bot"]
             trains.append(bool(masked))

@@ -111,7 +111,7 @@ def test_texts_lose_whole_characters_and_other_columns_stay(spark):
     kept = without_repeats(docs)
     assert kept.columns == docs.columns
     expected = {(1, shared + "é"), (2, "AB"), (4, None), (None, shared)}
-    assert {tuple(row) for row in kept.collect()} == {tuple(r) for r in documents(spark, expected).collect()}
+    assert set(kept.collect()) == set(documents(spark, expected).collect())
 
 
 def test_no_documents_give_no_rows(spark):

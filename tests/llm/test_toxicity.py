@@ -40,8 +40,10 @@ def examples():
 
 
 def test_each_class_is_a_distribution_and_copies_teach_nothing(spark, examples):
-    model = fit_class_models(table(spark, examples, "text string, label boolean"))
-    copied = fit_class_models(table(spark, examples + examples[-1:] * 500, "text string, label boolean"))
+    model, copied = (
+        fit_class_models(table(spark, rows, "text string, label boolean"))
+        for rows in (examples, examples + examples[-1:] * 500)
+    )
     known = [*COMMON, "shut", "up", "grrra"]
     # One unknown word for each known stem, and one with an unknown stem. "up" can have none.
     unknown = [f"{word[:4]}zz" for word in known]
@@ -78,7 +80,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rated, score):
 
 def test_held_out_documents_are_classified(spark, medium_dir):
     scores = jobs.toxicity_scores(spark, medium_dir).collect()
-    truth = {r.doc_id: r.toxic for r in jobs.read_corpus_table(spark, medium_dir, "labels").collect()}
+    truth = dict(jobs.read_corpus_table(spark, medium_dir, "labels").drop("quality").collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scores)
     assert all(row.predicted == (row.score >= 0.7) for row in scores)
     verdicts = {
