@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each class of near duplicates, and one row of that id."""
     firsts = _without(docs, jaccard_join(docs).where("NOT kept"))
     rows = firsts.select("doc_id", F.struct("*").alias("row"))
-    first_row = F.expr("min_by(row, (row.text, xxhash64(row))) AS row")
+    first_row = F.expr("min_by(row, (row.text, xxhash64(string(row)))) AS row")
     return rows.groupBy("doc_id").agg(first_row).select("row.*")
 
 
@@ -53,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in batches of similar length. An empty one has its end token."""
+    """Place all tokens in batches of similar length. An empty document has its end token."""
     return batch_by_length(count_tokens(docs))
 
 
