@@ -68,6 +68,11 @@ class ClassModels:
         self._rest = np.ones((len(self._contexts) + 1, 2))
         np.subtract.at(self._rest, context, own[kept])
 
+    @property
+    def neutral_log_ratio(self) -> float:
+        """The log-ratio of class 1 to class 0 for a word that both leave to the shared counts."""
+        return math.log(self._of_new_word[-1, 1] / self._of_new_word[-1, 0])
+
     def probabilities(self, words: Words) -> np.ndarray:
         """The probability of each word after the one before it, by class."""
         word = _codes(words.hashes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,17 +18,16 @@ from palaver.workspace import materialize
 TOXIC_FROM = 0.7
 
 # A text is measured as if it had this many more words, so that one word cannot condemn a short one.
-_PADDING_WORDS = 20
-_RIDGE = 1e-3
+_PADDING_WORDS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the line that turns their difference into log-odds."""
+    """The two language models, and a rising curve from their log-ratio to a probability."""
 
     classes: ClassModels
-    slope: float = 0.0
-    intercept: float = 0.0
+    ratios: Sequence[float] = (0.0,)
+    chances: Sequence[float] = (0.5,)
 
 
 def fit_toxicity(
@@ -58,7 +58,7 @@ def fit_toxicity(
     scored = score_toxicity(examples, ToxicityModel(classes)).join(sample, "doc_id")
     seen = scored.groupBy("doc_id", "label").agg(F.max("log_ratio")).toArrow().sort_by("doc_id")
     _, is_toxic, ratio = (column.to_numpy() for column in seen.columns)
-    return ToxicityModel(classes, *_fit_line(ratio, is_toxic))
+    return ToxicityModel(classes, *_rising_curve(ratio, is_toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -66,8 +66,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Returns:
         ``doc_id``; ``n_words``; the ``ordinary`` and ``toxic`` log-likelihood per word; their
-        length-normalised difference ``log_ratio``; and ``score``, the probability of being toxic.
-        A text that is null or has no words says nothing toxic, and has 0 in all of these.
+        length-normalised difference ``log_ratio``, counted from that of neutral words; and
+        ``score``, the probability of being toxic. A text that is null or has no words says nothing
+        toxic, and has 0 in all of these.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -76,8 +77,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for chunk in chunks(batches):
             words = Words(chunk["text"])
             logs = known.classes.log_likelihoods(words)
-            ratio = (logs[1] - logs[0]) / (words.counts + _PADDING_WORDS)
-            chance = _logistic(known.slope * ratio + known.intercept) * (words.counts > 0)
+            excess = logs[1] - logs[0] - words.counts * known.classes.neutral_log_ratio
+            # Rounding makes all neutral texts tie, whatever the order of their sums.
+            ratio = (excess / (words.counts + _PADDING_WORDS)).round(9)
+            chance = np.interp(ratio, known.ratios, known.chances) * (words.counts > 0)
             yield chunk["doc_id"], words.counts, *logs / np.maximum(words.counts, 1), ratio, chance
 
     figures = "n_words bigint, ordinary double, toxic double, log_ratio double, score double"
@@ -85,23 +88,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(texts, score, f"doc_id bigint, {figures}")
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _rising_curve(ratio: np.ndarray, is_toxic: np.ndarray) -> list[tuple[float, ...]]:
+    """The ratios and chances at the corners of an isotonic regression; none without examples.
 
-
-def _fit_line(ratio: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a slightly ridged logistic regression, by damped Newton steps."""
-    scale = float(ratio.std()) if len(ratio) else 0.0
-    inputs = np.stack([ratio / (scale or 1), np.ones(len(ratio))], axis=1)
-
-    def loss(line: np.ndarray) -> float:
-        margins = np.where(is_toxic, 1, -1) * (inputs @ line)
-        return np.logaddexp(0, -margins).sum() + _RIDGE / 2 * line @ line
-
-    line = np.zeros(2)
-    for _ in range(50):
-        chance = _logistic(inputs @ line)
-        curvature = (inputs.T * chance * (1 - chance)) @ inputs + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (is_toxic - chance) - _RIDGE * line)
-        line = min((line + step / 4**n for n in range(6)), key=loss)
-    return float(line[0] / (scale or 1)), float(line[1])
+    Unlike a logistic curve, it is not flattened by a few wrong labels.
+    """
+    values, value_no, counts = np.unique(ratio, return_inverse=True, return_counts=True)
+    steps: list[tuple] = []
+    for value, n_toxic, n in zip(values, np.bincount(value_no, is_toxic), counts):
+        start = value
+        while steps and steps[-1][2] / steps[-1][3] >= n_toxic / n:
+            start, _, more_toxic, more = steps.pop()
+            n_toxic, n = n_toxic + more_toxic, n + more
+        steps.append((start, value, n_toxic, n))
+    return list(zip(*((at, n_toxic / n) for *ends, n_toxic, n in steps for at in ends)))
