@@ -3,6 +3,10 @@
 An LSH forest gathers the documents that may be similar into clusters. Within a cluster, exact
 copies are collapsed and the remaining texts are verified exactly. A large cluster is cut into
 blocks, and each pair of blocks, a tile, is a matrix product in a task of its own.
+
+Shared boilerplate can chain many unlike texts into one cluster, whose tiles would grow with the
+square of its size. Very large clusters are therefore first split by a prefix filter, which keeps
+every link.
 """
 
 from __future__ import annotations
@@ -13,24 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.llm.arrays import owners, run_bounds
-from palaver.llm.links import FOUND, tally_links, with_links
+from palaver.llm.links import FOUND, components, tally_links, with_links
 from palaver.llm.lsh_forest import Forest, candidate_clusters
 from palaver.llm.tasks import (
     Batches,
     Results,
+    chunks,
     gathered,
     identified_texts,
+    map_batches,
     map_groups,
     numbers,
     staged,
 )
 from palaver.llm.words import Words
-from palaver.operators.groups import look_up
-from palaver.workspace import materialize
+from palaver.operators.groups import look_up, salt, with_group_totals
+from palaver.workspace import materialize, materialize_and_measure
 
 # A short text weighs this much in a block, which bounds a block's documents as well as its bytes.
 _LEAST_WEIGHT = 2048
 _MATRIX_COLUMNS = 4096
+# For a cluster of more blocks, shuffling its shingles to split it costs less than its tiles.
+_SPLIT_ABOVE_BLOCKS = 8
 
 
 @staged
@@ -64,7 +72,14 @@ def jaccard_join(
             F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.min("text").alias("text")
         )
     )
-    found = materialize(_verify(_in_tiles(different, block_bytes), forest))
+    sized, measured = materialize_and_measure(
+        _with_sizes(different, block_bytes), most=F.expr("nvl(max(n_blocks), 0)")
+    )
+    if measured["most"] > _SPLIT_ABOVE_BLOCKS:
+        is_large = F.col("n_blocks") > _SPLIT_ABOVE_BLOCKS
+        finer = split_clusters(sized.where(is_large).drop("n_blocks"), forest)
+        sized = sized.where(~is_large).unionByName(_with_sizes(finer, block_bytes))
+    found = materialize(_verify(_in_tiles(sized), forest))
     copies = candidates.select("doc_id", "digest").join(different, "digest")
     linked = with_links(copies.select("doc_id", "node", "copies"), found)
     return (
@@ -76,17 +91,43 @@ def jaccard_join(
     )
 
 
-def _in_tiles(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Send each text to the tiles ``low, high`` that its ``block`` is a side of."""
+@staged
+def split_clusters(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Cluster each ``node`` anew by the rarest shingles of its ``text``; lone ones are left out.
+
+    Two sets that reach the threshold share one of the first ``1 - threshold`` of their shingles, in
+    any common order (Chaudhuri, Ganti and Kaushik, 2006). Boilerplate comes last in this one.
+    """
+
+    def shingle(batches: Batches) -> Results:
+        for chunk in chunks(batches):
+            shingles, text = _shingle_sets(chunk["text"], forest.shingle_words)
+            yield chunk["node"].take(text), shingles.view(np.int64), np.bincount(text)[text]
+
+    schema = "node bigint, shingle bigint, size bigint"
+    sets = map_batches(texts.select("node", "text"), shingle, schema)
+    rank = "row_number() OVER (PARTITION BY node ORDER BY count, shingle) AS rank"
+    ranked = look_up(sets, sets.groupBy("shingle").count(), "shingle").selectExpr("*", rank)
+    in_prefix = f"rank <= size - floor(size * {forest.threshold!r}D) + 1"
+    shared = materialize(ranked.where(f"count > 1 AND {in_prefix}").select("node", "shingle"))
+    stars = with_group_totals(shared, ["shingle"], salt(shared, "node"), b=(F.min, "node"))
+    clusters = components(stars.selectExpr("node AS a", "b").where("a != b"))
+    return texts.drop("cluster").join(clusters.toDF("node", "cluster"), "node")
+
+
+def _with_sizes(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The texts that share their cluster with another, with the ``n_blocks`` that it takes."""
     weight = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)))
-    sizes = texts.groupBy("cluster").agg(
-        F.count("*").alias("n_texts"), F.ceil(weight / block_bytes).alias("n_blocks")
-    )
+    n_texts = F.count("*")
+    n_blocks = F.when(n_texts > 1, F.least(F.ceil(weight / block_bytes), n_texts))
+    sized = look_up(texts, texts.groupBy("cluster").agg(n_blocks.alias("n_blocks")), "cluster")
+    return sized.where("n_blocks IS NOT NULL")
+
+
+def _in_tiles(sized: DataFrame) -> DataFrame:
+    """Send each text to the tiles ``low, high`` that its ``block`` is a side of."""
     return (
-        look_up(texts, sizes, "cluster")
-        .where("n_texts > 1")
-        .withColumn("n_blocks", F.least("n_blocks", "n_texts"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+        sized.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("cluster", "low", "high", "block", "node", "copies", "text")
@@ -108,12 +149,8 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
 
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
     """The exact similarity of each left text to each right one."""
-    shingles, bounds = Words(texts).shingles(n)
-    order = np.argsort(shingles, kind="stable")
-    shingles, text = shingles[order], owners(np.diff(bounds))[order]
-    once = run_bounds(shingles, text)[:-1]
-    text, holders = text[once], np.diff(run_bounds(shingles[once]))
-    sizes = np.bincount(text, minlength=len(texts))
+    shingles, text = _shingle_sets(texts, n)
+    sizes, holders = np.bincount(text), np.diff(run_bounds(shingles))
     # A shingle that only one text holds is in no intersection, and needs no column.
     text, column = text[np.repeat(holders > 1, holders)], owners(holders[holders > 1])
     shared = np.zeros((len(left), len(right)))
@@ -123,3 +160,12 @@ def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np
         holds[text[first:end], column[first:end] - column[first]] = 1
         shared += holds[left] @ holds[right].T
     return shared / (sizes[left, None] + sizes[right] - shared)
+
+
+def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle, in rising order, once with the position of each text that holds it."""
+    shingles, bounds = Words(texts).shingles(n)
+    order = np.argsort(shingles, kind="stable")
+    shingles, text = shingles[order], owners(np.diff(bounds))[order]
+    once = run_bounds(shingles, text)[:-1]
+    return shingles[once], text[once]

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from palaver.llm import jobs
-from palaver.llm.jaccard_join import jaccard_join
+from palaver.llm.jaccard_join import jaccard_join, split_clusters
 from palaver.llm.lsh_forest import Forest
 from tests.llm.corpus import ODD_TEXTS, documents, edited, linked_groups, prose, words
 
@@ -37,7 +37,8 @@ def outcome(result):
     return {row.doc_id: (row.n_links, row.class_id) for row in rows}
 
 
-def test_large_groups_boilerplate_and_odd_texts_match_brute_force(spark, settings):
+@pytest.mark.parametrize("block_bytes", [20_000, 60_000])
+def test_large_groups_boilerplate_and_odd_texts_match_brute_force(spark, settings, block_bytes):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     base, footer, long = prose("base", 200), prose("footer", 60), prose("long", 60_000)
@@ -45,7 +46,16 @@ def test_large_groups_boilerplate_and_odd_texts_match_brute_force(spark, setting
     texts += [f"{prose(n, n % 40)} {footer}" for n in range(120)]
     texts += [long, edited(long, 0, 0.005), *ODD_TEXTS, *ODD_TEXTS, "Hi, you", "hi you!"]
     rows = [((n * 7919) % 1009 - 500, text) for n, text in enumerate(texts)]
-    assert outcome(jaccard_join(documents(spark, rows), block_bytes=60_000)) == brute_force(rows)
+    found = jaccard_join(documents(spark, rows), block_bytes=block_bytes)
+    assert outcome(found) == brute_force(rows)
+
+
+def test_texts_that_share_only_boilerplate_are_not_compared(spark):
+    footer = prose("footer", 100)
+    texts = [f"{prose(n, 40)} {footer}" for n in range(300)]
+    rows = documents(spark, enumerate([*texts, f"{texts[7]} more"]))
+    clusters = split_clusters(rows.selectExpr("doc_id AS node", "text"), Forest())
+    assert sorted(clusters.select("node", "cluster").collect()) == [(7, 7), (300, 7)]
 
 
 def test_pairs_at_the_threshold_link_and_those_just_below_do_not(spark):
