@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from palaver.llm.arrays import as_binary, bounds_of, flat_bytes, ranges
 from palaver.llm.tasks import Batches, Results, chunks, identified_texts, map_batches
@@ -155,6 +156,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = settings["added_tokens"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         settings["normalizer"] is None
@@ -163,4 +165,8 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(map(model.get, extras))
+        # Each byte must end up in a token, and each token stand for as many bytes as it is long.
+        and set(ByteLevel.alphabet()) <= set(model["vocab"])
+        and all(token["content"].isascii() for token in added)
+        and not any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in added)
     )
