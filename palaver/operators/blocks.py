@@ -58,5 +58,9 @@ def count_in_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def may_rank(limit: Column, *rivals: Column | str) -> Column:
     """Whether an ``item`` of ``count_in_blocks`` can be among the first of its scope and rivals."""
-    best_first = Window.partitionBy(*BLOCK_KEYS, "sender", *rivals).orderBy(F.desc("n"), "item")
+    group = [*BLOCK_KEYS, "sender", *rivals]
+    # A sort compares its first key without touching the rows, so that key tells all groups apart.
+    # Where nothing is cut, it tells the items apart too.
+    first_key = F.xxhash64(*group, F.expr("if(is_whole, NULL, item)"))
+    best_first = Window.partitionBy(first_key, *group).orderBy(F.desc("n"), "item")
     return ~F.col("is_whole") | (F.row_number().over(best_first) <= limit)

@@ -26,6 +26,10 @@ TOKEN_STATS = ("word", "long_word", "flagged_word", "smiley")
 # The statistics whose distinct items grow with the messages, and are too many to shuffle.
 OPEN_ENDED = frozenset({"text", "word", "long_word"})
 
+# The many rows before filing carry a small number, ``field``, in place of a statistic's name.
+_FIELDS = (*FIELD_STATS, "token")
+_STAT_OF_FIELD = f"array{_FIELDS}[field]"
+
 
 def count_items(
     messages: DataFrame,
@@ -40,26 +44,24 @@ def count_items(
     With ``limits``, items that are sure to miss them may be left out. The messages must then come
     from ``blocks.in_blocks``, and are counted per sender too.
     """
-    if limits is None:
-        found = _occurrences(messages, stats, options)
-    else:
-        found = _occurrences(mark_whole_chats(messages), stats, options)
-        found = count_in_blocks(found, ["stat", "item"])
+    found = _occurrences(messages if limits is None else mark_whole_chats(messages), stats, options)
+    if limits is not None:
+        found = count_in_blocks(found, ["field", "item"])
     found = mark_flagged(found, lexicon if "flagged_word" in stats else None, "item")
     filings = _filings(stats, options)
-    found = found.withColumns(filings)
     if limits is not None:
-        found = _contenders(found, limits)
-    if filings:
-        # A token is counted once, and only then filed under each statistic that it belongs to.
-        own = "stat, if(stat = 'token', NULL, item)"
-        pairs = ", ".join([own, *(f"'{stat}', {stat}" for stat in filings)])
-        stacked = f"stack({len(filings) + 1}, {pairs}) AS (stat, item)"
-        found = found.selectExpr(*SCOPE_KEYS, "n", stacked).where("item IS NOT NULL")
+        found = _contenders(found, limits, filings)
+    # A token is counted once, and only then filed under each statistic that it belongs to.
+    pairs = ", ".join([f"{_STAT_OF_FIELD}, item", *(f"'{stat}', {stat}" for stat in filings)])
+    filed = (
+        found.withColumns(filings)
+        .selectExpr(*SCOPE_KEYS, "n", f"stack({len(filings) + 1}, {pairs}) AS (stat, item)")
+        .where("stat != 'token' AND item IS NOT NULL")
+    )
     if by_sender and limits is None:
-        found = in_both_scopes(found)
+        filed = in_both_scopes(filed)
     keys = SCOPE_KEYS if by_sender else ["chat_id"]
-    return found.groupBy(*keys, "stat", "item").agg(F.sum("n").alias("n"))
+    return filed.groupBy(*keys, "stat", "item").agg(F.sum("n").alias("n"))
 
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
@@ -69,17 +71,17 @@ def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
     return ranked.where(F.col("rank") <= ranking_length(limits))
 
 
-def ranking_length(limits: Mapping[str, Limit]) -> Column:
-    """The limit for a row's ``stat`` and scope."""
+def ranking_length(limits: Mapping[str, Limit], stat_sql: str = "stat") -> Column:
+    """The limit for a row's statistic and scope."""
     cases = " ".join(
         f"WHEN '{stat}' THEN if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
         for stat, limit in limits.items()
     )
-    return F.expr(f"CASE stat {cases} END")
+    return F.expr(f"CASE {stat_sql} {cases} END")
 
 
 def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptions) -> DataFrame:
-    """One row per countable thing in a message: its ``stat`` (or ``token``), ``item`` and ``n``."""
+    """One row per countable thing in a message: its ``field``, ``item`` and ``n``."""
     marker = options.media_marker
     is_media = F.col("is_media") if marker is None else F.col("text") == marker
     fields = {
@@ -94,11 +96,12 @@ def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptio
     if not set(stats).isdisjoint(TOKEN_STATS):
         lists.append(tokens_of("text", options))
     # Every message adds to the media count, most of them 0, so that a count of 0 gets its row.
-    counts = (F.col("stat") != "media") | is_media if "media" in stats else F.lit(True)
-    names = F.lit([*fields, "token"])
+    is_other = F.col("field") != _FIELDS.index("media")
+    counts = is_other | is_media if "media" in stats else F.lit(True)
+    numbers = F.lit([_FIELDS.index(stat) for stat in (*fields, "token")])
     return (
         messages.select("*", F.posexplode(F.concat(*lists)).alias("_pos", "item"))
-        .withColumn("stat", names[F.least("_pos", F.lit(len(fields)))])
+        .withColumn("field", numbers[F.least("_pos", F.lit(len(fields)))])
         .withColumn("n", counts.cast("long"))
         .where("item IS NOT NULL")
     )
@@ -106,7 +109,7 @@ def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptio
 
 def _filings(stats: Collection[str], options: StatOptions) -> dict[str, Column]:
     """For each statistic of tokens: the item that a row counts as there, or null."""
-    token = F.when(F.col("stat") == "token", F.col("item"))
+    token = F.when(F.col("field") == _FIELDS.index("token"), F.col("item"))
     filings = {
         "word": F.when(is_word(token, options), token),
         "long_word": F.when(is_word(token, options) & is_long_word(token, options), token),
@@ -116,12 +119,14 @@ def _filings(stats: Collection[str], options: StatOptions) -> dict[str, Column]:
     return {stat: item for stat, item in filings.items() if stat in stats}
 
 
-def _contenders(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
+def _contenders(
+    counts: DataFrame, limits: Mapping[str, Limit], filings: Mapping[str, Column]
+) -> DataFrame:
     """Thin out block counts with one sort. A top word is a top long word or a top short one."""
-    of_words = [stat for stat in ("word", "long_word") if stat in limits]
+    of_words = [stat for stat in ("word", "long_word") if stat in filings]
     longest = Limit(*map(max, zip((0, 0), *(limits[stat] for stat in of_words))))
-    kinds = (F.col(stat).isNull() for stat in of_words)
-    ranks = may_rank(ranking_length({**limits, "token": longest}), "stat", *kinds)
+    length = ranking_length({**limits, "token": longest}, _STAT_OF_FIELD)
+    ranks = may_rank(length, "field", *(filings[stat].isNull() for stat in of_words))
     # Smileys are not added up yet, and flagged words have other rivals, so all of both go on.
-    exempt = (F.col(stat).isNotNull() for stat in ("flagged_word", "smiley") if stat in limits)
-    return counts.withColumn("stays", reduce(or_, exempt, ranks)).where("stays")
+    exempt = (item.isNotNull() for stat, item in filings.items() if stat not in of_words)
+    return counts.withColumn("ranks", ranks).where(reduce(or_, exempt, F.col("ranks")))
