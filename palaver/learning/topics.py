@@ -28,6 +28,9 @@ GIST_TERMS = 5
 
 # Just above 1, the least that this optimizer takes: days have few topics, and topics few terms.
 _CONCENTRATION = 1.05
+# Fitting adds only the excess over 1 to a document's counts, but scoring adds all of it. Counts are
+# therefore scaled up for scoring, so that the prior weighs the same in both.
+_SCORING_WEIGHT = _CONCENTRATION / (_CONCENTRATION - 1)
 # Steps are short, so a task gets at least this many of the documents' distinct terms.
 _TERMS_PER_TASK = 100_000
 
@@ -101,7 +104,7 @@ class TopicModel:
 
     def mixtures(self, documents: DataFrame) -> DataFrame:
         """Each document's ``n_terms`` and topic ``shares``, null if no term of it is known."""
-        vectors = _vectors(documents, self.vocabulary, self.lda.vocabSize())
+        vectors = _vectors(documents, self.vocabulary, self.lda.vocabSize(), _SCORING_WEIGHT)
         shares = F.when(F.col("n_known") > 0, vector_to_array(F.col("topicDistribution")))
         return self.lda.transform(vectors).select(*DOCUMENT, "n_terms", shares.alias("shares"))
 
@@ -151,7 +154,7 @@ def choose_topic_count(
     vocabulary, n_terms = models[0].vocabulary, models[0].lda.vocabSize()
 
     # Every model adds one column of topic shares per document, and one of weights per term.
-    shown = _vectors(documents.where(is_held_out & is_shown), vocabulary, n_terms)
+    shown = _vectors(documents.where(is_held_out & is_shown), vocabulary, n_terms, _SCORING_WEIGHT)
     weights = vocabulary
     for k, model in zip(sizes, models):
         inferred = model.lda.transform(shown, {model.lda.topicDistributionCol: f"shares_{k}"})
@@ -220,14 +223,16 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     return materialize(shared.selectExpr("int(term_id) AS term_id", "term"))
 
 
-def _vectors(documents: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+def _vectors(
+    documents: DataFrame, vocabulary: DataFrame, size: int, weight: float = 1.0
+) -> DataFrame:
     """One row per document with its counts as a sparse vector, at most as long as the vocabulary.
 
     The vectors are written as the struct that MLlib stores them as and read back as vectors, which
     spares a trip through Python.
     """
     spark = documents.sparkSession
-    known = "collect_list((term_id, double(n) AS n)) FILTER (WHERE term_id IS NOT NULL)"
+    known = f"collect_list((term_id, n * {weight}D AS n)) FILTER (WHERE term_id IS NOT NULL)"
     sparse = f"(0Y AS type, {size} AS size, known.term_id AS indices, known.n AS values)"
     rows = (
         documents.join(vocabulary, "term", "left")
