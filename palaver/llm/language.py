@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from palaver.llm.tasks import Batches, Results, chunks, map_batches, numbers, whole_text
 from palaver.operators.groups import top_k
+from palaver.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -75,20 +76,24 @@ def fit_dictionaries(
 
     spare = f"greatest(length(text) - {excerpt_chars:d}, 0)"
     excerpt = f"substr(text, 1 + pmod(xxhash64(text), {spare} + 1), {excerpt_chars:d}) AS excerpt"
-    excerpts = (
-        examples.select(F.col("lang").cast("string"), whole_text())
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
-        .selectExpr("lang", excerpt)
-        .distinct()
-    )
-    drawn = top_k(excerpts, ["lang"], [F.xxhash64("excerpt"), "excerpt"], sample_rows)
-    samples = drawn.groupBy("lang").agg(F.collect_list("excerpt").alias("sample"))
-    built = map_batches(samples, build, "lang string, content binary")
-    counted = built.join(excerpts.groupBy("lang").count(), "lang")
-    rows = counted.orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
-        raise ValueError(f"the examples have more than {max_languages} languages")
-    return LanguageDictionaries({row["lang"]: bytes(row["content"]) for row in rows})
+    with scratch_scope():
+        excerpts = materialize(
+            examples.select(F.col("lang").cast("string"), whole_text())
+            .where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+            .selectExpr("lang", excerpt)
+            .distinct()
+        )
+        counts = excerpts.groupBy("lang").count()
+        languages = counts.orderBy(F.desc("count"), "lang").take(max_languages + 1)
+        if len(languages) > max_languages:
+            raise ValueError(f"the examples have more than {max_languages} languages")
+        # Only the lowest lots can be drawn, so the rest of a language never meets in one task.
+        lots = excerpts.selectExpr("*", "(xxhash64(excerpt) >>> 11) / pow(2, 53) AS lot")
+        low = lots.join(F.broadcast(counts), "lang").where(f"lot * count < {2 * sample_rows + 50}")
+        drawn = top_k(low, ["lang"], ["lot", "excerpt"], sample_rows)
+        samples = drawn.groupBy("lang").agg(F.collect_list("excerpt").alias("sample"))
+        built = dict(map_batches(samples, build, "lang string, content binary").collect())
+    return LanguageDictionaries({lang: bytes(built[lang]) for lang, _ in languages})
 
 
 def identify_languages(
