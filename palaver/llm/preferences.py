@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palaver.operators.groups import look_up
-
 SIDES = ("chosen", "rejected")
 
 
@@ -79,7 +77,9 @@ def format_preferences(
     """
     turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
     own = {side: F.when(F.col("side") == side, F.struct("turn", "role", "text")) for side in SIDES}
-    parts = turns.groupBy("conv_id", F.expr(f"turn div {part_turns:d} AS part")).agg(
+    # Known never to be null, so the join on it adds no filter, and both its sides share a shuffle.
+    part = F.expr(f"nvl(turn div {part_turns:d}, 0) AS part")
+    parts = turns.groupBy("conv_id", part).agg(
         *(F.sort_array(F.collect_set(turn)).alias(side) for side, turn in own.items())
     )
     compared = parts.selectExpr(
@@ -87,19 +87,25 @@ def format_preferences(
     )
 
     def last_trained(side: str) -> Column:
-        """The part and position of a side's last trained turn."""
+        """The position of a side's last trained turn in a part."""
         trained = F.transform(side, lambda t, n: F.when(t.role == template.trained_role, n + 1))
-        place = F.array_max(trained).cast("long")
-        return F.max(F.when(place.isNotNull(), F.struct("part", place.alias("mismatch"))))
-
-    fork = F.expr("min(if(mismatch > 0, (part, mismatch), NULL))")
-    usable = (last_trained("chosen") >= fork) & (last_trained("rejected") >= fork)
-    forks = compared.groupBy("conv_id").agg(
-        fork.part.alias("fork"), F.coalesce(usable, F.lit(False)).alias("is_usable")
+        return F.array_max(trained).cast("long").alias(side)
+
+    def in_pair(extreme: str, position: str) -> str:
+        place = f"if({position} > 0, (part, {position} AS position), NULL)"
+        return f"{extreme}({place}) OVER (PARTITION BY conv_id)"
+
+    # Only a few numbers per part meet to find the fork. The texts stay where they are.
+    fork = in_pair("min", "mismatch")
+    trains = " AND ".join(f"{in_pair('max', side)} >= {fork}" for side in SIDES)
+    forks = (
+        compared.select("conv_id", "part", "mismatch", *map(last_trained, SIDES))
+        .selectExpr("conv_id", "part", f"{fork} AS at", f"{trains} AS trains")
+        .selectExpr("conv_id", "part", "at.part AS fork", "trains IS TRUE AS is_usable")
     )
     common = "CASE WHEN part > fork THEN 0 WHEN part = fork THEN mismatch - 1 ELSE size(chosen) END"
     split = (
-        look_up(compared, forks, "conv_id")
+        compared.join(forks, ["conv_id", "part"])
         .selectExpr("*", f"int({common}) AS n_prompt_turns")
         .withColumn("prompt", F.expr("slice(chosen, 1, n_prompt_turns)"))
         .withColumns({s: F.expr(f"slice({s}, n_prompt_turns + 1, size({s}))") for s in SIDES})
