@@ -4,7 +4,8 @@ Unit vectors reach a cosine only if they lie within a distance epsilon, and then
 projections onto the leading principal axes. Vectors are sorted by their cell in a grid of that
 width. Intervals of the sorted sequence are split recursively, and two intervals whose bounding
 boxes are further apart than epsilon are never compared. Spark splits the intervals down to blocks,
-and the task for a pair of blocks goes on inside them.
+and tasks go on inside the pairs of blocks that are left. Neighbouring pairs form a tile and share a
+task, so a block travels once per tile rather than once per partner.
 
 How much is skipped depends on the data: vectors that spread evenly over many dimensions are close
 on any few axes, and nearly all blocks of their label must then meet.
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from palaver.llm.arrays import owners, portions, ranges, run_bounds
 from palaver.llm.links import FOUND, tally_links, with_links
 from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, numbers, staged
-from palaver.operators.groups import without_gaps
+from palaver.operators.groups import look_up, without_gaps
 from palaver.workspace import materialize, materialize_and_measure
 
 # Spark splits an interval into this many at a time. Tasks halve, down to this many rows.
 _FAN_OUT, _LEAF_ROWS = 32, 256
+# A side of a tile has at most 2 ** 5 blocks, which bounds the memory of a task.
+_MAX_TILE_BITS = 5
 # Room for rounding errors in the projections, on the side of comparing more.
 _SLACK = 1e-6
 
@@ -78,30 +81,23 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"a cosine lies between -1 and 1, unlike {min_cosine}")
-    is_usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
-        AND forall(embedding, x -> nvl(abs(x) < double('infinity'), false))"""
-    rows = materialize(
-        embeddings.selectExpr("bigint(vec_id) AS vec_id", "(label, embedding) AS point")
-        .where("vec_id IS NOT NULL")
-        .groupBy("vec_id")
-        .agg(F.min("point").alias("point"))
-        .select("vec_id", "point.*")
-        .selectExpr("*", f"nvl({is_usable}, false) AS is_usable")
-    )
-    usable = rows.where("is_usable")
-    different = materialize(
-        usable.groupBy("label", "embedding").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        )
-    )
+    # Looking for NaN gives null if a component is null.
+    is_usable = """label IS NOT NULL AND NOT array_contains(embedding, float('nan'))
+        AND abs(greatest(array_max(embedding), -array_min(embedding))) NOT IN (0, double('inf'))"""
+    rows = _one_per_id(embeddings).selectExpr("*", f"nvl({is_usable}, false) AS is_usable")
+    members = _with_copies(rows.where("is_usable"))
+    different = members.where("vec_id = node")
     grid = Grid(_principal_axes(different, grid_dimensions, sample_rows), min_cosine)
     blocks = materialize(_in_blocks(different, grid, block_bytes))
     found = materialize(_compare(close_blocks(blocks, grid.epsilon), blocks, grid))
 
-    members = usable.join(different, ["label", "embedding"]).select("vec_id", "node", "copies")
-    linked = with_links(members, found).selectExpr("vec_id", "n_links", "root AS component_id")
-    alone = rows.where("NOT is_usable").selectExpr("vec_id", "0L n_links", "vec_id component_id")
-    return linked.unionByName(alone).selectExpr("*", "vec_id = component_id AS kept")
+    linked = with_links(members.select("vec_id", "node", "copies"), found)
+    alone = rows.where("NOT is_usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS root")
+    return (
+        linked.select(*alone.columns)
+        .unionByName(alone)
+        .selectExpr("vec_id", "n_links", "root AS component_id", "vec_id = root AS kept")
+    )
 
 
 def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
@@ -138,6 +134,52 @@ def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     return close.selectExpr("x.block AS a", "y.block AS b")
 
 
+def in_tiles(pairs: DataFrame, min_tiles: int) -> DataFrame:
+    """Each ``block`` that a tile ``low, high`` needs, once, with its later ``partners`` there.
+
+    Tiles are as large as they may be while about ``min_tiles`` of them are left to share out.
+    """
+    pairs, measured = materialize_and_measure(pairs, n=F.count("*"))
+    side = max(math.isqrt(measured["n"] // min_tiles), 1)
+    bits = min(side.bit_length() - 1, _MAX_TILE_BITS)
+    ends = "stack(2, a, b, b, NULL) AS (block, partner)"
+    return (
+        pairs.selectExpr(f"a >> {bits} AS low", f"b >> {bits} AS high", ends)
+        .groupBy("low", "high", "block")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The keys of several rows. Stored, their size is known, and Spark broadcasts them if few."""
+    return materialize(rows.groupBy(key).count().where("count > 1").select(key))
+
+
+def _one_per_id(embeddings: DataFrame) -> DataFrame:
+    """The first label and vector of each id. Only the vectors of repeated ids are shuffled."""
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding")
+    rows = rows.where("vec_id IS NOT NULL")
+    repeated = _repeated(rows, "vec_id")
+    firsts = materialize(
+        rows.join(repeated, "vec_id", "left_semi")
+        .groupBy("vec_id")
+        .agg(F.expr("min((label, embedding)) AS point"))
+        .select("vec_id", "point.*")
+    )
+    return rows.join(repeated, "vec_id", "left_anti").unionByName(firsts)
+
+
+def _with_copies(vectors: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` of each vector, and as ``node`` the smallest id among them."""
+    point = ["label", "embedding"]
+    hashed = vectors.withColumn("hash", F.xxhash64(*point))
+    suspects = hashed.join(_repeated(hashed, "hash"), "hash", "left_semi")
+    groups = suspects.groupBy(*point).agg(F.expr("min(vec_id) node"), F.expr("count(*) copies"))
+    copies = materialize(look_up(suspects, groups, *point).select("vec_id", "node", "copies"))
+    defaults = {"node": F.expr("nvl(node, vec_id)"), "copies": F.expr("nvl(copies, 1)")}
+    return vectors.join(copies, "vec_id", "left").withColumns(defaults)
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Non-zero vectors as the rows of a matrix, scaled to length 1 and filled up with zeros."""
     widths = vectors.value_lengths().to_numpy()
@@ -167,7 +209,8 @@ def _in_blocks(vectors: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
             for rows in portions(batch["embedding"].value_lengths().to_numpy(), block_bytes // 8):
                 part = batch[rows]
                 cells = np.floor(grid.project(_unit_rows(part["embedding"])) / grid.epsilon)
-                yield *part.columns, list(cells.astype(np.int32))
+                bounds = cells.shape[1] * np.arange(len(part) + 1, dtype=np.int32)
+                yield *part.columns, pa.ListArray.from_arrays(bounds, np.int32(cells).ravel())
 
     def cut(batches: Batches) -> Results:
         for batch in batches:
@@ -182,7 +225,7 @@ def _in_blocks(vectors: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
             yield batch["label"].take(firsts), widths[firsts], *corners, *lists
 
     point = f"label {label}, embedding {embedding}, node bigint, copies bigint, cell array<int>"
-    located = materialize(map_batches(vectors.select(*columns), locate, point))
+    located = map_batches(vectors.select(*columns), locate, point)
     order = ("label", "width", "cell", "node")
     ranged = located.withColumn("width", F.size("embedding")).repartitionByRange(*order)
     block = f"""label {label}, width int, low array<double>, high array<double>,
@@ -192,19 +235,27 @@ def _in_blocks(vectors: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
+    def unpack(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        units = _unit_rows(block["vectors"].flatten())
+        nodes, copies = (block[name].flatten().to_numpy() for name in ("nodes", "copies"))
+        return units, grid.project(units), nodes, copies
+
     def compare(batches: Batches) -> Results:
-        sides = gathered(batches)
-        units = _unit_rows(sides["vectors"].flatten())
-        nodes, copies = (sides[name].flatten().to_numpy() for name in ("nodes", "copies"))
-        sizes = sides["nodes"].value_lengths().to_pylist()
-        left, right = range(sizes[0]), range(len(nodes) - sizes[-1], len(nodes))
-        for a, b in _join_intervals(units, grid.project(units), left, right, grid):
-            yield tally_links(nodes, copies, a, b)
-
-    # A block is copied to its pairs after the join, so the join itself moves it only once.
-    wanted = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
-    sides = wanted.join(blocks.select("block", "vectors", "nodes", "copies"), "block")
-    return map_groups(sides, ["a", "b"], compare, FOUND, order=["block"])
+        tile = gathered(batches)
+        held = {block: unpack(tile[n : n + 1]) for n, block in enumerate(tile["block"].to_pylist())}
+        for block, partners in zip(held, tile["partners"].to_pylist()):
+            for partner in partners:
+                sides = [held[side] for side in sorted({block, partner})]
+                units, places, nodes, copies = map(np.concatenate, zip(*sides))
+                rows = range(len(nodes))
+                left, right = rows[: len(sides[0][0])], rows[-len(sides[-1][0]) :]
+                for a, b in _join_intervals(units, places, left, right, grid):
+                    yield tally_links(nodes, copies, a, b)
+
+    # A block is copied to its tiles after the join, so the join itself moves it only once.
+    wanted = in_tiles(pairs, 4 * pairs.sparkSession.sparkContext.defaultParallelism)
+    tiles = wanted.join(blocks.select("block", "vectors", "nodes", "copies"), "block")
+    return map_groups(tiles, ["low", "high"], compare, FOUND)
 
 
 def _join_intervals(

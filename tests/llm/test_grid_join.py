@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from palaver.llm import jobs
-from palaver.llm.grid_join import close_blocks, near_duplicate_vectors
+from palaver.llm.grid_join import close_blocks, in_tiles, near_duplicate_vectors
 from tests.llm.corpus import linked_groups, table
 
 
@@ -51,8 +53,20 @@ def test_distant_blocks_never_meet(spark):
     assert sorted(pairs) == sorted([(n, n) for n in range(100)] + touching)
 
 
+@pytest.mark.parametrize(("min_tiles", "most_trips"), [(1, 4), (100, 16), (10_000, 128)])
+def test_tiles_hold_every_pair_once_and_move_each_block_seldom(spark, min_tiles, most_trips):
+    pairs = [(a, b) for a in range(128) for b in range(a, 128)]
+    rows = in_tiles(spark.createDataFrame(pairs, "a bigint, b bigint"), min_tiles).collect()
+    assert sorted((row.block, partner) for row in rows for partner in row.partners) == pairs
+    held = {(row.low, row.high, row.block) for row in rows}
+    assert all((row.low, row.high, partner) in held for row in rows for partner in row.partners)
+    assert max(Counter(row.block for row in rows).values()) == most_trips
+    assert max(Counter((row.low, row.high) for row in rows).values()) <= 64
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
+    odd += [[None, None], [-1.0, float("-inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1)]
     alone = {vec_id: (0, vec_id) for vec_id, *_ in rows}
