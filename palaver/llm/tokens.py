@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -92,8 +92,9 @@ class Encoder:
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Encode and remember new pieces, and return their entries."""
         data, bounds = flat_bytes(pieces)
+        inside = word_bytes(data, _letters_and_digits())
         # Pieces like " word" stay apart when written in a row, which saves calls of the library.
-        is_word = (data[bounds[:-1]] == ord(" ")) & word_bytes(data)[bounds[1:] - 1]
+        is_word = (data[bounds[:-1]] == ord(" ")) & inside[bounds[1:] - 1]
         words, others = pieces.filter(is_word), pieces.filter(~is_word)
         data, bounds = flat_bytes(words)
         word_ids, _ = self._ask(as_binary(data, np.append(bounds[::_WORDS_PER_CALL], len(data))))
@@ -144,9 +145,15 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     return map_batches(identified_texts(documents), count, "doc_id bigint, n_tokens bigint")
 
 
+@cache
+def _letters_and_digits() -> np.ndarray:
+    """What a tokenizer is sure to take for one: no marks, and nothing from the newer planes."""
+    return np.array([chr(code).isalnum() for code in range(0x10000)])
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where an ASCII sign or space follows a word, or a space or line break an ASCII sign."""
-    inside, is_ascii = word_bytes(data), data < 0x80
+    inside, is_ascii = word_bytes(data, _letters_and_digits()), data < 0x80
     is_sign = is_ascii & (data > ord(" "))
     is_blank = (data == ord(" ")) | (data == ord("\n"))
     cuts = np.zeros(len(data) + 1, bool)

@@ -1,10 +1,12 @@
 """Find and hash the words of many texts at once, without a Python object per word.
 
-A word is a run of letters and digits, in lower case. Everything else only separates words.
+A word is a run of letters, digits and combining marks of any script, in lower case. Everything else
+only separates words.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -29,7 +31,7 @@ class Words:
 
     def __init__(self, texts: pa.Array):
         self._data, self._edges = flat_bytes(pc.utf8_lower(texts))
-        inside = word_bytes(self._data)
+        inside = word_bytes(self._data, _word_characters())
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self._edges] = False
@@ -66,21 +68,30 @@ class Words:
         return _hash_windows(spaced, n)[ranges(firsts, sizes)], bounds_of(sizes)
 
 
-def word_bytes(data: np.ndarray) -> np.ndarray:
-    """Which bytes of valid UTF-8 belong to a letter or digit of the Basic Multilingual Plane."""
+def word_bytes(data: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Which bytes of valid UTF-8 belong to an ASCII letter or digit, or to one of ``characters``.
+
+    That table goes by code point, and its last entry stands for all later ones.
+    """
     inside = np.frombuffer(bytearray(data).translate(_MAY_BE_WORD), bool)
     leads = np.flatnonzero(data >= 0xC0)
     sizes = _CHARACTER_BYTES[data[leads]]
-    codes = (data[leads] & 0x1F).astype(np.int32) << 6 | data[leads + 1] & 0x3F
-    codes = np.where(sizes == 2, codes, codes << 6 | data[leads + sizes - 1] & 0x3F)
-    other = (sizes == 4) | ~_alphanumeric()[codes & 0xFFFF]
+    codes = data[leads] & (0x7F >> sizes)
+    for n in (1, 2, 3):
+        longer = np.flatnonzero(sizes > n)
+        codes[longer] = codes[longer] << 6 | data[leads[longer] + n] & 0x3F
+    other = ~characters.take(codes, mode="clip")
     inside[ranges(leads[other], sizes[other])] = False
     return inside
 
 
 @cache
-def _alphanumeric() -> np.ndarray:
-    return np.array([chr(code).isalnum() for code in range(0x10000)])
+def _word_characters() -> np.ndarray:
+    """Whether a character belongs to words, for the four planes that hold any that do."""
+    belongs = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0x40000)])
+    # Variation selectors are marks too, but they only style the emoji before them.
+    belongs[0xFE00:0xFE10] = False
+    return belongs
 
 
 def _hash_windows(hashes: np.ndarray, n: int) -> np.ndarray:

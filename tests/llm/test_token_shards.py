@@ -41,6 +41,15 @@ def test_cutting_texts_into_pieces_changes_no_id(texts):
     assert encoded(texts) == [token_ids(text) for text in texts]
 
 
+def test_no_cut_parts_a_combining_mark_from_the_sign_after_it():
+    def cuts(text):
+        return np.flatnonzero(tokens._safe_cuts(np.frombuffer(text.encode(), np.uint8))).tolist()
+
+    assert (cuts("e."), cuts("e\u0301.")) == ([1], [])
+    texts = ["cafe\u0301... किताब, 𝐬𝐚𝐥𝐞!", " की."]
+    assert encoded(texts) == [token_ids(text) for text in texts]
+
+
 def test_a_full_memory_starts_afresh(monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 100)
     for n in (63, 64, 65, 128):

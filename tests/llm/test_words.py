@@ -24,6 +24,13 @@ def test_equal_words_and_only_these_have_equal_hashes(texts):
     assert len(pairs) == len(set(expected)) == len(set(found.hashes.tolist()))
 
 
+def test_vowel_signs_and_rare_letters_belong_to_their_words():
+    texts = ["किताब", "कुतुब", "cafe\u0301s", "cafes", "𝐬𝐚𝐥𝐞", "𝐬𝐚𝐯𝐞", "𠮷田", "田"]
+    found = Words(pa.array([*texts, "❤\ufe0f 😂 \U0010ffff"]))
+    assert found.counts.tolist() == [1] * len(texts) + [0]
+    assert len(set(found.hashes.tolist())) == len(texts)
+
+
 def test_every_letter_of_a_long_word_counts():
     variants = ["a" * n + "b" + "a" * (99 - n) for n in range(100)]
     assert len(set(Words(pa.array([" ".join(variants)])).hashes.tolist())) == 100
