@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from palaver.operators.groups import top_k
 from palaver.operators.ordering import Ordering, line_block
 from palaver.operators.scopes import in_both_scopes
 
@@ -56,11 +57,15 @@ def count_in_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scopes.agg(F.sum("n").alias("n"))
 
 
-def may_rank(limit: Column, *rivals: Column | str) -> Column:
-    """Whether an ``item`` of ``count_in_blocks`` can be among the first of its scope and rivals."""
-    group = [*BLOCK_KEYS, "sender", *rivals]
+def drop_outranked(
+    counts: DataFrame, limit: Column, longest: int, *rivals: Column | str
+) -> DataFrame:
+    """Drop the items of whole chats that are not among the first of their scope and rivals.
+
+    No row's ``limit`` may exceed ``longest``, by which Spark cuts each group as it leaves the sort.
+    """
+    # A partial count stands in a group of its own, where nothing can outrank it.
+    group = [*BLOCK_KEYS, "sender", *rivals, F.expr("if(is_whole, NULL, item)")]
     # A sort compares its first key without touching the rows, so that key tells all groups apart.
-    # Where nothing is cut, it tells the items apart too.
-    first_key = F.xxhash64(*group, F.expr("if(is_whole, NULL, item)"))
-    best_first = Window.partitionBy(first_key, *group).orderBy(F.desc("n"), "item")
-    return ~F.col("is_whole") | (F.row_number().over(best_first) <= limit)
+    ranked = top_k(counts, [F.xxhash64(*group), *group], [F.desc("n"), "item"], max(longest, 1))
+    return ranked.where(~F.col("is_whole") | (F.col("rank") <= limit)).drop("rank")

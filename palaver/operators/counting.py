@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
-from palaver.operators.blocks import count_in_blocks, mark_whole_chats, may_rank
+from palaver.operators.blocks import count_in_blocks, drop_outranked, mark_whole_chats
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
@@ -49,6 +49,9 @@ def count_items(
         found = count_in_blocks(found, ["field", "item"])
     found = mark_flagged(found, lexicon if "flagged_word" in stats else None, "item")
     filings = _filings(stats, options)
+    # Unless it needs the lexicon, Spark applies this filter before anything is counted.
+    is_filed = (item.isNotNull() for item in filings.values())
+    found = found.where(reduce(or_, is_filed, F.col("field") != _FIELDS.index("token")))
     if limits is not None:
         found = _contenders(found, limits, filings)
     # A token is counted once, and only then filed under each statistic that it belongs to.
@@ -66,8 +69,7 @@ def count_items(
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
     """Keep each scope's most frequent items per statistic; ties go to the first in byte order."""
-    longest = max(max(limit) for limit in limits.values())
-    ranked = top_k(counts, [*SCOPE_KEYS, "stat"], [F.desc("n"), "item"], longest)
+    ranked = top_k(counts, [*SCOPE_KEYS, "stat"], [F.desc("n"), "item"], longest_ranking(limits))
     return ranked.where(F.col("rank") <= ranking_length(limits))
 
 
@@ -80,6 +82,11 @@ def ranking_length(limits: Mapping[str, Limit], stat_sql: str = "stat") -> Colum
     return F.expr(f"CASE {stat_sql} {cases} END")
 
 
+def longest_ranking(limits: Mapping[str, Limit]) -> int:
+    """The greatest limit of any statistic and scope."""
+    return max(max(limit) for limit in limits.values())
+
+
 def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptions) -> DataFrame:
     """One row per countable thing in a message: its ``field``, ``item`` and ``n``."""
     marker = options.media_marker
@@ -100,7 +107,7 @@ def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptio
     counts = is_other | is_media if "media" in stats else F.lit(True)
     numbers = F.lit([_FIELDS.index(stat) for stat in (*fields, "token")])
     return (
-        messages.select("*", F.posexplode(F.concat(*lists)).alias("_pos", "item"))
+        messages.select("*", F.posexplode(reduce(F.concat, lists)).alias("_pos", "item"))
         .withColumn("field", numbers[F.least("_pos", F.lit(len(fields)))])
         .withColumn("n", counts.cast("long"))
         .where("item IS NOT NULL")
@@ -124,9 +131,14 @@ def _contenders(
 ) -> DataFrame:
     """Thin out block counts with one sort. A top word is a top long word or a top short one."""
     of_words = [stat for stat in ("word", "long_word") if stat in filings]
-    longest = Limit(*map(max, zip((0, 0), *(limits[stat] for stat in of_words))))
-    length = ranking_length({**limits, "token": longest}, _STAT_OF_FIELD)
-    ranks = may_rank(length, "field", *(filings[stat].isNull() for stat in of_words))
+    of_tokens = Limit(*map(max, zip((0, 0), *(limits[stat] for stat in of_words))))
+    by_field = {**limits, "token": of_tokens}
     # Smileys are not added up yet, and flagged words have other rivals, so all of both go on.
     exempt = (item.isNotNull() for stat, item in filings.items() if stat not in of_words)
-    return counts.withColumn("ranks", ranks).where(reduce(or_, exempt, F.col("ranks")))
+    return drop_outranked(
+        counts.withColumn("is_whole", ~reduce(or_, exempt, ~F.col("is_whole"))),
+        ranking_length(by_field, _STAT_OF_FIELD),
+        longest_ranking(by_field),
+        "field",
+        *(filings[stat].isNull() for stat in of_words[1:]),
+    )

@@ -14,7 +14,7 @@ Aggregate = Callable[[Column | str], Column]
 
 
 def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group, numbered by ``rank``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of, words_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.blocks import count_in_blocks, in_blocks, mark_whole_chats, may_rank
+from palaver.operators.blocks import count_in_blocks, drop_outranked, in_blocks, mark_whole_chats
 from palaver.operators.counting import TOKEN_STATS, count_items, rank_items, ranking_length
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import look_up, top_k
@@ -57,8 +57,7 @@ def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS)
     counts = (
         count_in_blocks(pairs, ["item"])
         .withColumn("stat", F.lit("pair"))
-        .withColumn("stays", may_rank(ranking_length(limits)))
-        .where("stays")
+        .transform(drop_outranked, ranking_length(limits), max(limits["pair"]))
         .groupBy(*SCOPE_KEYS, "stat", "item")
         .agg(F.sum("n").alias("n"))
     )

@@ -114,6 +114,13 @@ def test_a_word_that_leads_no_block_can_still_lead_its_chat(spark):
     assert rows_of(counts, "chat_id", "item", "n")[3:] == [(1, "shared", 3), (2, "top", 2)]
 
 
+def test_short_words_are_dropped_before_long_ones_are_counted(spark, small_dir):
+    plan = final_plan(jobs.top_long_words(spark, small_dir))
+    # A plan is printed from its last step to its first.
+    before_counting = plan[plan.rindex("partial_sum(") :]
+    assert re.search(r"Filter .*octet_length.*item", before_counting)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope():
         (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
