@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from palaver.llm import jobs
-from palaver.llm.jaccard_join import jaccard_join, split_clusters
+from palaver.llm.jaccard_join import jaccard_join, mark_cores, split_clusters
 from palaver.llm.lsh_forest import Forest
 from tests.llm.corpus import ODD_TEXTS, documents, edited, linked_groups, prose, words
 
@@ -58,6 +58,26 @@ def test_texts_that_share_only_boilerplate_are_not_compared(spark):
     assert sorted(clusters.select("node", "cluster").collect()) == [(7, 7), (300, 7)]
 
 
+def test_a_crowd_that_is_all_core_is_counted_exactly(spark):
+    # Its 200 million pairs would take two million tiles of this size.
+    text = f"concat('{prose('form', 60)} ', id % 20000) AS text"
+    crowd = spark.range(0, 21_000, 1, 4).selectExpr("id AS doc_id", text)
+    found = jaccard_join(crowd, block_bytes=20_000).groupBy("class_id", "n_links").count()
+    assert found.collect() == [(0, 20_999, 21_000)]
+
+
+def test_a_core_ends_where_two_of_its_texts_could_miss_the_threshold(spark):
+    own = prose("base", 124).split()
+    # Of 120 shingles, a text may lose 12 or gain 15.
+    texts = [own] * 9 + [own[12:], own[:-12], own + prose(1, 15).split()]
+    texts += [own[13:], own + prose(2, 16).split(), prose(3, 124).split(), []]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    columns = "0L AS cluster", "doc_id AS node", "1L AS copies", "text", "1L AS n_blocks"
+    marked = mark_cores(documents(spark, rows).selectExpr(*columns), Forest())
+    assert sorted(row.node for row in marked.collect() if row.in_core) == list(range(12))
+    assert set(brute_force(rows[:12]).values()) == {(11, 0)}
+
+
 def test_pairs_at_the_threshold_link_and_those_just_below_do_not(spark):
     rows = []
     for n in range(150):
