@@ -7,7 +7,6 @@ of its words once, in lower case: repeats would shrink just as well without any
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -52,7 +51,6 @@ class LanguageDictionaries:
 def fit_dictionaries(
     examples: DataFrame,
     sample_rows: int = 1000,
-    excerpt_chars: int = 512,
     dictionary_bytes: int = 1 << 15,
     max_languages: int = 1024,
 ) -> LanguageDictionaries:
@@ -63,37 +61,30 @@ def fit_dictionaries(
 
     Args:
         examples: ``text`` and ``lang``.
-        sample_rows: the texts drawn per language.
-        excerpt_chars: how much of each is used, from a place that its hash chooses.
+        sample_rows: the texts drawn per language. Each is read whole.
         dictionary_bytes: the greatest size of a dictionary.
         max_languages: more languages than this are refused, as the model is broadcast.
     """
-
-    def build(batches: Batches) -> Results:
-        for batch in batches:
-            contents = [_commonest_last(sample.as_py()) for sample in batch["sample"]]
-            yield batch["lang"], [content[-dictionary_bytes:] for content in contents]
-
-    spare = f"greatest(length(text) - {excerpt_chars:d}, 0)"
-    excerpt = f"substr(text, 1 + pmod(xxhash64(text), {spare} + 1), {excerpt_chars:d}) AS excerpt"
+    labelled = (
+        examples.select(F.col("lang").cast("string"), whole_text())
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+        .selectExpr("*", "xxhash64(text) >>> 1 AS lot")
+    )
     with scratch_scope():
-        excerpts = materialize(
-            examples.select(F.col("lang").cast("string"), whole_text())
-            .where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
-            .selectExpr("lang", excerpt)
-            .distinct()
-        )
-        counts = excerpts.groupBy("lang").count()
+        lots = materialize(labelled.select("lang", "lot").distinct())
+        counts = lots.groupBy("lang").count()
         languages = counts.orderBy(F.desc("count"), "lang").take(max_languages + 1)
         if len(languages) > max_languages:
             raise ValueError(f"the examples have more than {max_languages} languages")
         # Only the lowest lots can be drawn, so the rest of a language never meets in one task.
-        lots = excerpts.selectExpr("*", "(xxhash64(excerpt) >>> 11) / pow(2, 53) AS lot")
-        low = lots.join(F.broadcast(counts), "lang").where(f"lot * count < {2 * sample_rows + 50}")
-        drawn = top_k(low, ["lang"], ["lot", "excerpt"], sample_rows)
-        samples = drawn.groupBy("lang").agg(F.collect_list("excerpt").alias("sample"))
-        built = dict(map_batches(samples, build, "lang string, content binary").collect())
-    return LanguageDictionaries({lang: bytes(built[lang]) for lang, _ in languages})
+        is_low = f"lot / pow(2, 63) * count < {2 * sample_rows + 50}"
+        low = lots.join(F.broadcast(counts), "lang").where(is_low)
+        drawn = F.broadcast(top_k(low, ["lang"], ["lot"], sample_rows))
+        sample = labelled.join(drawn, ["lang", "lot"], "left_semi").select("lang", "text")
+        built = dict(_commonest_last(sample.distinct(), dictionary_bytes).collect())
+    return LanguageDictionaries(
+        {lang: built[lang].encode()[-dictionary_bytes:] for lang, _ in languages}
+    )
 
 
 def identify_languages(
@@ -136,10 +127,26 @@ def _distinct_words(text: str) -> list[bytes]:
     return list(dict.fromkeys(text.lower().encode().translate(_SIGNS_TO_SPACES).split()))
 
 
-def _commonest_last(texts: list[str]) -> bytes:
-    """The words of some texts in a row. The end of a dictionary is the cheapest to refer to."""
-    holders = Counter(word for text in texts for word in _distinct_words(text))
-    return b" ".join([b"", *sorted(holders, key=lambda word: (holders[word], word)), b""])
+def _commonest_last(texts: DataFrame, size: int) -> DataFrame:
+    """Per ``lang``, the words that most of its texts hold, in a row that just fills ``size`` bytes.
+
+    The commonest come last, as the end of a dictionary is the cheapest to refer to.
+    """
+
+    def cut(batches: Batches) -> Results:
+        for chunk in chunks(batches):
+            yield chunk["lang"], [_distinct_words(text) for text in chunk["text"].to_pylist()]
+
+    words = map_batches(texts, cut, "lang string, words array<string>")
+    holders = words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    filled = "sum(octet_length(word) + 1) OVER (PARTITION BY lang ORDER BY count DESC, word DESC)"
+    in_order = f"sort_array(collect_list((filled, right(word, {size:d}) AS word)), false).word"
+    return (
+        holders.selectExpr("*", f"{filled} AS filled")
+        .where(f"filled - octet_length(word) <= {size:d}")
+        .groupBy("lang")
+        .agg(F.expr(f"concat_ws(' ', '', {in_order}, '')"))
+    )
 
 
 def _compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> list[int]:

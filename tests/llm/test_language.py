@@ -41,6 +41,13 @@ def test_odd_rows_ties_and_narrow_margins(spark):
     assert found[4:] == [(doc_id, "und", 0.0, 0.0, "und") for doc_id in (3, 4, 5)]
 
 
+@pytest.mark.parametrize("size", [1, 5, 6, 7, 10, 100])
+def test_a_dictionary_ends_in_the_commonest_words_of_whole_texts(spark, size):
+    rows = [("Né " + "filler " * 5000 + "last!", "one"), ("last, né", "one"), ("LAST", "one")]
+    model = fit_dictionaries(examples(spark, rows), dictionary_bytes=size)
+    assert model.contents == {"one": " filler né last ".encode()[-size:]}
+
+
 def test_none_one_and_too_many_languages(spark):
     docs, blank = documents(spark, [(1, "word")]), fit_dictionaries(examples(spark, []))
     assert identify_languages(docs, blank).collect() == [(1, "und", 0.0, 0.0, "und")]
