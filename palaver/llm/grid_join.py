@@ -5,7 +5,8 @@ projections onto the leading principal axes. Vectors are sorted by their cell in
 width. Intervals of the sorted sequence are split recursively, and two intervals whose bounding
 boxes are further apart than epsilon are never compared. Spark splits the intervals down to blocks,
 and tasks go on inside the pairs of blocks that are left. Neighbouring pairs form a tile and share a
-task, so a block travels once per tile rather than once per partner.
+task, so a block travels once per tile rather than once per partner. Two intervals that fit into one
+ball of diameter epsilon are not compared either: all their pairs are links, and are only counted.
 
 How much is skipped depends on the data: vectors that spread evenly over many dimensions are close
 on any few axes, and nearly all blocks of their label must then meet.
@@ -16,14 +17,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.llm.arrays import owners, portions, ranges, run_bounds
-from palaver.llm.links import FOUND, tally_links, with_links
+from palaver.llm.arrays import bounds_of, owners, portions, ranges, run_bounds
+from palaver.llm.links import FOUND, condensed, tally_links, with_links
 from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, numbers, staged
 from palaver.operators.groups import look_up, without_gaps
 from palaver.workspace import materialize, materialize_and_measure
@@ -53,6 +55,20 @@ class Grid:
         width = min(units.shape[1], len(self.axes))
         return units[:, :width] @ self.axes[:width]
 
+    def links_all(self, units: np.ndarray) -> bool:
+        """Whether unit vectors lie so close to their mean that any two are sure to be linked."""
+        radius = np.linalg.norm(units - units.mean(axis=0), axis=1).max()
+        return 2 * (radius + _SLACK) < self.epsilon
+
+
+class _Points(NamedTuple):
+    """Unit vectors in grid order, with their ``places`` on the axes, ids and numbers of copies."""
+
+    units: np.ndarray
+    places: np.ndarray
+    nodes: np.ndarray
+    copies: np.ndarray
+
 
 @staged
 def near_duplicate_vectors(
@@ -235,10 +251,10 @@ def _in_blocks(vectors: DataFrame, grid: Grid, block_bytes: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
-    def unpack(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def unpack(block: pa.RecordBatch) -> _Points:
         units = _unit_rows(block["vectors"].flatten())
         nodes, copies = (block[name].flatten().to_numpy() for name in ("nodes", "copies"))
-        return units, grid.project(units), nodes, copies
+        return _Points(units, grid.project(units), nodes, copies)
 
     def compare(batches: Batches) -> Results:
         tile = gathered(batches)
@@ -246,37 +262,48 @@ def _compare(pairs: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
         for block, partners in zip(held, tile["partners"].to_pylist()):
             for partner in partners:
                 sides = [held[side] for side in sorted({block, partner})]
-                units, places, nodes, copies = map(np.concatenate, zip(*sides))
-                rows = range(len(nodes))
-                left, right = rows[: len(sides[0][0])], rows[-len(sides[-1][0]) :]
-                for a, b in _join_intervals(units, places, left, right, grid):
-                    yield tally_links(nodes, copies, a, b)
+                points = _Points(*map(np.concatenate, zip(*sides)))
+                rows = range(len(points.nodes))
+                left, right = rows[: len(sides[0].nodes)], rows[-len(sides[-1].nodes) :]
+                yield from _join_intervals(points, left, right, grid)
 
     # A block is copied to its tiles after the join, so the join itself moves it only once.
     wanted = in_tiles(pairs, 4 * pairs.sparkSession.sparkContext.defaultParallelism)
     tiles = wanted.join(blocks.select("block", "vectors", "nodes", "copies"), "block")
-    return map_groups(tiles, ["low", "high"], compare, FOUND)
+    return map_groups(tiles, ["low", "high"], lambda tile: condensed(compare(tile)), FOUND)
 
 
-def _join_intervals(
-    units: np.ndarray, places: np.ndarray, left: range, right: range, grid: Grid
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked positions ``a < b`` of two intervals."""
+def _join_intervals(points: _Points, left: range, right: range, grid: Grid) -> Results:
+    """Tally the links between the positions ``a < b`` of two intervals."""
     if left.start >= right.stop - 1:
         return
+    units, places, nodes, copies = points
     rows, others = slice(left.start, left.stop), slice(right.start, right.stop)
     x, y = places[rows], places[others]
-    gaps = np.maximum(x.min(axis=0) - y.max(axis=0), y.min(axis=0) - x.max(axis=0))
-    if np.linalg.norm(np.maximum(gaps, 0)) > grid.epsilon:
+    ahead, behind = x.min(axis=0) - y.max(axis=0), y.min(axis=0) - x.max(axis=0)
+    if np.linalg.norm(np.maximum(np.maximum(ahead, behind), 0)) > grid.epsilon:
         return
-    if max(len(left), len(right)) <= _LEAF_ROWS:
+    is_narrow = -np.minimum(ahead, behind).min() <= grid.epsilon
+    if is_narrow and grid.links_all(units[np.r_[rows, others]]):
+        yield _tally_all(points, left, right)
+    elif max(len(left), len(right)) <= _LEAF_ROWS:
         a, b = np.nonzero(units[rows] @ units[others].T >= grid.cosine)
         a, b = a + left.start, b + right.start
         if (a < b).any():
-            yield a[a < b], b[a < b]
+            yield tally_links(nodes, copies, a[a < b], b[a < b])
     elif len(left) >= len(right):
         for half in (left[: len(left) // 2], left[len(left) // 2 :]):
-            yield from _join_intervals(units, places, half, right, grid)
+            yield from _join_intervals(points, half, right, grid)
     else:
         for half in (right[: len(right) // 2], right[len(right) // 2 :]):
-            yield from _join_intervals(units, places, left, half, grid)
+            yield from _join_intervals(points, left, half, grid)
+
+
+def _tally_all(points: _Points, left: range, right: range) -> list[np.ndarray]:
+    """The columns of ``FOUND`` for two intervals, which may overlap, whose pairs are all links."""
+    a, b = np.arange(left.start, left.stop), np.arange(right.start, right.stop)
+    before = bounds_of(points.copies)
+    later = before[right.stop] - before[np.clip(a + 1, right.start, right.stop)]
+    earlier = before[np.clip(b, left.start, left.stop)] - before[left.start]
+    nodes = points.nodes[np.append(a, b)]
+    return [nodes, np.append(later, earlier), np.full(len(nodes), nodes.min())]

@@ -33,6 +33,26 @@ def tally_links(
     return [nodes[linked], n_links[linked].astype(np.int64), smallest[group[linked]]]
 
 
+def condensed(tallies: Results, max_waiting: int = 1 << 19) -> Results:
+    """Merge results in the columns of ``FOUND`` into one row per node, before they leave a task."""
+
+    def merge(parts: list[np.ndarray]) -> np.ndarray:
+        node, n_links, root = np.concatenate(parts, axis=1)
+        nodes, at = np.unique(node, return_inverse=True)
+        # Every root is itself among the nodes.
+        first = _first_reachable(len(nodes), at, np.searchsorted(nodes, root))
+        return np.stack([nodes, np.bincount(at, n_links).astype(np.int64), nodes[first]])
+
+    held, waiting = [], 0
+    for tally in tallies:
+        held.append(np.stack(tally))
+        waiting += len(tally[0])
+        if waiting > max_waiting:
+            held, waiting = [merge(held)], 0
+    if held:
+        yield merge(held)
+
+
 def with_links(members: DataFrame, found: DataFrame) -> DataFrame:
     """Add ``n_links`` and the component's smallest node, ``root``, to rows with a ``node``.
 

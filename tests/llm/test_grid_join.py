@@ -9,6 +9,7 @@ import pytest
 
 from palaver.llm import jobs
 from palaver.llm.grid_join import close_blocks, in_tiles, near_duplicate_vectors
+from palaver.llm.links import condensed, tally_links
 from tests.llm.corpus import linked_groups, table
 
 
@@ -45,6 +46,27 @@ def test_crowds_chains_and_copies_match_brute_force(spark, settings, width, cosi
     assert outcome(found) == brute_force(rows, cosine)
 
 
+def test_a_tight_crowd_with_copies_and_strays_matches_brute_force(spark):
+    draw = np.random.default_rng(0)
+    spread = np.where(np.arange(1500) % 50, 0.01, 0.4)[:, None]
+    points = draw.normal(size=16) + spread * draw.normal(size=(1500, 16))
+    points[1400:] = points[draw.choice(40, 100)]
+    rows = [(n * 7919 % 1511, point, 1) for n, point in enumerate(points.tolist())]
+    found = near_duplicate_vectors(vectors(spark, rows, "double"), block_bytes=8 * 16 * 300)
+    assert outcome(found) == brute_force(rows)
+
+
+@pytest.mark.parametrize("max_waiting", [1, 50, 10_000])
+def test_a_task_reports_each_linked_node_once(max_waiting):
+    draw = np.random.default_rng(1)
+    nodes, copies = draw.permutation(300) - 100, np.ones(300, np.int64)
+    a, b = np.nonzero(np.triu(draw.random((300, 300)) < 0.005, 1))
+    tallies = (tally_links(nodes, copies, a[n::20], b[n::20]) for n in range(20))
+    (found,) = condensed(tallies, max_waiting)
+    expected = linked_groups(nodes.tolist(), zip(nodes[a].tolist(), nodes[b].tolist()))
+    assert found.T.tolist() == sorted([node, *own] for node, own in expected.items() if own[0])
+
+
 def test_distant_blocks_never_meet(spark):
     boxes = [(n, n // 70, 2, [float(n), 0.0], [n + 0.9, 1.0]) for n in range(100)]
     schema = "block bigint, label int, width int, low array<double>, high array<double>"
