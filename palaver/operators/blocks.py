@@ -38,34 +38,55 @@ def in_blocks(messages: DataFrame, *columns: str) -> DataFrame:
     return placed.where(f"sender >= '' OR hash({', '.join(columns)}) = 0")
 
 
-def mark_whole_chats(placed: DataFrame) -> DataFrame:
-    """Add ``is_whole`` to the rows of ``in_blocks``: whether the block holds all of its chat."""
+def in_marked_blocks(
+    messages: DataFrame, *columns: str, lines: DataFrame | None = None
+) -> DataFrame:
+    """As ``in_blocks`` for one pass, with ``is_whole``: whether the block holds all of its chat.
+
+    That follows from chat and block numbers alone, most cheaply from those of the ``lines`` that
+    the messages were assembled from.
+    """
+    if BLOCK in messages.columns:
+        placed, blocks = messages.repartition(*BLOCK_KEYS), messages
+    else:
+        placed = blocks = in_blocks(messages, *columns)
+    if lines is not None:
+        blocks = lines.select("chat_id", line_block("line_no").alias(BLOCK))
     whole = (
-        placed.groupBy("chat_id")
+        blocks.groupBy("chat_id")
         .agg(F.expr(f"min({BLOCK}) AS {BLOCK}"), F.expr(f"min({BLOCK}) = max({BLOCK}) AS is_whole"))
         .where("is_whole")
     )
-    return placed.join(whole, list(BLOCK_KEYS), "left").fillna(False, "is_whole")
+    marked = placed.join(whole, list(BLOCK_KEYS), "left")
+    return marked.selectExpr(*BLOCK_KEYS, "sender", *columns, "is_whole IS NOT NULL AS is_whole")
 
 
 def count_in_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the ``n`` of marked rows by ``keys``, for each block and each sender in it.
+    """Sum the ``n`` of marked rows by ``keys``, for each sender in each block.
 
     This is a hash aggregate, which spills to disk if it must, and it needs no shuffle.
     """
-    scopes = in_both_scopes(items).groupBy(*BLOCK_KEYS, "is_whole", "sender", *keys)
-    return scopes.agg(F.sum("n").alias("n"))
+    return items.groupBy(*BLOCK_KEYS, "is_whole", "sender", *keys).agg(F.expr("sum(n) AS n"))
+
+
+def roll_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to the counts of ``count_in_blocks`` their sums over senders, under a null sender."""
+    return count_in_blocks(in_both_scopes(counts), keys)
 
 
 def drop_outranked(
-    counts: DataFrame, limit: Column, longest: int, *rivals: Column | str
+    counts: DataFrame,
+    limit: Column,
+    longest: int,
+    rivals: Sequence[str] = (),
+    is_final: str = "is_whole",
 ) -> DataFrame:
-    """Drop the items of whole chats that are not among the first of their scope and rivals.
+    """Drop the items with a final count that are not among the first of their scope and rivals.
 
     No row's ``limit`` may exceed ``longest``, by which Spark cuts each group as it leaves the sort.
     """
     # A partial count stands in a group of its own, where nothing can outrank it.
-    group = [*BLOCK_KEYS, "sender", *rivals, F.expr("if(is_whole, NULL, item)")]
+    group = [*BLOCK_KEYS, "sender", *rivals, F.expr(f"if({is_final}, NULL, item)")]
     # A sort compares its first key without touching the rows, so that key tells all groups apart.
     ranked = top_k(counts, [F.xxhash64(*group), *group], [F.desc("n"), "item"], max(longest, 1))
-    return ranked.where(~F.col("is_whole") | (F.col("rank") <= limit)).drop("rank")
+    return ranked.where(~F.expr(is_final) | (F.col("rank") <= limit)).drop("rank")

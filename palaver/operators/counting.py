@@ -1,21 +1,23 @@
 """Count the items of messages: their sender, date, time and text, their words and their smileys.
 
-Every statistic takes the same path: one row per occurrence, filed under the statistics that it
-belongs to, and summed per scope. Texts and words are mostly rare, so on the way they are counted
-block by block, and whole chats pass on only what can still reach a ranking.
+Every statistic takes the same path: one row per occurrence, summed per scope. A token is counted
+once, however many statistics it belongs to; the bits of the column ``filed`` name them. Texts and
+words are mostly rare, so they are counted block by block, and whole chats pass on only what can
+still reach a ranking.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from functools import reduce
-from operator import or_
+from itertools import combinations
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
-from palaver.operators.blocks import count_in_blocks, drop_outranked, mark_whole_chats
+from palaver.operators.blocks import count_in_blocks, drop_outranked, roll_up
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
@@ -23,12 +25,12 @@ from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
 
 FIELD_STATS = ("sender", "media", "date", "time", "text")
 TOKEN_STATS = ("word", "long_word", "flagged_word", "smiley")
+# Counted like a statistic, but never ranked: each day with its messages, notifications aside.
+DAYS = "day"
 # The statistics whose distinct items grow with the messages, and are too many to shuffle.
 OPEN_ENDED = frozenset({"text", "word", "long_word"})
 
-# The many rows before filing carry a small number, ``field``, in place of a statistic's name.
-_FIELDS = (*FIELD_STATS, "token")
-_STAT_OF_FIELD = f"array{_FIELDS}[field]"
+_BITS = {stat: 1 << n for n, stat in enumerate((*FIELD_STATS, DAYS, *TOKEN_STATS))}
 
 
 def count_items(
@@ -36,109 +38,122 @@ def count_items(
     stats: Collection[str],
     lexicon: DataFrame | None = None,
     options: StatOptions = DEFAULT_OPTIONS,
-    limits: Mapping[str, Limit] | None = None,
     by_sender: bool = True,
 ) -> DataFrame:
-    """The count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender.
+    """The count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender."""
+    filed = _file_tokens(_occurrences(messages, stats, options), stats, lexicon, options)
+    if by_sender:
+        return _add_up(in_both_scopes(filed), stats, SCOPE_KEYS)
+    return _add_up(filed, stats, ["chat_id"])
 
-    With ``limits``, items that are sure to miss them may be left out. The messages must then come
-    from ``blocks.in_blocks``, and are counted per sender too.
+
+def count_contenders(
+    marked: DataFrame,
+    stats: Collection[str],
+    limits: Mapping[str, Limit],
+    lexicon: DataFrame | None = None,
+    options: StatOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """As ``count_items``, but items that are sure to miss the limits may be left out.
+
+    The messages come from ``blocks.in_marked_blocks``. Each occurrence enters one aggregate, that
+    of its sender. Only these counts are filed under statistics and rolled up for the whole chat.
     """
-    found = _occurrences(messages if limits is None else mark_whole_chats(messages), stats, options)
-    if limits is not None:
-        found = count_in_blocks(found, ["field", "item"])
-    found = mark_flagged(found, lexicon if "flagged_word" in stats else None, "item")
-    filings = _filings(stats, options)
-    # Unless it needs the lexicon, Spark applies this filter before anything is counted.
-    is_filed = (item.isNotNull() for item in filings.values())
-    found = found.where(reduce(or_, is_filed, F.col("field") != _FIELDS.index("token")))
-    if limits is not None:
-        found = _contenders(found, limits, filings)
-    # A token is counted once, and only then filed under each statistic that it belongs to.
-    pairs = ", ".join([f"{_STAT_OF_FIELD}, item", *(f"'{stat}', {stat}" for stat in filings)])
-    filed = (
-        found.withColumns(filings)
-        .selectExpr(*SCOPE_KEYS, "n", f"stack({len(filings) + 1}, {pairs}) AS (stat, item)")
-        .where("stat != 'token' AND item IS NOT NULL")
-    )
-    if by_sender and limits is None:
-        filed = in_both_scopes(filed)
-    keys = SCOPE_KEYS if by_sender else ["chat_id"]
-    return filed.groupBy(*keys, "stat", "item").agg(F.sum("n").alias("n"))
+    own = count_in_blocks(_occurrences(marked, stats, options), ["filed", "item"])
+    counts = roll_up(_file_tokens(own, stats, lexicon, options), ["filed", "item"])
+    # A top item of a statistic is also a top item among those that are filed exactly like it.
+    lengths = (f"if(filed & {_BITS[stat]} > 0, {_length(n)}, 0)" for stat, n in limits.items())
+    length = F.expr(f"greatest(0, {', '.join(lengths)})")
+    # Different tokens may count as one smiley, so their counts are not final yet.
+    is_final = f"is_whole AND filed & {_BITS['smiley'] | _BITS[DAYS]} = 0"
+    contenders = drop_outranked(counts, length, _longest(limits), ["filed"], is_final)
+    return _add_up(contenders, stats, SCOPE_KEYS)
 
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
     """Keep each scope's most frequent items per statistic; ties go to the first in byte order."""
-    ranked = top_k(counts, [*SCOPE_KEYS, "stat"], [F.desc("n"), "item"], longest_ranking(limits))
+    ranked = top_k(counts, [*SCOPE_KEYS, "stat"], [F.desc("n"), "item"], _longest(limits))
     return ranked.where(F.col("rank") <= ranking_length(limits))
 
 
-def ranking_length(limits: Mapping[str, Limit], stat_sql: str = "stat") -> Column:
+def ranking_length(limits: Mapping[str, Limit]) -> Column:
     """The limit for a row's statistic and scope."""
-    cases = " ".join(
-        f"WHEN '{stat}' THEN if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
-        for stat, limit in limits.items()
-    )
-    return F.expr(f"CASE {stat_sql} {cases} END")
+    cases = " ".join(f"WHEN '{stat}' THEN {_length(limit)}" for stat, limit in limits.items())
+    return F.expr(f"CASE stat {cases} END")
+
 
+def _length(limit: Limit) -> str:
+    return f"if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
 
-def longest_ranking(limits: Mapping[str, Limit]) -> int:
-    """The greatest limit of any statistic and scope."""
+
+def _longest(limits: Mapping[str, Limit]) -> int:
     return max(max(limit) for limit in limits.values())
 
 
 def _occurrences(messages: DataFrame, stats: Collection[str], options: StatOptions) -> DataFrame:
-    """One row per countable thing in a message: its ``field``, ``item`` and ``n``."""
+    """One row per countable thing in a message: ``item``, ``n``, and ``filed``, 0 for a token."""
     marker = options.media_marker
-    is_media = F.col("is_media") if marker is None else F.col("text") == marker
+    if marker is not None:
+        messages = messages.withColumn("is_media", F.col("text") == marker)
     fields = {
-        "sender": F.col("sender"),
-        "media": F.lit(""),
-        "date": F.col("date_raw"),
-        "time": F.col("time_raw"),
-        "text": F.when(~is_media, F.col("text")),
+        "sender": "sender",
+        "media": "''",
+        "date": "date_raw",
+        "time": "time_raw",
+        "text": "if(NOT is_media, text, NULL)",
+        DAYS: "string(unix_date(day))",
     }
     fields = {stat: item for stat, item in fields.items() if stat in stats}
-    lists = [F.array(*fields.values())] if fields else []
+    lists = [F.expr(f"array({', '.join(fields.values())})")] if fields else []
     if not set(stats).isdisjoint(TOKEN_STATS):
         lists.append(tokens_of("text", options))
-    # Every message adds to the media count, most of them 0, so that a count of 0 gets its row.
-    is_other = F.col("field") != _FIELDS.index("media")
-    counts = is_other | is_media if "media" in stats else F.lit(True)
-    numbers = F.lit([_FIELDS.index(stat) for stat in (*fields, "token")])
+    # Every message adds to these counts, many of them 0, so that a count of 0 gets its row.
+    conditions = {"media": "is_media", DAYS: "kind != 'notification'"}
+    filed, counts = "0", "true"
+    for position, stat in enumerate(fields):
+        filed = f"if(_pos = {position}, {_BITS[stat]}, {filed})"
+        if stat in conditions:
+            counts = f"if(_pos = {position}, {conditions[stat]}, {counts})"
     return (
         messages.select("*", F.posexplode(reduce(F.concat, lists)).alias("_pos", "item"))
-        .withColumn("field", numbers[F.least("_pos", F.lit(len(fields)))])
-        .withColumn("n", counts.cast("long"))
+        .selectExpr("*", f"{filed} AS filed", f"bigint({counts}) AS n")
         .where("item IS NOT NULL")
     )
 
 
-def _filings(stats: Collection[str], options: StatOptions) -> dict[str, Column]:
-    """For each statistic of tokens: the item that a row counts as there, or null."""
-    token = F.when(F.col("field") == _FIELDS.index("token"), F.col("item"))
-    filings = {
-        "word": F.when(is_word(token, options), token),
-        "long_word": F.when(is_word(token, options) & is_long_word(token, options), token),
-        "flagged_word": F.when(F.col("is_flagged"), token),
-        "smiley": smiley_of(token, options),
-    }
-    return {stat: item for stat, item in filings.items() if stat in stats}
+def _file_tokens(
+    found: DataFrame, stats: Collection[str], lexicon: DataFrame | None, options: StatOptions
+) -> DataFrame:
+    """Set the bits of the statistics that each token belongs to, and drop the other tokens."""
+    token, tests = F.col("item"), {}
+    if "word" in stats:
+        tests["word"] = is_word(token, options)
+    if "long_word" in stats:
+        tests["long_word"] = is_word(token, options) & is_long_word(token, options)
+    if "flagged_word" in stats:
+        found, tests["flagged_word"] = mark_flagged(found, lexicon, "item"), F.col("is_flagged")
+    if "smiley" in stats:
+        tests["smiley"] = smiley_of(token, options).isNotNull()
+    if not tests:
+        return found
+    is_field = F.expr("filed > 0")
+    if len(tests) == 1:
+        bits = F.lit(sum(map(_BITS.get, tests)))
+    else:
+        bits = reduce(add, (test.cast("int") * _BITS[stat] for stat, test in tests.items()))
+    # Unless it needs the lexicon, Spark applies this filter before anything is counted.
+    wanted = found.where(reduce(or_, tests.values(), is_field))
+    return wanted.withColumn("filed", F.when(is_field, F.col("filed")).otherwise(bits))
 
 
-def _contenders(
-    counts: DataFrame, limits: Mapping[str, Limit], filings: Mapping[str, Column]
-) -> DataFrame:
-    """Thin out block counts with one sort. A top word is a top long word or a top short one."""
-    of_words = [stat for stat in ("word", "long_word") if stat in filings]
-    of_tokens = Limit(*map(max, zip((0, 0), *(limits[stat] for stat in of_words))))
-    by_field = {**limits, "token": of_tokens}
-    # Smileys are not added up yet, and flagged words have other rivals, so all of both go on.
-    exempt = (item.isNotNull() for stat, item in filings.items() if stat not in of_words)
-    return drop_outranked(
-        counts.withColumn("is_whole", ~reduce(or_, exempt, ~F.col("is_whole"))),
-        ranking_length(by_field, _STAT_OF_FIELD),
-        longest_ranking(by_field),
-        "field",
-        *(filings[stat].isNull() for stat in of_words[1:]),
+def _add_up(filed: DataFrame, stats: Collection[str], keys: Collection[str]) -> DataFrame:
+    """Sum ``n`` by the keys, ``item``, and each ``stat`` that a row is filed under."""
+    of_tokens = [stat for stat in TOKEN_STATS if stat in stats]
+    several = (names for n in range(2, len(of_tokens) + 1) for names in combinations(of_tokens, n))
+    cases = " ".join(
+        f"WHEN {sum(map(_BITS.get, names))} THEN array({', '.join(map(repr, names))})"
+        for names in (*zip(stats), *several)
     )
+    item = F.expr("if(stat = 'smiley', substring(item, -1), item) AS item")
+    rows = filed.selectExpr(*keys, "item", "n", f"explode(CASE filed {cases} END) AS stat")
+    return rows.groupBy(*keys, "stat", item).agg(F.expr("sum(n) AS n"))

@@ -2,7 +2,7 @@
 
 Nine of them count items: a message's sender, date, time or text, its tokens or its smileys. They
 share one pass over the messages, one aggregate and one ranking, whichever of them are asked for.
-The other two are the longest streak and the longest silence.
+The other two, the longest streak and the longest silence, come from days counted in that pass.
 """
 
 from __future__ import annotations
@@ -12,10 +12,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from palaver.operators.blocks import in_blocks
-from palaver.operators.counting import FIELD_STATS, OPEN_ENDED, TOKEN_STATS, count_items, rank_items
+from palaver.operators.blocks import in_marked_blocks
+from palaver.operators.counting import (
+    DAYS,
+    FIELD_STATS,
+    OPEN_ENDED,
+    TOKEN_STATS,
+    count_contenders,
+    count_items,
+    rank_items,
+)
 from palaver.operators.scopes import SCOPE_KEYS, with_scope
-from palaver.operators.spans import active_days, summarize_spans
+from palaver.operators.spans import summarize_spans
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
 
 SPAN_STATS = ("streak", "silence")
@@ -28,7 +36,7 @@ _READS = {
     "date": ["date_raw"],
     "time": ["time_raw"],
     "text": ["is_media"],
-    **dict.fromkeys(SPAN_STATS, ["kind", "day"]),
+    DAYS: ["kind", "day"],
 }
 
 
@@ -37,6 +45,7 @@ def chat_stats(
     lexicon: DataFrame | None = None,
     options: StatOptions = DEFAULT_OPTIONS,
     stats: Sequence[str] = STATS,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """The chosen statistics of every chat and sender, as one table.
 
@@ -45,6 +54,8 @@ def chat_stats(
         lexicon: the flagged words, in a column ``word``; without it none are flagged.
         options: the limits, and what counts as media, a word, a long word and a smiley.
         stats: the statistics to compute; all by default.
+        lines: the lines that the messages were assembled from, if they are at hand. Their chat
+            and line numbers show which chats are short, which saves a pass over the headers.
 
     Returns:
         ``chat_id, scope, sender, stat, rank, item, n, from_day, to_day``. Items rank by count, then
@@ -53,22 +64,29 @@ def chat_stats(
     """
     if not stats or not set(stats) <= set(STATS):
         raise ValueError(f"choose statistics from {STATS}, not {stats}")
-    counted = [stat for stat in STATS if stat in stats and stat not in SPAN_STATS]
+    ranked_stats = [stat for stat in STATS if stat in stats and stat not in SPAN_STATS]
     spans = [stat for stat in SPAN_STATS if stat in stats]
-    by_block = not OPEN_ENDED.isdisjoint(stats)
-    if by_block:
-        columns = {column for stat in stats for column in _READS.get(stat, [])}
-        messages = in_blocks(messages, "text", *sorted(columns))
+    counted = [*ranked_stats, DAYS] if spans else ranked_stats
+    limits = {it: Limit(1, 1) if it == "media" else options.limit(it) for it in ranked_stats}
+    if OPEN_ENDED.isdisjoint(stats):
+        counts = count_items(messages, counted, lexicon, options)
+    else:
+        columns = {column for stat in counted for column in _READS.get(stat, [])}
+        marked = in_marked_blocks(messages, "text", *sorted(columns), lines=lines)
+        counts = count_contenders(marked, counted, limits, lexicon, options)
+    # No count is negative. Naming it keeps this test behind the shuffle that both parts share.
+    is_day = f"if(n < 0, NULL, stat = '{DAYS}')"
     parts = []
-    if counted:
-        limits = {stat: Limit(1, 1) if stat == "media" else options.limit(stat) for stat in counted}
-        counts = count_items(messages, counted, lexicon, options, limits if by_block else None)
-        ranked = rank_items(counts, limits)
+    if ranked_stats:
+        ranked = rank_items(counts.where(f"NOT {is_day}") if spans else counts, limits)
         no_dates = ("date(NULL) AS from_day", "date(NULL) AS to_day")
         item = "if(stat = 'media', NULL, item) AS item"
         parts.append(ranked.selectExpr(*SCOPE_KEYS, "stat", "rank", item, "n", *no_dates))
     if spans:
-        best = summarize_spans(active_days(messages)).unpivot(SCOPE_KEYS, spans, "stat", "span")
+        # A notification keeps its chat active, but has no spans of its own.
+        active = counts.where(f"{is_day} AND (sender IS NULL OR n > 0)")
+        days = active.selectExpr(*SCOPE_KEYS, "date_from_unix_date(int(item)) AS day")
+        best = summarize_spans(days).unpivot(SCOPE_KEYS, spans, "stat", "span")
         span = ("span.days AS n", "span.from_day", "span.to_day")
         parts.append(
             best.selectExpr(*SCOPE_KEYS, "stat", "1 AS rank", "string(NULL) AS item", *span)
@@ -81,9 +99,10 @@ def top_items(
     stat: str,
     lexicon: DataFrame | None = None,
     options: StatOptions = DEFAULT_OPTIONS,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """One ranking, such as ``word``, as ``chat_id, scope, sender, item, n, rank``."""
-    ranked = chat_stats(messages, lexicon, options, [stat])
+    ranked = chat_stats(messages, lexicon, options, [stat], lines)
     return ranked.select("chat_id", "scope", "sender", "item", "n", "rank")
 
 

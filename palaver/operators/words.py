@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of, words_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.blocks import count_in_blocks, drop_outranked, in_blocks, mark_whole_chats
+from palaver.operators.blocks import (
+    count_in_blocks,
+    drop_outranked,
+    in_blocks,
+    in_marked_blocks,
+    roll_up,
+)
 from palaver.operators.counting import TOKEN_STATS, count_items, rank_items, ranking_length
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import look_up, top_k
@@ -50,12 +56,12 @@ def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS)
     limits = {"pair": options.limit("word")}
     of_message = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     pairs = (
-        mark_whole_chats(in_blocks(messages, "text"))
+        in_marked_blocks(messages, "text")
         .withColumn("words", words_of("text", options))
         .selectExpr("*", f"explode({of_message}) AS item", "1L AS n")
     )
     counts = (
-        count_in_blocks(pairs, ["item"])
+        roll_up(count_in_blocks(pairs, ["item"]), ["item"])
         .withColumn("stat", F.lit("pair"))
         .transform(drop_outranked, ranking_length(limits), max(limits["pair"]))
         .groupBy(*SCOPE_KEYS, "stat", "item")

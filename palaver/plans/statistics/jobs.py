@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palaver.operators import formats, spans, statistics
+from palaver.operators.assembly import assemble_messages
 from palaver.plans import inputs
 from palaver.sources.mapping import ColumnMapping, messages_from_table
 from palaver.sources.tables import read_table
@@ -12,13 +13,14 @@ from palaver.sources.tables import read_table
 
 def chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven statistics of every exported chat, from raw lines to one table."""
-    return statistics.chat_stats(inputs.messages(spark, data_dir), inputs.lexicon(spark, data_dir))
+    lines, lexicon = inputs.lines(spark, data_dir), inputs.lexicon(spark, data_dir)
+    return statistics.chat_stats(assemble_messages(lines), lexicon, lines=lines)
 
 
 def regional_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics with each export read in its own format, so none is lost or misdated."""
-    messages = formats.parse_regional_exports(inputs.lines(spark, data_dir))
-    return statistics.chat_stats(messages, inputs.lexicon(spark, data_dir))
+    lines, lexicon = inputs.lines(spark, data_dir), inputs.lexicon(spark, data_dir)
+    return statistics.chat_stats(formats.parse_regional_exports(lines), lexicon, lines=lines)
 
 
 def app_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +60,20 @@ def top_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most repeated whole messages, media aside."""
-    return statistics.top_items(inputs.messages(spark, data_dir), "text")
+    lines = inputs.lines(spark, data_dir)
+    return statistics.top_items(assemble_messages(lines), "text", lines=lines)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used words."""
-    return statistics.top_items(inputs.messages(spark, data_dir), "word")
+    lines = inputs.lines(spark, data_dir)
+    return statistics.top_items(assemble_messages(lines), "word", lines=lines)
 
 
 def top_long_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used long words."""
-    return statistics.top_items(inputs.messages(spark, data_dir), "long_word")
+    lines = inputs.lines(spark, data_dir)
+    return statistics.top_items(assemble_messages(lines), "long_word", lines=lines)
 
 
 def top_flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from palaver.operators.assembly import assemble_messages
-from palaver.operators.blocks import in_blocks
-from palaver.operators.counting import count_items
+from palaver.operators.blocks import in_marked_blocks
+from palaver.operators.counting import count_contenders
 from palaver.operators.feed import post_order
 from palaver.operators.statistics import chat_stats, top_items
 from palaver.options import Limit
@@ -40,10 +40,30 @@ def test_the_statistics_stay_in_the_jvm_and_place_the_blocks_once(spark, small_d
 @pytest.mark.parametrize("job", [jobs.chat_stats, jobs.top_words])
 def test_the_lines_are_scanned_twice_and_only_continuations_are_collected(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
-    assert len(re.findall(r"FileScan parquet \[chat_id\S+line_no", plan)) == 2
+    # A third scan reads only the chat and line numbers.
+    scans = re.findall(r"FileScan parquet \[chat_id#\w+,line_no#\w+(,line)?", plan)
+    assert sorted(scans) == ["", ",line", ",line"]
     assert set(re.findall(r"collect_\w+\((\w+\(\w+)", plan)) == {"struct(line_no"}
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+@pytest.mark.parametrize("job", [jobs.chat_stats, jobs.top_words])
+def test_texts_are_sorted_and_split_once(spark, small_dir, settings, job, broadcasts):
+    if not broadcasts:
+        settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(job(spark, small_dir))
+    assert len(re.findall(r"Sort \[.*is_tail", plan)) == 1
+    assert len(re.findall(r"Generate posexplode\(.*split\(text", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.chat_stats, jobs.top_words])
+def test_tokens_are_counted_before_they_are_repeated_for_the_whole_chat(spark, small_dir, job):
+    plan = final_plan(job(spark, small_dir))
+    # A plan is printed from its last step to its first.
+    after_splitting = plan[: re.search(r"Generate posexplode\(.*split\(text", plan).start()]
+    assert after_splitting.rindex("HashAggregate") > after_splitting.rindex("Generate explode")
+
+
 @pytest.mark.parametrize("job", [jobs.media_count, daily_activity])
 def test_counting_media_joins_no_continuation_lines(spark, small_dir, job):
     assert "collect_list" not in final_plan(job(spark, small_dir))
@@ -109,7 +129,7 @@ def test_a_word_that_leads_no_block_can_still_lead_its_chat(spark):
     rows = [(1, block * 10**6, "A", f"own{block} own{block} shared") for block in range(3)]
     rows.append((2, 1, "A", "top top rare"))
     texts = frame(spark, "chat_id bigint, seq bigint, sender string, text string", rows)
-    counts = count_items(in_blocks(texts, "text"), ["word"], limits={"word": Limit(1, 1)})
+    counts = count_contenders(in_marked_blocks(texts, "text"), ["word"], {"word": Limit(1, 1)})
     counts = counts.where(F.col("sender").isNull())
     assert rows_of(counts, "chat_id", "item", "n")[3:] == [(1, "shared", 3), (2, "top", 2)]
 
