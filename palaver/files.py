@@ -7,11 +7,14 @@ HDFS, S3 and GCS. A ``file`` column holds a path relative to the given folder.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.session import shuffle_partitions
-from palaver.workspace import qualified, ship_package
+from palaver.workspace import materialize_and_measure, qualified, ship_package
 
 URI_PREFIX = r"^([^:/]+):(?://([^/]*))?"
 # The longest file name, in bytes, that common file systems accept.
 MAX_NAME_BYTES = 255
+# How many entries of its folders a listing task follows up itself, and how many it sends at a time.
+TASK_ENTRIES = 4096
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -59,27 +64,55 @@ def in_folder(
     return rows.mapInArrow(lambda batches: work(batches, *open_location(uri)), schema)
 
 
-def list_files(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, name: str = "", task_entries: int = TASK_ENTRIES
+) -> DataFrame:
     """Every finished ``file`` under a folder, whatever its name, or just the file ``name`` in it.
 
-    Each has its ``size`` and when it was ``modified``, in nanoseconds since 1970. One task lists
-    the top level, and its subfolders are shared out among tasks.
+    Each has its ``size`` and when it was ``modified``, in nanoseconds since 1970. The listing is
+    made now, by ``listing_passes``, and stored.
+    """
+    entries = reduce(DataFrame.union, listing_passes(spark, folder, name, task_entries))
+    is_finished = F.col("is_file") & ~F.col("file").rlike(rf"(^|/)\.[0-9a-f]+\Q{_UNFINISHED}\E\z")
+    return entries.where(is_finished).drop("is_file")
+
+
+def listing_passes(
+    spark: SparkSession, folder: str, name: str = "", task_entries: int = TASK_ENTRIES
+) -> Iterator[DataFrame]:
+    """List a tree from the top down. Each pass gives files, and the entries that it leaves open.
+
+    A task goes level by level, and follows up no more than ``task_entries`` of the entries that it
+    finds. The others are shared out among all tasks of the next pass. So a small tree takes one
+    job, and no task lists a large subtree, however lopsided the tree is.
     """
 
-    def top_level(_: Batches, filesystem: FileSystem, root: str) -> Batches:
-        wanted = [f"{root}/{name}"] if name else FileSelector(root, allow_not_found=True)
-        yield _describe(filesystem.get_file_info(wanted), root)
+    def visit(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
+        given = (entry for batch in batches for entry in _look_up(batch, filesystem, root))
+        found = _descend(given, filesystem, task_entries)
+        while entries := list(islice(found, TASK_ENTRIES)):
+            yield _describe(entries, root)
+
+    pending = spark.range(0, 1, 1, 1).select(F.lit(name).alias("file"))
+    while True:
+        entries, measured = materialize_and_measure(
+            in_folder(pending, folder, visit, _ENTRIES), n_open=F.expr("count_if(NOT is_file)")
+        )
+        yield entries
+        if not measured["n_open"]:
+            return
+        pending = by_file(entries.where("NOT is_file").select("file"))
+
 
-    def below(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
+def existing_files(files: DataFrame, folder: str) -> DataFrame:
+    """Each given ``file`` that is there, with the columns of ``list_files``. Nothing is listed."""
+
+    def check(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
         for batch in batches:
-            yield batch
-            for subfolder in batch.filter(pc.invert(batch["is_file"]))["file"].to_pylist():
-                everything = FileSelector(f"{root}/{subfolder}", recursive=True)
-                yield _describe(filesystem.get_file_info(everything), root)
+            yield _describe(_look_up(batch, filesystem, root), root)
 
-    entries = in_folder(spark.range(0, 1, 1, 1), folder, top_level, _ENTRIES)
-    is_finished = F.col("is_file") & ~F.col("file").rlike(rf"(^|/)\.[0-9a-f]+\Q{_UNFINISHED}\E\z")
-    return in_folder(by_file(entries), folder, below, _ENTRIES).where(is_finished).drop("is_file")
+    found = in_folder(by_file(files.select("file")), folder, check, _ENTRIES)
+    return found.where("is_file").drop("is_file")
 
 
 def read_files(files: DataFrame, folder: str, max_bytes: int | None = None) -> DataFrame:
@@ -147,9 +180,41 @@ def fitted_name(name: str, max_bytes: int = MAX_NAME_BYTES) -> str:
     return f"if(octet_length({name}) > {max_bytes}, {hashed}, {name})"
 
 
+def _look_up(batch: pa.RecordBatch, filesystem: FileSystem, root: str) -> list[FileInfo]:
+    paths = [f"{root}/{file}" if file else root for file in batch["file"].to_pylist()]
+    return filesystem.get_file_info(paths)
+
+
+def _descend(tops: Iterable[FileInfo], filesystem: FileSystem, limit: int) -> Iterator[FileInfo]:
+    """The files at and under some entries. Whatever is found after ``limit`` entries stays open."""
+    for top in tops:
+        waiting = deque([top])
+        while waiting:
+            entry = waiting.popleft()
+            if entry.type == FileType.Unknown:
+                entry = filesystem.get_file_info(entry.path)
+            # Broken links, pipes and the like are neither files nor folders.
+            if entry.is_file:
+                yield entry
+            elif entry.type == FileType.Directory:
+                inside = _entries_of(entry.path, filesystem)
+                followed = list(islice(inside, limit))
+                limit -= len(followed)
+                waiting += followed
+                yield from inside
+
+
+def _entries_of(folder: str, filesystem: FileSystem) -> Iterator[FileInfo]:
+    """What lies directly in a folder. From a disk only names stream by, to be looked up later."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (FileInfo(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(FileSelector(folder))
+
+
 def _describe(entries: Sequence[FileInfo], root: str) -> pa.RecordBatch:
-    # Broken links, pipes and the like are neither files nor folders.
-    entries = [entry for entry in entries if entry.type in (FileType.File, FileType.Directory)]
+    entries = [entry for entry in entries if entry.type != FileType.NotFound]
     columns = {
         "file": pa.array([entry.path[len(root) :].lstrip("/") for entry in entries], pa.string()),
         "size": pa.array([entry.size for entry in entries], pa.int64()),

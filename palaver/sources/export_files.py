@@ -1,6 +1,6 @@
 """Read export files as numbered lines.
 
-A folder is listed once, into a manifest, and tasks read the files that it names, whatever they are
+Tasks list a folder once, into a manifest, and read the files that it names, whatever they are
 called. LF, CR and CRLF end a line, and a byte order mark at the start of a file is dropped. Large
 files are read in splits, and no line is shuffled to be numbered.
 """
@@ -69,8 +69,9 @@ def read_export_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_B
 def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``file, line_no, line`` for the files of a stored manifest, numbered from 1.
 
-    Of a file with several splits, all but the last are read twice: first to count their lines. A
-    file compressed with gzip, zstandard or bzip2 cannot be split, and streams through one task.
+    A file that fits one split is read at once. Of a larger one, all splits but the last are read
+    twice: first to count their lines. A file compressed with gzip, zstandard or bzip2 cannot be
+    split, and streams through one task.
     """
 
     def count(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
@@ -90,13 +91,18 @@ def read_lines(manifest: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
                 yield pa.record_batch({"file": [split["file"]], "first": [first], "piece": [piece]})
                 first += piece.count(b"\n")
 
-    splits = manifest.where("size > 0").selectExpr(
-        "file", "size", f"explode(sequence(0L, size - 1, {split_bytes:d})) AS start"
-    )
-    splits = by_file(splits.withColumn("end", F.col("start") + split_bytes), "start")
-    counted = "file string, size bigint, start bigint, end bigint, n_lines bigint"
-    first = "sum(n_lines) OVER (PARTITION BY file ORDER BY start) - n_lines + 1 AS first"
-    placed = by_file(in_folder(splits, folder, count, counted).selectExpr("*", first), "start")
+    small = manifest.where(f"size BETWEEN 1 AND {split_bytes:d}")
+    large = manifest.where(f"size > {split_bytes:d}")
+    placed = small.selectExpr("file", "size", "0L AS start", "size AS end", "1L AS first")
+    if not large.isEmpty():
+        start = f"explode(sequence(0L, size - 1, {split_bytes:d})) AS start"
+        splits = large.selectExpr("file", "size", start)
+        splits = by_file(splits.withColumn("end", F.col("start") + split_bytes), "start")
+        schema = "file string, size bigint, start bigint, end bigint, n_lines bigint"
+        first = "sum(n_lines) OVER (PARTITION BY file ORDER BY start) - n_lines + 1 AS first"
+        counted = in_folder(splits, folder, count, schema).selectExpr("* EXCEPT (n_lines)", first)
+        placed = placed.union(counted)
+    placed = by_file(placed, "start")
     lines = "split(make_valid_utf8(string(left(piece, length(piece) - 1))), '\\n')"
     return (
         in_folder(placed, folder, read, "file string, first bigint, piece binary")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import os
 import random
 import re
 
@@ -11,7 +12,13 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from palaver.files import read_text_files, write_text_files
+from palaver.files import (
+    existing_files,
+    list_files,
+    listing_passes,
+    read_text_files,
+    write_text_files,
+)
 from palaver.operators.assembly import MESSAGE_COLUMNS, assemble_messages
 from palaver.sinks.exports import write_exports
 from palaver.sources.export_files import read_export_lines
@@ -142,3 +149,37 @@ def test_messages_survive_being_exported_and_parsed_again(spark, tmp_path):
     assert files_in(tmp_path) == {"1.txt": "\n".join(lines) + "\n"}
     again = assemble_messages(read_export_lines(spark, str(tmp_path)), key="file")
     assert rows_of(again, *MESSAGE_COLUMNS) == rows_of(original, *MESSAGE_COLUMNS)
+
+
+def test_a_subfolder_with_nearly_all_files_is_listed_by_many_tasks(spark, tmp_path):
+    names = [f"most/{n % 40}/{n}.txt" for n in range(400)] + [f"most/{n}.txt" for n in range(200)]
+    names += ["top.txt", "few/a/b/deep.txt"]
+    write_files(tmp_path, {name: name for name in names})
+    per_task = []
+    for entries in listing_passes(spark, str(tmp_path), task_entries=20):
+        per_task += rows_of(entries.where("is_file").groupBy(F.input_file_name()).count(), "count")
+    assert sum(n for (n,) in per_task) == len(names) > 4 * max(per_task)[0]
+    for task_entries in (20, 10_000):
+        found = list_files(spark, str(tmp_path), task_entries=task_entries)
+        assert rows_of(found, "file", "size") == sorted((name, len(name)) for name in names)
+
+
+def test_a_listing_passes_over_what_is_no_file(spark, tmp_path):
+    write_files(tmp_path, {"a/b.txt": "b"})
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "broken").symlink_to(tmp_path / "nowhere")
+    os.mkfifo(tmp_path / "pipe")
+    assert rows_of(list_files(spark, str(tmp_path), task_entries=0), "file") == [("a/b.txt",)]
+    assert list_files(spark, str(tmp_path / "nowhere")).isEmpty()
+    asked = frame(spark, "file string", list(zip(["a/b.txt", "a", "a/c.txt", "pipe", "x/y"])))
+    assert rows_of(existing_files(asked, str(tmp_path)), "file", "size") == [("a/b.txt", 1)]
+
+
+def test_only_files_of_several_splits_have_their_lines_counted_first(spark, tmp_path):
+    write_files(tmp_path, {"small.txt": "a\nb", "large.txt": "line\n" * 10})
+    expected = [("large.txt", n + 1, "line") for n in range(10)]
+    expected += [("small.txt", 1, "a"), ("small.txt", 2, "b")]
+    for split_bytes in (49, 50):
+        lines = read_export_lines(spark, str(tmp_path), split_bytes)
+        assert ("Window" in lines._jdf.queryExecution().toString()) == (split_bytes < 50)
+        assert rows_of(lines) == expected
