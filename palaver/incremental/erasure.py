@@ -1,4 +1,8 @@
-"""Store a feed with its edits and ratings, and erase senders from all three for good."""
+"""Store a feed with its edits and ratings, and erase senders from all three for good.
+
+The feed is delivered at least once, so erased rows may come again. The store therefore keeps the
+bare ids of erased senders and messages, and bars them from every later load.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +12,45 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaver.graph.forest import union_all
 from palaver.sinks.tables import Table, TableSet
 from palaver.sources.tables import SCHEMAS
-from palaver.workspace import materialize
+from palaver.workspace import materialize, scratch_scope
 
 # The column that tells each table's rows apart.
 RECORD_IDS = {"app_messages": "message_id", "message_edits": "edit_id", "mood_labels": "message_id"}
 
+TABLES = {
+    **{name: Table(SCHEMAS[name], order=("message_id",)) for name in RECORD_IDS},
+    "erased_senders": Table("sender_id bigint", order=("sender_id",)),
+    "erased_messages": Table("message_id bigint", order=("message_id",)),
+}
+
 
 class FeedStore:
     """The tables ``app_messages``, ``message_edits`` and ``mood_labels``, each row once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        tables = {name: Table(SCHEMAS[name], order=("message_id",)) for name in RECORD_IDS}
-        self.tables = TableSet(spark, folder, tables)
+        self.tables = TableSet(spark, folder, TABLES)
 
-    def load(self, **tables: DataFrame) -> None:
-        """Add the rows that are new, to the tables that the keywords name."""
+    def load(self, **tables: DataFrame) -> list[str]:
+        """Add the rows that are new and not erased, to the tables that the keywords name.
+
+        A late message of an erased sender also takes along the edits, ratings and quotes of it that
+        came ahead. What is returned then is as for ``erase``; otherwise it is empty.
+        """
+        leftovers = []
+        if "app_messages" in tables and self.tables.versions("erased_senders"):
+            if self._purge(self.tables.read("erased_senders"), tables["app_messages"]):
+                leftovers = self.tables.remove_own_unused()
         with self.tables.batch(uuid.uuid4()) as batch:
             for name, rows in tables.items():
                 stored = self.tables.read(name, rows.select("message_id"))
-                batch.write(name, rows.distinct().join(stored, RECORD_IDS[name], "left_anti"))
+                new = rows.distinct().join(stored, RECORD_IDS[name], "left_anti")
+                if self.tables.versions("erased_messages"):
+                    new = _without(new, self.tables.read("erased_messages"))
+                batch.write(name, new)
+        return leftovers
 
     def unlisted_senders(self, users: DataFrame) -> DataFrame:
         """The ``sender_id`` of those who have stored messages but are no ``user_id`` any more."""
@@ -39,7 +61,7 @@ class FeedStore:
         """Erase all messages of some senders, with their edits and ratings, and all quotes of them.
 
         The three tables are rewritten and switched over in one step. The files that held them
-        before are removed if this object wrote them.
+        before are removed if this object wrote them. Nothing of these senders is loaded ever again.
 
         Args:
             senders: sender ids, or a table of ``sender_id``.
@@ -50,20 +72,37 @@ class FeedStore:
         """
         if not isinstance(senders, DataFrame):
             senders = self.tables.spark.createDataFrame(zip(senders), "sender_id bigint")
-        messages = self.tables.read("app_messages")
-        theirs = messages.join(senders.select("sender_id"), "sender_id", "left_semi")
-        if not theirs.isEmpty():
-            with self.tables.batch(uuid.uuid4()) as batch:
-                erased = materialize(theirs.select("message_id"))
-                for name in RECORD_IDS:
-                    rest = self.tables.read(name).join(erased, "message_id", "left_anti")
-                    batch.replace(name, _unquote(rest, erased) if name == "app_messages" else rest)
+        self._purge(senders.select("sender_id").dropna(), self.tables.read("app_messages"))
         return self.tables.remove_own_unused()
 
-
-def _unquote(messages: DataFrame, erased: DataFrame) -> DataFrame:
+    def _purge(self, senders: DataFrame, messages: DataFrame) -> bool:
+        """Bar some senders and their share of some messages. Tell whether stored rows had to go."""
+        read = self.tables.read
+        theirs = messages.join(senders, "sender_id", "left_semi").select("message_id")
+        with scratch_scope():
+            new_senders = materialize(senders.subtract(read("erased_senders")))
+            erased = materialize(theirs.subtract(read("erased_messages")))
+            if new_senders.isEmpty() and erased.isEmpty():
+                return False
+            quoted = read("app_messages").selectExpr("reply_to AS message_id")
+            mentions = union_all([quoted, *(read(it).select("message_id") for it in RECORD_IDS)])
+            is_stored = not mentions.join(erased, "message_id", "left_semi").isEmpty()
+            with self.tables.batch(uuid.uuid4()) as batch:
+                batch.write("erased_senders", new_senders)
+                batch.write("erased_messages", erased)
+                if is_stored:
+                    for name in RECORD_IDS:
+                        batch.replace(name, _without(read(name), erased))
+        return is_stored
+
+
+def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """The rows of other messages than the erased ones, with quotes of those cleared."""
+    rest = rows.join(erased, "message_id", "left_anti")
+    if "reply_to" not in rows.columns:
+        return rest
     # Most messages quote nothing, and would all meet under one null key in the join.
     gone = erased.selectExpr("message_id AS reply_to", "true AS is_gone")
-    replies = messages.where("reply_to IS NOT NULL").join(gone, "reply_to", "left")
+    replies = rest.where("reply_to IS NOT NULL").join(gone, "reply_to", "left")
     cleared = replies.withColumn("reply_to", F.expr("if(is_gone, NULL, reply_to)")).drop("is_gone")
-    return messages.where("reply_to IS NULL").unionByName(cleared)
+    return rest.where("reply_to IS NULL").unionByName(cleared)

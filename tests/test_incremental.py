@@ -182,6 +182,10 @@ def test_daily_counts_take_late_messages_and_ignore_copies(spark, tmp_path):
     ]
 
 
+def rows_in_files(folder):
+    return [row for file in folder.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+
+
 def test_erased_senders_leave_no_trace_in_any_file(spark, tmp_path):
     feed = [post(1, 7, body="secret"), post(2, 8, reply_to=1), post(3, None, reply_to=99)]
     edits = [(1, 1, at(1), "edit", "secret"), (2, 99, at(1), "edit", "unknown")]
@@ -191,10 +195,35 @@ def test_erased_senders_leave_no_trace_in_any_file(spark, tmp_path):
     assert store.erase([7]) == store.erase([7]) == []
     quotes = rows_of(store.tables.read("app_messages"), "message_id", "reply_to")
     assert quotes == [(2, None), (3, 99)]
-    stored = (pq.read_table(file)["message_id"] for file in tmp_path.rglob("*.parquet"))
-    assert sorted(message_id for ids in stored for message_id in ids.to_pylist()) == [2, 3, 99]
+    stored = rows_in_files(tmp_path)
+    bare_ids = [tuple(row.items())[0] for row in stored if len(row) == 3]
+    assert sorted(bare_ids) == [("message_id", 1), ("sender_id", 7)]
+    assert sorted(row["message_id"] for row in stored if len(row) > 3) == [2, 3, 99]
 
     # A later run may not remove what an earlier one wrote, and names those folders instead.
     later = FeedStore(spark, str(tmp_path))
     assert len(later.erase([8])) == 3
     assert rows_of(later.tables.read("app_messages"), "message_id") == [(3,)]
+
+
+def test_erased_senders_stay_erased_when_the_feed_comes_again(spark, tmp_path):
+    def load(store, **rows):
+        return store.load(**{name: table(spark, name, own) for name, own in rows.items()})
+
+    # The quote, the edit and the rating of message 4 come ahead of it.
+    feed = [post(1, 7, body="secret"), post(2, 8, reply_to=1), post(3, 8, reply_to=4)]
+    edits = [(n, n, at(1), "edit", "kept" if n == 2 else "secret") for n in (1, 2, 4)]
+    labels = [(n, "kept" if n == 3 else "secret", True) for n in (1, 3, 4)]
+    store = FeedStore(spark, str(tmp_path))
+    load(store, app_messages=feed, message_edits=edits, mood_labels=labels)
+    assert store.erase([7, 9]) == []
+    feed += [post(4, 9, body="secret"), post(5, 8, reply_to=1)]
+    assert load(store, app_messages=feed) == []
+
+    later = FeedStore(spark, str(tmp_path))
+    assert load(later, app_messages=feed, message_edits=edits, mood_labels=labels) == []
+    quotes = rows_of(later.tables.read("app_messages"), "message_id", "reply_to")
+    assert quotes == [(2, None), (3, None), (5, None)]
+    assert rows_of(later.tables.read("message_edits"), "new_body") == [("kept",)]
+    assert rows_of(later.tables.read("mood_labels"), "mood") == [("kept",)]
+    assert "secret" not in str(rows_in_files(tmp_path))
