@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.files import list_files
+from palaver.files import existing_files
 from palaver.incremental.ingest import EXPORT, ExportArchive
 from palaver.operators.assembly import MESSAGE_COLUMNS, ExportFormat
 from palaver.operators.formats import DETECTED_FORMAT
@@ -50,7 +50,8 @@ def process_folder(
     exports = materialize(archive.load(folder, export_format))
     refuse_to_overwrite(exports, folder, folder)
 
-    reports = list_files(spark, folder).selectExpr("file AS report", "modified AS written")
+    wanted = exports.select(report_file("file").alias("file"))
+    reports = existing_files(wanted, folder).selectExpr("file AS report", "modified AS written")
     is_current = (report_file("file") == F.col("report")) & F.expr("written >= modified")
     reported = exports.join(known, EXPORT, "left_semi").join(reports, is_current, "left_semi")
     due = materialize(exports.join(reported.select("file"), "file", "left_anti"))

@@ -18,7 +18,12 @@ def export_replies(messages: DataFrame) -> DataFrame:
 
     Order is by line, so where a clock stepped back the delay is negative and the reply is left out.
     """
-    timed = timed_messages(messages).select("chat_id", "seq", "sender", "sent_at")
+    return replies_among(timed_messages(messages))
+
+
+def replies_among(messages: DataFrame) -> DataFrame:
+    """As ``export_replies``, for messages of people that all have their ``sent_at``."""
+    timed = messages.select("chat_id", "seq", "sender", "sent_at")
     minutes = seconds_between(F.col("prev.sent_at"), F.col("sent_at")) / 60
     return (
         Ordering.by_line("chat_id")

@@ -1,4 +1,4 @@
-"""Write a short report on the mood and the gist of each export file."""
+"""Write a short report on the mood and the gist of each export file, or each chat of an app."""
 
 from __future__ import annotations
 
@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from palaver.files import write_text_files
 from palaver.learning.topics import DEFAULT_TOPIC_OPTIONS, TopicModel, TopicOptions, chat_days
-from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat
+from palaver.operators.assembly import (
+    DEFAULT_FORMAT,
+    ExportFormat,
+    timed_messages,
+    written_by_people,
+)
+from palaver.operators.formats import parse_regional_exports
 from palaver.operators.groups import look_up, summarize, top_k
-from palaver.operators.replies import export_replies
+from palaver.operators.replies import replies_among
 from palaver.operators.report import MOOD_BANNER, MOOD_SUFFIX, SENDER_BANNER
 from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, in_both_scopes, with_scope
 from palaver.operators.sentiment import scored_tokens
-from palaver.sinks.reports import messages_to_report, report_file
+from palaver.sinks.reports import chat_report_file, lines_to_report, report_file
+from palaver.sources.mapping import ColumnMapping, messages_from_table
 from palaver.workspace import materialize
 
 _FIGURES = "Smiley score: %d\nWord score: %d\nReplies: %d\n"
@@ -39,12 +46,35 @@ def write_mood_reports(
     Returns:
         The rows of ``mood_and_gist``, with ``file`` in place of ``chat_id``.
     """
-    messages = messages_to_report(spark, input_path, output_folder, export_format, MOOD_SUFFIX)
-    lists = (word_scores, smiley_scores, stop_words)
-    moods = materialize(mood_and_gist(materialize(messages), *lists, topic_options))
-    pieces = moods.withColumns({"file": report_file("chat_id", MOOD_SUFFIX), "text": _printed()})
-    write_text_files(pieces, output_folder, ["sender"])
-    return moods.withColumnRenamed("chat_id", "file")
+    lines = lines_to_report(spark, input_path, output_folder, MOOD_SUFFIX)
+    messages = materialize(parse_regional_exports(lines, export_format))
+    moods = mood_and_gist(messages, word_scores, smiley_scores, stop_words, topic_options)
+    written = _write(moods, report_file("chat_id", MOOD_SUFFIX), output_folder)
+    return written.withColumnRenamed("chat_id", "file")
+
+
+def write_app_mood_reports(
+    table: DataFrame,
+    mapping: ColumnMapping,
+    output_folder: str,
+    word_scores: DataFrame,
+    smiley_scores: DataFrame,
+    stop_words: DataFrame,
+    users: DataFrame | None = None,
+    topic_options: TopicOptions = DEFAULT_TOPIC_OPTIONS,
+) -> DataFrame:
+    """The same for any app's table of messages, which is read as by ``messages_from_table``.
+
+    A chat's report is ``<chat_id>_mood.txt`` in the output folder, and replaces an earlier one.
+    Delays go by the table's own times, fractions of a second included. A message without a time
+    counts for the scores, but for no delay and no topic.
+
+    Returns:
+        The rows of ``mood_and_gist``.
+    """
+    messages = materialize(messages_from_table(table, mapping, users, keep_times=True))
+    moods = mood_and_gist(messages, word_scores, smiley_scores, stop_words, topic_options)
+    return _write(moods, chat_report_file(MOOD_SUFFIX), output_folder)
 
 
 def mood_and_gist(
@@ -58,10 +88,16 @@ def mood_and_gist(
 
     The row of a whole chat also has its ``n_terms``, and the ``topic`` with its largest ``share``
     and that topic's ``gist``, by one model of all chats. These are null if it has no term.
+
+    Replies are timed by ``sent_at`` where the messages have that column, else by their headers.
     """
+    if "sent_at" in messages.columns:
+        timed = written_by_people(messages).where("sent_at IS NOT NULL")
+    else:
+        timed = timed_messages(messages)
     tokens = scored_tokens(messages.select(*SCOPE_KEYS, "text"), word_scores, smiley_scores)
     sums = F.expr("nvl(sum(polarity), 0) AS smiley_score"), F.expr("nvl(sum(score), 0) word_score")
-    delays = summarize(in_both_scopes(export_replies(messages)), SCOPE_KEYS, "minutes")
+    delays = summarize(in_both_scopes(replies_among(timed)), SCOPE_KEYS, "minutes")
     documents = chat_days(messages, stop_words)
     mixes = TopicModel.fit(documents, topic_options).chat_topics(documents)
     main = top_k(mixes, ["chat_id"], [F.desc("share"), "topic"], 1)
@@ -76,6 +112,12 @@ def mood_and_gist(
     return with_scope(moods.selectExpr(*SCOPE_KEYS, *figures, "n_terms", "topic", share, "gist"))
 
 
+def _write(moods: DataFrame, file: Column, folder: str) -> DataFrame:
+    stored = materialize(moods)
+    write_text_files(stored.withColumns({"file": file, "text": _printed()}), folder, ["sender"])
+    return stored
+
+
 def _printed() -> Column:
     sender, delay, gist = F.col("sender"), F.col("median_minutes"), F.col("gist")
     topic = F.format_string(_GIST, gist, "topic", 100 * F.col("share"), "n_terms")

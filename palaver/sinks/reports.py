@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.files import MAX_NAME_BYTES, fitted_name, list_files, read_text_files, write_text_files
+from palaver.files import (
+    MAX_NAME_BYTES,
+    existing_files,
+    fitted_name,
+    list_files,
+    read_text_files,
+    write_text_files,
+)
 from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat
 from palaver.operators.formats import parse_regional_exports
 from palaver.operators.report import REPORT_ORDER, REPORT_SUFFIX, render_report, with_report_text
@@ -45,39 +52,48 @@ def write_export_reports(
     Returns:
         One row per report: ``file``, ``report_file`` and the columns of ``report_sizes``.
     """
-    messages = messages_to_report(spark, input_path, output_folder, export_format)
-    stats = materialize(chat_stats(messages, lexicon, options))
+    lines = lines_to_report(spark, input_path, output_folder)
+    messages = parse_regional_exports(lines, export_format)
+    stats = materialize(chat_stats(messages, lexicon, options, lines=lines))
     write_reports_of_files(stats, output_folder, group_flags)
     sizes = report_sizes(stats).withColumn("report_file", report_file("chat_id"))
     return sizes.withColumnRenamed("chat_id", "file")
 
 
-def messages_to_report(
-    spark: SparkSession,
-    input_path: str,
-    output_folder: str,
-    export_format: ExportFormat,
-    suffix: str = REPORT_SUFFIX,
+def lines_to_report(
+    spark: SparkSession, input_path: str, output_folder: str, suffix: str = REPORT_SUFFIX
 ) -> DataFrame:
-    """The messages of exports whose reports can safely be written, with files as ``chat_id``."""
+    """The lines of exports whose reports can safely be written, with files as ``chat_id``."""
     folder, exports = list_exports(spark, input_path)
     refuse_to_overwrite(exports, folder, output_folder, suffix)
     # Parsing reads the lines more than once, so the many small files become a table first.
-    lines = materialize(read_lines(exports, folder).withColumnRenamed("file", "chat_id"))
-    return parse_regional_exports(lines, export_format)
+    return materialize(read_lines(exports, folder).withColumnRenamed("file", "chat_id"))
+
+
+def write_reports(
+    stats: DataFrame, group_flags: DataFrame | bool, file: Column, folder: str
+) -> int:
+    """Write each chat's report of stored statistics as its ``file``; return how many."""
+    rows = with_report_text(render_report(stats, group_flags))
+    return write_text_files(rows.withColumn("file", file), folder, REPORT_ORDER)
 
 
 def write_reports_of_files(stats: DataFrame, folder: str, group_flags: DataFrame | bool) -> int:
     """Write the reports of stored statistics whose ``chat_id`` is a file; return how many."""
     if isinstance(group_flags, DataFrame):
         group_flags = group_flags.selectExpr("file AS chat_id", "is_group")
-    return _write(stats, group_flags, report_file("chat_id"), folder)
+    return write_reports(stats, group_flags, report_file("chat_id"), folder)
 
 
 def report_file(file: str, suffix: str = REPORT_SUFFIX) -> Column:
     """The report's path for a column of export paths. A name is shortened only if it has to be."""
     name = fitted_name(f"substring_index({file}, '/', -1)", MAX_NAME_BYTES - len(suffix))
-    return F.concat(F.regexp_replace(file, r"[^/]*\z", ""), F.expr(name), F.lit(suffix))
+    return F.concat(F.regexp_replace(F.expr(file), r"[^/]*\z", ""), F.expr(name), F.lit(suffix))
+
+
+def chat_report_file(suffix: str = REPORT_SUFFIX) -> Column:
+    """The report's name for a ``chat_id``, which is URL-encoded so that any text will do."""
+    return report_file("url_encode(string(chat_id))", suffix)
 
 
 def refuse_to_overwrite(
@@ -101,7 +117,8 @@ def write_chat_reports(
     """Write ``<chat_id>/report.txt`` for each chat that has none yet; return how many were written.
 
     A report appears only once it is whole, so the folder itself records the progress: after a stop,
-    planned or not, call again to finish.
+    planned or not, call again to finish. Tasks look for their own chats' reports, and the folder is
+    never listed.
 
     Args:
         stats: all eleven statistics, best from a stored table, as every wave reads them.
@@ -110,11 +127,12 @@ def write_chat_reports(
         waves: into how many jobs to divide the chats.
         stop_after: stop after this many waves, to fit a large run into a window of time.
     """
-    finished = materialize(list_files(stats.sparkSession, folder))
     file = F.concat(F.url_encode(F.col("chat_id").cast("string")), F.lit(f"/{CHAT_REPORT_NAME}"))
+    chats = stats.where("stat = 'media' AND scope = 'combined'")
+    finished = materialize(existing_files(chats.select(file.alias("file")), folder).select("file"))
     pending = stats.join(finished, file == F.col("file"), "left_anti")
     return sum(
-        _write(wave, group_flags, file, folder)
+        write_reports(wave, group_flags, file, folder)
         for wave in slices(pending, F.hash("chat_id"), waves)[:stop_after]
     )
 
@@ -134,8 +152,3 @@ def report_sizes(stats: DataFrame) -> DataFrame:
         F.expr("count_if(stat = 'media') AS n_blocks"),
         F.expr("count(*) AS n_entries"),
     )
-
-
-def _write(stats: DataFrame, group_flags: DataFrame | bool, file: Column, folder: str) -> int:
-    rows = with_report_text(render_report(stats, group_flags))
-    return write_text_files(rows.withColumn("file", file), folder, REPORT_ORDER)

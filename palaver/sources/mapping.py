@@ -40,9 +40,17 @@ class ColumnMapping:
     media_type: str = "media"
     strip: bool = True
 
+    def renamed(self) -> ColumnMapping:
+        """The same mapping for a result of ``mapped_columns``, where each role names its column."""
+        roles = ("chat_id", "message_id", "sender", "text", "sent_at", "message_type")
+        return replace(self, **{role: role for role in roles})
+
 
 def messages_from_table(
-    table: DataFrame, mapping: ColumnMapping, users: DataFrame | None = None
+    table: DataFrame,
+    mapping: ColumnMapping,
+    users: DataFrame | None = None,
+    keep_times: bool = False,
 ) -> DataFrame:
     """The table's messages, with each chat numbered from 1 by time (unknown last), then id.
 
@@ -52,11 +60,12 @@ def messages_from_table(
         table: the app's messages.
         mapping: which column holds what.
         users: ``user_id`` and ``display_name``, to look up senders that are given by id.
+        keep_times: whether to add ``sent_at``, with the seconds that ``time_raw`` cuts off.
 
     Raises:
         ValueError: a mapped column is missing or has the wrong type.
     """
-    mapped = _select_mapped(table, mapping, users).selectExpr("*", "sent_at IS NULL AS is_undated")
+    mapped = mapped_columns(table, mapping, users).selectExpr("*", "sent_at IS NULL AS is_undated")
     ordering = Ordering.by_range(mapped, ["chat_id"], ["is_undated", "sent_at", "message_id"])
     # Ids need not be unique. Breaking ties by content makes a retried task number its rows alike.
     ordering = replace(ordering, order=[*ordering.order, "sender", "text", "message_type"])
@@ -81,11 +90,11 @@ def messages_from_table(
     return (
         rows.withColumns(fields)
         .withColumn("is_media", F.col("text") == MEDIA_MARKER)
-        .select("message_id", "chat_id", *MESSAGE_COLUMNS)
+        .select("message_id", "chat_id", *MESSAGE_COLUMNS, *(["sent_at"] if keep_times else []))
     )
 
 
-def _select_mapped(table: DataFrame, mapping: ColumnMapping, users: DataFrame | None) -> DataFrame:
+def mapped_columns(table: DataFrame, mapping: ColumnMapping, users: DataFrame | None) -> DataFrame:
     """Check the mapping against the table, and give the mapped columns their standard names."""
     by_number = users is not None and isinstance(users.schema["user_id"].dataType, IntegralType)
     accepted = {

@@ -85,6 +85,13 @@ def test_a_stopped_run_is_finished_without_touching_finished_reports(stats, tmp_
     assert files_in(folder) == files_in(tmp_path / "in one go")
 
 
+def test_resuming_lists_no_folder(stats, tmp_path, monkeypatch):
+    monkeypatch.delattr("palaver.files.listing_passes")
+    write_files(tmp_path, {"2/report.txt": "done", "3/notes.txt": "", "99/report.txt": "other"})
+    assert write_chat_reports(stats, str(tmp_path)) == 9
+    assert files_in(tmp_path)["2/report.txt"] == "done"
+
+
 def test_chat_reports_hold_every_row_in_order(spark, awkward_dir):
     expected = defaultdict(list)
     for row in sql_rows(awkward_dir, definition("render_report")):
