@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.sinks.tables import Batch, Table, TableSet
+from palaver.sinks.tables import Table, TableSet
 from palaver.sources.tables import SCHEMAS
 from palaver.workspace import materialize
 
@@ -44,7 +44,7 @@ class EditedMessages:
             .join(self.tables.read("messages", ids), "message_id", "left_anti")
         )
         with self.tables.batch(batch_id) as batch:
-            _upsert(batch, new, self.tables.read("set_aside", ids))
+            batch.write("messages", with_changes(new, self.tables.read("set_aside", ids)))
 
     def merge(self, changes: DataFrame, batch_id: object) -> None:
         """Apply edits and deletions. Those to unknown messages are set aside until these arrive."""
@@ -56,7 +56,7 @@ class EditedMessages:
             new = batch.write("changes", unseen)
             touched = new.select("message_id")
             targets = materialize(self.tables.read("messages", touched).select(*MESSAGE_COLUMNS))
-            _upsert(batch, targets, new.unionByName(logged))
+            batch.write("messages", with_changes(targets, new.unionByName(logged)))
             batch.write("set_aside", new.join(targets, "message_id", "left_anti"))
 
     def messages(self) -> DataFrame:
@@ -69,18 +69,20 @@ class EditedMessages:
         return self.tables.read("set_aside").join(known, "message_id", "left_anti")
 
 
-def _upsert(batch: Batch, messages: DataFrame, changes: DataFrame) -> None:
-    """Store messages as all their changes leave them. A deleted one stays known, without a body."""
+def with_changes(messages: DataFrame, changes: DataFrame, body: str = "body") -> DataFrame:
+    """Messages as their distinct changes leave them. A deleted one stays known, without a body.
+
+    This adds ``n_edits``, the ``edited_at`` of the winning edit, and ``is_deleted``.
+    """
     outcomes = changes.groupBy("message_id").agg(
         F.expr("count_if(edit_type = 'edit') AS n_edits"),
         F.expr("max((edited_at, edit_id, new_body)) FILTER (WHERE edit_type = 'edit') AS edit"),
         F.expr("bool_or(edit_type = 'delete') AS is_deleted"),
     )
-    current = messages.join(outcomes, "message_id", "left").selectExpr(
-        *MESSAGE_COLUMNS[:-1],
-        "CASE WHEN is_deleted THEN NULL WHEN n_edits > 0 THEN edit.new_body ELSE body END AS body",
+    return messages.join(outcomes, "message_id", "left").selectExpr(
+        *(name for name in messages.columns if name != body),
+        f"if(is_deleted, NULL, if(n_edits > 0, edit.new_body, {body})) AS {body}",
         "nvl(n_edits, 0) AS n_edits",
         "edit.edited_at",
         "is_deleted IS TRUE AS is_deleted",
     )
-    batch.write("messages", current)

@@ -13,14 +13,15 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def definition(name: str) -> str:
+def definition(name: str, **given: str) -> str:
     """One self-contained DuckDB query over the input tables.
 
     A file names the definitions that it builds on in lines like ``-- uses: a, b as c``. They become
     common table expressions; ``b as c`` makes ``b`` stand in for the table or definition ``c``.
-    With ``(b) as c``, all that ``b`` builds on stays hidden inside it.
+    With ``(b) as c``, all that ``b`` builds on stays hidden inside it. A keyword gives a query
+    to use in place of the definition that it names.
     """
-    steps: dict[str, str] = {}
+    steps = dict(given)
     text = _collect(name, steps)
     common = ",\n".join(f"{alias} AS (\n{step})" for alias, step in steps.items())
     return f"WITH {common}\nSELECT * FROM (\n{text})" if steps else text

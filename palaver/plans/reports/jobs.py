@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.files import list_files, read_text_files
+from palaver.incremental.app_reports import refresh_reports
 from palaver.incremental.folders import process_folder
 from palaver.incremental.ingest import ExportArchive
 from palaver.operators import report, statistics
@@ -14,8 +15,9 @@ from palaver.plans.parsing.jobs import messages_from_table
 from palaver.plans.statistics.jobs import chat_stats
 from palaver.sinks import reports
 from palaver.sinks.exports import EXPORT_SUFFIX, write_exports
-from palaver.sinks.moods import write_mood_reports
+from palaver.sinks.moods import write_app_mood_reports, write_mood_reports
 from palaver.sources.export_files import read_export_lines
+from palaver.sources.replay import slices
 from palaver.sources.tables import read_table
 from palaver.sources.uploads import with_upload_columns, with_upload_path
 from palaver.workspace import materialize, result_folder
@@ -47,12 +49,38 @@ def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_files_to_mood_and_gist(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a folder of export files to a report each on mood, reply delays and main topic."""
-    lists = (read_table(spark, data_dir, n) for n in ("word_scores", "smiley_scores", "stop_words"))
     folders = inputs.upload_folder(spark, data_dir), result_folder(spark, "moods")
-    moods = write_mood_reports(spark, *folders, *lists)
+    moods = write_mood_reports(spark, *folders, *_mood_lists(spark, data_dir))
     return with_upload_columns(moods).select("upload_id", "chat_id", *moods.columns[1:])
 
 
+def app_mood_and_gist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report on mood, reply delays and main topic for each chat of other apps."""
+    return write_app_mood_reports(
+        inputs.feed(spark, data_dir),
+        inputs.FEED_MAPPING,
+        result_folder(spark, "moods"),
+        *_mood_lists(spark, data_dir),
+        users=read_table(spark, data_dir, "app_users"),
+    )
+
+
+def refresh_app_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of each chat of other apps, kept current as messages and their changes arrive."""
+    folders = result_folder(spark, "feed-logs"), result_folder(spark, "reports")
+    context = {
+        "lexicon": inputs.lexicon(spark, data_dir),
+        "group_flags": read_table(spark, data_dir, "chats"),
+        "users": read_table(spark, data_dir, "app_users"),
+    }
+    messages = slices(inputs.feed(spark, data_dir), inputs.arrival(), 2)
+    changes = slices(read_table(spark, data_dir, "message_edits"), F.col("edit_id"), 2)
+    for batch in zip(messages, changes):
+        current = refresh_reports(*batch, inputs.FEED_MAPPING, *folders, **context)
+    texts = read_text_files(current.selectExpr("report_file AS file"), folders[1])
+    return current.join(texts.toDF("report_file", "report"), "report_file").drop("report_file")
+
+
 def process_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every export after a folder of mixed formats was processed in place, twice."""
     folder, archive = inputs.upload_folder(spark, data_dir), result_folder(spark, "archive")
@@ -105,3 +133,7 @@ def feed_to_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = with_upload_path(read_table(spark, data_dir, "export_files"))
     return uploads.join(read_table(spark, data_dir, "chats"), "chat_id")
+
+
+def _mood_lists(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in ("word_scores", "smiley_scores", "stop_words")]
