@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaver.llm.bpe import build_lexicon, decode_ids, encode_texts
+from palaver.llm.collocations import mine_collocations
 from palaver.llm.decontamination import find_leaks
 from palaver.llm.grid_join import near_duplicate_vectors
+from palaver.llm.hard_negatives import mine_hard_negatives
 from palaver.llm.jaccard_join import jaccard_join
 from palaver.llm.language import fit_dictionaries, identify_languages
 from palaver.llm.packing import batch_by_length
@@ -87,5 +90,36 @@ def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth vector."""
+    return hard_negatives_of(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """The same for any table of embeddings."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents through a lexicon of their own words, decode them, and digest both."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_texts(documents, build_lexicon(documents, result_folder(spark, "lexicon")))
+    digest = "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256"
+    digested = encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens", digest)
+    of_ids, of_words = ("doc_id", "n_tokens", "ids_sha256"), ("n_words", "n_unseen")
+    decoded = decode_ids(digested, keep=[*of_ids, *of_words])
+    return decoded.selectExpr(*of_ids, "sha2(text, 256) AS decoded_sha256", *of_words)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations of two or three words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words.
+    """
+    counts = ("count AS a", "first_count AS l", "rest_count AS r", "total_words AS n")
+    best = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -8,10 +8,12 @@ import re
 from collections.abc import Iterable
 from functools import cache
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from palaver.llm.definitions import definition
 from palaver.llm.tokens import DEFAULT_TOKENIZER
 
 # Names that the operators use for columns of their own.
@@ -66,6 +68,23 @@ def linked_groups(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[
     return {node: (len(neighbours[node]), roots[node]) for node in neighbours}
 
 
+def assert_equals_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    """Check a job's result against the SQL beside it."""
+    assert_equals_sql(result, definition(name), data_dir)
+
+
+def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """Check that there are rows, and that names, types and rows are those of a DuckDB query."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for name in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        tables = result.toArrow(), connection.sql(sql).to_arrow_table()
+    actual, expected = ([(field.name, field.type) for field in it.schema] for it in tables)
+    assert actual == expected
+    actual, expected = (sorted(tuple(row.values()) for row in it.to_pylist()) for it in tables)
+    assert actual and actual == expected
+
+
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
     """A file in TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
