@@ -1,130 +1,129 @@
 """Two interpolated Kneser-Ney word models, one per class, that back off to counts they share.
 
-A class predicts a word from the word before it, then from its own frequency, then from the
-frequency of its stem, and last from the counts of both classes together::
+A class predicts a word from the word before it, then from its own counts, and last from the shared
+count of the classes that know the word::
 
     P(word | context) = own(context, word) + rest(context) * P(word)
-    P(word)           = own(word) + rest * P(stem) * shared(word | stem)
-    P(stem)           = own(stem) + rest * shared(stem)
+    P(word)           = own(word) + rest * shared(word)
 
 ``own`` is the class's count less a discount, as a share of its total, and ``rest`` is what that
-leaves over. Only expressions on which the classes clearly differ keep counts of their own. Rare and
-neutral ones are left to the shared counts, so their noise cancels out in a comparison.
+leaves over. All counts are continuation counts: a pair counts once for each different word before
+it, a word once for each different context, and in ``shared`` once for each class. A text that was
+copied a million times thus teaches no more than one copy of it.
 
-All counts are continuation counts: a pair counts once for each different word before it, and a word
-once for each different context. A text that was copied a million times thus teaches no more than
-one copy of it.
+Rare words pool their counts: those with the same stem act as one word, which also stands for its
+new forms, and what is still rare then acts as the unknown word. Words are told apart by 31 bits of
+their hash.
+
+For cross-validation, one pass counts for several such pairs of models, each without one fold of the
+examples. Arrays therefore go by entry, fold and class.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palaver.llm.arrays import find, mix, owners
+from palaver.graph.forest import union_all
+from palaver.llm.arrays import find, mix
 from palaver.llm.tasks import Batches, Results, chunks, map_batches, numbers, staged
 from palaver.llm.words import Words
-from palaver.workspace import materialize_and_measure
+from palaver.workspace import materialize, scratch_scope
 
 DISCOUNT = 0.75
 STEM_LETTERS = 4
-# Classes differ clearly where one's rate is this many times the other's, beyond chance.
-MIN_RATIO = 4
-# An expression seen in fewer contexts is left to the next lower order.
-MIN_COUNT = 4
-
-_CLASSES = ("n0", "n1")
+# Below these counts in both classes together, a word is rare, and a pair is left to its last word.
+MIN_WORD_COUNT, MIN_PAIR_COUNT = 4, 8
 
 
 class ClassModels:
     """The models of classes 0 and 1. In each table, the last row stands for all that is unknown."""
 
-    def __init__(self, counts: pa.Table):
+    def __init__(self, counts: pa.Table, n_folds: int):
         kinds = ("total", "stem", "word", "context", "pair")
-        totals, stems, words, contexts, pairs = (_Counts(counts, kind) for kind in kinds)
-        total = totals.n.sum(axis=0)
-        self._stems, self._words = stems.keys, words.keys
-
-        own = _own_shares(stems.n, total)
-        shared = (stems.pooled - DISCOUNT) / max(total.sum(), 1)
-        shared = np.append(shared, 1 - shared.sum())[:, None]
-        of_stem = np.vstack([own, [0, 0]]) + (1 - own.sum(axis=0)) * shared
-
-        own, stem = _own_shares(words.n, total), find(stems.keys, words.parents)
-        shared = (words.pooled - DISCOUNT) / stems.pooled[stem]
-        through_stem = (1 - own.sum(axis=0)) * of_stem
-        self._of_word = np.vstack([own + through_stem[stem] * shared[:, None], [0, 0]])
-        self._of_new_word = through_stem * (1 - np.bincount(stem, shared, len(of_stem)))[:, None]
-
-        own = _own_shares(pairs.n, contexts.n[find(contexts.keys, pairs.parents)])
-        kept = own.any(axis=1)
-        self._pairs, self._of_pair = pairs.keys[kept], np.vstack([own[kept], [0, 0]])
-        self._contexts, context = np.unique(pairs.parents[kept], return_inverse=True)
-        self._rest = np.ones((len(self._contexts) + 1, 2))
-        np.subtract.at(self._rest, context, own[kept])
-
-    @property
-    def neutral_log_ratio(self) -> float:
-        """The log-ratio of class 1 to class 0 for a word that both leave to the shared counts."""
-        return math.log(self._of_new_word[-1, 1] / self._of_new_word[-1, 0])
+        totals, stems, words, contexts, pairs = (_Counts(counts, kind, n_folds) for kind in kinds)
+        self._stems, self._words, self._pairs = stems.keys, words.keys, pairs.keys
+        nothing = np.zeros((1, n_folds, 2))
+
+        common, stem = _from_count(words.n, MIN_WORD_COUNT), find(stems.keys, words.parents)
+        np.subtract.at(stems.n, stem, common)
+        pooled = _from_count(stems.n, MIN_WORD_COUNT)
+        unknown = totals.n.sum(axis=0) - common.sum(axis=0) - pooled.sum(axis=0)
+        chances = _word_chances(np.concatenate([common, pooled, [unknown]]))
+        of_word, of_stem, of_unknown = np.split(chances, [len(common), -1])
+        of_stem = np.where(pooled.any(axis=2, keepdims=True), of_stem, of_unknown)
+        of_word = np.where(common.any(axis=2, keepdims=True), of_word, of_stem[stem])
+        self._of_stem = np.concatenate([of_stem, of_unknown])
+        self._of_word = np.concatenate([of_word, nothing])
+
+        in_context = contexts.n[find(contexts.keys, pairs.parents)]
+        own = _own_shares(_from_count(pairs.n, MIN_PAIR_COUNT), in_context)
+        self._of_pair, self._rest = np.concatenate([own, nothing]), np.ones_like(self._of_word)
+        # A pair's first word has as many contexts as the pair, so it is among the words.
+        np.subtract.at(self._rest, find(words.keys, pairs.parents), own)
 
     def probabilities(self, words: Words) -> np.ndarray:
-        """The probability of each word after the one before it, by class."""
+        """The probability of each word after the one before it, by fold and class."""
         word = _codes(words.hashes)
         known = find(self._words, word)
         chances = self._of_word.take(known, axis=0)
         new = np.flatnonzero(known < 0)
-        chances[new] = self._of_new_word[find(self._stems, _codes(words.stems(STEM_LETTERS, new)))]
-
-        before = _previous(word, words)
-        context = find(self._contexts, before)
-        at = np.flatnonzero(context >= 0)
-        pair = find(self._pairs, before[at] << 32 | word[at])
-        chances[at] = self._of_pair[pair] + self._rest[context[at]] * chances[at]
+        chances[new] = self._of_stem[find(self._stems, _codes(words.stems(STEM_LETTERS, new)))]
+        chances *= self._rest.take(_previous(known, words, -1), axis=0)
+        pair = find(self._pairs, _previous(word, words) << 32 | word)
+        chances += self._of_pair.take(pair, axis=0)
         return chances
 
-    def log_likelihoods(self, words: Words) -> np.ndarray:
-        """The natural log-likelihood of each text, as one row per class."""
-        text, logs = owners(words.counts), np.log(self.probabilities(words))
-        return np.array([np.bincount(text, column, len(words.counts)) for column in logs.T])
+
+def fold_of_text(n_folds: int) -> Column:
+    """The fold of an example. Copies share theirs."""
+    return F.crc32(F.col("text").cast("binary")) % n_folds
 
 
-def fit_class_models(examples: DataFrame, max_entries: int = 10_000_000) -> ClassModels:
+def fit_class_models(
+    examples: DataFrame, n_folds: int = 1, max_entries: int = 5_000_000
+) -> ClassModels:
     """Count over all examples, which have a ``text`` and a boolean ``label``.
 
-    No table of the model outgrows ``max_entries``: an expression that makes up less than one part
-    in so many of all counts is always left to the next lower order.
+    The models of each fold learn from all other folds, or from everything if there is only one.
+
+    Raises:
+        ValueError: the counts have more than ``max_entries``, and are too large to broadcast.
     """
-    return ClassModels(_count(examples, max_entries).toArrow())
+    if not 1 <= n_folds <= 15:
+        raise ValueError(f"there can be 1 to 15 folds, not {n_folds}")
+    with scratch_scope():
+        counts = _count(examples, n_folds)
+        if (size := counts.count()) > max_entries:
+            raise ValueError(f"the models need {size} entries, but max_entries is {max_entries}")
+        return ClassModels(counts.toArrow(), n_folds)
 
 
 class _Counts:
-    """One kind of counts by class, in the order of their keys."""
+    """One kind of counts, in the order of their keys."""
 
-    def __init__(self, counts: pa.Table, kind: str):
-        rows = counts.filter(pc.equal(counts["kind"], kind)).sort_by("key")
-        self.keys, self.parents = rows["key"].to_numpy(), rows["parent"].to_numpy()
-        self.n = np.stack([rows[name].to_numpy() for name in _CLASSES], axis=1)
-        self.pooled = self.n.sum(axis=1)
+    def __init__(self, counts: pa.Table, kind: str, n_folds: int):
+        rows = counts.filter(pc.equal(counts["kind"], kind)).sort_by("key").drop_columns("kind")
+        self.keys, self.parents, *by_model = (column.to_numpy() for column in rows.columns)
+        self.n = np.stack(by_model, axis=1).reshape(-1, n_folds, 2)
+
+
+def _from_count(counts: np.ndarray, least: int) -> np.ndarray:
+    return counts * (counts.sum(axis=2, keepdims=True) >= least)
 
 
 def _own_shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Discounted shares by class, or zeros where the classes do not clearly differ.
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
 
-    The test is the likelihood ratio, with a bar that rises with the number of expressions tried.
-    """
-    totals = np.maximum(np.broadcast_to(totals, counts.shape), 1)
-    expected = totals * (counts.sum(axis=1) / totals.sum(axis=1))[:, None]
-    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    rates = counts / totals
-    differs = rates.max(axis=1) >= MIN_RATIO * rates.min(axis=1)
-    is_clear = differs & (evidence >= math.log(len(counts) + 1))
-    return np.maximum(counts - DISCOUNT, 0) / totals * is_clear[:, None]
+
+def _word_chances(counts: np.ndarray) -> np.ndarray:
+    own, shared = _own_shares(counts, counts.sum(axis=0)), (counts > 0).sum(axis=2, keepdims=True)
+    # The unknown word is possible even if it never came.
+    shared[-1] = np.maximum(shared[-1], 1)
+    return own + (1 - own.sum(axis=0)) * shared / shared.sum(axis=0)
 
 
 def _codes(hashes: np.ndarray) -> np.ndarray:
@@ -132,50 +131,55 @@ def _codes(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 33).view(np.int64)
 
 
-def _previous(codes: np.ndarray, words: Words) -> np.ndarray:
-    """The code before each, and 0 at the start of a text."""
-    shifted = np.append(0, codes)
-    shifted[words.bounds] = 0
+def _previous(values: np.ndarray, words: Words, at_start: int = 0) -> np.ndarray:
+    """For each word, the value of the word before it in its text."""
+    shifted = np.append(at_start, values)
+    shifted[words.bounds] = at_start
     return shifted[:-1]
 
 
 def _triples(batches: Batches) -> Results:
-    """The different triples of adjacent words in each chunk; 15 bits stand for the first word."""
+    """The different triples of adjacent words in each chunk, with the models that they teach."""
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         word = _codes(words.hashes)
         context = _previous(word, words)
-        pair, before = context << 32 | word, _previous(context, words) >> 16
-        label = np.repeat(*numbers(chunk, "label"), words.counts)
-        _, once = np.unique(mix(pair).view(np.int64) + 2 * before + label, return_index=True)
-        yield pair[once], before[once], _codes(words.stems(STEM_LETTERS, once)), label[once]
+        pair, before = context << 32 | word, _previous(context, words)
+        models = np.repeat(*numbers(chunk, "models"), words.counts)
+        _, once = np.unique(mix(pair) + mix(~(before << 32 | models)), return_index=True)
+        yield pair[once], before[once], _codes(words.stems(STEM_LETTERS, once)), models[once]
 
 
 @staged
-def _count(examples: DataFrame, max_entries: int) -> DataFrame:
+def _count(examples: DataFrame, n_folds: int) -> DataFrame:
     """Counts by ``kind`` and ``key``. A word's ``parent`` is its stem, and a pair's its context."""
-    schema = "pair bigint, before smallint, stem int, label boolean"
-    pairs = (
-        map_batches(examples.select("text", "label"), _triples, schema)
+    # The model of a fold and a class has the number 2 * fold + class, and that bit of ``models``.
+    names = [f"n{model}" for model in range(2 * n_folds)]
+    own_fold = "shiftleft(1, 2 * int(fold))" if n_folds > 1 else "0"
+    models = f"shiftleft({sum(4**fold for fold in range(n_folds))} - {own_fold}, int(label))"
+    rows = examples.withColumn("fold", fold_of_text(n_folds)).selectExpr("text", f"{models} models")
+    pairs = materialize(
+        map_batches(rows, _triples, "pair bigint, before int, stem int, models int")
         .repartition("pair")
-        .distinct()
+        .groupBy("pair", "stem", "before")
+        .agg(F.expr("bit_or(models) AS models"))
         .groupBy("pair", "stem")
-        .agg(F.expr("count_if(NOT label) AS n0"), F.expr("count_if(label) AS n1"))
-    )
-    by_kind = """stack(3,
-        'pair', pair, shiftright(pair, 32), n0, n1,
-        'context', shiftright(pair, 32), 0L, n0, n1,
-        'word', pair & 4294967295, bigint(stem), least(n0, 1), least(n1, 1)
-    ) AS (kind, key, parent, n0, n1)"""
-    sums = [F.min("parent").alias("parent"), *(F.sum(name).alias(name) for name in _CLASSES)]
-    counts, measured = materialize_and_measure(
-        pairs.selectExpr(by_kind)
-        .where(f"kind != 'pair' OR n0 + n1 >= {MIN_COUNT}")
-        .groupBy("kind", "key")
-        .agg(*sums),
-        triples=F.expr("nvl(sum(if(kind = 'context', n0 + n1, 0)), 0)"),
+        .agg(*(F.expr(f"sum(getbit(models, {n})) AS {name}") for n, name in enumerate(names)))
     )
-    coarser = "stack(2, 'stem', parent, 'total', 0L) AS (kind, key)"
-    of_words = counts.where("kind = 'word'").selectExpr(coarser, "0L AS parent", *_CLASSES)
-    everything = counts.unionByName(of_words.groupBy("kind", "key").agg(*sums))
-    return everything.where(f"n0 + n1 >= {max(MIN_COUNT, measured['triples'] / max_entries)}")
+
+    def summed(rows: DataFrame, key: str, parent: str = "0L", count: str = "{}") -> DataFrame:
+        sums = (F.expr(f"sum({count.format(name)}) AS {name}") for name in names)
+        return rows.groupBy(F.expr(f"{key} AS key")).agg(F.expr(f"min({parent}) AS parent"), *sums)
+
+    in_best_fold = f"greatest(0, {', '.join(map(' + '.join, zip(names[::2], names[1::2])))})"
+    is_common, context = f"{in_best_fold} >= {MIN_WORD_COUNT}", "shiftright(pair, 32)"
+    kept = pairs.where(f"{in_best_fold} >= {MIN_PAIR_COUNT}")
+    words = materialize(summed(pairs, "pair & 4294967295", "bigint(stem)", "least({}, 1)"))
+    kinds = {
+        "pair": kept.selectExpr("pair AS key", f"{context} AS parent", *names),
+        "context": summed(pairs, context).join(kept.selectExpr(f"{context} AS key"), "key", "semi"),
+        "word": words.where(is_common),
+        "stem": summed(words, "parent").where(is_common),
+        "total": summed(words, "0L"),
+    }
+    return union_all([counts.withColumn("kind", F.lit(kind)) for kind, counts in kinds.items()])

@@ -1,4 +1,9 @@
-"""Score texts by whether a language model of toxic or of ordinary text explains them better."""
+"""Score texts by whether a language model of toxic or of ordinary text explains them better.
+
+Nearly all words of a toxic text are ordinary ones. Its model is therefore the Kneser-Ney model of
+the toxic examples, interpolated with that of the ordinary ones. Every expression has its say, but
+a text's language or topic does not outweigh its few insults.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.llm.kneser_ney import ClassModels, fit_class_models
+from palaver.llm.kneser_ney import ClassModels, fit_class_models, fold_of_text
 from palaver.llm.tasks import Batches, Results, chunks, identified_texts, map_batches, whole_text
 from palaver.llm.words import Words
 from palaver.workspace import materialize
 
 # The score from which a text is treated as toxic.
 TOXIC_FROM = 0.7
+# The weight of the toxic examples' own model in the model of toxic text.
+TOXIC_WEIGHT = 0.004
 
 # A text is measured as if it had this many more words, so that one word cannot condemn a short one.
 _PADDING_WORDS = 100
@@ -31,7 +38,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 40_000,
+    n_folds: int = 3,
+    max_entries: int = 5_000_000,
 ) -> ToxicityModel:
     """Learn from a bounded sample of the labelled documents, each with its whole text.
 
@@ -42,6 +53,9 @@ def fit_toxicity(
         documents: ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``toxic``.
         max_examples: the labels to draw, by a hash of their ids. They are broadcast.
+        n_folds: the curve is fitted to what each example scores with the models that left its fold
+            out. Other texts get the mean of all folds' models.
+        max_entries: larger models are refused, as they are broadcast.
     """
     drawn = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
@@ -54,21 +68,33 @@ def fit_toxicity(
     )
     sample = F.broadcast(materialize(drawn))
     examples = identified_texts(documents).join(sample, "doc_id")
-    classes = fit_class_models(examples)
-    scored = score_toxicity(examples, ToxicityModel(classes)).join(sample, "doc_id")
-    seen = scored.groupBy("doc_id", "label").agg(F.max("log_ratio")).toArrow().sort_by("doc_id")
+    classes = fit_class_models(examples, n_folds, max_entries)
+    shared = documents.sparkSession.sparkContext.broadcast(classes)
+
+    def score_unseen(batches: Batches) -> Results:
+        for chunk in chunks(batches):
+            words, fold = Words(chunk["text"]), chunk["fold"].to_numpy()
+            logs = _log_likelihoods(shared.value, words)[np.arange(len(fold)), fold]
+            yield chunk["doc_id"], chunk["label"], _normalised_ratio(logs, words)
+
+    in_folds = examples.withColumn("fold", fold_of_text(n_folds))
+    scored = map_batches(in_folds, score_unseen, "doc_id bigint, label boolean, ratio double")
+    seen = scored.groupBy("doc_id", "label").agg(F.max("ratio")).toArrow()
+    shared.destroy()
     _, is_toxic, ratio = (column.to_numpy() for column in seen.columns)
     return ToxicityModel(classes, *_rising_curve(ratio, is_toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every whole text. Every row gets a result, also a repeated one or one without an id.
+    """Score every whole text, however long.
+
+    Every row gets a result, also a repeated one or one without an id. Other columns are ignored,
+    and an empty table gives no rows.
 
     Returns:
         ``doc_id``; ``n_words``; the ``ordinary`` and ``toxic`` log-likelihood per word; their
-        length-normalised difference ``log_ratio``, counted from that of neutral words; and
-        ``score``, the probability of being toxic. A text that is null or has no words says nothing
-        toxic, and has 0 in all of these.
+        length-normalised difference ``log_ratio``; and ``score``, the probability of being toxic.
+        A text that is null or has no words says nothing toxic, and has 0 in all of these.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -76,18 +102,29 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         known = shared.value
         for chunk in chunks(batches):
             words = Words(chunk["text"])
-            logs = known.classes.log_likelihoods(words)
-            excess = logs[1] - logs[0] - words.counts * known.classes.neutral_log_ratio
-            # Rounding makes all neutral texts tie, whatever the order of their sums.
-            ratio = (excess / (words.counts + _PADDING_WORDS)).round(9)
+            logs = _log_likelihoods(known.classes, words).mean(axis=1)
+            ratio, per_word = _normalised_ratio(logs, words), logs.T / np.maximum(words.counts, 1)
             chance = np.interp(ratio, known.ratios, known.chances) * (words.counts > 0)
-            yield chunk["doc_id"], words.counts, *logs / np.maximum(words.counts, 1), ratio, chance
+            yield chunk["doc_id"], words.counts, *per_word, ratio, chance
 
     figures = "n_words bigint, ordinary double, toxic double, log_ratio double, score double"
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     return map_batches(texts, score, f"doc_id bigint, {figures}")
 
 
+def _log_likelihoods(classes: ClassModels, words: Words) -> np.ndarray:
+    """By text and fold: its natural log-likelihood as ordinary and as toxic text."""
+    chances = classes.probabilities(words)
+    chances[..., 1] = TOXIC_WEIGHT * chances[..., 1] + (1 - TOXIC_WEIGHT) * chances[..., 0]
+    logs, has_words = np.zeros((len(words.counts), *chances.shape[1:])), words.counts > 0
+    logs[has_words] = np.add.reduceat(np.log(chances, out=chances), words.bounds[:-1][has_words])
+    return logs
+
+
+def _normalised_ratio(logs: np.ndarray, words: Words) -> np.ndarray:
+    return (logs[:, 1] - logs[:, 0]) / (words.counts + _PADDING_WORDS)
+
+
 def _rising_curve(ratio: np.ndarray, is_toxic: np.ndarray) -> list[tuple[float, ...]]:
     """The ratios and chances at the corners of an isotonic regression; none without examples.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +40,75 @@ def examples():
     return [(text, n >= 300) for n, text in enumerate(texts)]
 
 
+def plain_model(examples):
+    """The same models with dictionaries, as a function of the class, the context and the word."""
+    triples = {
+        (int(label), *words[at : at + 3])
+        for words, label in ((("", "", *text.split()), label) for text, label in examples)
+        for at in range(len(words) - 2)
+    }
+    pairs = Counter((label, context, word) for label, _, context, word in triples)
+    together = Counter(word for _, _, word in pairs)
+    stems = Counter(word[:4] for _, _, word in pairs if together[word] < 4)
+
+    def token(word):
+        return word if together[word] >= 4 else f"{word[:4]}*" if stems[word[:4]] >= 4 else "?"
+
+    tokens = Counter((label, token(word)) for label, _, word in pairs)
+    shared = Counter(name for _, name in tokens) | Counter("?")
+
+    def interpolated(counts, total, key, lower):
+        own = {name: max(n - 0.75, 0) / total for name, n in counts.items()}
+        return own.get(key, 0) + (1 - sum(own.values())) * lower
+
+    def probability(label, context, word):
+        own = {name: n for (other, name), n in tokens.items() if other == label}
+        lowest = shared[token(word)] / shared.total()
+        lower = interpolated(own, sum(own.values()), token(word), lowest)
+        after = {it: n for it in together if (n := pairs[label, context, it])}
+        kept = {it: n for it, n in after.items() if n + pairs[1 - label, context, it] >= 8}
+        return interpolated(kept, sum(after.values()), word, lower)
+
+    return probability
+
+
+def test_probabilities_equal_those_of_plain_dictionaries(spark, examples):
+    draw = random.Random(0)
+    names, weights = [f"x{n}" for n in range(3000)], [1 / n for n in range(1, 3001)]
+    skewed = [" ".join(draw.choices(names, weights, k=80)) for _ in range(101)]
+    rows = [*examples[250:], *((text, n % 4 == 0) for n, text in enumerate(skewed[1:]))]
+    labelled = table(spark, rows, "text string, label boolean")
+    words = f"{skewed[0]} shut up grrra grrrnew never {chatter(-1, 20)}".split()
+    found = fit_class_models(labelled, 3).probabilities(Words(pa.array([" ".join(words)])))
+    for fold in range(3):
+        plain = plain_model([row for row in rows if zlib.crc32(row[0].encode()) % 3 != fold])
+        expected = [[plain(0, *pair), plain(1, *pair)] for pair in zip(["", *words], words)]
+        np.testing.assert_allclose(found[:, fold], expected, rtol=1e-9)
+    with pytest.raises(ValueError, match="max_entries is 100"):
+        fit_class_models(labelled, max_entries=100)
+
+
+def test_words_that_are_only_three_times_as_common_give_texts_away(spark):
+    draw = random.Random(0)
+    weights = [[1] * 200, [3] * 20 + [1] * 180]
+    rows = [(n, " ".join(draw.choices(COMMON, weights[n % 2], k=200))) for n in range(1400)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(1000)]))
+    scores = score_toxicity(documents(spark, rows[1000:]), model).collect()
+    flagged = Counter(row.doc_id % 2 for row in scores if row.score >= TOXIC_FROM)
+    assert flagged[1] >= 180 and flagged[0] <= 4
+
+
 def test_each_class_is_a_distribution_and_copies_teach_nothing(spark, examples):
     model, copied = (
         fit_class_models(table(spark, rows, "text string, label boolean"))
         for rows in (examples, examples + examples[-1:] * 500)
     )
-    known = [*COMMON, "shut", "up", "grrra"]
-    # One unknown word for each known stem, and one with an unknown stem. "up" can have none.
-    unknown = [f"{word[:4]}zz" for word in known]
+    # One new form of the stem that rare words share, and one word with an unknown stem.
+    known, unknown = [*COMMON, "shut", "up", "grrra"], ["grrrzz", "zzzz"]
     for context in ("shut", "w001", "never"):
         texts = Words(pa.array([f"{context} {word}" for word in known + unknown]))
-        chances = model.probabilities(texts)[1::2]
-        assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+        chances = model.probabilities(texts)[1::2, 0]
+        assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
         assert np.array_equal(model.probabilities(texts), copied.probabilities(texts))
 
 
