@@ -1,8 +1,9 @@
 """Tell a text's language by how well it compresses with each language's words at hand.
 
 A language's commonest words form a raw-content zstandard dictionary. The language whose dictionary
-gives the smallest result wins, unless the runner-up comes too close. A text is compressed with each
-of its words once, in lower case: repeats would shrink just as well without any dictionary.
+gives the smallest result wins, unless the runner-up comes too close. All words of a text are
+compressed, in lower case and in short frames whose sizes add up. A frame cannot refer to an earlier
+one, so every part of a text weighs by its length, also a part that repeats.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ UNDETERMINED = "und"
 _HAS_LETTER = r"\p{L}"
 _SIGNS_TO_SPACES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 # A text is compressed in frames of this size, so that its own past never outweighs the dictionary.
-_FRAME_BYTES = 4096
+_FRAME_BYTES = 256
 # Zstandard seeks no match in the last bytes, and stores as it is what shrinks too little.
 _TAIL = bytes(64)
 _VERDICTS = "doc_id bigint, best_lang string, margin double, score double, lang string"
@@ -93,7 +94,8 @@ def identify_languages(
     """Compress every whole text with each dictionary, and choose the smallest result.
 
     Every row gets a result, also a repeated one or one without an id. A text that is null or has no
-    letter is ``und`` with margin and score 0, as is any text if the model knows no language.
+    letter is ``und`` with margin and score 0, as is any text if the model knows no language. Texts
+    may have any length, other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``doc_id``; ``best_lang``; its ``margin``, the share of the runner-up's bytes that it saves;
@@ -123,8 +125,8 @@ def identify_languages(
     return map_batches(marked, identify, _VERDICTS)
 
 
-def _distinct_words(text: str) -> list[bytes]:
-    return list(dict.fromkeys(text.lower().encode().translate(_SIGNS_TO_SPACES).split()))
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(_SIGNS_TO_SPACES).split()
 
 
 def _commonest_last(texts: DataFrame, size: int) -> DataFrame:
@@ -135,7 +137,7 @@ def _commonest_last(texts: DataFrame, size: int) -> DataFrame:
 
     def cut(batches: Batches) -> Results:
         for chunk in chunks(batches):
-            yield chunk["lang"], [_distinct_words(text) for text in chunk["text"].to_pylist()]
+            yield chunk["lang"], [list(set(_words(text))) for text in chunk["text"].to_pylist()]
 
     words = map_batches(texts, cut, "lang string, words array<string>")
     holders = words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
@@ -150,6 +152,6 @@ def _commonest_last(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
-    words = b" ".join([b"", *_distinct_words(text), b""])
+    words = b" ".join([b"", *_words(text), b""])
     frames = [words[at : at + _FRAME_BYTES] + _TAIL for at in range(0, len(words), _FRAME_BYTES)]
     return [sum(map(len, map(compressor.compress, frames))) for compressor in compressors]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import zlib
 
 import pytest
+import zstandard
 
 from palaver.llm import jobs
 from palaver.llm.language import LanguageDictionaries, fit_dictionaries, identify_languages
-from tests.llm.corpus import documents, prose, table
+from tests.llm.corpus import documents, prose, table, words
 
 
 def examples(spark, rows):
@@ -24,6 +25,29 @@ def test_held_out_documents_are_identified(spark, medium_dir):
     assert sum(held_out) >= 0.99 * len(held_out)
 
 
+def test_every_part_weighs_by_its_length_as_in_a_plain_loop(spark, medium_dir):
+    known = jobs.read_corpus_table(spark, medium_dir, "documents")
+    model, texts = fit_dictionaries(known), {}
+    for row in known.where("n_chars > 1500").orderBy("doc_id").collect():
+        texts.setdefault(row.lang, [word for word in words(row.text) if word.isalpha()])
+    english, french = texts["en"][:30], texts["fr"][:90]
+    mixes = [" ".join(english * a + french * b) for a, b in [(100, 1), (1, 1), (100, 200)]]
+    found = sorted(identify_languages(documents(spark, enumerate(mixes)), model).collect())
+    assert [row.lang for row in found] == ["en", "fr", "fr"]
+
+    tuning = zstandard.ZstdCompressionParameters.from_level(-1, min_match=5, hash_log=16)
+    for row, text in zip(found, mixes):
+        data, sizes = f" {text} ".encode(), []
+        for lang, content in model.contents.items():
+            raw = zstandard.ZstdCompressionDict(content + bytes(64), zstandard.DICT_TYPE_RAWCONTENT)
+            raw.precompute_compress(compression_params=tuning)
+            compress = zstandard.ZstdCompressor(dict_data=raw, compression_params=tuning).compress
+            frames = (data[at : at + 256] + bytes(64) for at in range(0, len(data), 256))
+            sizes.append((sum(len(compress(frame)) for frame in frames), lang))
+        (least, lang), (second, _) = sorted(sizes)[:2]
+        assert (row.best_lang, row.margin) == (lang, 1 - least / second)
+
+
 def test_odd_rows_ties_and_narrow_margins(spark):
     rows = [(prose(n, 60, "abc"), "one") for n in range(30)]
     rows += [(prose(n, 60, "xyz"), "two") for n in range(40)]
