@@ -7,10 +7,15 @@ prompt. What follows on either side is its completion, with a mask of the charac
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from palaver.operators.ordering import Ordering
+from palaver.workspace import materialize
+
 SIDES = ("chosen", "rejected")
 
 
@@ -35,6 +40,13 @@ class ChatTemplate:
         each = F.transform(turns, lambda t: F.concat(opening, t.role, after_role, t.text, closing))
         return F.array_join(each, "")
 
+    def is_forged(self, turn: Column) -> Column:
+        """Whether a turn holds a marker, so that its rendering would read as other turns."""
+        markers = [it.strip() for it in (self.opening, self.closing) if it.strip()]
+        found = [field.contains(marker) for field in (turn.role, turn.text) for marker in markers]
+        ends_role = turn.role.contains(self.after_role) if self.after_role else F.lit(False)
+        return reduce(or_, found, ends_role)
+
     def mask(self, turns: Column) -> Column:
         """The spans of ``render`` to train on, in characters from 0 and without their end."""
 
@@ -54,70 +66,93 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = 1024,
+    max_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Render each pair as a prompt and two masked completions.
+    """Render each pair as one row, with a prompt and two masked completions.
 
-    Turns are ordered by number, then role and text, and are common if all three are equal. Rows
-    without a ``conv_id`` or ``turn`` have no place and are left out. Repeated rows count once, a
-    null text is empty, and a null role is the template's unknown role. A missing side is an empty
-    conversation.
+    Turns are ordered by number, then role and text, and are common if all three are equal. Numbers
+    may have any gaps. Rows without a ``conv_id`` or ``turn`` have no place and are left out.
+    Repeated rows count once, a null text is empty, and a null role is the template's unknown role.
+    A missing side is an empty conversation. Texts are kept whole and as they are, however long, and
+    also if they hold a marker of the template. Other columns are ignored, and empty tables give no
+    rows.
 
     Args:
         chosen, rejected: turns as ``conv_id``, ``turn``, ``role`` and ``text``; equal ids pair up.
         template: how turns are written and which are trained on.
-        part_turns: turn numbers per output row. An ordinary pair is one row, with ``part`` 0. A
-            longer one goes on in further rows, whose texts are to be joined in the order of
-            ``part``, so no conversation has to fit into one task.
+        max_bytes: a larger pair goes on in further rows, so that no conversation has to fit into
+            one task. They are cut between turns, and are to be joined in the order of ``part``.
 
     Returns:
-        ``conv_id``, ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``,
+        ``conv_id``, ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``;
         ``chosen_mask`` and ``rejected_mask``, whose spans count from the start of their row's
-        completion, and ``is_usable``: whether both of the pair's completions train on something.
+        completion; ``is_fragment``, if the pair has several rows; ``has_markers``, if a turn of the
+        row would forge a border between turns; and ``is_usable``, if neither holds and both
+        completions train on something.
     """
     turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
     own = {side: F.when(F.col("side") == side, F.struct("turn", "role", "text")) for side in SIDES}
-    # Known never to be null, so the join on it adds no filter, and both its sides share a shuffle.
-    part = F.expr(f"nvl(turn div {part_turns:d}, 0) AS part")
-    parts = turns.groupBy("conv_id", part).agg(
-        *(F.sort_array(F.collect_set(turn)).alias(side) for side, turn in own.items())
-    )
-    compared = parts.selectExpr(
-        "*", "array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false) AS mismatch"
-    )
+    gathered = [F.sort_array(F.collect_set(turn)).alias(side) for side, turn in own.items()]
+    mismatch = "array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false) AS mismatch"
+    cuts = _cuts_of_large_pairs(turns, template, max_bytes)
+    if cuts is None:
+        pairs = turns.groupBy("conv_id").agg(*gathered).selectExpr("*", "0L AS part", mismatch)
+        parts = pairs.selectExpr("*", "if(mismatch > 0, 0, NULL) AS fork", "false AS is_fragment")
+    else:
+        placed = turns.join(cuts, ["conv_id", "turn"], "left").fillna(0, "part")
+        parts = placed.groupBy("conv_id", "part").agg(*gathered).selectExpr("*", mismatch)
+        parts = _with_forks(parts)
 
-    def last_trained(side: str) -> Column:
-        """The position of a side's last trained turn in a part."""
-        trained = F.transform(side, lambda t, n: F.when(t.role == template.trained_role, n + 1))
-        return F.array_max(trained).cast("long").alias(side)
-
-    def in_pair(extreme: str, position: str) -> str:
-        place = f"if({position} > 0, (part, {position} AS position), NULL)"
-        return f"{extreme}({place}) OVER (PARTITION BY conv_id)"
-
-    # Only a few numbers per part meet to find the fork. The texts stay where they are.
-    fork = in_pair("min", "mismatch")
-    trains = " AND ".join(f"{in_pair('max', side)} >= {fork}" for side in SIDES)
-    forks = (
-        compared.select("conv_id", "part", "mismatch", *map(last_trained, SIDES))
-        .selectExpr("conv_id", "part", f"{fork} AS at", f"{trains} AS trains")
-        .selectExpr("conv_id", "part", "at.part AS fork", "trains IS TRUE AS is_usable")
-    )
     common = "CASE WHEN part > fork THEN 0 WHEN part = fork THEN mismatch - 1 ELSE size(chosen) END"
     split = (
-        compared.join(forks, ["conv_id", "part"])
-        .selectExpr("*", f"int({common}) AS n_prompt_turns")
+        parts.selectExpr("*", f"int({common}) AS n_prompt_turns")
+        .withColumn("has_markers", F.exists(F.concat(*SIDES), template.is_forged))
         .withColumn("prompt", F.expr("slice(chosen, 1, n_prompt_turns)"))
         .withColumns({s: F.expr(f"slice({s}, n_prompt_turns + 1, size({s}))") for s in SIDES})
     )
+    trains = " AND ".join(f"size({side}_mask) > 0" for side in SIDES)
     return split.select(
         "conv_id",
         "part",
         "n_prompt_turns",
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *SIDES)),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
-        "is_usable",
+        "is_fragment",
+        "has_markers",
+    ).selectExpr("*", f"{trains} AND NOT (is_fragment OR has_markers) AS is_usable")
+
+
+def _cuts_of_large_pairs(
+    turns: DataFrame, template: ChatTemplate, max_bytes: int
+) -> DataFrame | None:
+    """The ``part`` of each ``turn`` of the pairs over the limit, if any. No text is shuffled."""
+    frame = len(f"{template.opening}{template.after_role}{template.closing}".encode())
+    size = f"{frame}L + octet_length(role) + octet_length(text) AS size"
+    sizes = turns.selectExpr("conv_id", "turn", "xxhash64(side, role, text)", size)
+    large = sizes.groupBy("conv_id").agg(F.sum("size").alias("total"))
+    large = materialize(large.where(F.col("total") > max_bytes))
+    if large.isEmpty():
+        return None
+    distinct = sizes.join(large, "conv_id", "left_semi").distinct()
+    by_turn = materialize(distinct.groupBy("conv_id", "turn").agg(F.sum("size").alias("size")))
+    # The bytes before a turn are summed block by block, so that no task sees a whole conversation.
+    blocked = by_turn.withColumn("block", Ordering.by_range(by_turn, ["conv_id"], ["turn"]).block)
+    before = "sum(size) OVER (PARTITION BY {} ORDER BY {}) - size".format
+    blocks = blocked.groupBy("conv_id", "block").agg(F.sum("size").alias("size"))
+    carried = blocks.selectExpr("conv_id", "block", f"{before('conv_id', 'block')} AS earlier")
+    part = f"(earlier + {before('conv_id, block', 'turn')}) div {max_bytes:d} AS part"
+    return blocked.join(carried, ["conv_id", "block"]).selectExpr("conv_id", "turn", part)
+
+
+def _with_forks(parts: DataFrame) -> DataFrame:
+    """Add ``fork``, the first part in which the sides differ. Only two numbers per part meet."""
+    forks = parts.select("conv_id", "part", "mismatch").selectExpr(
+        "conv_id",
+        "part",
+        "min(if(mismatch > 0, part, NULL)) OVER (PARTITION BY conv_id) AS fork",
+        "count(*) OVER (PARTITION BY conv_id) > 1 AS is_fragment",
     )
+    return parts.join(forks, ["conv_id", "part"])
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
