@@ -7,14 +7,72 @@ all sequences, which has at most ``max_length`` entries however large the corpus
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.llm.arrays import bounds_of
+from palaver.llm.arrays import as_binary, bounds_of, flat_bytes, owners, portions, ranges
+from palaver.llm.tasks import (
+    Batches,
+    Results,
+    chunks,
+    identified_texts,
+    map_batches,
+    numbers,
+    staged,
+)
+from palaver.llm.tokens import CHUNK_BYTES, encoder_for, share_tokenizer
 from palaver.session import shuffle_partitions
 from palaver.workspace import materialize
 
 
+def pack_batches(
+    documents: DataFrame,
+    n_buckets: int = 16,
+    max_length: int = 4096,
+    token_budget: int = 65_536,
+    seed: int = 0,
+    tokenizer_path: str | None = None,
+    end_id: int | None = None,
+) -> DataFrame:
+    """Encode every whole text once, and lay its tokens out in the batches of ``batch_by_length``.
+
+    A document closes with ``end_id``, by default the last id of the vocabulary, which also pads. So
+    a null or empty text has one token. Rows without an id are left out, and of rows that share one
+    the longest counts. Other columns are ignored, and an empty table gives no rows.
+
+    Returns:
+        The columns of ``batch_by_length``, and each sequence's ``input_ids`` and ``attention_mask``
+        at their ``padded_length``. The mask is true for tokens and false for padding. The rows of a
+        partition are in the order of their batches and slots.
+    """
+    _check_limits(n_buckets, max_length, token_budget)
+    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
+    n_ids = encoder_for(tokenizer.value).n_ids
+    end_id = n_ids - 1 if end_id is None else end_id
+    end = np.min_scalar_type(max(n_ids - 1, end_id)).type(end_id)
+    sequences = _once_per_id(_sequences(identified_texts(documents), tokenizer, end, max_length))
+    placed = _in_batches(sequences, n_buckets, max_length, token_budget, seed)
+
+    def pad(batches: Batches) -> Results:
+        for batch in batches:
+            for portion in portions(*numbers(batch, "padded_length"), 1 << 19):
+                rows = batch[portion]
+                n_tokens, lengths = numbers(rows, "n_tokens", "padded_length")
+                runs = np.stack([n_tokens, lengths - n_tokens], axis=1).ravel()
+                is_token = np.repeat(np.tile([True, False], len(rows)), runs)
+                ids = np.full(len(is_token), end, np.int32)
+                ids[is_token] = flat_bytes(rows["ids"])[0].view(end.dtype)
+                offsets = bounds_of(lengths).astype(np.int32)
+                lists = (pa.ListArray.from_arrays(offsets, values) for values in (ids, is_token))
+                yield *rows.drop_columns("ids").columns, *lists
+
+    places = placed.drop("ids").schema.toNullable().toDDL()
+    schema = f"{places}, input_ids array<int>, attention_mask array<boolean>"
+    return map_batches(placed, pad, schema)
+
+
 def batch_by_length(
     lengths: DataFrame,
     n_buckets: int = 16,
@@ -26,7 +84,8 @@ def batch_by_length(
 
     A document over ``max_length`` becomes several sequences, so no token is lost. Within a bucket,
     sequences are shuffled by ``seed``, and all batches but the last are full. Rows without an id or
-    without tokens are left out. An id counts once, with its greatest length.
+    without tokens are left out. An id counts once, with its greatest length. Other columns are
+    ignored, and an empty table gives no rows.
 
     Args:
         lengths: ``doc_id`` and ``n_tokens``, as from ``tokens.count_tokens``.
@@ -39,8 +98,7 @@ def batch_by_length(
         Per sequence: ``doc_id``, its ``first_token`` in the document, ``n_tokens``, ``bucket``,
         ``padded_length``, ``batch_id`` and its ``slot`` in that batch. All numbering is from 0.
     """
-    if n_buckets < 1 or not 1 <= max_length <= token_budget:
-        raise ValueError("there must be a bucket, and the longest sequence must fit into a batch")
+    _check_limits(n_buckets, max_length, token_budget)
     sequences = materialize(
         lengths.select("doc_id", F.col("n_tokens").cast("long"))
         .where("doc_id IS NOT NULL AND n_tokens > 0")
@@ -49,26 +107,7 @@ def batch_by_length(
         .selectExpr("*", f"explode(sequence(0L, total - 1, {max_length:d})) AS first_token")
         .selectExpr("doc_id", "first_token", f"least(total - first_token, {max_length:d}) n_tokens")
     )
-    histogram = sorted(sequences.groupBy("n_tokens").count().collect()) or [(max_length, 0)]
-    sizes, counts = np.array(histogram).T
-    limits = optimal_limits(sizes, counts, n_buckets)
-    capacity = token_budget // limits
-    members = np.bincount(np.searchsorted(limits, sizes), counts).astype(np.int64)
-    first_batch = bounds_of(-(-members // capacity))[:-1]
-
-    def of_bucket(values: np.ndarray) -> str:
-        return f"array({', '.join(f'{value}L' for value in values)})[bucket]"
-
-    cases = " ".join(f"WHEN n_tokens <= {limit} THEN {n}" for n, limit in enumerate(limits))
-    return _numbered(sequences.selectExpr("*", f"CASE {cases} END AS bucket"), seed).selectExpr(
-        "doc_id",
-        "first_token",
-        "n_tokens",
-        "bucket",
-        f"{of_bucket(limits)} AS padded_length",
-        f"{of_bucket(first_batch)} + number div {of_bucket(capacity)} AS batch_id",
-        f"int(number % {of_bucket(capacity)}) AS slot",
-    )
+    return _in_batches(sequences, n_buckets, max_length, token_budget, seed)
 
 
 def optimal_limits(sizes: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -89,6 +128,64 @@ def optimal_limits(sizes: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.
     return sizes[np.array(ends[::-1]) - 1]
 
 
+def _check_limits(n_buckets: int, max_length: int, token_budget: int) -> None:
+    if n_buckets < 1 or not 1 <= max_length <= token_budget:
+        raise ValueError("there must be a bucket, and the longest sequence must fit into a batch")
+
+
+@staged
+def _sequences(texts: DataFrame, tokenizer: Broadcast, end: np.integer, limit: int) -> DataFrame:
+    """Each ``row`` cut into sequences, whose ``ids`` are packed in the narrow type of ``end``."""
+
+    def cut(batches: Batches) -> Results:
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
+            ids, bounds = encoder_for(tokenizer.value).encode(chunk["text"])
+            totals = np.diff(bounds) + 1
+            counts = -(-totals // limit)
+            text, first = owners(counts), limit * ranges(0, counts)
+            sizes = np.minimum(totals[text] - first, limit)
+            packed = as_binary(np.insert(ids.astype(end.dtype), bounds[1:], end), bounds_of(sizes))
+            yield *chunk.drop_columns("text").take(text).columns, totals[text], first, sizes, packed
+
+    rows = texts.selectExpr("*", "monotonically_increasing_id() AS row", "xxhash64(text) AS digest")
+    of_row = "doc_id bigint, row bigint, digest bigint, total bigint"
+    return map_batches(rows, cut, f"{of_row}, first_token bigint, n_tokens bigint, ids binary")
+
+
+def _once_per_id(sequences: DataFrame) -> DataFrame:
+    """Keep one row's sequences per id. The tokens are joined only if some id has several rows."""
+    place = "row_number() OVER (PARTITION BY doc_id ORDER BY total DESC, digest, row) AS place"
+    rows = sequences.where("first_token = 0")
+    firsts = rows.selectExpr("row", place).where("place = 1")
+    surplus = materialize(rows.select("row").join(firsts, "row", "left_anti"))
+    kept = sequences if surplus.isEmpty() else sequences.join(surplus, "row", "left_anti")
+    return kept.select("doc_id", "first_token", "n_tokens", "ids")
+
+
+def _in_batches(
+    sequences: DataFrame, n_buckets: int, max_length: int, token_budget: int, seed: int
+) -> DataFrame:
+    """Add each stored sequence's bucket and its place in a batch."""
+    histogram = sorted(sequences.groupBy("n_tokens").count().collect()) or [(max_length, 0)]
+    sizes, counts = np.array(histogram).T
+    limits = optimal_limits(sizes, counts, n_buckets)
+    capacity = token_budget // limits
+    members = np.bincount(np.searchsorted(limits, sizes), counts).astype(np.int64)
+    first_batch = bounds_of(-(-members // capacity))[:-1]
+
+    def of_bucket(values: np.ndarray) -> str:
+        return f"array({', '.join(f'{value}L' for value in values)})[bucket]"
+
+    cases = " ".join(f"WHEN n_tokens <= {limit} THEN {n}" for n, limit in enumerate(limits))
+    return _numbered(sequences.selectExpr("*", f"CASE {cases} END AS bucket"), seed).selectExpr(
+        *sequences.columns,
+        "bucket",
+        f"{of_bucket(limits)} AS padded_length",
+        f"{of_bucket(first_batch)} + number div {of_bucket(capacity)} AS batch_id",
+        f"int(number % {of_bucket(capacity)}) AS slot",
+    )
+
+
 def _numbered(sequences: DataFrame, seed: int) -> DataFrame:
     """Give the sequences of each bucket a ``number`` in shuffled order, a lane of them per task."""
     placed = sequences.selectExpr(
