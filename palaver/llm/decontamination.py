@@ -1,8 +1,9 @@
 """Find benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items are seeds. A hash join finds them in the documents, and two hits at
-about the same offset from an item's start propose a passage. Smith-Waterman local alignment of the
-words then scores the passage against the item.
+Rare word n-grams of the items are seeds: long ones, which are rarer, and short ones, which
+survive dense edits. A hash join finds them in the documents, and two hits at about the same offset
+from an item's start propose a passage. Smith-Waterman local alignment of the words then scores the
+passage against the item.
 
 An n-gram is rare if its words are, by their counts over the whole corpus. Its own count would not
 do: an item that leaked into thousands of documents would have no rare n-gram left.
@@ -30,6 +31,7 @@ from palaver.llm.tasks import (
     staged,
 )
 from palaver.llm.words import Words
+from palaver.workspace import materialize
 
 # Alignment points for an equal word, and the cost of a replaced, added or dropped one.
 MATCH, EDIT = 2, 1
@@ -47,17 +49,18 @@ class LeakRules:
         min_score: the share of a perfect alignment's points that a passage must reach.
         min_words: it must also be worth this many equal words, or all of a shorter item.
         enough_words: an alignment worth this many equal words is a leak however long the item.
-        seed_words: the words in a seed. Shorter items cannot be told from ordinary text.
+        seed_lengths: the words in a seed. An item that is too short for the longest seed cannot be
+            told from ordinary text.
         max_seed_rate: how often per word of text a rare n-gram may be expected by chance.
         max_seed_items: an n-gram of more items than this is part of a template, and not rare.
 
-    Every item keeps at least the rarer half of its n-grams as seeds.
+    Every item keeps at least the rarer half of its n-grams of each length as seeds.
     """
 
     min_score: float = 0.5
     min_words: int = 8
     enough_words: int = 25
-    seed_words: int = 3
+    seed_lengths: tuple[int, ...] = (2, 3)
     max_seed_rate: float = 1e-7
     max_seed_items: int = 20
 
@@ -77,7 +80,8 @@ def find_leaks(
     """The best alignment of each document with each benchmark item that leaked into it.
 
     Case and punctuation are ignored. Null and empty texts match nothing, rows without an id are
-    left out, and repeated rows count once. Of equally good passages, the first is reported.
+    left out, and repeated rows count once. Of equally good passages, the first is reported. Texts
+    may have any length, other columns are ignored, and if either table is empty there are no rows.
 
     Args:
         documents: ``doc_id`` and ``text``.
@@ -99,6 +103,32 @@ def find_leaks(
     return leaks.select("doc_id", "item_id", "best.*")
 
 
+def remaining_leaks(
+    documents: DataFrame, items: DataFrame, leaks: DataFrame, min_words: int = 4
+) -> DataFrame:
+    """Of the ``leaks`` in earlier versions of some documents, those of which something is left.
+
+    Cutting a text can leave too little of a leak to be recognised, and still give the item away. As
+    it is known where to look, an alignment worth ``min_words`` equal words is enough here. Odd rows
+    are treated as by ``find_leaks``. The result has ``doc_id``, ``item_id`` and ``score``.
+    """
+
+    def check(batches: Batches) -> Results:
+        for chunk in chunks(batches):
+            texts, wanted = Words(chunk["text"]), Words(chunk["item"])
+            sides = (np.split(words.hashes, words.bounds[1:-1]) for words in (wanted, texts))
+            points = np.array([align(*pair)[0] for pair in zip(*sides)])
+            left = np.flatnonzero(points >= MATCH * max(min_words, 1))
+            score = points[left] / (MATCH * wanted.counts[left])
+            yield chunk["doc_id"].take(left), chunk["item_id"].take(left), score
+
+    known = identified_texts(items, "item_id").distinct().toDF("item_id", "item")
+    suspects = materialize(leaks.select("doc_id", "item_id").join(known, "item_id"))
+    pairs = identified_texts(documents).join(suspects, "doc_id")
+    found = map_batches(pairs, check, "doc_id bigint, item_id bigint, score double")
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The points of the best local alignment, and the first place in the passage where one ends."""
     gaps = EDIT * np.arange(len(passage) + 1)
@@ -141,23 +171,11 @@ class _Seeds:
     def __init__(self, ids: np.ndarray, words: Words, rates: np.ndarray, rules: LeakRules):
         self.ids, self.rules = ids, rules
         self.words, self.bounds, self.lengths = words.hashes, words.bounds, words.counts
-        grams, position = words.ngrams(rules.seed_words)
-        item = owners(words.counts)[position]
-        _, once = np.unique(grams + mix(item), return_index=True)
-        grams, position, item = grams[once], position[once], item[once]
-
-        rate = np.prod([rates[position + n] for n in range(rules.seed_words)], axis=0)
-        _, gram_no, holders = np.unique(grams, return_inverse=True, return_counts=True)
-        is_template = holders[gram_no] > rules.max_seed_items
-        per_item = np.bincount(item, minlength=len(ids))
-        rank = np.empty(len(grams), np.int64)
-        rank[np.lexsort((position, rate, is_template, item))] = ranges(0, per_item)
-        is_rare = (rate <= rules.max_seed_rate) & ~is_template
-        chosen = np.flatnonzero(is_rare | (2 * rank < per_item[item]))
-
-        chosen = chosen[np.argsort(grams[chosen])]
-        self.grams, self.item = _HashSet(grams[chosen]), item[chosen]
-        self.offset = position[chosen] - self.bounds[self.item]
+        rare = (_rare_ngrams(words, n, rates, rules) for n in rules.seed_lengths)
+        grams, position, item = map(np.concatenate, zip(*rare))
+        order = np.argsort(grams)
+        self.grams, self.item = _HashSet(grams), item[order]
+        self.offset = position[order] - self.bounds[self.item]
         self.needed_hits = np.minimum(np.bincount(self.item, minlength=len(ids)), 2)
 
     def leaks(self, doc_ids: np.ndarray, words: Words) -> Iterator[tuple]:
@@ -174,9 +192,11 @@ class _Seeds:
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, first word and end of each passage with enough hits that line up."""
-        grams, positions = words.ngrams(self.rules.seed_words)
+        grams, positions = map(np.concatenate, zip(*map(words.ngrams, self.rules.seed_lengths)))
         found, gram_no = self.grams.probe(grams)
-        hit_at, partners = positions[found], np.diff(self.grams.bounds)[gram_no]
+        order = np.argsort(positions[found])
+        hit_at, gram_no = positions[found[order]], gram_no[order]
+        partners = self.grams.bounds[gram_no + 1] - self.grams.bounds[gram_no]
         hit_in = np.searchsorted(words.bounds, hit_at, "right") - 1
         per_text = np.bincount(hit_in, partners, len(words.counts)).astype(np.int64)
         for texts in portions(per_text, 1 << 20):
@@ -197,6 +217,24 @@ class _Seeds:
             yield from zip(text, item, start, end)
 
 
+def _rare_ngrams(words: Words, n: int, rates: np.ndarray, rules: LeakRules) -> list[np.ndarray]:
+    """The hash, position and item of each seed of ``n`` words."""
+    grams, position = words.ngrams(n)
+    item = owners(words.counts)[position]
+    _, once = np.unique(grams + mix(item), return_index=True)
+    once = once[words.counts[item[once]] >= max(rules.seed_lengths)]
+    grams, position, item = grams[once], position[once], item[once]
+
+    rate = np.prod([rates[position + offset] for offset in range(n)], axis=0)
+    _, gram_no, holders = np.unique(grams, return_inverse=True, return_counts=True)
+    is_template = holders[gram_no] > rules.max_seed_items
+    per_item = np.bincount(item, minlength=len(words.counts))
+    rank = np.empty(len(grams), np.int64)
+    rank[np.lexsort((position, rate, is_template, item))] = ranges(0, per_item)
+    is_rare = (rate <= rules.max_seed_rate) & ~is_template
+    return [column[is_rare | (2 * rank < per_item[item])] for column in (grams, position, item)]
+
+
 def _scan(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     words = Words(items["text"].combine_chunks())
     rates = _word_rates(texts, words.hashes)

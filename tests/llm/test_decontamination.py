@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from palaver.llm import jobs
-from palaver.llm.decontamination import LeakRules, align, find_leaks
+from palaver.llm.decontamination import LeakRules, align, find_leaks, remaining_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, words
 
 
@@ -53,6 +53,28 @@ def test_edited_copies_match_brute_force(spark, block_bytes):
     assert {(row.doc_id, row.item_id): row.score for row in found} == expected
 
 
+def test_items_with_every_third_word_edited_are_found(spark, medium_dir):
+    items = jobs.read_corpus_table(spark, medium_dir, "benchmark")
+    edits = [lambda word: "other", lambda word: f"added {word}"]
+    rows = []
+    for item_id, text in items.select("item_id", "text").collect():
+        for kind, edit in enumerate(edits):
+            copy = [edit(word) if n % 3 == 2 else word for n, word in enumerate(words(text))]
+            rows.append((-2 * item_id - kind - 1, " ".join(copy)))
+    others = jobs.read_corpus_table(spark, medium_dir, "documents")
+    found = find_leaks(documents(spark, rows).unionByName(others, allowMissingColumns=True), items)
+    assert found.where("doc_id < 0 AND item_id = (-doc_id - 1) div 2").count() >= 0.95 * len(rows)
+
+
+def test_only_known_leaks_with_something_left_remain(spark):
+    item = prose("item", 40)
+    scrap = " ".join(item.split()[10:14])
+    rows = [(1, f"{prose(1, 50_000)} {scrap}"), (2, prose(2, 50)), (3, None), (4, scrap)] * 2
+    leaks = table(spark, [(n, 7) for n in (1, 2, 3, 5, None)], "doc_id bigint, item_id bigint")
+    found = remaining_leaks(documents(spark, rows), benchmark(spark, [(7, item), (7, None)]), leaks)
+    assert found.collect() == [(1, 7, 0.1)]
+
+
 def test_an_item_in_most_documents_is_still_found_in_each(spark):
     item = prose("item", 30)
     rows = [(n, f"{prose(n, 5)} {edited(item, 0, 0.1)}") for n in range(3000)]
