@@ -12,7 +12,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from functools import lru_cache
+from itertools import count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
@@ -29,6 +30,8 @@ from palaver.workspace import materialize, qualified
 _GZIP_START, _PLAIN_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _ANY_START = re.compile(b"|".join(map(re.escape, (_GZIP_START, _PLAIN_START))))
 _READ_BYTES, _MAX_HEADER_BYTES = 1 << 13, 1 << 16
+# A file is fetched in blocks of this size, as every request to an object store takes its time.
+_BLOCK_BYTES = 8 << 20
 
 
 class Record(NamedTuple):
@@ -45,8 +48,9 @@ def write_warc(
 ) -> DataFrame:
     """Write each page as a compressed ``resource`` record, and list the ``file`` names.
 
-    Every row is written, also a repeated one. Null HTML is empty, and a null URL is
-    ``about:blank``. Nothing is shuffled, and a retried task writes the same files again.
+    Every row is written whole and gets a record id of its own, also a repeated one. Null HTML is
+    empty, and a null URL is ``about:blank``. Other columns are ignored, and an empty table gives no
+    files. Nothing is shuffled, and a retried task writes the same files again.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``.
@@ -57,10 +61,11 @@ def write_warc(
     uri = qualified(pages.sparkSession, folder)
 
     def members(batches: Batches) -> Iterator[tuple[int, bytes]]:
-        written = 0
+        written, task, serial = 0, TaskContext.get().partitionId(), count()
         for chunk in chunks(batches, "html"):
             for page in zip(*(column.to_pylist() for column in chunk.columns)):
-                member = gzip.compress(_resource(*page, date), compresslevel=1, mtime=0)
+                record = _resource(*page, date, f"{task}-{next(serial)}")
+                member = gzip.compress(record, compresslevel=1, mtime=0)
                 yield written // file_bytes, member
                 written += len(member)
 
@@ -74,9 +79,13 @@ def write_warc(
     return materialize(map_batches(rows.sortWithinPartitions(*rows.columns), write, "file string"))
 
 
-def scan_records(file: pa.NativeFile) -> Iterator[Record]:
-    """The consecutive ranges of a file, each with the SHA-256 of its bytes as stored."""
-    offset, size = 0, file.size()
+def scan_records(stored: pa.NativeFile, block_bytes: int = _BLOCK_BYTES) -> Iterator[Record]:
+    """The consecutive ranges of a file, each with the SHA-256 of its bytes as stored.
+
+    The file is fetched in order and once, but for records that are larger than a block.
+    """
+    file = _Blocks(stored, block_bytes)
+    offset, size = 0, file.size
     while offset < size:
         end, fields = _record_at(file, offset) or (_next_record(file, offset + 1), None)
         digest = hashlib.sha256()
@@ -86,11 +95,27 @@ def scan_records(file: pa.NativeFile) -> Iterator[Record]:
         offset = end
 
 
-def _resource(page_id: object, url: bytes | None, html: bytes | None, date: str) -> bytes:
+class _Blocks:
+    """A file of which the last few blocks are at hand."""
+
+    def __init__(self, file: pa.NativeFile, block_bytes: int):
+        self.size, self._width = file.size(), block_bytes
+        self._block_at = lru_cache(maxsize=3)(lambda start: file.read_at(block_bytes, start))
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        """Some bytes, or as many as the file still has."""
+        end = min(offset + length, self.size)
+        starts = range(offset - offset % self._width, end, self._width)
+        return b"".join(self._block_at(at)[max(offset - at, 0) : end - at] for at in starts)
+
+
+def _resource(
+    page_id: object, url: bytes | None, html: bytes | None, date: str, place: str
+) -> bytes:
     body = html or b""
     # Quoting keeps line breaks out of the header; these characters mean something in a URL.
     target = quote(url or b"about:blank", safe="%/:?#[]@!$&'()*+,;=")
-    name = f"{page_id} {target} {zlib.crc32(body)}"
+    name = f"{place} {date} {page_id} {target} {zlib.crc32(body)}"
     header = (
         "WARC/1.1",
         "WARC-Type: resource",
@@ -103,7 +128,7 @@ def _resource(page_id: object, url: bytes | None, html: bytes | None, date: str)
     return "\r\n".join(header).encode() + _BLANK_LINE + body + _BLANK_LINE
 
 
-def _record_at(file: pa.NativeFile, offset: int) -> tuple[int, dict[str, str]] | None:
+def _record_at(file: _Blocks, offset: int) -> tuple[int, dict[str, str]] | None:
     """The end and the header fields of the record that starts here, if one does."""
     start = file.read_at(len(_PLAIN_START), offset)
     if start.startswith(_GZIP_START):
@@ -115,14 +140,14 @@ def _record_at(file: pa.NativeFile, offset: int) -> tuple[int, dict[str, str]] |
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
     end = offset + len(header) + int(fields["content-length"]) + 2 * len(_BLANK_LINE)
-    closes = end <= file.size() and file.read_at(4, end - 4) == _BLANK_LINE
+    closes = end <= file.size and file.read_at(4, end - 4) == _BLANK_LINE
     return (end, fields) if closes else None
 
 
-def _member_at(file: pa.NativeFile, offset: int) -> tuple[int, dict[str, str]] | None:
+def _member_at(file: _Blocks, offset: int) -> tuple[int, dict[str, str]] | None:
     inflater, head, end = zlib.decompressobj(wbits=31), b"", offset
     try:
-        while not inflater.eof and end < file.size():
+        while not inflater.eof and end < file.size:
             stored = file.read_at(_READ_BYTES, end)
             head += inflater.decompress(stored)[: _MAX_HEADER_BYTES - len(head)]
             end += len(stored)
@@ -138,10 +163,10 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in lines}
 
 
-def _next_record(file: pa.NativeFile, offset: int) -> int:
+def _next_record(file: _Blocks, offset: int) -> int:
     """Where the next whole record starts, or the end of the file."""
-    for start in range(offset, file.size(), _READ_BYTES):
+    for start in range(offset, file.size, _READ_BYTES):
         for found in _ANY_START.finditer(file.read_at(_READ_BYTES + len(_PLAIN_START), start)):
             if _record_at(file, start + found.start()):
                 return start + found.start()
-    return file.size()
+    return file.size
