@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from palaver.llm.bpe import build_lexicon, decode_ids, encode_texts
 from palaver.llm.collocations import mine_collocations
 from palaver.llm.decontamination import find_leaks
+from palaver.llm.fixity import audit, write_tree
 from palaver.llm.grid_join import near_duplicate_vectors
 from palaver.llm.hard_negatives import mine_hard_negatives
 from palaver.llm.jaccard_join import jaccard_join
 from palaver.llm.language import fit_dictionaries, identify_languages
-from palaver.llm.packing import batch_by_length
+from palaver.llm.packing import pack_batches
+from palaver.llm.preferences import SIDES, format_preferences
 from palaver.llm.repeats import remove_repeats
 from palaver.llm.token_shards import read_token_shards, write_token_shards
-from palaver.llm.tokens import count_tokens
 from palaver.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from palaver.workspace import result_folder
 
@@ -25,6 +26,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def replica_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records in which the WARC files under ``mirror`` differ from those under ``primary``.
+
+    The Merkle trees of both are kept, to audit either of them against later.
+    """
+    trees, replicas = result_folder(spark, "merkle-trees"), ("primary", "mirror")
+    return audit(*(write_tree(spark, f"{data_dir}/{it}", f"{trees}/{it}") for it in replicas))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates and number of links, at five words and 0.8."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
@@ -36,9 +46,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(*tables)
 
 
+def preference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations of the tables ``chosen`` and ``rejected`` as prompts and completions."""
+    return format_preferences(*(read_corpus_table(spark, data_dir, side) for side in SIDES))
+
+
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's sequences, placed in token-budget batches of the best length buckets."""
-    return batch_by_length(count_tokens(read_corpus_table(spark, data_dir, "documents")))
+    """All token ids, padded and masked, in token-budget batches of the best length buckets."""
+    return pack_batches(read_corpus_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

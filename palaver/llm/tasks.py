@@ -10,7 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,20 +92,22 @@ def identified_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run an operator at once and keep only its result, in a scratch table.
-
-    The intermediate tables and shuffle files that it made are removed.
-    """
+    """Run an operator at once and keep only its result, in a scratch table."""
 
     @wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession)
-        with scratch_scope(), unless_set(rows.sparkSession, _STAGING):
-            return store(operator(rows, *args, **kwargs), folder)
+        spark = rows.sparkSession
+        return stored_in(spark, scratch_folder(spark), lambda: operator(rows, *args, **kwargs))
 
     return run
 
 
+def stored_in(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store a result, and remove the intermediate tables and shuffle files that led to it."""
+    with scratch_scope(), unless_set(spark, _STAGING):
+        return store(compute(), folder)
+
+
 def _keyed_parts(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
         columns = numbers(batch, *keys)

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from functools import cache
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -68,6 +68,18 @@ def linked_groups(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[
     return {node: (len(neighbours[node]), roots[node]) for node in neighbours}
 
 
+def unpacked(sequences: Iterable[Row], end_id: int = 50256) -> dict[int, list[int]]:
+    """Each document's ids, put together again. Masks, padding and the end id are checked."""
+    found: dict[int, list[int]] = {}
+    for row in sorted(sequences):
+        padding, ids = row.padded_length - row.n_tokens, found.setdefault(row.doc_id, [])
+        assert row.attention_mask == [True] * row.n_tokens + [False] * padding
+        assert row.input_ids[row.n_tokens :] == [end_id] * padding and row.first_token == len(ids)
+        ids += row.input_ids[: row.n_tokens]
+    assert all(ids[-1] == end_id for ids in found.values())
+    return {doc_id: ids[:-1] for doc_id, ids in found.items()}
+
+
 def assert_equals_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """Check a job's result against the SQL beside it."""
     assert_equals_sql(result, definition(name), data_dir)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from palaver.llm import jobs
 from palaver.llm.fixity import audit, differing_nodes, write_tree
 from palaver.llm.warc import scan_records, write_warc
 from tests.llm.corpus import prose, table
@@ -112,3 +115,40 @@ def test_an_archive_may_be_empty_but_must_exist(spark, tmp_path):
     assert nothing.collect() == [] and audit(nothing, nothing).collect() == []
     with pytest.raises(FileNotFoundError):
         write_tree(spark, str(tmp_path / "absent"), str(tmp_path / "tree"))
+
+
+@pytest.mark.parametrize("records", [RECORDS, packed(RECORDS)])
+def test_a_file_is_fetched_once_and_in_order(records):
+    content = flipped(b"".join(records), 40_000)
+    file = Mock(wraps=pa.BufferReader(content))
+    assert list(scan_records(file, 1 << 16)) == list(scan_records(pa.BufferReader(content)))
+    fetched = [call.args for call in file.read_at.call_args_list]
+    assert fetched == [(1 << 16, start) for start in range(0, len(content), 1 << 16)]
+
+
+def test_repeated_pages_get_different_record_ids(spark, tmp_path):
+    pages = spark.range(0, 20, 1, 2).selectExpr("1 AS page_id", "'u' AS url", "'h' AS html")
+    write_warc(pages, str(tmp_path))
+    files = (pa.BufferReader(path.read_bytes()) for path in tmp_path.iterdir())
+    assert len({one.fields["warc-record-id"] for file in files for one in scan_records(file)}) == 20
+
+
+def test_the_job_equals_a_flat_comparison_under_random_damage(spark, tmp_path):
+    draw, flat = random.Random(0), {"primary": set(), "mirror": set()}
+    for number in range(12):
+        name = f"{number}.warc.gz" if number % 2 else f"{number}.warc"
+        whole = damaged = b"".join(packed(RECORDS) if number % 2 else RECORDS)
+        for at in draw.sample(range(len(whole) - 9000), number // 2):
+            other = draw.randbytes(draw.choice([0, 1, 1, 700]))
+            damaged = damaged[:at] + other + damaged[at + draw.choice([0, 1, 1, 1500]) :]
+        for replica, content in (("primary", whole), ("mirror", damaged)):
+            (tmp_path / replica).mkdir(exist_ok=True)
+            (tmp_path / replica / name).write_bytes(content)
+            for offset, length, *_ in scan_records(pa.BufferReader(content)):
+                digest = hashlib.sha256(content[offset : offset + length]).hexdigest()
+                flat[replica].add((name, offset, digest))
+    found = jobs.replica_audit(spark, str(tmp_path))
+    lost = found.select("file", "offset", "expected_sha256").dropna().collect()
+    new = found.selectExpr("file", "nvl(moved_to, offset)", "actual_sha256").dropna().collect()
+    assert lost and sorted(lost) == sorted(flat["primary"] - flat["mirror"])
+    assert new and sorted(new) == sorted(flat["mirror"] - flat["primary"])

@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from palaver.llm import jobs
-from palaver.llm.packing import batch_by_length, optimal_limits
+from palaver.llm.packing import batch_by_length, optimal_limits, pack_batches
 from palaver.llm.tokens import count_tokens
-from tests.llm.corpus import ODD_TEXTS, documents, table, token_ids
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, token_ids, unpacked
 
 
 def lengths(spark, rows):
@@ -73,7 +73,17 @@ def test_odd_texts_have_at_least_their_end_token(spark):
     assert sorted(counted.collect()) == list(enumerate(len(token_ids(t)) + 1 for t in ODD_TEXTS))
 
 
-def test_the_job_places_all_tokens(spark, small_dir):
+def test_packed_tokens_lie_where_their_lengths_are_placed(spark):
+    texts = dict(enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(60)), prose(0, 20_000)]))
+    docs = documents(spark, [*texts.items(), (30, texts[30]), (40, "shorter"), (None, "no id")])
+    packed = pack_batches(docs, 4, 50, 200, end_id=70_000).collect()
+    assert unpacked(packed, 70_000) == {n: token_ids(text) for n, text in texts.items()}
+    placed = batch_by_length(count_tokens(docs), 4, 50, 200).collect()
+    assert sorted(row[:-2] for row in packed) == sorted(placed)
+    assert pack_batches(documents(spark, [])).collect() == []
+
+
+def test_the_job_delivers_all_tokens(spark, small_dir):
     rows = jobs.read_corpus_table(spark, small_dir, "documents").collect()
-    totals = jobs.length_batches(spark, small_dir).groupBy("doc_id").sum("n_tokens")
-    assert dict(totals.collect()) == {row.doc_id: len(token_ids(row.text)) + 1 for row in rows}
+    packed = jobs.length_batches(spark, small_dir).collect()
+    assert unpacked(packed) == {row.doc_id: token_ids(row.text) for row in rows}
