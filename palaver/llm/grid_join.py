@@ -82,7 +82,8 @@ def near_duplicate_vectors(
 
     A vector links with nothing if its label is null, or if it is null, zero or has a null or
     non-finite component. Vectors of different lengths are not compared. Rows without an id are left
-    out. An id counts once, with the first of its labels and vectors in sort order.
+    out. An id counts once, with the first of its labels and vectors in sort order. Other columns
+    are ignored, and an empty table gives no rows.
 
     Args:
         embeddings: ``vec_id``, ``embedding`` and ``label``.

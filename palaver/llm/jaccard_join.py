@@ -51,7 +51,8 @@ def jaccard_join(
 
     Case, punctuation and spacing are ignored. A text shorter than a shingle links only with the
     same words, and one without words only with the same characters; null is the empty text. Rows
-    without an id are left out. An id counts once, with the first of its texts in byte order.
+    without an id are left out. An id counts once, with the first of its texts in byte order. Every
+    shingle of a very long text counts. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         documents: ``doc_id`` and ``text``.

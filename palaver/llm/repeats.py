@@ -40,6 +40,8 @@ def remove_repeats(
     Texts are UTF-8 bytes, and null is empty. Strings are judged on the input, never reach across
     documents, and may repeat freely within the first document that holds them. Rows without an id
     are left out. Rows with equal ids each get their result, and take nothing from each other.
+    A very long text is searched whole, in overlapping pieces. Other columns are ignored, and an
+    empty table gives no rows.
 
     Args:
         documents: ``doc_id`` and ``text``.

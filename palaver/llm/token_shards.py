@@ -81,7 +81,8 @@ def write_token_shards(
     """Encode every text, end it with ``end_id``, and write the ids in the order of ``doc_id``.
 
     A null text is empty. Rows without an id are left out. Rows with equal ids are all written, in
-    the order of their texts. A retried task writes the same files again.
+    the order of their texts. Other columns are ignored, and an empty table gives a corpus without
+    shards. A retried task writes the same files again.
 
     Args:
         documents: ``doc_id`` and ``text``.
