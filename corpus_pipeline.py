@@ -4,24 +4,25 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the document
 all their columns. ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
 
 Verdicts go by ``doc_id``: a row without one cannot be vouched for and is dropped, and rows that
-share one stay or go together. A null text counts as empty. No documents give no rows.
+share one stay or go together. A null text counts as empty, and a very long one is judged and kept
+whole. Extra columns are carried along, whatever their names. No documents give no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.decontamination import find_leaks
+from palaver.llm.decontamination import find_leaks, remaining_leaks
 from palaver.llm.jaccard_join import jaccard_join
 from palaver.llm.jobs import read_corpus_table
-from palaver.llm.packing import batch_by_length
+from palaver.llm.packing import pack_batches
 from palaver.llm.repeats import without_repeats
-from palaver.llm.tasks import staged
-from palaver.llm.tokens import count_tokens
+from palaver.llm.tasks import stored_in
 from palaver.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from palaver.workspace import materialize, result_folder, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +49,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item, or what cutting repeats has left of one.
 
+    A cut can take the verbatim runs out of an edited copy, so leaks are also sought in the folder's
+    uncut texts. A document whose leak was cut out entirely is clean, and stays.
+    """
+    uncut, items = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    remains = remaining_leaks(docs, items, find_leaks(uncut, items))
+    leaks = find_leaks(docs, items).unionByName(remains, allowMissingColumns=True)
+    return _without(docs, materialize(leaks.select("doc_id").distinct()))
 
-def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in batches of similar length. An empty document has its end token."""
-    return batch_by_length(count_tokens(docs))
+
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Lay all token ids out in padded, masked batches. An empty document has its end token."""
+    return pack_batches(docs)
 
 
 STAGES = [
@@ -62,23 +70,26 @@ STAGES = [
     ("near_duplicates", drop_near_duplicates),
     ("repeated_passages", cut_repeated_passages),
     ("decontamination", drop_benchmark_leaks),
-    ("packing", pack_batches),
+    ("packing", pack_tokens),
 ]
+# The results that are kept, by stage: the cleaned documents, and the batches made of them.
+PRODUCTS = {"decontamination": "documents", "packing": "batches"}
+
 
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the batches.
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next."""
+    Each result is stored as Parquet and read by the next. The tables ``documents/rows`` and
+    ``batches/rows`` stay in the output folder, by default a new one whose place is logged.
+    """
+    output_folder = output_folder or result_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _apply(docs, stage, sf_dir)
+    for name, stage in STAGES:
+        folder = f"{output_folder}/{PRODUCTS[name]}" if name in PRODUCTS else scratch_folder(spark)
+        docs = stored_in(spark, folder, partial(stage, spark, docs, sf_dir))
     return docs
 
 
-@staged
-def _apply(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
-
-
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     others = docs.where("doc_id IS NOT NULL").alias("docs")
     ids = rejected.select("doc_id").alias("rejected")
