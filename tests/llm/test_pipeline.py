@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from palaver.workspace import materialize
-from tests.llm.corpus import edited, prose, table, token_ids
+from palaver.workspace import materialize, scratch_scope
+from tests.llm.corpus import edited, prose, table, tokenizer_path, unpacked
 
 SCHEMA = "doc_id bigint, text string, lang string, n_chars bigint"
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
@@ -50,7 +52,7 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_takes_effect_and_the_run_equals_them(spark, folder):
+def test_each_stage_takes_effect_and_the_run_equals_them(spark, folder, tmp_path):
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
     seen = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -68,8 +70,26 @@ def test_each_stage_takes_effect_and_the_run_equals_them(spark, folder):
     kept = {row.doc_id: row for row in docs.collect()}
     assert kept[6][:4] == rows_of([(6, f"{prose(6, 100)}()")])[0]
     assert [kept[n].text for n in (1, 5, 8, 10)] == [TEXTS[n] for n in (1, 5, 8, 10)]
-    packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("n_tokens")
-    assert dict(packed.collect()) == {n: len(token_ids(row.text)) + 1 for n, row in kept.items()}
+    with scratch_scope():
+        batches = corpus_pipeline.run(spark, folder, str(tmp_path))
+    decode = Tokenizer.from_file(tokenizer_path()).decode
+    decoded = {doc_id: decode(ids) for doc_id, ids in unpacked(batches.collect()).items()}
+    assert decoded == {doc_id: row.text or "" for doc_id, row in kept.items()}
+    stored = pq.read_table(tmp_path / "documents/rows").sort_by("doc_id").to_pylist()
+    assert stored == [kept[doc_id].asDict() for doc_id in sorted(kept)]
+
+
+def test_cutting_repeats_hides_no_edited_leak(spark, tmp_path):
+    item = prose("long item", 60)
+    copies = [item, item, *(edited(item, n, 0.15) for n in range(40))]
+    texts = [(n, f"{prose(n, 50)} {copy} {prose(-n - 1, 50)}") for n, copy in enumerate(copies)]
+    docs = table(spark, rows_of([*texts, (99, prose(99, 100))]), SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items = table(spark, [(1, item)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert sorted(row.doc_id for row in docs.collect()) == [1, 99]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
