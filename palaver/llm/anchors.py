@@ -33,8 +33,9 @@ from palaver.llm.arrays import (
     split_by,
 )
 from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, numbers, staged
+from palaver.operators.groups import look_up
 from palaver.session import shuffle_partitions
-from palaver.workspace import materialize_and_measure
+from palaver.workspace import materialize, materialize_and_measure
 
 STRETCH = "doc_id bigint, version bigint, start bigint, data binary"
 # No stretch has more windows, and each such piece of a long document has a shard of its own.
@@ -42,6 +43,8 @@ PIECE = 1 << 18
 
 _BLOCK_BYTES = 2 << 20
 _BUCKET_ANCHORS = 1 << 20
+# With more buckets, a block has too few claims for each to be worth a parcel.
+MAX_BUCKETS = 4096
 _HASHED_AT_ONCE = 1 << 15
 # A claim says that a piece of a document holds an anchor.
 _CLAIM_FIELDS = 3
@@ -120,6 +123,51 @@ def deal_out(stretches: DataFrame, anchoring: Anchoring, shard_bytes: int) -> Da
     n_anchors = 2 * measured["size"] // (anchoring.window - anchoring.length + 2)
     n_buckets = max(shuffle_partitions(blocks), n_anchors // _BUCKET_ANCHORS)
     n_shards = measured["size"] // shard_bytes + 1
+    if n_buckets <= MAX_BUCKETS:
+        replies = _settle_in_parcels(blocks, anchoring, n_buckets)
+    else:
+        replies = _settle_as_rows(blocks, anchoring)
+
+    def route(batches: Batches) -> Results:
+        contents = gathered(batches)["content"]
+        yield _Block(contents[0].as_buffer(), anchoring).route(_opened(contents[1:])[0], n_shards)
+
+    both = blocks.selectExpr("block", "content", "false AS is_reply").unionByName(
+        replies.selectExpr("*", "true AS is_reply")
+    )
+    schema = f"shard bigint, is_query boolean, size bigint, {STRETCH}"
+    return map_groups(both, ["block"], route, schema, order=["is_reply"])
+
+
+@staged
+def _settle_as_rows(blocks: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Per ``block``, a parcel of the first claims to the anchors that other blocks claim too.
+
+    A block costs the same in any corpus. The aggregate thins out a common anchor before its claims
+    meet, and Spark can split the join that answers them.
+    """
+
+    def claim(batches: Batches) -> Results:
+        for batch in batches:
+            for block, content in zip(batch["block"].to_pylist(), batch["content"]):
+                claims = _Block(content.as_buffer(), anchoring).claims
+                yield np.full(claims.shape[1], block), *claims
+
+    def reply(batches: Batches) -> Results:
+        block, *first = numbers(gathered(batches), "block", "anchor", "doc_id", "piece")
+        yield _parcels(np.stack(first), block)
+
+    schema = "block bigint, anchor bigint, doc_id bigint, piece bigint"
+    claims = materialize(map_batches(blocks.drop("size"), claim, schema))
+    first = F.expr("min((doc_id, piece)) AS first")
+    winners = claims.groupBy("anchor").agg(first, F.count("*").alias("n"))
+    answered = look_up(claims.select("block", "anchor"), winners.where("n > 1"), "anchor")
+    contested = answered.where("n > 1").select("block", "anchor", "first.*")
+    return map_groups(contested, ["block"], reply, "block bigint, content binary")
+
+
+def _settle_in_parcels(blocks: DataFrame, anchoring: Anchoring, n_buckets: int) -> DataFrame:
+    """The same answers for a smaller corpus, whose claims shuffle far better in parcels."""
 
     def claim(batches: Batches) -> Results:
         """Send each block's first claim to each of its anchors to that anchor's bucket."""
@@ -140,17 +188,8 @@ def deal_out(stretches: DataFrame, anchoring: Anchoring, shard_bytes: int) -> Da
         block = np.repeat(*numbers(bucket, "block"), sizes)
         yield _parcels(claims[:, winner[anchor_no[shared]]], block[shared])
 
-    def route(batches: Batches) -> Results:
-        contents = gathered(batches)["content"]
-        yield _Block(contents[0].as_buffer(), anchoring).route(_opened(contents[1:])[0], n_shards)
-
     claims = map_batches(blocks.drop("size"), claim, "bucket bigint, block bigint, content binary")
-    replies = map_groups(claims, ["bucket"], settle, "block bigint, content binary")
-    both = blocks.selectExpr("block", "content", "false AS is_reply").unionByName(
-        replies.selectExpr("*", "true AS is_reply")
-    )
-    schema = f"shard bigint, is_query boolean, size bigint, {STRETCH}"
-    return map_groups(both, ["block"], route, schema, order=["is_reply"])
+    return map_groups(claims, ["bucket"], settle, "block bigint, content binary")
 
 
 class _Block:

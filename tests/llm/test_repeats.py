@@ -70,8 +70,10 @@ def test_copies_add_next_to_no_runs():
     assert index_of([text] * 200, 50).n_runs <= index_of([text], 50).n_runs + 2
 
 
-@pytest.mark.parametrize("size", [8, 50])
-def test_edited_copies_and_odd_rows_match_brute_force(spark, settings, size):
+@pytest.mark.parametrize(("size", "as_rows"), [(8, False), (50, False), (50, True)])
+def test_edited_copies_and_odd_rows_match_brute_force(spark, settings, monkeypatch, size, as_rows):
+    if as_rows:
+        monkeypatch.setattr("palaver.llm.anchors.MAX_BUCKETS", 0)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 61)
     draw, base, footer = random.Random(size), prose("base", 150), prose("footer", 12)
     texts = [base]
