@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from palaver.llm.arrays import as_binary, bounds_of, owners, ranges
 from palaver.llm.segments import Vectors, exact_products, possible_pairs, summarise, summary_column
-from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, numbers, staged
+from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, staged
 from palaver.operators.groups import top_k
 from palaver.session import shuffle_partitions
 from palaver.workspace import materialize, materialize_and_measure
@@ -253,6 +253,10 @@ def _by_role(batches: Batches) -> Batches:
         yield from filter(len, (batch[:n_anchors], batch[n_anchors:]))
 
 
+def _holds_anchors(batch: pa.RecordBatch) -> bool:
+    return not batch["bands"].null_count
+
+
 def _growing_blocks(batches: Batches) -> Batches:
     """Blocks of bounded size. The first are small, as no bar keeps their rows out yet."""
     size = 64
