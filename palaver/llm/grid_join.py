@@ -15,7 +15,6 @@ on any few axes, and nearly all blocks of their label must then meet.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 

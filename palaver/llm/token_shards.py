@@ -1,7 +1,8 @@
 """Store a corpus as token ids in grammar-compressed binary shards, and read any of it back.
 
-A folder holds the shards and a Parquet table ``manifest`` that lists them. The manifest is written
-last, and only what it lists belongs to the corpus. A shard is little-endian throughout::
+A folder holds files of many shards each, and a Parquet table ``manifest`` with every shard's file
+and offset. The manifest is written last, and only what it lists belongs to the corpus. A shard has
+its own grammar, is filled up to a multiple of eight bytes, and is little-endian throughout::
 
     header      "REPAIR01", then six u64: symbol bytes, ids, documents, samples, rules, symbols
     doc_ids     i64 per document, rising
@@ -15,8 +16,10 @@ last, and only what it lists belongs to the corpus. A shard is little-endian thr
 from __future__ import annotations
 
 import struct
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyarrow.fs import FileType
@@ -34,7 +37,7 @@ from palaver.workspace import qualified
 
 _MAGIC = b"REPAIR01"
 _HEADER = struct.Struct("<8s6Q")
-_FACTS = "file string, first_doc bigint, last_doc bigint, n_tokens bigint, n_bytes bigint"
+_FACTS = "file string, offset long, n_bytes long, first_doc long, last_doc long, n_tokens long"
 
 
 @dataclass(frozen=True)
@@ -46,17 +49,18 @@ class Shard:
     grammar: Grammar
 
     def to_bytes(self) -> bytes:
-        """The content of the shard's file."""
+        """The shard as it is stored."""
         grammar = self.grammar
         sizes = map(len, (self.doc_ids, grammar.samples, grammar.rules, grammar.sequence))
         header = _HEADER.pack(_MAGIC, grammar.sequence.itemsize, grammar.n_ids, *sizes)
         places = np.concatenate([self.doc_ids, self.bounds, grammar.samples]).astype("<i8")
         sections = (places, grammar.lengths, grammar.rules, grammar.sequence)
-        return header + b"".join(section.tobytes() for section in sections)
+        content = header + b"".join(section.tobytes() for section in sections)
+        return content + bytes(-len(content) % 8)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Shard:
-        """A view of a file's content, which may also be mapped into memory. Nothing is decoded."""
+        """A view of a stored shard, which may also be mapped into memory. Nothing is decoded."""
         magic, width, n_ids, n_docs, n_samples, n_rules, n_symbols = _HEADER.unpack_from(content)
         if magic != _MAGIC:
             raise ValueError("this is no token shard")
@@ -77,6 +81,7 @@ def write_token_shards(
     end_id: int,
     tokenizer_path: str | None = None,
     shard_bytes: int = CHUNK_BYTES,
+    file_bytes: int = 1 << 30,
 ) -> None:
     """Encode every text, end it with ``end_id``, and write the ids in the order of ``doc_id``.
 
@@ -90,11 +95,13 @@ def write_token_shards(
         end_id: the id that follows each document.
         tokenizer_path: a ``tokenizers`` file; see ``tokens.share_tokenizer``.
         shard_bytes: the text per shard. A longer document has a shard to itself.
+        file_bytes: a task begins a new file after about this many bytes.
     """
     uri = qualified(documents.sparkSession, folder)
     if file_type(documents.sparkSession, f"{uri}/manifest") != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds token shards")
-    shards = _write_shards(identified_texts(documents), uri, end_id, tokenizer_path, shard_bytes)
+    texts = identified_texts(documents)
+    shards = _write_shards(texts, uri, end_id, tokenizer_path, shard_bytes, file_bytes)
     # One row per writing task.
     earlier = (
         shards.groupBy("part")
@@ -109,7 +116,7 @@ def write_token_shards(
 def read_token_shards(
     spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None
 ) -> DataFrame:
-    """Decode all stored documents, or only some, for which no other shard is opened.
+    """Decode all stored documents, or only some, for which no other shard is read.
 
     Returns:
         ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, and the ``ids`` as
@@ -124,32 +131,47 @@ def read_token_shards(
             first, last = entry["first_doc"], entry["last_doc"]
             if wanted is None or ((first <= wanted) & (wanted <= last)).any():
                 with filesystem.open_input_file(f"{root}/{entry['file']}") as stream:
-                    yield from _decode(Shard.from_bytes(stream.read()), entry["start"], wanted)
+                    content = stream.read_at(entry["n_bytes"], entry["offset"])
+                yield from _decode(Shard.from_bytes(content), entry["start"], wanted)
 
     manifest = spark.read.schema(f"{_FACTS}, start bigint").parquet(f"{uri}/manifest")
-    spread = manifest.repartition(shuffle_partitions(manifest), "file")
+    spread = manifest.repartition(shuffle_partitions(manifest), "file", "offset")
     return map_batches(spread, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 @staged
 def _write_shards(
-    texts: DataFrame, uri: str, end_id: int, tokenizer_path: str | None, shard_bytes: int
+    texts: DataFrame,
+    uri: str,
+    end_id: int,
+    tokenizer_path: str | None,
+    shard_bytes: int,
+    file_bytes: int,
 ) -> DataFrame:
     tokenizer = share_tokenizer(texts.sparkSession, tokenizer_path)
 
-    def write(batches: Batches) -> Results:
-        part, within = TaskContext.get().partitionId(), 0
-        for number, chunk in enumerate(chunks(batches, max_bytes=shard_bytes)):
+    def shards(batches: Batches, listed: list[tuple]) -> Iterator[tuple[str, bytes]]:
+        """The file and the content of each shard. Its row of the manifest is added to a list."""
+        part, number, offset, within = TaskContext.get().partitionId(), 0, 0, 0
+        for chunk in chunks(batches, max_bytes=shard_bytes):
             encoder, doc_ids = encoder_for(tokenizer.value), chunk["doc_id"].to_numpy()
             ids, bounds = encoder.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             grammar = compress(ids, max(encoder.n_ids, end_id + 1))
             content = Shard(doc_ids, bounds + np.arange(len(bounds)), grammar).to_bytes()
-            file = f"shard-{part:06d}-{number:06d}.repair"
-            publish(*open_location(uri), file, [content])
-            facts = (file, doc_ids[0], doc_ids[-1], len(ids), len(content), part, within)
-            yield [[fact] for fact in facts]
-            within += len(ids)
+            if offset >= file_bytes:
+                number, offset = number + 1, 0
+            file = f"shards-{part:06d}-{number:06d}.repair"
+            listed.append((file, offset, len(content), *doc_ids[[0, -1]], len(ids), part, within))
+            yield file, content
+            offset, within = offset + len(content), within + len(ids)
+
+    def write(batches: Batches) -> Results:
+        listed: list[tuple] = []
+        for file, contents in groupby(shards(batches, listed), itemgetter(0)):
+            publish(*open_location(uri), file, map(itemgetter(1), contents))
+        if listed:
+            yield map(list, zip(*listed))
 
     ranges = texts.repartitionByRange(shuffle_partitions(texts), "doc_id")
     in_order = ranges.sortWithinPartitions("doc_id", "text")

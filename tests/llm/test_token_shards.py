@@ -87,13 +87,15 @@ def test_shards_give_back_all_documents_or_any_of_them(spark, tmp_path):
     rows = [((n * 7919) % 1009 - 500, text) for n, text in enumerate(texts)]
     rows += [rows[20], (rows[21][0], "another text"), (None, "no id")]
     folder, expected = str(tmp_path / "shards"), as_stored(rows, 50_256)
-    write_token_shards(documents(spark, rows), folder, 50_256, shard_bytes=3000)
+    write_token_shards(documents(spark, rows), folder, 50_256, shard_bytes=3000, file_bytes=6000)
+    files = sorted(Path(folder).glob("*.repair"))
+    assert 8 < len(files) < spark.read.parquet(f"{folder}/manifest").count()
     assert sorted(read_token_shards(spark, folder).collect()) == expected
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, rows), folder, 0)
 
-    # The first shard is spoilt on purpose, to show that reading other documents does not open it.
-    min(Path(folder).glob("*.repair")).write_bytes(b"spoilt")
+    # The first file is spoilt on purpose, to show that reading other documents does not open it.
+    files[0].write_bytes(b"spoilt")
     wanted = {expected[n][0] for n in (100, 101, 103, -1)}
     some = read_token_shards(spark, folder, {*wanted, 10**9}).collect()
     assert sorted(some) == [row for row in expected if row[0] in wanted]
