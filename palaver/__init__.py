@@ -4,6 +4,7 @@ The names here cover the main path. The subpackages hold the rest: ``operators``
 ``learning``, ``incremental`` and ``streaming``, and ready-made jobs in ``plans``.
 """
 
+from palaver.incremental.app_reports import refresh_reports
 from palaver.operators.assembly import ExportFormat, assemble_messages
 from palaver.operators.report import render_report
 from palaver.operators.spans import longest_silence, longest_streak
@@ -31,6 +32,7 @@ __all__ = [
     "messages_from_table",
     "read_export_lines",
     "read_lexicon",
+    "refresh_reports",
     "render_report",
     "top_items",
     "write_chat_reports",

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from palaver.incremental.app_reports import refresh_reports
 from palaver.incremental.folders import process_folder
 from palaver.incremental.ingest import ExportArchive
 from palaver.operators.assembly import DEFAULT_FORMAT, ExportFormat
@@ -15,9 +16,11 @@ from palaver.operators.formats import DetectedFormat
 from palaver.options import MEDIA_MARKER, StatOptions
 from palaver.plans.catalog import all_jobs
 from palaver.session import build_session
-from palaver.sinks.moods import write_mood_reports
+from palaver.sinks.moods import write_app_mood_reports, write_mood_reports
 from palaver.sinks.reports import write_export_reports
 from palaver.sources.lexicon import read_lexicon
+from palaver.sources.mapping import ColumnMapping
+from palaver.sources.tables import SCHEMAS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,12 +68,22 @@ def _parser() -> argparse.ArgumentParser:
     process = commands.add_parser("process", parents=[statistics], help=in_place)
     process.set_defaults(command=_process)
 
-    moods = commands.add_parser("moods", parents=[exports], help="report moods and main topics")
-    moods.add_argument("--word-scores", required=True, help="CSV file with the header word,score")
-    moods.add_argument("--smiley-scores", required=True, help="the same for smiley,polarity")
-    moods.add_argument("--stop-words", required=True, help="text file with one word per line")
+    on_moods = "report moods and main topics"
+    moods = commands.add_parser("moods", parents=[exports, _score_options()], help=on_moods)
     moods.set_defaults(command=_moods)
 
+    parents = [_table_options(), _score_options()]
+    app_moods = commands.add_parser("app-moods", parents=parents, help=f"{on_moods} of a table")
+    app_moods.set_defaults(command=_app_moods)
+
+    current = "take in a batch of an app's messages, and renew the reports that it touches"
+    refresh = commands.add_parser("refresh", parents=[_table_options()], help=current)
+    refresh.add_argument("--state", required=True, help="the folder that is kept between batches")
+    refresh.add_argument("--changes", help="Parquet table of new edits and deletions")
+    refresh.add_argument("--lexicon", help="text file with one flagged word per line")
+    refresh.add_argument("--chats", help="Parquet table of chat_id and is_group")
+    refresh.set_defaults(command=_refresh)
+
     ingest = commands.add_parser("ingest", parents=[exports], help="load new exports into tables")
     ingest.set_defaults(command=_ingest)
 
@@ -85,6 +98,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _score_options() -> argparse.ArgumentParser:
+    lists = argparse.ArgumentParser(add_help=False)
+    lists.add_argument("--word-scores", required=True, help="CSV file with the header word,score")
+    lists.add_argument("--smiley-scores", required=True, help="the same for smiley,polarity")
+    lists.add_argument("--stop-words", required=True, help="text file with one word per line")
+    return lists
+
+
+def _table_options() -> argparse.ArgumentParser:
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("input", help="Parquet table of an app's messages")
+    table.add_argument("output", help="the folder to write to")
+    table.add_argument(
+        "--columns",
+        required=True,
+        type=_mapping,
+        help="which column holds what: chat_id=…,message_id=…,sender=…,text=…,"
+        " and if there are such, sent_at=… and message_type=…",
+    )
+    table.add_argument("--users", help="Parquet table of user_id and display_name")
+    return table
+
+
+def _mapping(text: str) -> ColumnMapping:
+    return ColumnMapping(**dict(pair.split("=", 1) for pair in text.split(",")))
+
+
 def _export_format(args: argparse.Namespace, detect: bool = False) -> ExportFormat:
     """The format that the options ask for; ``detect`` applies unless they name a format."""
     given = ExportFormat(args.header_pattern, args.date_format, args.media_marker)
@@ -107,6 +147,18 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema, header=True, mode="FAILFAST")
 
 
+def _read_parquet(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
+def _score_lists(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, ...]:
+    return (
+        _read_csv(spark, args.word_scores, "word string, score int"),
+        _read_csv(spark, args.smiley_scores, "smiley string, polarity int"),
+        read_lexicon(spark, args.stop_words),
+    )
+
+
 def _reports(args: argparse.Namespace) -> None:
     spark = build_session()
     chosen = {**_statistics_arguments(spark, args), "export_format": _export_format(args)}
@@ -124,16 +176,32 @@ def _process(args: argparse.Namespace) -> None:
 
 def _moods(args: argparse.Namespace) -> None:
     spark = build_session()
-    moods = write_mood_reports(
-        spark,
-        args.input,
+    lists, chosen = _score_lists(spark, args), _export_format(args)
+    moods = write_mood_reports(spark, args.input, args.output, *lists, export_format=chosen)
+    print(f"{moods.where('sender IS NULL').count()} report(s) written to {args.output}")
+
+
+def _app_moods(args: argparse.Namespace) -> None:
+    spark = build_session()
+    table, users = spark.read.parquet(args.input), _read_parquet(spark, args.users)
+    lists = _score_lists(spark, args)
+    moods = write_app_mood_reports(table, args.columns, args.output, *lists, users)
+    print(f"{moods.where('sender IS NULL').count()} report(s) written to {args.output}")
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    spark = build_session()
+    current = refresh_reports(
+        spark.read.parquet(args.input),
+        _read_parquet(spark, args.changes) or spark.createDataFrame([], SCHEMAS["message_edits"]),
+        args.columns,
+        args.state,
         args.output,
-        _read_csv(spark, args.word_scores, "word string, score int"),
-        _read_csv(spark, args.smiley_scores, "smiley string, polarity int"),
-        read_lexicon(spark, args.stop_words),
-        export_format=_export_format(args),
+        lexicon=read_lexicon(spark, args.lexicon) if args.lexicon else None,
+        group_flags=_read_parquet(spark, args.chats) or False,
+        users=_read_parquet(spark, args.users),
     )
-    print(f"{moods.where('sender IS NULL').count()} report(s) written to {args.output}")
+    print(f"{current.count()} chat(s) have a current report in {args.output}")
 
 
 def _ingest(args: argparse.Namespace) -> None:

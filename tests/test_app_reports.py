@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from palaver.cli import main
 from palaver.incremental import app_reports
 from palaver.incremental.app_reports import refresh_reports
 from palaver.plans.definitions import definition
@@ -119,3 +120,16 @@ def test_an_app_mood_report_keeps_seconds_and_replaces_an_earlier_one(spark, tmp
     ]
     (report,) = files_in(tmp_path).values()
     assert "Word score: 6\nReplies: 1\nMedian reply delay: 0.25 minutes\nGist: good (" in report
+
+
+def test_the_commands_take_any_table(spark, tmp_path, capsys):
+    frame(spark, ROOMS, [("r", 1, "Ann", "good", None, None)]).write.parquet(f"{tmp_path}/in")
+    lists = {"word-scores": "word,score\ngood,3", "smiley-scores": "smiley,polarity\n😂,2"}
+    write_files(tmp_path, {**lists, "stop-words": "the"})
+    columns = "--columns=chat_id=room,message_id=id,sender=who,text=said"
+    common = [f"{tmp_path}/in", f"{tmp_path}/out", columns]
+    main(["refresh", *common, f"--state={tmp_path}/state"])
+    main(["app-moods", *common, *(f"--{it}={tmp_path / it}" for it in (*lists, "stop-words"))])
+    assert [line[:2] for line in capsys.readouterr().out.splitlines()] == ["1 ", "1 "]
+    reports = files_in(tmp_path / "out")
+    assert "(good,1)" in reports["r_output.txt"] and "Word score: 3" in reports["r_mood.txt"]
