@@ -51,13 +51,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, or what cutting repeats has left of one.
 
-    A cut can take the verbatim runs out of an edited copy, so leaks are also sought in the folder's
-    uncut texts. A document whose leak was cut out entirely is clean, and stays.
+    Cuts take the verbatim runs out of an edited copy and leave scraps, so leaks are also sought in
+    the folder's uncut texts. Only a document whose verbatim copy was cut out entirely may stay.
     """
     uncut, items = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    remains = remaining_leaks(docs, items, find_leaks(uncut, items))
-    leaks = find_leaks(docs, items).unionByName(remains, allowMissingColumns=True)
-    return _without(docs, materialize(leaks.select("doc_id").distinct()))
+    before = find_leaks(uncut, items)
+    remains = remaining_leaks(docs, items, before.where("score = 1"))
+    leaks = find_leaks(docs, items).union(before.where("score < 1"))
+    ids = leaks.select("doc_id").union(remains.select("doc_id"))
+    return _without(docs, materialize(ids.distinct()))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
