@@ -5,16 +5,16 @@ are counted from the first step on. A longer phrase becomes active as soon as th
 lack its first or its last word have both reached the threshold, so phrases of all lengths share the
 same scans. It is then counted for exactly one cycle, which makes its count complete, and retires.
 
-The counters are a table, keyed by the text of their phrase. Tasks learn what is active from a
-schedule of bounded size: for each slot of a hash, the step by which a phrase of that slot first
-reached the threshold. A slot is set once and for all, so a collision can only start a cycle that is
-early or needless. It never changes a count.
+Tasks learn what is active from a schedule of bounded size: for each slot of a hash, the step by
+which a phrase of that slot first reached the threshold. A slot is set once and for all, so a
+collision can only start a cycle that is early or needless. It never changes a count, as counters go
+by the text of their phrase. Most of them stay tiny, so they are shuffled and stored many to a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaver.graph.forest import union_all
-from palaver.llm.arrays import as_binary, bounds_of, flat_bytes, hash_spans, mix, owners
-from palaver.llm.tasks import Batches, Results, chunks, map_batches, staged, whole_text
+from palaver.llm.arrays import as_binary, bounds_of, flat_bytes, hash_spans, mix, owners, run_bounds
+from palaver.llm.counters import PACKED, added_up, packed
+from palaver.llm.tasks import Batches, Results, chunks, map_batches, map_groups, staged, whole_text
 from palaver.workspace import materialize_and_measure, scratch_folder
 
 UNKNOWN_LANGUAGE = "und"
@@ -34,11 +35,11 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 _PLAIN = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + b"\n" * len(PIECE_ENDS)).lower()
 _NEVER = 255
-_CHUNK_BYTES = 8 << 20
-_BYTES_PER_SLOT = 32
+# The text that is scanned at a time, and for which there is a bucket of counters and a slot.
+_CHUNK_BYTES, _BYTES_PER_BUCKET, _BYTES_PER_SLOT = 3 << 20, 4 << 20, 32
 # The bits in a result of ``bitmap_construct_agg``.
 _BITMAP_BITS = 1 << 15
-_N_WORDS = "if(phrase = '', 0, size(split(phrase, ' ')))"
+_PHRASES = "lang string, phrase string, n_words int, count bigint, first_step int"
 
 
 @staged
@@ -75,27 +76,21 @@ def frequent_phrases(
     running, retired, last_step = [], [], n_shards - 1
     for step in count():
         shared = documents.sparkSession.sparkContext.broadcast(schedule)
-        active = range(step - n_shards + 1, step + 1)
-        seen = _scan(shards[step % n_shards], shared, active, max_words)
-        is_complete, is_frequent = f"first_step = {active.start}", f"count >= {min_count:d}"
-        extends = f"{is_frequent} AND {_N_WORDS} BETWEEN 1 AND {max_words - 1:d}"
+        active, n_buckets = range(step - n_shards + 1, step + 1), n_bytes // _BYTES_PER_BUCKET + 1
+        seen = _scan(shards[step % n_shards], shared, active, max_words, n_buckets)
+        extends = F.col("n_words").between(1, max_words - 1)
         counters, measured = materialize_and_measure(
-            union_all([seen, *running])
-            .groupBy("lang", "phrase", "first_step")
-            .agg(F.sum("count").alias("count"))
-            .where(f"{is_frequent} OR NOT {is_complete}"),
-            extending=F.count_if(F.expr(extends)),
+            _advance(union_all([seen, *running]), active, min_count), n=F.count_if(extends)
         )
         shared.destroy()
-        running = [counters.where(f"NOT {is_complete}")]
-        retired.append(counters.where(is_complete))
-        if measured["extending"]:
+        running = [counters.where("bucket IS NOT NULL").select(seen.columns)]
+        retired.append(counters.where(f"first_step = {active.start}").drop(*seen.columns))
+        if measured["n"]:
             reached = _slots_of(counters.where(extends), len(schedule)) & (schedule == _NEVER)
             if reached.any():
                 schedule[reached], last_step = step + 1, step + n_shards
         if step == last_step:
-            n_words = f"{_N_WORDS} AS n_words"
-            return union_all(retired).selectExpr("lang", "phrase", n_words, "count", "first_step")
+            return union_all(retired)
 
 
 class _Pieces:
@@ -117,27 +112,28 @@ class _Pieces:
         opens[self.bounds] = opens[np.searchsorted(starts, np.flatnonzero(ends_piece))] = True
         self.piece = np.cumsum(opens[:-1])
 
-    def slots(self, n_slots: int) -> Iterator[np.ndarray]:
-        """For one word, two words and so on: the slot of the run that starts at each position."""
+    def hashes(self) -> Iterator[np.ndarray]:
+        """For no word, one word and so on: a hash of the run that starts at each position."""
         hashes, of_words = _hashes(self.langs), _hashes(self.words)
         for offset in count():
+            yield hashes
             added = of_words[offset:]
             hashes = mix(hashes[: len(added)] + added)
-            yield (hashes % n_slots).view(np.int64)
-
-    def tally(self, starts: np.ndarray, n_words: int, first_step: np.ndarray) -> list:
-        """The columns of the counters of the phrases at some positions."""
-        codes = self.words.indices.to_numpy()
-        words = {f"word{n}": codes[starts + n] for n in range(n_words)}
-        keys = {"lang": self.langs.indices.take(starts), "first_step": first_step, **words}
-        groups = pa.table(keys).group_by(list(keys), use_threads=False)
-        counted = groups.aggregate([([], "count_all")])
-        found = {name: counted[name].combine_chunks() for name in counted.column_names}
-        spelt = (self.words.dictionary.take(found[name]) for name in words)
-        space = pa.scalar(b" ", pa.large_binary())
-        phrases = pc.binary_join_element_wise(*spelt, space) if words else [""] * len(counted)
-        langs = self.langs.dictionary.take(found["lang"])
-        return [langs, phrases, found["first_step"], found["count_all"]]
+
+    def tally(self, starts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of some positions, the first of each run that holds the same phrase, and its length."""
+        codes, langs = self.words.indices.to_numpy(), self.langs.indices.to_numpy()
+        runs = run_bounds(langs[starts], *(codes[starts + n] for n in range(n_words)))
+        return starts[runs[:-1]], np.diff(runs)
+
+    def keys(self, starts: np.ndarray, n_words: int, first_step: np.ndarray) -> pa.Array:
+        """Each phrase's words, a line break and its language, then a byte for its first step."""
+        nothing, space, line_break = pa.array([b"", b" ", b"\n"], pa.large_binary())
+        words = (self.words.take(starts + n).dictionary_decode() for n in range(n_words))
+        phrase = [part for word in words for part in (space, word)][1:]
+        langs = self.langs.take(starts).dictionary_decode().cast(pa.large_binary())
+        steps = as_binary(first_step[starts], np.arange(len(starts) + 1))
+        return pc.binary_join_element_wise(*phrase, line_break, langs, steps, nothing)
 
 
 def _hashes(coded: pa.DictionaryArray) -> np.ndarray:
@@ -158,23 +154,49 @@ def _deal(documents: DataFrame, n_shards: int) -> tuple[list[DataFrame], int]:
     return shards, stored.agg(F.sum("size")).first()[0] or 0
 
 
-def _scan(shard: DataFrame, schedule: Broadcast, active: range, max_words: int) -> DataFrame:
-    """Count the phrases of a shard whose first step is among the ``active`` ones."""
+def _scan(
+    shard: DataFrame, schedule: Broadcast, active: range, max_words: int, n_buckets: int
+) -> DataFrame:
+    """Packed counts of the phrases of a shard whose first step is among the ``active`` ones."""
 
     def scan(batches: Batches) -> Results:
         for chunk in chunks(batches, max_bytes=_CHUNK_BYTES):
             text = _Pieces(chunk)
-            slots, first_step = text.slots(len(schedule.value)), np.zeros(len(text.piece), np.uint8)
-            for n_words in range(max_words + 1):
-                if n_words > 1:
-                    reached, last_piece = schedule.value[next(slots)], text.piece[n_words - 1 :]
-                    first_step = np.maximum(reached[:-1], reached[1:])
-                    first_step[text.piece[: len(last_piece)] != last_piece] = _NEVER
+            first_step = np.zeros(len(text.piece), np.uint8)
+            for n_words, hashes in zip(range(max_words + 1), text.hashes()):
                 starts = np.flatnonzero((first_step >= active.start) & (first_step < active.stop))
                 if len(starts):
-                    yield text.tally(starts, n_words, first_step[starts])
+                    # In the order of their hashes, equal phrases and buckets are both together.
+                    starts, counts = text.tally(starts[np.argsort(hashes[starts])], n_words)
+                    buckets = ((hashes[starts] >> 32) * n_buckets >> 32).view(np.int64)
+                    yield packed(buckets, text.keys(starts, n_words, first_step), counts)
+                if 0 < n_words < max_words:
+                    reached = schedule.value[hashes % len(schedule.value)]
+                    first_step = np.maximum(reached[:-1], reached[1:])
+                    first_step[text.piece[:-n_words] != text.piece[n_words:]] = _NEVER
+
+    return map_batches(shard, scan, PACKED)
+
+
+def _advance(counters: DataFrame, active: range, min_count: int) -> DataFrame:
+    """Add counters up. Pack those that go on, and spell out those that reach the threshold."""
+
+    def advance(batches: Batches) -> Results:
+        bucket, keys, counts = added_up(batches)
+        data, bounds = flat_bytes(keys)
+        first_step = data[bounds[1:] - 1].astype(np.int32)
+        going = np.flatnonzero(first_step > active.start)
+        rows = packed(np.full(len(going), bucket), keys.take(going), counts[going])
+        yield *rows, *[pa.nulls(len(rows[0]))] * 5
+
+        frequent = np.flatnonzero(counts >= min_count)
+        parts = pc.split_pattern(pc.binary_slice(keys.take(frequent), 0, -1), "\n", max_splits=1)
+        phrase, lang = (pc.list_element(parts, n) for n in (0, 1))
+        n_words = np.asarray(pc.count_substring(phrase, " ")) + np.sign(pc.binary_length(phrase))
+        spelt = lang, phrase, n_words, counts[frequent], first_step[frequent]
+        yield *[pa.nulls(len(frequent))] * len(rows), *spelt
 
-    return map_batches(shard, scan, "lang string, phrase string, first_step int, count bigint")
+    return map_groups(counters, ["bucket"], advance, f"{PACKED}, {_PHRASES}")
 
 
 def _slots_of(counters: DataFrame, n_slots: int) -> np.ndarray:
@@ -184,8 +206,8 @@ def _slots_of(counters: DataFrame, n_slots: int) -> np.ndarray:
         for chunk in chunks(batches):
             phrases = _Pieces(chunk)
             starts, lengths = phrases.bounds[:-1], np.diff(phrases.bounds)
-            for n_words, slots in enumerate(islice(phrases.slots(n_slots), lengths.max()), 1):
-                yield [slots[starts[lengths == n_words]]]
+            for n_words, hashes in zip(range(lengths.max() + 1), phrases.hashes()):
+                yield [(hashes[starts[lengths == n_words]] % n_slots).view(np.int64)]
 
     bitmaps = (
         map_batches(counters.selectExpr("lang", "phrase AS text"), locate, "slot bigint")
