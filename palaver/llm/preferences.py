@@ -18,6 +18,8 @@ from palaver.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 
+_RUN_TURNS = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -49,17 +51,29 @@ class ChatTemplate:
 
     def mask(self, turns: Column) -> Column:
         """The spans of ``render`` to train on, in characters from 0 and without their end."""
+        no_spans = F.array().cast("array<struct<start: int, end: int>>")
+
+        def progress(written: Column, spans: Column = no_spans) -> Column:
+            return F.struct(written.alias("written"), spans.alias("spans"))
 
         def add(state: Column, turn: Column) -> Column:
             start = state.written + F.length(turn.role) + len(self.opening + self.after_role)
             end = start + F.length(turn.text) + len(self.closing)
             longer = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn.role == self.trained_role, longer).otherwise(state.spans)
-            return F.struct(end.alias("written"), spans.alias("spans"))
+            is_trained = turn.role == self.trained_role
+            return progress(end, F.when(is_trained, longer).otherwise(state.spans))
+
+        def add_run(state: Column, first: Column) -> Column:
+            """Appending copies an array, so spans are gathered for a run of turns at a time."""
+            return F.aggregate(
+                F.slice(turns, first, _RUN_TURNS),
+                progress(state.written),
+                add,
+                lambda run: progress(run.written, F.concat(state.spans, run.spans)),
+            )
 
-        no_spans = F.array().cast("array<struct<start: int, end: int>>").alias("spans")
-        empty = F.struct(F.lit(0).alias("written"), no_spans)
-        return F.aggregate(turns, empty, add, lambda state: state.spans)
+        firsts = F.sequence(F.lit(1), F.size(turns) + 1, F.lit(_RUN_TURNS))
+        return F.aggregate(firsts, progress(F.lit(0)), add_run, lambda state: state.spans)
 
 
 def format_preferences(
@@ -104,19 +118,19 @@ def format_preferences(
         parts = _with_forks(parts)
 
     common = "CASE WHEN part > fork THEN 0 WHEN part = fork THEN mismatch - 1 ELSE size(chosen) END"
+    completions = (f"slice({it}, n_prompt_turns + 1, size({it})) AS {it}_turns" for it in SIDES)
     split = (
         parts.selectExpr("*", f"int({common}) AS n_prompt_turns")
         .withColumn("has_markers", F.exists(F.concat(*SIDES), template.is_forged))
-        .withColumn("prompt", F.expr("slice(chosen, 1, n_prompt_turns)"))
-        .withColumns({s: F.expr(f"slice({s}, n_prompt_turns + 1, size({s}))") for s in SIDES})
+        .selectExpr("*", "slice(chosen, 1, n_prompt_turns) AS prompt_turns", *completions)
     )
     trains = " AND ".join(f"size({side}_mask) > 0" for side in SIDES)
     return split.select(
         "conv_id",
         "part",
         "n_prompt_turns",
-        *(template.render(F.col(name)).alias(name) for name in ("prompt", *SIDES)),
-        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
+        *(template.render(F.col(f"{name}_turns")).alias(name) for name in ("prompt", *SIDES)),
+        *(template.mask(F.col(f"{side}_turns")).alias(f"{side}_mask") for side in SIDES),
         "is_fragment",
         "has_markers",
     ).selectExpr("*", f"{trains} AND NOT (is_fragment OR has_markers) AS is_usable")

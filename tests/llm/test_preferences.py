@@ -103,6 +103,8 @@ def test_an_endless_conversation_is_cut_by_its_size(spark):
     parts = sorted(format_preferences(*(turns(spark, it) for it in sides), BRIEF, 1400).collect())
     assert [row.n_prompt_turns for row in parts] == [100] * 10 + [50] + [0] * 19
     assert "".join(row.rejected for row in parts) == "<bot:c>" * 1950
+    (whole,) = format_preferences(*(turns(spark, it) for it in sides), BRIEF).collect()
+    assert whole.chosen_mask == [(7 * n + 5, 7 * n + 7) for n in range(1950)]
 
 
 def test_no_turns_give_no_rows(spark):
