@@ -70,9 +70,11 @@ def rank_collocations(phrases: DataFrame, nested_percent: int = 50, top: int = 2
     score = f"({_wide('count')} * count * {FULL_SCORE}) div ({_wide('first_count')} * rest_count)"
     scored = top_k(cuts.withColumn("score", F.expr(score)), ["lang", "phrase"], ["score", "cut"], 1)
 
-    # Most phrases may be of one language, so its best are picked in many tasks before they meet.
+    # Most phrases may be of one language, so its best are picked in ever fewer tasks.
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    best = top_k(top_k(scored, ["lang", salt(scored, "phrase")], order, top), ["lang"], order, top)
+    best, piece = scored, salt(scored, "phrase")
+    for pieces in ([piece], [piece % 64], []):
+        best = top_k(best, ["lang", *pieces], order, top)
     totals = phrases.where("n_words = 0").selectExpr("lang", "count AS total_words")
     figures = ("count", "cut", "first_count", "rest_count", "total_words", "score")
     return best.join(totals, "lang").select("lang", "rank", "phrase", *figures)
