@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from palaver.operators.groups import top_k
 from palaver.operators.ordering import Ordering, line_block
-from palaver.operators.scopes import in_both_scopes
 
 BLOCK = "seq_block"
 BLOCK_KEYS = ("chat_id", BLOCK)
@@ -69,24 +68,41 @@ def count_in_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return items.groupBy(*BLOCK_KEYS, "is_whole", "sender", *keys).agg(F.expr("sum(n) AS n"))
 
 
-def roll_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to the counts of ``count_in_blocks`` their sums over senders, under a null sender."""
-    return count_in_blocks(in_both_scopes(counts), keys)
-
-
-def drop_outranked(
+def contenders(
     counts: DataFrame,
     limit: Column,
     longest: int,
     rivals: Sequence[str] = (),
     is_final: str = "is_whole",
 ) -> DataFrame:
-    """Drop the items with a final count that are not among the first of their scope and rivals.
+    """Roll sender counts up, under a null sender, and keep what can still reach a ranking.
+
+    An item with a final count goes if ``limit`` of its ``rivals`` come before it in its scope. Most
+    items have only one sender, and whatever outranks them there does so in the whole chat too. They
+    therefore get their second row only if they survive.
 
     No row's ``limit`` may exceed ``longest``, by which Spark cuts each group as it leaves the sort.
     """
     # A partial count stands in a group of its own, where nothing can outrank it.
     group = [*BLOCK_KEYS, "sender", *rivals, F.expr(f"if({is_final}, NULL, item)")]
     # A sort compares its first key without touching the rows, so that key tells all groups apart.
-    ranked = top_k(counts, [F.xxhash64(*group), *group], [F.desc("n"), "item"], max(longest, 1))
-    return ranked.where(~F.expr(is_final) | (F.col("rank") <= limit)).drop("rank")
+    keys, order = [F.xxhash64(*group), *group], [F.desc("n"), "item"]
+    ranked = top_k(_roll_up(counts, [*rivals, "item"]), keys, order, max(longest, 1))
+    both = ranked.selectExpr("* EXCEPT (sender, is_alone)", _also_for_chat("is_alone"))
+    return both.where(~F.expr(is_final) | (F.col("rank") <= limit)).drop("rank")
+
+
+def _roll_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the sum of each item with several senders in a block. Mark the others ``is_alone``."""
+    group = ", ".join([*BLOCK_KEYS, *keys])
+    over = f"OVER (PARTITION BY xxhash64({group}), {group})"
+    is_alone, leads = f"count(*) {over} = 1 AS is_alone", f"min(sender) {over} = sender AS leads"
+    return (
+        counts.selectExpr("*", f"sum(n) {over} AS total", is_alone, leads)
+        .selectExpr("* EXCEPT (sender, leads)", _also_for_chat("leads AND NOT is_alone"))
+        .selectExpr("* EXCEPT (n, total)", "if(sender IS NULL, total, n) AS n")
+    )
+
+
+def _also_for_chat(condition: str) -> str:
+    return f"explode(if({condition}, array(sender, NULL), array(sender))) AS sender"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
-from palaver.operators.blocks import count_in_blocks, drop_outranked, roll_up
+from palaver.operators.blocks import contenders, count_in_blocks
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
@@ -60,14 +60,15 @@ def count_contenders(
     of its sender. Only these counts are filed under statistics and rolled up for the whole chat.
     """
     own = count_in_blocks(_occurrences(marked, stats, options), ["filed", "item"])
-    counts = roll_up(_file_tokens(own, stats, lexicon, options), ["filed", "item"])
+    filed = _file_tokens(own, stats, lexicon, options)
     # A top item of a statistic is also a top item among those that are filed exactly like it.
     lengths = (f"if(filed & {_BITS[stat]} > 0, {_length(n)}, 0)" for stat, n in limits.items())
     length = F.expr(f"greatest(0, {', '.join(lengths)})")
     # Different tokens may count as one smiley, so their counts are not final yet.
     is_final = f"is_whole AND filed & {_BITS['smiley'] | _BITS[DAYS]} = 0"
-    contenders = drop_outranked(counts, length, _longest(limits), ["filed"], is_final)
-    return _add_up(contenders, stats, SCOPE_KEYS)
+    # A sender's name is the only one in its scope, however many the chat's ranking takes.
+    longest = _longest({**limits, "sender": Limit(1, 1)})
+    return _add_up(contenders(filed, length, longest, ["filed"], is_final), stats, SCOPE_KEYS)
 
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of, words_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.blocks import (
-    count_in_blocks,
-    drop_outranked,
-    in_blocks,
-    in_marked_blocks,
-    roll_up,
-)
+from palaver.operators.blocks import contenders, count_in_blocks, in_blocks, in_marked_blocks
 from palaver.operators.counting import TOKEN_STATS, count_items, rank_items, ranking_length
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import look_up, top_k
@@ -61,9 +55,9 @@ def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS)
         .selectExpr("*", f"explode({of_message}) AS item", "1L AS n")
     )
     counts = (
-        roll_up(count_in_blocks(pairs, ["item"]), ["item"])
+        count_in_blocks(pairs, ["item"])
         .withColumn("stat", F.lit("pair"))
-        .transform(drop_outranked, ranking_length(limits), max(limits["pair"]))
+        .transform(contenders, ranking_length(limits), max(limits["pair"]))
         .groupBy(*SCOPE_KEYS, "stat", "item")
         .agg(F.sum("n").alias("n"))
     )

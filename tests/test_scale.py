@@ -17,7 +17,7 @@ from palaver.operators.blocks import in_marked_blocks
 from palaver.operators.counting import count_contenders
 from palaver.operators.feed import post_order
 from palaver.operators.statistics import chat_stats, top_items
-from palaver.options import Limit
+from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
 from palaver.plans.statistics import jobs
 from palaver.streaming.copies import thin_copies
@@ -134,6 +134,17 @@ def test_a_word_that_leads_no_block_can_still_lead_its_chat(spark):
     assert rows_of(counts, "chat_id", "item", "n")[3:] == [(1, "shared", 3), (2, "top", 2)]
 
 
+def test_a_word_that_leads_no_sender_can_still_lead_its_chat(spark):
+    chat = [says("A", "a a a x x shared shared"), says("B", "b b b y y shared shared")]
+    options = StatOptions(limits={"word": Limit(chat=4, sender=1)})
+    best = top_items(messages(spark, chat), "word", options=options)
+    assert rows_of(best, "sender", "rank", "item") == [
+        *((None, rank, item) for rank, item in enumerate(["shared", "a", "b", "x"], 1)),
+        ("A", 1, "a"),
+        ("B", 1, "b"),
+    ]
+
+
 def test_short_words_are_dropped_before_long_ones_are_counted(spark, small_dir):
     plan = final_plan(jobs.top_long_words(spark, small_dir))
     # A plan is printed from its last step to its first.
