@@ -6,20 +6,20 @@ blocks, and each pair of blocks, a tile, is a matrix product in a task of its ow
 
 Shared boilerplate can chain many unlike texts into one cluster, whose tiles would grow with the
 square of its size. Very large clusters are therefore first split by a prefix filter, which keeps
-every link. What stays large is mostly a crowd of near copies. Its core, the texts so close to its
-consensus that any two are provably linked, is counted instead of compared.
+every link. What stays large is mostly a crowd of near copies, whose texts are compared only by how
+they differ from its consensus; see ``crowds``.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palaver.llm.arrays import mix, owners, run_bounds
+from palaver.llm.crowds import crowd_links
 from palaver.llm.links import FOUND, components, tally_links, with_links
 from palaver.llm.lsh_forest import Forest, candidate_clusters
+from palaver.llm.overlaps import overlaps, shingle_sets, similar_pairs
 from palaver.llm.tasks import (
     Batches,
     Results,
@@ -31,13 +31,11 @@ from palaver.llm.tasks import (
     numbers,
     staged,
 )
-from palaver.llm.words import Words
 from palaver.operators.groups import look_up, salt, with_group_totals
 from palaver.workspace import materialize, materialize_and_measure
 
 # A short text weighs this much in a block, which bounds a block's documents as well as its bytes.
 _LEAST_WEIGHT = 2048
-_MATRIX_COLUMNS = 4096
 # For a cluster of more blocks, shuffling its shingles to split it costs less than its tiles.
 _SPLIT_ABOVE_BLOCKS = 8
 _TEXTS = ["cluster", "node", "copies", "text"]
@@ -97,7 +95,7 @@ def split_clusters(texts: DataFrame, forest: Forest) -> DataFrame:
 
     def shingle(batches: Batches) -> Results:
         for chunk in chunks(batches):
-            shingles, text = _shingle_sets(chunk["text"], forest.shingle_words)
+            shingles, text = shingle_sets(chunk["text"], forest.shingle_words)
             yield chunk["node"].take(text), shingles.view(np.int64), np.bincount(text)[text]
 
     schema = "node bigint, shingle bigint, size bigint"
@@ -111,91 +109,38 @@ def split_clusters(texts: DataFrame, forest: Forest) -> DataFrame:
     return texts.drop("cluster").join(clusters.toDF("node", "cluster"), "node")
 
 
-@staged
-def mark_cores(sized: DataFrame, forest: Forest) -> DataFrame:
-    """Set ``in_core`` for texts of a ``cluster`` of ``n_blocks`` that are all linked to each other.
-
-    A cluster's consensus is the ``c`` shingles that most texts of its first block hold. Two texts
-    that lack ``m`` of them and have ``e`` others between them share at least ``c - m`` of at most
-    ``c + e`` shingles. A text is in the core if it uses up no more than half of what the threshold
-    allows. That holds for any consensus; a poor one only makes the core smaller.
-    """
-
-    def agree(batches: Batches) -> Results:
-        block = gathered(batches)
-        shingles, _ = _shingle_sets(block["text"], forest.shingle_words)
-        values, holders = np.unique(shingles, return_counts=True)
-        yield block["cluster"][:1], [values[2 * holders > len(block)].view(np.int64)]
-
-    def mark(batches: Batches) -> Results:
-        for chunk in chunks(batches):
-            shingles, text = _shingle_sets(chunk["text"], forest.shingle_words)
-            size = chunk["consensus"].value_lengths().to_numpy().astype(np.int64)
-            agreed = chunk["consensus"].flatten().to_numpy().view(np.uint64)
-            is_agreed = np.isin(shingles + mix(text), agreed + mix(owners(size)))
-            missing, extra = size - np.bincount(text, is_agreed), np.bincount(text, ~is_agreed)
-            in_core = (size - 2 * missing) / (size + 2 * extra) >= forest.threshold
-            yield *chunk.select(_TEXTS).columns, in_core
-
-    placed = sized.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    firsts = placed.groupBy("cluster").agg(F.min("block").alias("block"))
-    voters = placed.join(firsts, ["cluster", "block"]).select("cluster", "text")
-    consensus = map_groups(voters, ["cluster"], agree, "cluster bigint, consensus array<bigint>")
-    schema = "cluster bigint, node bigint, copies bigint, text string, in_core boolean"
-    return map_batches(sized.select(*_TEXTS).join(materialize(consensus), "cluster"), mark, schema)
-
-
 def _links(texts: DataFrame, forest: Forest, block_bytes: int) -> DataFrame:
     """The links among the different texts of each cluster, in the columns of ``FOUND``."""
 
     def by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """The texts of small clusters, those of large ones, and how many these are."""
         is_large = F.col("n_blocks") > _SPLIT_ABOVE_BLOCKS
-        unmarked = _with_sizes(rows.selectExpr(*_TEXTS, "false AS in_core"), block_bytes)
-        sized, measured = materialize_and_measure(unmarked, n=F.count_if(is_large))
+        sized, measured = materialize_and_measure(
+            _with_sizes(rows.select(_TEXTS), block_bytes), n=F.count_if(is_large)
+        )
         return sized.where(~is_large), sized.where(is_large), measured["n"]
 
     ready, large, n_large = by_size(texts)
     if n_large:
         parted, large, n_large = by_size(split_clusters(large, forest))
         ready = ready.unionByName(parted)
-    if not n_large:
-        return _verify(_in_tiles(ready), forest)
-    crowds = mark_cores(large, forest)
-    tiles = _in_tiles(ready.unionByName(_with_sizes(crowds, block_bytes)))
-    return _verify(tiles, forest).unionByName(_links_within(crowds.where("in_core")))
-
-
-def _links_within(cores: DataFrame) -> DataFrame:
-    """Every text of a core is linked to all the others."""
-    totals = cores.groupBy("cluster").agg(F.expr("sum(copies) AS n"), F.expr("min(node) AS root"))
-    return look_up(cores, totals, "cluster").selectExpr("node", "n - copies AS n_links", "root")
+    found = _verify(_in_tiles(ready), forest)
+    return found.unionByName(crowd_links(large, forest, block_bytes)) if n_large else found
 
 
 def _with_sizes(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """The texts that share their cluster, with its ``n_core_blocks`` and other ``n_blocks``."""
-
-    def blocks(chosen: str) -> Column:
-        weight = f"sum(if({chosen}, greatest(octet_length(text), {_LEAST_WEIGHT}), 0))"
-        return F.expr(f"least(ceil({weight} / {block_bytes:d}), count_if({chosen}))")
-
-    sizes = texts.groupBy("cluster").agg(
-        F.when(F.count("*") > 1, blocks("NOT in_core")).alias("n_blocks"),
-        blocks("in_core").alias("n_core_blocks"),
-    )
+    """The texts that share their cluster, with its ``n_blocks``."""
+    weight = f"sum(greatest(octet_length(text), {_LEAST_WEIGHT}))"
+    n_blocks = F.expr(f"least(ceil({weight} / {block_bytes:d}), count(*))")
+    sizes = texts.groupBy("cluster").agg(F.when(F.count("*") > 1, n_blocks).alias("n_blocks"))
     return look_up(texts, sizes, "cluster").where("n_blocks IS NOT NULL")
 
 
 def _in_tiles(sized: DataFrame) -> DataFrame:
-    """Send each text to the tiles ``low, high`` that its ``block`` is a side of.
-
-    The blocks of a core are numbered last, and do not meet each other.
-    """
-    block = "if(in_core, n_blocks + pmod(lot, n_core_blocks), pmod(lot, n_blocks)) AS block"
-    partners = "n_blocks + if(in_core, 0, n_core_blocks) AS partners"
+    """Send each text to the tiles ``low, high`` that its ``block`` is a side of."""
     return (
-        sized.selectExpr("*", "xxhash64(node) AS lot", block, partners)
-        .withColumn("other", F.expr("explode(if(partners > 0, sequence(0, partners - 1), NULL))"))
+        sized.selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block")
+        .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("low", "high", "block", *_TEXTS)
     )
@@ -207,32 +152,9 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
         low, high, block, nodes, copies = numbers(tile, "low", "high", "block", "node", "copies")
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         if len(left) and len(right):
-            similarity = _jaccard(tile["text"], left, right, forest.shingle_words)
-            a, b = np.nonzero((similarity >= forest.threshold) & (left[:, None] < right))
-            yield tally_links(nodes, copies, left[a], right[b])
+            shingles, text = shingle_sets(tile["text"], forest.shingle_words)
+            shared = overlaps(shingles, text, left, right)
+            pairs = similar_pairs(shared, np.bincount(text), left, right, forest.threshold)
+            yield tally_links(nodes, copies, *pairs)
 
     return map_groups(tiles, ["cluster", "low", "high"], verify, FOUND, order=["block"])
-
-
-def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The exact similarity of each left text to each right one."""
-    shingles, text = _shingle_sets(texts, n)
-    sizes, holders = np.bincount(text), np.diff(run_bounds(shingles))
-    # A shingle that only one text holds is in no intersection, and needs no column.
-    text, column = text[np.repeat(holders > 1, holders)], owners(holders[holders > 1])
-    shared = np.zeros((len(left), len(right)))
-    cuts = run_bounds(column // _MATRIX_COLUMNS)
-    for first, end in zip(cuts[:-1], cuts[1:]):
-        holds = np.zeros((len(texts), column[end - 1] - column[first] + 1), np.float32)
-        holds[text[first:end], column[first:end] - column[first]] = 1
-        shared += holds[left] @ holds[right].T
-    return shared / (sizes[left, None] + sizes[right] - shared)
-
-
-def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle, in rising order, once with the position of each text that holds it."""
-    shingles, bounds = Words(texts).shingles(n)
-    order = np.argsort(shingles, kind="stable")
-    shingles, text = shingles[order], owners(np.diff(bounds))[order]
-    once = run_bounds(shingles, text)[:-1]
-    return shingles[once], text[once]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
 
 from palaver.llm import jobs
-from palaver.llm.jaccard_join import jaccard_join, mark_cores, split_clusters
+from palaver.llm.crowds import crowd_links, in_blocks, in_tiles, mark_cores
+from palaver.llm.jaccard_join import jaccard_join, split_clusters
+from palaver.llm.links import with_links
 from palaver.llm.lsh_forest import Forest
 from tests.llm.corpus import ODD_TEXTS, documents, edited, linked_groups, prose, words
 
@@ -37,6 +40,16 @@ def outcome(result):
     return {row.doc_id: (row.n_links, row.class_id) for row in rows}
 
 
+def crowd(spark, rows):
+    columns = "0L AS cluster", "doc_id AS node", "1L AS copies", "text", "1L AS n_blocks"
+    return documents(spark, rows).selectExpr(*columns)
+
+
+def crowd_outcome(texts, block_bytes):
+    found = with_links(texts.select("node", "copies"), crowd_links(texts, Forest(), block_bytes))
+    return {row.node: (row.n_links, row.root) for row in found.collect()}
+
+
 @pytest.mark.parametrize("block_bytes", [20_000, 60_000])
 def test_large_groups_boilerplate_and_odd_texts_match_brute_force(spark, settings, block_bytes):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -72,12 +85,49 @@ def test_a_core_ends_where_two_of_its_texts_could_miss_the_threshold(spark):
     texts = [own] * 9 + [own[12:], own[:-12], own + prose(1, 15).split()]
     texts += [own[13:], own + prose(2, 16).split(), prose(3, 124).split(), []]
     rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
-    columns = "0L AS cluster", "doc_id AS node", "1L AS copies", "text", "1L AS n_blocks"
-    marked = mark_cores(documents(spark, rows).selectExpr(*columns), Forest())
+    marked = mark_cores(crowd(spark, rows), Forest())
     assert sorted(row.node for row in marked.collect() if row.in_core) == list(range(12))
     assert set(brute_force(rows[:12]).values()) == {(11, 0)}
 
 
+def test_a_loose_crowd_loses_no_link_at_any_distance_from_its_consensus(spark):
+    base = prose("base", 104)
+    texts = [edited(base, n, 0.002 * (n % 25)) for n in range(200)]
+    # Far from the consensus, these are still close to each other.
+    texts += [edited(edited(base, 900 + n % 3, 0.2), n, 0.01) for n in range(30)]
+    # Among these, many pairs lie exactly at the threshold.
+    texts += [" ".join(base.split()[:n]) for n in range(5, 104)]
+    texts += [f"{base} {prose(n, n)}" for n in range(1, 40)] + ["", "hi", prose("other", 900)]
+    rows = list(enumerate(texts))
+    assert crowd_outcome(crowd(spark, rows), block_bytes=4000) == brute_force(rows)
+
+
+def test_a_chain_without_a_consensus_is_compared_across_the_strips_of_a_block(spark):
+    own = [f"w{n}" for n in range(2600)]
+    # Of 18 shingles, neighbours at two steps share 16 in 20, and at three steps 15 in 21.
+    rows = [(n, " ".join(own[n : n + 22])) for n in range(2500)]
+    expected = {n: (min(n, 2) + min(2499 - n, 2), 0) for n in range(2500)}
+    assert crowd_outcome(crowd(spark, rows), block_bytes=2 << 20) == expected
+
+
+def share_of_tiles_left_open(spark, texts):
+    placed = in_blocks(mark_cores(crowd(spark, enumerate(texts)), Forest()), 0.8, 10_000)
+    n_blocks = placed.select("block").distinct().count()
+    assert n_blocks >= 30
+    return in_tiles(placed).select("low", "high").distinct().count() / (n_blocks**2 / 2)
+
+
+def test_most_tiles_are_skipped_where_each_text_has_edits_of_its_own(spark):
+    base, draw = prose("base", 300).split(), random.Random(0)
+    texts = [" ".join(f"own{n}" if draw.random() < 0.035 else w for w in base) for n in range(600)]
+    assert share_of_tiles_left_open(spark, texts) < 1 / 4
+
+
+def test_some_tiles_are_skipped_even_where_the_same_edits_recur(spark):
+    base = prose("base", 300)
+    assert share_of_tiles_left_open(spark, [edited(base, n, 0.035) for n in range(600)]) < 3 / 4
+
+
 def test_pairs_at_the_threshold_link_and_those_just_below_do_not(spark):
     rows = []
     for n in range(150):
