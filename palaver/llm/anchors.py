@@ -12,6 +12,7 @@ Text travels as stretches: the ``data`` from byte ``start`` of a ``version`` of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,21 @@ from palaver.llm.arrays import (
     run_bounds,
     split_by,
 )
-from palaver.llm.tasks import Batches, Results, gathered, map_batches, map_groups, numbers, staged
+from palaver.llm.tasks import (
+    Batches,
+    Results,
+    Wave,
+    gathered,
+    map_batches,
+    map_groups,
+    numbers,
+    staged,
+    staging,
+    stored_in_waves,
+)
 from palaver.operators.groups import look_up
 from palaver.session import shuffle_partitions
-from palaver.workspace import materialize, materialize_and_measure
+from palaver.workspace import materialize, materialize_and_measure, scratch_folder
 
 STRETCH = "doc_id bigint, version bigint, start bigint, data binary"
 # No stretch has more windows, and each such piece of a long document has a shard of its own.
@@ -48,6 +60,7 @@ MAX_BUCKETS = 4096
 _HASHED_AT_ONCE = 1 << 15
 # A claim says that a piece of a document holds an anchor.
 _CLAIM_FIELDS = 3
+_PACKED_CLAIM_BYTES = 9
 
 
 @dataclass(frozen=True)
@@ -111,32 +124,53 @@ class Stretches:
         return [*self.locate(row, first), data]
 
 
-@staged
 def deal_out(stretches: DataFrame, anchoring: Anchoring, shard_bytes: int) -> DataFrame:
     """The parts of stretches that may be repeated, each with its ``shard`` and ``is_query``.
 
     Stretches hold at least one window. There is a shard for every ``shard_bytes`` of them.
+
+    The claims to the anchors weigh as much as the text. So they are settled before the text moves,
+    and both shuffles run in waves.
     """
-    blocks, measured = materialize_and_measure(
-        _in_blocks(stretches, anchoring.window), size=F.coalesce(F.sum("size"), F.lit(0))
-    )
-    n_anchors = 2 * measured["size"] // (anchoring.window - anchoring.length + 2)
-    n_buckets = max(shuffle_partitions(blocks), n_anchors // _BUCKET_ANCHORS)
-    n_shards = measured["size"] // shard_bytes + 1
-    if n_buckets <= MAX_BUCKETS:
-        replies = _settle_in_parcels(blocks, anchoring, n_buckets)
-    else:
-        replies = _settle_as_rows(blocks, anchoring)
+    spark = stretches.sparkSession
+    folder = scratch_folder(spark)
+    with staging(spark):
+        totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("size", "n_windows")}
+        stored, measured = materialize_and_measure(
+            _in_blocks(stretches, anchoring.window), **totals
+        )
+        blocks = stored.select("block", "content")
+        replies = _settle(blocks, anchoring, measured["n_windows"])
+        route = partial(_route, blocks, replies, anchoring, measured["size"] // shard_bytes + 1)
+        return stored_in_waves(spark, folder, measured["size"], route)
+
+
+def _route(
+    blocks: DataFrame, replies: DataFrame, anchoring: Anchoring, n_shards: int, wave: Wave
+) -> DataFrame:
+    """Cut out of a wave's blocks what the replies show to be shared."""
 
     def route(batches: Batches) -> Results:
         contents = gathered(batches)["content"]
         yield _Block(contents[0].as_buffer(), anchoring).route(_opened(contents[1:])[0], n_shards)
 
-    both = blocks.selectExpr("block", "content", "false AS is_reply").unionByName(
+    both = blocks.selectExpr("*", "false AS is_reply").unionByName(
         replies.selectExpr("*", "true AS is_reply")
     )
+    chosen = both.where(wave.holds(F.shiftrightunsigned(F.xxhash64("block"), 1)))
     schema = f"shard bigint, is_query boolean, size bigint, {STRETCH}"
-    return map_groups(both, ["block"], route, schema, order=["is_reply"])
+    return map_groups(chosen, ["block"], route, schema, order=["is_reply"], waves=wave.count)
+
+
+def _settle(blocks: DataFrame, anchoring: Anchoring, n_windows: int) -> DataFrame:
+    """The stored replies to the claims of all blocks."""
+    spark = blocks.sparkSession
+    n_anchors = 2 * n_windows // (anchoring.window - anchoring.length + 2)
+    n_buckets = max(min(shuffle_partitions(blocks), MAX_BUCKETS), n_anchors // _BUCKET_ANCHORS, 1)
+    if n_buckets > MAX_BUCKETS:
+        return _settle_as_rows(blocks, anchoring)
+    settle = partial(_settle_in_parcels, blocks, anchoring, n_buckets)
+    return stored_in_waves(spark, scratch_folder(spark), n_anchors * _PACKED_CLAIM_BYTES, settle)
 
 
 @staged
@@ -158,7 +192,7 @@ def _settle_as_rows(blocks: DataFrame, anchoring: Anchoring) -> DataFrame:
         yield _parcels(np.stack(first), block)
 
     schema = "block bigint, anchor bigint, doc_id bigint, piece bigint"
-    claims = materialize(map_batches(blocks.drop("size"), claim, schema))
+    claims = materialize(map_batches(blocks, claim, schema))
     first = F.expr("min((doc_id, piece)) AS first")
     winners = claims.groupBy("anchor").agg(first, F.count("*").alias("n"))
     answered = look_up(claims.select("block", "anchor"), winners.where("n > 1"), "anchor")
@@ -166,7 +200,9 @@ def _settle_as_rows(blocks: DataFrame, anchoring: Anchoring) -> DataFrame:
     return map_groups(contested, ["block"], reply, "block bigint, content binary")
 
 
-def _settle_in_parcels(blocks: DataFrame, anchoring: Anchoring, n_buckets: int) -> DataFrame:
+def _settle_in_parcels(
+    blocks: DataFrame, anchoring: Anchoring, n_buckets: int, wave: Wave
+) -> DataFrame:
     """The same answers for a smaller corpus, whose claims shuffle far better in parcels."""
 
     def claim(batches: Batches) -> Results:
@@ -174,6 +210,7 @@ def _settle_in_parcels(blocks: DataFrame, anchoring: Anchoring, n_buckets: int)
         for batch in batches:
             for block, content in zip(batch["block"].to_pylist(), batch["content"]):
                 claims = _Block(content.as_buffer(), anchoring).claims
+                claims = claims[:, wave.holds(mix(claims[0]) % n_buckets)]
                 # In the order of their documents, the claims compress to little but the anchors.
                 claims = claims[:, np.argsort(claims[1])]
                 buckets, parcels = _parcels(claims, mix(claims[0]) % n_buckets)
@@ -188,8 +225,8 @@ def _settle_in_parcels(blocks: DataFrame, anchoring: Anchoring, n_buckets: int)
         block = np.repeat(*numbers(bucket, "block"), sizes)
         yield _parcels(claims[:, winner[anchor_no[shared]]], block[shared])
 
-    claims = map_batches(blocks.drop("size"), claim, "bucket bigint, block bigint, content binary")
-    return map_groups(claims, ["bucket"], settle, "block bigint, content binary")
+    claims = map_batches(blocks, claim, "bucket bigint, block bigint, content binary")
+    return map_groups(claims, ["bucket"], settle, "block bigint, content binary", waves=wave.count)
 
 
 class _Block:
@@ -241,10 +278,11 @@ def _in_blocks(stretches: DataFrame, window: int) -> DataFrame:
                 block, sink = pa.record_batch(columns, batch.schema.names), pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
                     writer.write(block)
-                yield [sizes[part].sum()], [sink.getvalue().to_pybytes()]
+                n_windows = (end[part] - first[part]).sum()
+                yield [sizes[part].sum()], [n_windows], [sink.getvalue().to_pybytes()]
 
     columns = stretches.select("doc_id", "version", "start", "data")
-    blocks = map_batches(columns, pack, "size bigint, content binary")
+    blocks = map_batches(columns, pack, "size bigint, n_windows bigint, content binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 

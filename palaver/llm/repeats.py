@@ -23,9 +23,19 @@ from palaver.graph.forest import union_all
 from palaver.llm.anchors import PIECE, STRETCH, Anchoring, Stretches, deal_out
 from palaver.llm.arrays import as_binary, bounds_of, flat_bytes, owners
 from palaver.llm.run_index import RunIndex
-from palaver.llm.tasks import Batches, Results, chunks, gathered, map_batches, map_groups, staged
+from palaver.llm.tasks import (
+    Batches,
+    Results,
+    Wave,
+    chunks,
+    gathered,
+    map_batches,
+    map_groups,
+    staged,
+    stored_in_waves,
+)
 from palaver.session import shuffle_partitions
-from palaver.workspace import materialize_and_measure
+from palaver.workspace import scratch_folder, scratch_scope
 
 SPANS = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
 # With their separators, strings of this many bytes fit into one index.
@@ -113,14 +123,15 @@ def find_repeats(
     for attempt in count():
         # Half a window is seldom shared by chance, yet lets a dozen windows share an anchor.
         length = min_bytes if attempt else max(min_bytes // 16 * 8, 8)
-        dealt = deal_out(pending, Anchoring(min_bytes, length, attempt), shard_bytes)
-        outcome, measured = materialize_and_measure(
-            _match(_in_lanes(dealt, 4 * shard_bytes), min_bytes), left=F.count("data")
-        )
+        folder = scratch_folder(documents.sparkSession)
+        with scratch_scope():
+            dealt = deal_out(pending, Anchoring(min_bytes, length, attempt), shard_bytes)
+            size = dealt.agg(F.sum("size")).first()[0] or 0
+            outcome = _match(_in_lanes(dealt, size, 4 * shard_bytes), size, min_bytes, folder)
         matches.append(outcome.where("end IS NOT NULL"))
-        if not measured["left"]:
-            return _merge(union_all(matches))
         pending = outcome.where("end IS NULL")
+        if pending.isEmpty():
+            return _merge(union_all(matches))
 
 
 def _text_bytes() -> Column:
@@ -133,10 +144,9 @@ def _whole_documents(documents: DataFrame) -> DataFrame:
     return identified.selectExpr("doc_id", "xxhash64(data) AS version", "0L AS start", "data")
 
 
-def _in_lanes(dealt: DataFrame, lane_bytes: int) -> DataFrame:
+def _in_lanes(dealt: DataFrame, total: int, lane_bytes: int) -> DataFrame:
     """Share the queries of a crowded shard out among lanes, each with a copy of its index."""
     loads = dealt.where("is_query").groupBy("shard").agg(F.sum("size").alias("load"))
-    total = dealt.agg(F.sum("size")).first()[0] or 0
     # Fewer shards than there are partitions can exceed this, which bounds the broadcast.
     fair_share = max(lane_bytes, total // shuffle_partitions(dealt) + 1)
     crowded = loads.selectExpr("shard", f"ceil(load / {fair_share}) AS n").where("n > 1")
@@ -145,8 +155,8 @@ def _in_lanes(dealt: DataFrame, lane_bytes: int) -> DataFrame:
     return counted.selectExpr("* EXCEPT (n, size)", f"explode({lanes}) AS lane")
 
 
-def _match(dealt: DataFrame, window: int) -> DataFrame:
-    """Runs of matched windows, with ``end`` and ``source_id``, and of the others, with ``data``."""
+def _match(dealt: DataFrame, size: int, window: int, folder: str) -> DataFrame:
+    """Store runs of matched windows, with ``end`` and ``source_id``, and others, with ``data``."""
 
     def match(batches: Batches) -> Results:
         indexes = []
@@ -158,8 +168,12 @@ def _match(dealt: DataFrame, window: int) -> DataFrame:
                 else:
                     indexes.append((RunIndex(text.data, text.bounds, window), text.doc_id))
 
-    schema = f"{STRETCH}, end bigint, source_id bigint"
-    return map_groups(dealt, ["shard", "lane"], match, schema, order=["is_query"])
+    def of_wave(wave: Wave) -> DataFrame:
+        chosen = dealt.where(wave.holds(F.col("shard") + F.col("lane")))
+        schema = f"{STRETCH}, end bigint, source_id bigint"
+        return map_groups(chosen, ["shard", "lane"], match, schema, ["is_query"], wave.count)
+
+    return stored_in_waves(dealt.sparkSession, folder, size, of_wave)
 
 
 def _by_role(batches: Batches) -> Batches:

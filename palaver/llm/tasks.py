@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import wraps
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce, wraps
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,6 +30,21 @@ _STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# A shuffle gets a further wave for so many bytes. Each wave reads its input anew, so there are few.
+WAVE_BYTES = 256 << 20
+_MAX_WAVES = 4
+
+
+@dataclass(frozen=True)
+class Wave:
+    """One of ``count`` shares of a shuffle's groups, which run one after another."""
+
+    number: int
+    count: int
+
+    def holds(self, key: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether the group with a non-negative key belongs to this wave."""
+        return key % self.count == self.number
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Results], schema: str) -> DataFrame:
@@ -48,18 +65,19 @@ def map_groups(
     work: Callable[[Batches], Results],
     schema: str,
     order: Sequence[str] = (),
+    waves: int = 1,
 ) -> DataFrame:
     """Apply ``work`` to the batches of each group, which streams by in ``order``.
 
     The keys are non-null integers. Groups cost by their work rather than their bytes, so Spark is
-    kept from merging small partitions.
+    kept from merging small partitions. One of several ``waves`` takes its share of the tasks.
     """
 
     def each_group(batches: Batches) -> Results:
         for _, parts in groupby(_keyed_parts(batches, keys), itemgetter(0)):
             yield from work(part for _, part in parts)
 
-    placed = rows.repartition(shuffle_partitions(rows), *keys)
+    placed = rows.repartition(-(-shuffle_partitions(rows) // waves), *keys)
     return map_batches(placed.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
@@ -104,10 +122,27 @@ def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def stored_in(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store a result, and remove the intermediate tables and shuffle files that led to it."""
-    with scratch_scope(), unless_set(spark, _STAGING):
+    with staging(spark):
         return store(compute(), folder)
 
 
+def stored_in_waves(
+    spark: SparkSession, folder: str, size: int, compute: Callable[[Wave], DataFrame]
+) -> DataFrame:
+    """Store the result of shuffling ``size`` bytes, with one wave's files on disk at a time."""
+    count = min(size // WAVE_BYTES + 1, _MAX_WAVES)
+    with staging(spark):
+        parts = [store(compute(Wave(n, count)), f"{folder}/{n}") for n in range(count)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove shuffle files once their result is stored, and scratch tables after the block."""
+    with scratch_scope(), unless_set(spark, _STAGING):
+        yield
+
+
 def _keyed_parts(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
         columns = numbers(batch, *keys)

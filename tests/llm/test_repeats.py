@@ -11,8 +11,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from palaver.llm import jobs
+from palaver.llm import jobs, tasks
 from palaver.llm.arrays import flat_bytes
 from palaver.llm.repeats import remove_repeats, without_repeats
 from palaver.llm.run_index import RunIndex, suffix_array
@@ -88,6 +90,25 @@ def test_edited_copies_and_odd_rows_match_brute_force(spark, settings, monkeypat
     assert outcome(found) == brute_force(rows, size)
 
 
+def test_a_large_corpus_is_shuffled_a_share_at_a_time(spark, monkeypatch):
+    shuffled = {"settle": [], "route": [], "match": []}
+
+    def measured(rows, keys, work, *args, **kwargs):
+        shuffled[work.__name__].append(seen := Observation())
+        size = F.sum(F.length("data" if "data" in rows.columns else "content")).alias("size")
+        return tasks.map_groups(rows.observe(seen, size), keys, work, *args, **kwargs)
+
+    monkeypatch.setattr("palaver.llm.anchors.map_groups", measured)
+    monkeypatch.setattr("palaver.llm.repeats.map_groups", measured)
+    monkeypatch.setattr("palaver.llm.anchors._BLOCK_BYTES", 2000)
+    monkeypatch.setattr(tasks, "WAVE_BYTES", 10_000, raising=False)
+    rows = [(n, prose(n % 40, 200)) for n in range(80)]
+    assert outcome(remove_repeats(documents(spark, rows), shard_bytes=3000)) == brute_force(rows)
+    for waves in shuffled.values():
+        sizes = [seen.get["size"] for seen in waves]
+        assert max(sizes) < sum(sizes) / 2
+
+
 def test_long_documents_are_matched_across_their_pieces_and_indexes(spark):
     long = prose("long", 400_000, "abcdefgh")
     middle = len(long) // 2
