@@ -12,13 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaver.learning.lda import CONCENTRATION, fit_lda
 from palaver.operators.groups import numbered
+from palaver.operators.sizing import spread
 from palaver.operators.terms import message_terms
 from palaver.session import shuffle_partitions
 from palaver.workspace import materialize, scratch_folder
@@ -26,11 +28,9 @@ from palaver.workspace import materialize, scratch_folder
 DOCUMENT = ("chat_id", "day")
 GIST_TERMS = 5
 
-# Just above 1, the least that this optimizer takes: days have few topics, and topics few terms.
-_CONCENTRATION = 1.05
 # Fitting adds only the excess over 1 to a document's counts, but scoring adds all of it. Counts are
 # therefore scaled up for scoring, so that the prior weighs the same in both.
-_SCORING_WEIGHT = _CONCENTRATION / (_CONCENTRATION - 1)
+_SCORING_WEIGHT = CONCENTRATION / (CONCENTRATION - 1)
 # Steps are short, so a task gets at least this many of the documents' distinct terms.
 _TERMS_PER_TASK = 100_000
 
@@ -59,7 +59,8 @@ DEFAULT_TOPIC_OPTIONS = TopicOptions()
 def chat_days(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The documents, as the count ``n`` of each ``term`` per chat and day, stored for reuse."""
     terms = message_terms(messages.where("day IS NOT NULL"), stop_words, *DOCUMENT)
-    return materialize(terms.groupBy(*DOCUMENT, "term").agg(F.count("*").alias("n")))
+    placed = spread(terms, *DOCUMENT, "term")
+    return materialize(placed.groupBy(*DOCUMENT, "term").agg(F.count("*").alias("n")))
 
 
 @dataclass(frozen=True)
@@ -195,19 +196,15 @@ def _fit_sizes(
         nothing = documents.sparkSession.range(1).selectExpr(*blank)
         vectors = _vectors(nothing.drop("term_id"), nothing.select("term", "term_id"), 1)
     size = vectors.agg(F.sum("n_known")).first()[0]
-    # The optimizer draws its start by partition, so a fixed layout makes a seed repeatable.
+    # A fit draws its start by partition, so a fixed layout makes a seed repeatable.
     partitions = min(1 + size // _TERMS_PER_TASK, shuffle_partitions(vectors))
-    corpus = vectors.repartition(partitions, *DOCUMENT).sortWithinPartitions(*DOCUMENT)
-    estimator = LDA(
-        optimizer="em",
-        seed=options.seed,
-        maxIter=options.iterations,
-        docConcentration=[_CONCENTRATION],
-        topicConcentration=_CONCENTRATION,
-    )
+    placed = vectors.repartition(partitions, *DOCUMENT).sortWithinPartitions(*DOCUMENT)
+    sparse = F.unwrap_udt("features")
+    corpus = placed.select(sparse["indices"].alias("term_ids"), sparse["values"].alias("counts"))
 
     def fit(k: int) -> TopicModel:
-        return TopicModel(estimator.fit(corpus, {estimator.k: k}).toLocal(), vocabulary)
+        lda = fit_lda(corpus, max(n_terms, 1), k, options.seed, options.iterations)
+        return TopicModel(lda, vocabulary)
 
     # The cluster idles while a fit updates its model between steps, so the fits run side by side.
     with ThreadPoolExecutor(len(sizes)) as pool:
@@ -235,7 +232,7 @@ def _vectors(
     known = f"collect_list((term_id, n * {weight}D AS n)) FILTER (WHERE term_id IS NOT NULL)"
     sparse = f"(0Y AS type, {size} AS size, known.term_id AS indices, known.n AS values)"
     rows = (
-        documents.join(vocabulary, "term", "left")
+        spread(documents.join(vocabulary, "term", "left"), *DOCUMENT)
         .groupBy(*DOCUMENT)
         .agg(F.sum("n").alias("n_terms"), F.expr(f"sort_array({known}) AS known"))
         .selectExpr(*DOCUMENT, "n_terms", "size(known) AS n_known", f"{sparse} AS features")
@@ -249,7 +246,7 @@ def _term_weights(model: TopicModel) -> Column:
     """The probability of a row's ``term_id`` in every topic."""
     counts = model.lda.topicsMatrix().toArray()
     # ``max_weights`` bounds this matrix.
-    shared = model.vocabulary.sparkSession.sparkContext.broadcast(counts + _CONCENTRATION - 1)
+    shared = model.vocabulary.sparkSession.sparkContext.broadcast(counts + CONCENTRATION - 1)
     totals = shared.value.sum(axis=0)
 
     @F.arrow_udf("array<double>")

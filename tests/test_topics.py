@@ -8,8 +8,11 @@ from datetime import date, timedelta
 from itertools import combinations
 from statistics import fmean
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 
+from palaver.learning import topics
 from palaver.learning.topics import TopicModel, TopicOptions, choose_topic_count
 from palaver.plans.definitions import definition
 from palaver.plans.learning import jobs
@@ -139,6 +142,19 @@ def test_every_document_and_shared_term_enters_a_large_fit(spark):
     assert model.lda.topicsMatrix().toArray().sum(axis=1) == pytest.approx([3] * 6000)
 
 
+def test_a_fit_gives_the_model_of_mllib_without_its_graph(planted, monkeypatch):
+    monkeypatch.setattr(topics, "_TERMS_PER_TASK", 1000)
+    with monkeypatch.context() as without_graph:
+        without_graph.setattr(LDA, "fit", None)
+        model = TopicModel.fit(planted, TopicOptions(topics=4, iterations=16))
+    vectors = topics._vectors(planted, model.vocabulary, 75)
+    placed = vectors.repartition(1 + planted.count() // 1000, *topics.DOCUMENT)
+    priors = {"docConcentration": [1.05], "topicConcentration": 1.05}
+    estimator = LDA(k=4, optimizer="em", seed=42, maxIter=16, **priors)
+    expected = estimator.fit(placed.sortWithinPartitions(*topics.DOCUMENT)).topicsMatrix()
+    np.testing.assert_allclose(model.lda.topicsMatrix().toArray(), expected.toArray(), rtol=1e-9)
+
+
 def test_a_model_that_cannot_fit_is_refused_rather_than_cut(planted):
     with pytest.raises(ValueError, match="3 topics of 75 terms exceed"):
         TopicModel.fit(planted, TopicOptions(topics=3, max_weights=224))
