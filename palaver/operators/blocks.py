@@ -3,7 +3,8 @@
 A chat holds far more distinct words than messages, so shuffling word counts costs many times more
 than shuffling the texts. Assembly leaves each block of a chat's lines in one task, and most chats
 fit into a single block. Grouping by block as well therefore needs no shuffle, and for those chats
-it gives final results. Only the partial results of longer chats have to meet.
+it gives final results. Only the partial results of longer chats have to meet. The blocks of a large
+input are first dealt out to more tasks, so that each holds the counts of a bounded amount of text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from palaver.operators.groups import top_k
 from palaver.operators.ordering import Ordering, line_block
+from palaver.operators.sizing import spread
 
 BLOCK = "seq_block"
 BLOCK_KEYS = ("chat_id", BLOCK)
@@ -32,7 +34,7 @@ def message_order() -> Ordering:
 
 def in_blocks(messages: DataFrame, *columns: str) -> DataFrame:
     """The sender and some columns of messages, placed by block for several passes to share."""
-    placed = with_block(messages).repartition(*BLOCK_KEYS).select(*BLOCK_KEYS, "sender", *columns)
+    placed = spread(with_block(messages), *BLOCK_KEYS).select(*BLOCK_KEYS, "sender", *columns)
     # True for every message. As it names all columns, every pass needs the very same shuffle.
     return placed.where(f"sender >= '' OR hash({', '.join(columns)}) = 0")
 
@@ -46,7 +48,7 @@ def in_marked_blocks(
     the messages were assembled from.
     """
     if BLOCK in messages.columns:
-        placed, blocks = messages.repartition(*BLOCK_KEYS), messages
+        placed, blocks = spread(messages, *BLOCK_KEYS), messages
     else:
         placed = blocks = in_blocks(messages, *columns)
     if lines is not None:

@@ -12,6 +12,7 @@ from palaver.operators.counting import TOKEN_STATS, count_items, rank_items, ran
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import look_up, top_k
 from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
+from palaver.operators.sizing import spread
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 
 
@@ -58,6 +59,7 @@ def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS)
         count_in_blocks(pairs, ["item"])
         .withColumn("stat", F.lit("pair"))
         .transform(contenders, ranking_length(limits), max(limits["pair"]))
+        .transform(spread, *SCOPE_KEYS, "item")
         .groupBy(*SCOPE_KEYS, "stat", "item")
         .agg(F.sum("n").alias("n"))
     )

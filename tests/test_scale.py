@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from palaver.operators import words as word_counts
 from palaver.operators.assembly import assemble_messages
 from palaver.operators.blocks import in_marked_blocks
 from palaver.operators.counting import count_contenders
@@ -165,3 +166,34 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def sized_shuffles(result, keys: str) -> list[int]:
+    """The numbers of tasks that a plan fixes for its shuffles by some keys."""
+    by_keys = " ".join(rf"{key}#\S+" for key in keys.split())
+    found = re.findall(rf"partitioning\({by_keys} (\d+)\), REPARTITION_BY_NUM", final_plan(result))
+    return sorted(set(map(int, found)))
+
+
+@pytest.fixture
+def large_export(spark, settings):
+    """Made-up chats, some of several blocks, whose size calls for a given number of tasks."""
+    line = "concat('3/1/24, 12:00 - S', id % 3, ': word', id % 7, ' and and ', id % 11) AS line"
+    rows = spark.range(0, 600, 1, 1)
+    lines = materialize(rows.selectExpr("least(id div 50, 5) AS chat_id", "id * 30 line_no", line))
+    size = sum(os.path.getsize(urlparse(file).path) for file in lines.inputFiles())
+
+    def for_tasks(count: int):
+        settings("spark.palaver.inputBytesPerTask", -(-size // count))
+        return assemble_messages(lines)
+
+    return for_tasks
+
+
+@pytest.mark.parametrize("operator", [word_counts.top_word_pairs])
+def test_counting_takes_more_tasks_as_the_input_grows(large_export, operator):
+    expected = Counter(operator(large_export(1)).collect())
+    result = operator(large_export(20))
+    assert sized_shuffles(result, "chat_id seq_block") == [20]
+    assert sized_shuffles(result, "chat_id sender item") == [20]
+    assert Counter(result.collect()) == expected
