@@ -21,6 +21,7 @@ from palaver.operators.blocks import contenders, count_in_blocks
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
+from palaver.operators.sizing import spread
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
 
 FIELD_STATS = ("sender", "media", "date", "time", "text")
@@ -157,4 +158,7 @@ def _add_up(filed: DataFrame, stats: Collection[str], keys: Collection[str]) ->
     )
     item = F.expr("if(stat = 'smiley', substring(item, -1), item) AS item")
     rows = filed.selectExpr(*keys, "item", "n", f"explode(CASE filed {cases} END) AS stat")
-    return rows.groupBy(*keys, "stat", item).agg(F.expr("sum(n) AS n"))
+    rows = rows.select(*keys, "stat", item, "n")
+    if not OPEN_ENDED.isdisjoint(stats):
+        rows = spread(rows, *keys, "item")
+    return rows.groupBy(*keys, "stat", "item").agg(F.expr("sum(n) AS n"))

@@ -190,7 +190,7 @@ def large_export(spark, settings):
     return for_tasks
 
 
-@pytest.mark.parametrize("operator", [word_counts.top_word_pairs])
+@pytest.mark.parametrize("operator", [chat_stats, word_counts.top_word_pairs])
 def test_counting_takes_more_tasks_as_the_input_grows(large_export, operator):
     expected = Counter(operator(large_export(1)).collect())
     result = operator(large_export(20))
