@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
-from palaver.operators.blocks import contenders, count_in_blocks
+from palaver.operators.blocks import BLOCK_KEYS, contenders, count_in_blocks, with_block
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import top_k
 from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
@@ -42,7 +42,13 @@ def count_items(
     by_sender: bool = True,
 ) -> DataFrame:
     """The count ``n`` of every ``stat`` and ``item``, per chat and optionally per sender."""
-    filed = _file_tokens(_occurrences(messages, stats, options), stats, lexicon, options)
+    if OPEN_ENDED.isdisjoint(stats):
+        found = _occurrences(messages, stats, options)
+    else:
+        placed = spread(with_block(messages), *BLOCK_KEYS)
+        keys = [*BLOCK_KEYS, *(["sender"] if by_sender else []), "filed", "item"]
+        found = _occurrences(placed, stats, options).groupBy(*keys).agg(F.expr("sum(n) AS n"))
+    filed = _file_tokens(found, stats, lexicon, options)
     if by_sender:
         return _add_up(in_both_scopes(filed), stats, SCOPE_KEYS)
     return _add_up(filed, stats, ["chat_id"])

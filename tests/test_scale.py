@@ -197,3 +197,14 @@ def test_counting_takes_more_tasks_as_the_input_grows(large_export, operator):
     assert sized_shuffles(result, "chat_id seq_block") == [20]
     assert sized_shuffles(result, "chat_id sender item") == [20]
     assert Counter(result.collect()) == expected
+
+
+def test_the_items_of_all_chats_are_counted_in_tasks_of_bounded_size(large_export):
+    result = word_counts.corpus_top_items(large_export(20), k=1)
+    assert sized_shuffles(result, "chat_id seq_block") == [20]
+    assert sized_shuffles(result, "chat_id item") == [20]
+    assert rows_of(result) == [
+        ("long_word", 1, "word0", 86, 6),
+        ("text", 1, "word0 and and 0", 8, 5),
+        ("word", 1, "and", 1200, 6),
+    ]
