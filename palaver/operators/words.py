@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of, words_of
 from palaver.operators.assembly import written_by_people
-from palaver.operators.blocks import contenders, count_in_blocks, in_blocks, in_marked_blocks
+from palaver.operators.blocks import BLOCK_KEYS, contenders, count_in_blocks, in_marked_blocks
 from palaver.operators.counting import TOKEN_STATS, count_items, rank_items, ranking_length
 from palaver.operators.flagged import mark_flagged
 from palaver.operators.groups import look_up, top_k
-from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, with_scope
+from palaver.operators.scopes import SCOPE_KEYS, aggregate_scopes, in_both_scopes, with_scope
 from palaver.operators.sizing import spread
 from palaver.options import DEFAULT_OPTIONS, StatOptions
 
@@ -34,16 +34,29 @@ def message_tokens(
 
 
 def scoped_word_counts(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Every word of every chat and sender: occurrences, messages holding it and share of words."""
-    texts = in_blocks(messages, "text").withColumn("words", words_of("text", options))
+    """Every word of every chat and sender: occurrences, messages holding it and share of words.
+
+    A chat that fits one block is finished in that block's task. Only longer chats shuffle counts.
+    """
+    texts = in_marked_blocks(messages, "text").withColumn("words", words_of("text", options))
     # A message lists its words, and then once more its distinct words.
     listed = texts.selectExpr(
-        *SCOPE_KEYS, "size(words) AS size", "posexplode(words || array_distinct(words)) (pos, word)"
+        "*", "size(words) AS size", "posexplode(words || array_distinct(words)) (pos, word)"
     )
     tallies = F.expr("count_if(pos < size) AS n"), F.expr("count_if(pos >= size) AS n_messages")
-    totals = aggregate_scopes(texts, [], F.expr("sum(size(words)) AS total"))
-    counts = look_up(aggregate_scopes(listed, ["word"], *tallies), totals, *SCOPE_KEYS)
-    return with_scope(counts.selectExpr("* EXCEPT (total)", "n / total AS share"))
+    own = listed.groupBy(*BLOCK_KEYS, "is_whole", "sender", "word").agg(*tallies)
+    sums = F.expr("sum(n) AS n"), F.expr("sum(n_messages) AS n_messages")
+    short = (
+        in_both_scopes(own.where("is_whole"))
+        .groupBy(*BLOCK_KEYS, "sender", "word")
+        .agg(*sums)
+        .withColumn("total", F.sum("n").over(Window.partitionBy(*BLOCK_KEYS, "sender")))
+    )
+    totals = aggregate_scopes(texts.where("NOT is_whole"), [], F.expr("sum(size(words)) AS total"))
+    counts = aggregate_scopes(own.where("NOT is_whole"), ["word"], *sums)
+    long = look_up(counts, totals, *SCOPE_KEYS)
+    both = long.unionByName(short.select(long.columns))
+    return with_scope(both.selectExpr("* EXCEPT (total)", "n / total AS share"))
 
 
 def top_word_pairs(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) -> DataFrame:

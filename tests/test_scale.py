@@ -208,3 +208,16 @@ def test_the_items_of_all_chats_are_counted_in_tasks_of_bounded_size(large_expor
         ("text", 1, "word0 and and 0", 8, 5),
         ("word", 1, "and", 1200, 6),
     ]
+
+
+def test_the_word_counts_of_short_chats_are_finished_where_their_texts_lie(large_export):
+    result = word_counts.scoped_word_counts(large_export(20))
+    assert sized_shuffles(result, "chat_id seq_block") == [20]
+    # A plan is printed from its last step to its first.
+    steps = re.search(r"(?s)Window \[sum\(n#.*?Generate posexplode", final_plan(result))
+    assert "Exchange" not in steps.group()
+    found = result.where("word = 'and' AND sender IS NULL")
+    assert rows_of(found, "chat_id", "n", "n_messages", "share") == [
+        *((chat_id, 100, 50, 0.5) for chat_id in range(5)),
+        (5, 700, 350, 0.5),
+    ]
