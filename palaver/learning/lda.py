@@ -9,10 +9,10 @@ of documents. The start and the updates are the same, so a seed gives the same m
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from operator import add
+from functools import partial, reduce
+from operator import add, iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +29,8 @@ from palaver.workspace import scratch_folder, scratch_scope, ship_package
 CONCENTRATION = 1.05
 
 _PRIOR = CONCENTRATION - 1
-# A chunk holds about so many of the documents' distinct terms, so its arrays fit a CPU's cache.
-_CHUNK_TERMS = 1 << 14
+# The counts of a chunk have about so many shares in all topics. Those of one fit a CPU's cache.
+_CHUNK_SHARES = 1 << 20
 # The sums of so many terms travel as one record.
 _STRIPE_TERMS = 1 << 12
 # The chunks are stored this often, which bounds the work that a lost executor costs.
@@ -84,7 +84,7 @@ class _Fit:
     seed: int
 
     def run(self, passes: int, checkpoint: str | None = None) -> np.ndarray:
-        """The counts by term and topic after some passes. The chunks go to ``checkpoint``."""
+        """The counts by topic and term after some passes. The chunks go to ``checkpoint``."""
         spark, context = self.corpus.sparkSession, self.corpus.sparkSession.sparkContext
         done = max(passes - 1, 0) // _PASSES_PER_CHECKPOINT * _PASSES_PER_CHECKPOINT
         with scratch_scope():
@@ -97,7 +97,7 @@ class _Fit:
                 counts = _term_counts(state)
             shared = []
             for _ in range(done, passes):
-                totals = counts.sum(axis=0) + self.n_terms * _PRIOR
+                totals = counts.sum(axis=1, keepdims=True) + self.n_terms * _PRIOR
                 shared.append(context.broadcast((counts + _PRIOR) / totals))
                 before, state = state, state.mapPartitions(partial(_improve, shared[-1]))
                 counts = _term_counts(state.persist(StorageLevel.MEMORY_AND_DISK))
@@ -112,7 +112,8 @@ class _Fit:
 
     def _start(self) -> RDD:
         rows = self.corpus.selectExpr("spark_partition_id() AS part", "term_ids", "counts")
-        packed = rows.mapInArrow(_pack, "part int, sizes binary, term_ids binary, counts binary")
+        pack = partial(_pack, max(_CHUNK_SHARES // self.k, 1))
+        packed = rows.mapInArrow(pack, "part int, sizes binary, term_ids binary, counts binary")
         # Every task sends a whole matrix of sums, so there is at most one per core.
         placed = packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
         return placed.rdd.mapPartitions(partial(_draw, self.k, self.n_terms, self.seed))
@@ -129,10 +130,10 @@ def _term_counts(state: RDD) -> np.ndarray:
         stripes = stripes.reduceByKey(add, state.getNumPartitions())
     found = stripes.collectAsMap()
     stripes.cleanShuffleDependencies()
-    return np.vstack([found[number] for number in sorted(found)])
+    return np.hstack([found[number] for number in sorted(found)])
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(chunk_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk. A document without terms has nothing to add to one."""
     for batch in batches:
         sizes = batch["term_ids"].value_lengths().to_numpy()
@@ -140,7 +141,7 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         sizes = sizes[sizes > 0].astype(np.int32)
         starts = np.cumsum(sizes) - sizes
-        cuts = np.flatnonzero(np.diff(starts // _CHUNK_TERMS)) + 1
+        cuts = np.flatnonzero(np.diff(starts // chunk_size)) + 1
         parts = {"sizes": np.split(sizes, cuts)}
         for name in ("term_ids", "counts"):
             parts[name] = np.split(batch[name].flatten().to_numpy(), starts[cuts])
@@ -150,7 +151,7 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _draw(k: int, n_terms: int, seed: int, rows: Iterable[Row]) -> Iterator[tuple]:
     """Share every count out among the topics at random."""
-    sums, sources = np.zeros((n_terms, k)), {}
+    sums, sources = np.zeros((k, n_terms)), {}
     for row in rows:
         counts = np.frombuffer(row.counts, np.float64)
         narrow = counts.astype(np.min_scalar_type(int(counts.max())))
@@ -170,46 +171,56 @@ def _improve(weights: Broadcast, records: Iterable[tuple]) -> Iterator[tuple]:
     """Share every count out by its term's weight in each topic and that topic's in the document."""
     sums = np.zeros(weights.value.shape)
     for chunk in filter(_is_chunk, records):
-        odds = weights.value.take(chunk.terms, axis=0).take(chunk.places, axis=0).T.copy()
-        odds *= np.repeat(chunk.topics + _PRIOR, chunk.sizes, axis=1)
+        terms, places, odds = chunk.terms.astype(np.intp), chunk.places.astype(np.intp), []
+        for of_terms, of_documents in zip(weights.value, chunk.topics + _PRIOR):
+            odds.append(of_terms.take(terms).take(places))
+            odds[-1] *= of_documents.repeat(chunk.sizes)
         yield _share_out(chunk, odds, sums)
     yield from _stripes(sums)
 
 
-def _share_out(chunk: _Chunk, odds: np.ndarray, sums: np.ndarray) -> _Chunk:
+def _share_out(chunk: _Chunk, odds: Sequence[np.ndarray], sums: np.ndarray) -> _Chunk:
     """Split counts by their ``odds``. Add the shares to the terms' ``sums``, and up by document."""
-    odds *= chunk.counts / odds.sum(axis=0)
-    places = chunk.places.astype(np.intp)
-    by_term = np.stack([np.bincount(places, shares) for shares in odds], axis=1)
-    sums[chunk.terms] = sums.take(chunk.terms, axis=0) + by_term
-    starts = np.cumsum(chunk.sizes) - chunk.sizes
-    return chunk._replace(topics=np.add.reduceat(odds, starts, axis=1))
+    scale = chunk.counts / reduce(iadd, odds, np.zeros(len(chunk.counts)))
+    terms, places = chunk.terms.astype(np.intp), chunk.places.astype(np.intp)
+    starts, topics = np.cumsum(chunk.sizes) - chunk.sizes, []
+    for shares, of_terms in zip(odds, sums):
+        shares *= scale
+        np.add.at(of_terms, terms, np.bincount(places, shares))
+        topics.append(np.add.reduceat(shares, starts))
+    return chunk._replace(topics=np.stack(topics))
 
 
 def _stripes(sums: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    return enumerate(np.split(sums, range(_STRIPE_TERMS, len(sums), _STRIPE_TERMS)))
+    return enumerate(np.hsplit(sums, range(_STRIPE_TERMS, sums.shape[1], _STRIPE_TERMS)))
 
 
 class _Uniform:
     """The doubles of ``java.util.Random``, so that a seed means the same as in MLlib."""
 
     _FACTOR, _OFFSET, _MASK = 0x5DEECE66D, 11, (1 << 48) - 1
+    # So many numbers are made at once, by the factors and offsets that jump to each of their steps.
+    _STRIDE = 1 << 12
+    _POWERS = np.cumprod(np.full(2 * _STRIDE, _FACTOR, np.uint64))
+    _OFFSETS = _OFFSET * (np.cumsum(_POWERS) - _POWERS + 1)
 
     def __init__(self, seed: int):
         self._state = np.uint64((seed ^ self._FACTOR) & self._MASK)
 
     def take(self, count: int) -> np.ndarray:
         """The next numbers, each made of two steps of the generator."""
-        powers = np.cumprod(np.full(2 * count, self._FACTOR, np.uint64))
-        offsets = self._OFFSET * (np.cumsum(powers) - powers + 1)
-        states = (powers * self._state + offsets) & self._MASK
-        self._state = states[-1]
-        return ((states[::2] >> 22 << 27) + (states[1::2] >> 21)) / 2**53
+        numbers = np.empty(count)
+        for part in np.split(numbers, range(self._STRIDE, count, self._STRIDE)):
+            steps = 2 * len(part)
+            states = (self._POWERS[:steps] * self._state + self._OFFSETS[:steps]) & self._MASK
+            self._state = states[-1]
+            part[:] = ((states[::2] >> 22 << 27) + (states[1::2] >> 21)).view(np.int64) / 2**53
+        return numbers
 
 
 def _as_model(spark: SparkSession, counts: np.ndarray) -> LocalLDAModel:
     """Hand the counts to MLlib, which takes a ready model only in the form that it saves."""
-    (n_terms, k), folder = counts.shape, scratch_folder(spark)
+    (k, n_terms), folder = counts.shape, scratch_folder(spark)
     metadata = {
         "class": "org.apache.spark.ml.clustering.LocalLDAModel",
         "timestamp": 0,
@@ -220,7 +231,7 @@ def _as_model(spark: SparkSession, counts: np.ndarray) -> LocalLDAModel:
     }
     data = Row(
         vocabSize=n_terms,
-        topicsMatrix=DenseMatrix(n_terms, k, counts.ravel("F")),
+        topicsMatrix=DenseMatrix(n_terms, k, counts.ravel()),
         docConcentration=DenseVector([CONCENTRATION] * k),
         topicConcentration=CONCENTRATION,
         gammaShape=100.0,

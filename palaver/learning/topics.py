@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.learning.lda import CONCENTRATION, fit_lda
+from palaver.operators.blocks import BLOCK, BLOCK_KEYS, with_block
 from palaver.operators.groups import numbered
 from palaver.operators.sizing import spread
 from palaver.operators.terms import message_terms
@@ -57,10 +58,19 @@ DEFAULT_TOPIC_OPTIONS = TopicOptions()
 
 
 def chat_days(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The documents, as the count ``n`` of each ``term`` per chat and day, stored for reuse."""
-    terms = message_terms(messages.where("day IS NOT NULL"), stop_words, *DOCUMENT)
-    placed = spread(terms, *DOCUMENT, "term")
-    return materialize(placed.groupBy(*DOCUMENT, "term").agg(F.count("*").alias("n")))
+    """The documents, as the count ``n`` of each ``term`` per chat and day, stored for reuse.
+
+    Terms are counted block by block. Only the counts of a day that spans blocks are shuffled.
+    """
+    placed = spread(with_block(messages.where("day IS NOT NULL")), *BLOCK_KEYS)
+    terms = message_terms(placed, stop_words, *DOCUMENT, BLOCK)
+    counts = materialize(terms.groupBy(*DOCUMENT, BLOCK, "term").agg(F.count("*").alias("n")))
+    days = counts.groupBy(*DOCUMENT).agg(F.expr(f"min({BLOCK}) < max({BLOCK}) AS is_split"))
+    split = materialize(days.where("is_split").selectExpr("chat_id AS _chat_id", "day AS _day"))
+    is_split = F.expr("chat_id <=> _chat_id AND day = _day")
+    parts = spread(counts.join(split, is_split, "left_semi"), *DOCUMENT, "term")
+    joined = materialize(parts.groupBy(*DOCUMENT, "term").agg(F.sum("n").alias("n")))
+    return counts.join(split, is_split, "left_anti").drop(BLOCK).unionByName(joined)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from palaver.functions.clock import parse_timestamp
 from palaver.functions.text import strip_blanks
 from palaver.operators.blocks import BLOCK, with_block
 from palaver.operators.ordering import Ordering
+from palaver.operators.sizing import spread
 from palaver.options import MEDIA_MARKER, NOTIFICATION_SENDER, UNKNOWN_SENDER
 
 MESSAGE_COLUMNS = ("seq", "date_raw", "time_raw", "day", "sender", "text", "kind", "is_media")
@@ -109,7 +110,10 @@ def parse_headers(
 
 
 def assemble_messages(
-    lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT, key: str = "chat_id"
+    lines: DataFrame,
+    export_format: ExportFormat = DEFAULT_FORMAT,
+    key: str = "chat_id",
+    for_counting: bool = False,
 ) -> DataFrame:
     """One row per header, with its continuation lines appended to its text.
 
@@ -117,6 +121,8 @@ def assemble_messages(
         lines: ``key``, ``line_no`` and ``line``, in any order. Line numbers may have gaps.
         export_format: how to recognise and read headers.
         key: the column that tells exports apart.
+        for_counting: assemble in the tasks of bounded size that words are counted in, so that the
+            texts are shuffled only once. The rows are the same.
 
     The result is partitioned by export and ``seq_block``, an extra column that later operators use
     to avoid shuffles and that is safe to drop. A huge export is thus shared out among tasks. If the
@@ -133,8 +139,9 @@ def assemble_messages(
         "text": F.concat_ws("\n", "text", F.expr(f"lead(tail) {in_order}")),
         "is_media": (F.col("text") == export_format.media_marker) & is_one_line,
     }
+    parts = with_block(headers.unionByName(tails, allowMissingColumns=True))
     return (
-        with_block(headers.unionByName(tails, allowMissingColumns=True))
+        (spread(parts, key, BLOCK) if for_counting else parts)
         .withColumns(whole)
         .where("NOT is_tail")
         .selectExpr(key, *MESSAGE_COLUMNS, BLOCK)

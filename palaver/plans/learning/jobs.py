@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.learning import mood, styles, topics, word_lists
+from palaver.operators.assembly import assemble_messages
 from palaver.plans import inputs
 from palaver.sources.tables import read_table
 from palaver.workspace import materialize, result_folder, store
@@ -85,7 +86,8 @@ def sender_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _chat_days(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words = read_table(spark, data_dir, "stop_words")
-    return topics.chat_days(inputs.messages(spark, data_dir), stop_words)
+    messages = assemble_messages(inputs.lines(spark, data_dir), for_counting=True)
+    return topics.chat_days(messages, stop_words)
 
 
 def _rated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -16,6 +17,7 @@ from palaver.learning import topics
 from palaver.learning.topics import TopicModel, TopicOptions, choose_topic_count
 from palaver.plans.definitions import definition
 from palaver.plans.learning import jobs
+from palaver.workspace import materialize
 from tests.builders import frame, rows_of
 from tests.compare import sql_rows
 
@@ -158,3 +160,25 @@ def test_a_fit_gives_the_model_of_mllib_without_its_graph(planted, monkeypatch):
 def test_a_model_that_cannot_fit_is_refused_rather_than_cut(planted):
     with pytest.raises(ValueError, match="3 topics of 75 terms exceed"):
         TopicModel.fit(planted, TopicOptions(topics=3, max_weights=224))
+
+
+def test_terms_are_counted_in_their_blocks_and_a_split_day_is_put_together(spark, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(topics, "materialize", record)
+    # Made-up chats. The first day of the first spans two blocks, as does the day without a chat.
+    later = DAY + timedelta(1)
+    said = [(1, 1, DAY, "tea and tea"), (1, 9000, DAY, "tea cake"), (1, 9001, later, "tea")]
+    said += [(2, 1, DAY, "tea"), (2, 2, None, "tea")]
+    said += [(None, 1, DAY, "jam"), (None, 9000, DAY, "jam")]
+    texts = frame(spark, "chat_id bigint, seq bigint, day date, text string", said)
+    messages = texts.selectExpr("*", "'message' AS kind", "false AS is_media")
+    found = topics.chat_days(messages, materialize(frame(spark, "word string", [("and",)])))
+    expected = [(1, DAY, "cake", 1), (1, DAY, "tea", 3), (1, later, "tea", 1), (2, DAY, "tea", 1)]
+    assert Counter(found.collect()) == Counter([*expected, (None, DAY, "jam", 2)])
+    # A plan is printed from its last step to its first.
+    assert "Exchange" not in re.search(r"(?s)HashAggregate.*?Generate explode", plans[0]).group()
