@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 from operator import add, iadd
 from typing import NamedTuple
 
@@ -63,15 +64,19 @@ class _Chunk(NamedTuple):
     topics: np.ndarray | None = None
 
 
-def fit_lda(corpus: DataFrame, n_terms: int, k: int, seed: int, passes: int) -> LocalLDAModel:
-    """Fit ``k`` topics to all documents, each a row with the arrays ``term_ids`` and ``counts``.
+def fit_lda(
+    corpus: DataFrame, n_terms: int, sizes: Sequence[int], seed: int, passes: int
+) -> list[LocalLDAModel]:
+    """Fit a model of each size to all documents, rows with the arrays ``term_ids`` and ``counts``.
 
-    The start is drawn by partition, so a fixed layout of the rows makes a seed repeatable.
+    The models share one stored copy of the documents and every pass over it, but each comes out as
+    if fitted alone. The start is drawn by partition, so a fixed layout of the rows makes a seed
+    repeatable.
     """
     ship_package(corpus.sparkSession)
     with scratch_scope():
-        counts = _Fit(corpus, n_terms, k, seed).run(passes)
-        return _as_model(corpus.sparkSession, counts)
+        counts = _Fit(corpus, n_terms, sizes, seed).run(passes)
+        return [_as_model(corpus.sparkSession, counts[model]) for model in _models(sizes)]
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,7 @@ class _Fit:
 
     corpus: DataFrame
     n_terms: int
-    k: int
+    sizes: Sequence[int]
     seed: int
 
     def run(self, passes: int, checkpoint: str | None = None) -> np.ndarray:
@@ -99,7 +104,8 @@ class _Fit:
             for _ in range(done, passes):
                 totals = counts.sum(axis=1, keepdims=True) + self.n_terms * _PRIOR
                 shared.append(context.broadcast((counts + _PRIOR) / totals))
-                before, state = state, state.mapPartitions(partial(_improve, shared[-1]))
+                improve = partial(_improve, self.sizes, shared[-1])
+                before, state = state, state.mapPartitions(improve)
                 counts = _term_counts(state.persist(StorageLevel.MEMORY_AND_DISK))
                 before.unpersist()
                 shared[-1].unpersist()
@@ -112,11 +118,16 @@ class _Fit:
 
     def _start(self) -> RDD:
         rows = self.corpus.selectExpr("spark_partition_id() AS part", "term_ids", "counts")
-        pack = partial(_pack, max(_CHUNK_SHARES // self.k, 1))
+        pack = partial(_pack, max(_CHUNK_SHARES // max(self.sizes), 1))
         packed = rows.mapInArrow(pack, "part int, sizes binary, term_ids binary, counts binary")
         # Every task sends a whole matrix of sums, so there is at most one per core.
         placed = packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-        return placed.rdd.mapPartitions(partial(_draw, self.k, self.n_terms, self.seed))
+        return placed.rdd.mapPartitions(partial(_draw, self.sizes, self.n_terms, self.seed))
+
+
+def _models(sizes: Sequence[int]) -> list[slice]:
+    """Where each model's topics stand among those of all."""
+    return [slice(end - k, end) for k, end in zip(sizes, accumulate(sizes))]
 
 
 def _is_chunk(record: tuple) -> bool:
@@ -149,9 +160,9 @@ def _pack(chunk_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"part": batch["part"][: len(cuts) + 1], **columns})
 
 
-def _draw(k: int, n_terms: int, seed: int, rows: Iterable[Row]) -> Iterator[tuple]:
+def _draw(sizes: Sequence[int], n_terms: int, seed: int, rows: Iterable[Row]) -> Iterator[tuple]:
     """Share every count out among the topics at random."""
-    sums, sources = np.zeros((k, n_terms)), {}
+    sums, sources = np.zeros((sum(sizes), n_terms)), {}
     for row in rows:
         counts = np.frombuffer(row.counts, np.float64)
         narrow = counts.astype(np.min_scalar_type(int(counts.max())))
@@ -162,24 +173,31 @@ def _draw(k: int, n_terms: int, seed: int, rows: Iterable[Row]) -> Iterator[tupl
             places.astype(np.min_scalar_type(len(terms))),
             narrow if (narrow == counts).all() else counts,
         )
-        drawn = sources.setdefault(row.part, _Uniform(seed + row.part)).take(len(counts) * k)
-        yield _share_out(chunk, drawn.reshape(-1, k).T.copy(), sums)
+        topics = []
+        for k, model in zip(sizes, _models(sizes)):
+            source = sources.setdefault((row.part, model.start), _Uniform(seed + row.part))
+            odds = source.take(len(counts) * k).reshape(-1, k).T.copy()
+            topics += _share_out(chunk, odds, sums[model])
+        yield chunk._replace(topics=np.stack(topics))
     yield from _stripes(sums)
 
 
-def _improve(weights: Broadcast, records: Iterable[tuple]) -> Iterator[tuple]:
+def _improve(sizes: Sequence[int], weights: Broadcast, records: Iterable[tuple]) -> Iterator[tuple]:
     """Share every count out by its term's weight in each topic and that topic's in the document."""
     sums = np.zeros(weights.value.shape)
     for chunk in filter(_is_chunk, records):
-        terms, places, odds = chunk.terms.astype(np.intp), chunk.places.astype(np.intp), []
-        for of_terms, of_documents in zip(weights.value, chunk.topics + _PRIOR):
-            odds.append(of_terms.take(terms).take(places))
-            odds[-1] *= of_documents.repeat(chunk.sizes)
-        yield _share_out(chunk, odds, sums)
+        terms, places, topics = chunk.terms.astype(np.intp), chunk.places.astype(np.intp), []
+        for model in _models(sizes):
+            odds = []
+            for of_terms, of_documents in zip(weights.value[model], chunk.topics[model] + _PRIOR):
+                odds.append(of_terms.take(terms).take(places))
+                odds[-1] *= of_documents.repeat(chunk.sizes)
+            topics += _share_out(chunk, odds, sums[model])
+        yield chunk._replace(topics=np.stack(topics))
     yield from _stripes(sums)
 
 
-def _share_out(chunk: _Chunk, odds: Sequence[np.ndarray], sums: np.ndarray) -> _Chunk:
+def _share_out(chunk: _Chunk, odds: Sequence[np.ndarray], sums: np.ndarray) -> list[np.ndarray]:
     """Split counts by their ``odds``. Add the shares to the terms' ``sums``, and up by document."""
     scale = chunk.counts / reduce(iadd, odds, np.zeros(len(chunk.counts)))
     terms, places = chunk.terms.astype(np.intp), chunk.places.astype(np.intp)
@@ -188,7 +206,7 @@ def _share_out(chunk: _Chunk, odds: Sequence[np.ndarray], sums: np.ndarray) -> _
         shares *= scale
         np.add.at(of_terms, terms, np.bincount(places, shares))
         topics.append(np.add.reduceat(shares, starts))
-    return chunk._replace(topics=np.stack(topics))
+    return topics
 
 
 def _stripes(sums: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -6,12 +6,10 @@ Fitting is by expectation maximization, in which every step works through every
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -211,15 +209,8 @@ def _fit_sizes(
     placed = vectors.repartition(partitions, *DOCUMENT).sortWithinPartitions(*DOCUMENT)
     sparse = F.unwrap_udt("features")
     corpus = placed.select(sparse["indices"].alias("term_ids"), sparse["values"].alias("counts"))
-
-    def fit(k: int) -> TopicModel:
-        lda = fit_lda(corpus, max(n_terms, 1), k, options.seed, options.iterations)
-        return TopicModel(lda, vocabulary)
-
-    # The cluster idles while a fit updates its model between steps, so the fits run side by side.
-    with ThreadPoolExecutor(len(sizes)) as pool:
-        fits = [pool.submit(inheritable_thread_target(corpus.sparkSession)(fit), k) for k in sizes]
-    return [done.result() for done in fits]
+    models = fit_lda(corpus, max(n_terms, 1), sizes, options.seed, options.iterations)
+    return [TopicModel(lda, vocabulary) for lda in models]
 
 
 def _vocabulary(documents: DataFrame) -> DataFrame:

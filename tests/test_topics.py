@@ -11,6 +11,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.clustering import LDA
 
 from palaver.learning import topics
@@ -182,3 +183,14 @@ def test_terms_are_counted_in_their_blocks_and_a_split_day_is_put_together(spark
     assert Counter(found.collect()) == Counter([*expected, (None, DAY, "jam", 2)])
     # A plan is printed from its last step to its first.
     assert "Exchange" not in re.search(r"(?s)HashAggregate.*?Generate explode", plans[0]).group()
+
+
+def test_models_of_several_sizes_share_one_stored_copy_of_the_documents(planted, monkeypatch):
+    stored, save = [], RDD.saveAsPickleFile
+    monkeypatch.setattr(RDD, "saveAsPickleFile", lambda *given: stored.append(save(*given)))
+    options = TopicOptions(topics=3, iterations=15)
+    _, beside, _ = topics._fit_sizes(planted, options, (2, 3, 4))
+    assert len(stored) == 1
+    alone = TopicModel.fit(planted, options)
+    matrices = (model.lda.topicsMatrix().toArray() for model in (beside, alone))
+    np.testing.assert_allclose(*matrices, rtol=1e-9)
