@@ -5,11 +5,13 @@ Fitting is by expectation maximization, in which every step works through every
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -22,7 +24,7 @@ from palaver.operators.groups import numbered
 from palaver.operators.sizing import spread
 from palaver.operators.terms import message_terms
 from palaver.session import shuffle_partitions
-from palaver.workspace import materialize, scratch_folder
+from palaver.workspace import materialize, scratch_folder, ship_package
 
 DOCUMENT = ("chat_id", "day")
 GIST_TERMS = 5
@@ -226,16 +228,24 @@ def _vectors(
 ) -> DataFrame:
     """One row per document with its counts as a sparse vector, at most as long as the vocabulary.
 
-    The vectors are written as the struct that MLlib stores them as and read back as vectors, which
-    spares a trip through Python.
+    Rows may come in any order, but those of a document that lie together are shuffled as one. The
+    vectors are written as the struct that MLlib stores them as and read back as vectors, which
+    spares building them one by one in Python.
     """
     spark = documents.sparkSession
-    known = f"collect_list((term_id, n * {weight}D AS n)) FILTER (WHERE term_id IS NOT NULL)"
-    sparse = f"(0Y AS type, {size} AS size, known.term_id AS indices, known.n AS values)"
+    ship_package(spark)
+    counts = documents.join(vocabulary, "term", "left").select(*DOCUMENT, "term_id", "n")
+    totals = counts.groupBy(*DOCUMENT).agg(F.sum("n").alias("n"))
+    schema = f"{totals.schema.toDDL()}, term_ids array<int>, counts array<double>"
+    runs = counts.mapInArrow(partial(_runs, weight), schema)
+    known = "sort_array(arrays_zip(term_ids, counts)) AS known"
+    sparse = f"(0Y AS type, {size} AS size, known.term_ids AS indices, known.counts AS values)"
     rows = (
-        spread(documents.join(vocabulary, "term", "left"), *DOCUMENT)
+        spread(runs, *DOCUMENT)
         .groupBy(*DOCUMENT)
-        .agg(F.sum("n").alias("n_terms"), F.expr(f"sort_array({known}) AS known"))
+        .agg(F.sum("n").alias("n_terms"), F.expr("collect_list((term_ids, counts)) AS runs"))
+        .withColumns({name: F.flatten(f"runs.{name}") for name in ("term_ids", "counts")})
+        .selectExpr(*DOCUMENT, "n_terms", known)
         .selectExpr(*DOCUMENT, "n_terms", "size(known) AS n_known", f"{sparse} AS features")
     )
     path = f"{scratch_folder(spark)}/rows"
@@ -243,6 +253,23 @@ def _vectors(
     return spark.read.schema(rows.schema[:-1].add("features", VectorUDT())).parquet(path)
 
 
+def _runs(weight: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for adjacent rows of a document: their total ``n``, and arrays of the known terms."""
+    for batch in filter(len, batches):
+        differs = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in DOCUMENT))
+        starts = np.flatnonzero(np.append(True, differs.fill_null(True).to_numpy(False)))
+        known = np.flatnonzero(batch["term_id"].is_valid().to_numpy(False))
+        offsets, n = np.append(known.searchsorted(starts), len(known)), batch["n"].to_numpy()
+        yield pa.record_batch(
+            {
+                **{key: batch[key].take(starts) for key in DOCUMENT},
+                "n": np.add.reduceat(n, starts),
+                "term_ids": pa.ListArray.from_arrays(offsets, batch["term_id"].take(known)),
+                "counts": pa.ListArray.from_arrays(offsets, n[known] * weight),
+            }
+        )
+
+
 def _term_weights(model: TopicModel) -> Column:
     """The probability of a row's ``term_id`` in every topic."""
     counts = model.lda.topicsMatrix().toArray()

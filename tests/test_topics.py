@@ -10,6 +10,7 @@ from itertools import combinations
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.ml.clustering import LDA
@@ -194,3 +195,20 @@ def test_models_of_several_sizes_share_one_stored_copy_of_the_documents(planted,
     alone = TopicModel.fit(planted, options)
     matrices = (model.lda.topicsMatrix().toArray() for model in (beside, alone))
     np.testing.assert_allclose(*matrices, rtol=1e-9)
+
+
+def test_adjacent_terms_of_a_document_travel_as_one_row():
+    columns = {"chat_id": [1, 1, 1, 2, 1], "day": [DAY] * 5, "term_id": [4, None, 2, None, 0]}
+    batch = pa.record_batch({**columns, "n": [1, 2, 3, 4, 5]})
+    (runs,) = topics._runs(2.0, [batch[:0], batch])
+    assert [tuple(run.values()) for run in runs.to_pylist()] == [
+        (1, DAY, 6, [4, 2], [2.0, 6.0]),
+        (2, DAY, 4, [], []),
+        (1, DAY, 5, [0], [10.0]),
+    ]
+
+
+def test_vectors_do_not_depend_on_the_order_of_the_rows(planted, model):
+    scattered = planted.repartition(3, "term").sortWithinPartitions("term")
+    vectors = [topics._vectors(rows, model.vocabulary, 75) for rows in (planted, scattered)]
+    assert rows_of(vectors[0]) == rows_of(vectors[1])
