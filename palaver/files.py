@@ -23,6 +23,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaver.operators.sizing import tasks_for
 from palaver.session import shuffle_partitions
 from palaver.workspace import materialize_and_measure, qualified, ship_package
 
@@ -146,7 +147,8 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
             written += 1
         yield pa.record_batch({"n": [written]})
 
-    in_order = by_file(pieces).sortWithinPartitions("file", *order).select("file", "text")
+    placed = pieces.repartition(max(tasks_for(pieces), shuffle_partitions(pieces)), "file")
+    in_order = placed.sortWithinPartitions("file", *order).select("file", "text")
     return sum(task.n for task in in_folder(in_order, folder, write, "n bigint").collect())
 
 

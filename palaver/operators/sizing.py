@@ -22,11 +22,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Where that makes no more than a task per core, the number is left to Spark, which can then keep
     rows where they already lie by these keys.
     """
-    spark = rows.sparkSession
-    tasks = -(-_input_bytes(rows) // int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES))))
-    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(rows)):
+    tasks = tasks_for(rows)
+    if tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)):
         return rows.repartition(*keys)
-    return rows.repartition(min(tasks, max(_MAX_TASKS, shuffle_partitions(rows))), *keys)
+    return rows.repartition(tasks, *keys)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the stored input of these rows calls for."""
+    per_task = int(rows.sparkSession.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
+    return min(-(-_input_bytes(rows) // per_task), max(_MAX_TASKS, shuffle_partitions(rows)))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from palaver import files
 from palaver.operators import words as word_counts
 from palaver.operators.assembly import assemble_messages
 from palaver.operators.blocks import in_marked_blocks
@@ -221,3 +222,30 @@ def test_the_word_counts_of_short_chats_are_finished_where_their_texts_lie(large
         *((chat_id, 100, 50, 0.5) for chat_id in range(5)),
         (5, 700, 350, 0.5),
     ]
+
+
+@pytest.fixture
+def stored_for_20_tasks(settings):
+    """Store rows, and make their size call for 20 tasks."""
+
+    def store(rows):
+        stored = materialize(rows)
+        size = sum(os.path.getsize(urlparse(file).path) for file in stored.inputFiles())
+        settings("spark.palaver.inputBytesPerTask", -(-size // 20))
+        return stored
+
+    return store
+
+
+def test_more_text_is_written_by_more_tasks(spark, stored_for_20_tasks, monkeypatch, tmp_path):
+    tasks, in_folder = [], files.in_folder
+
+    def record(rows, *others):
+        tasks.append(rows.rdd.getNumPartitions())
+        return in_folder(rows, *others)
+
+    monkeypatch.setattr(files, "in_folder", record)
+    pieces = spark.range(9).selectExpr("id", "string(id % 3) AS file", "string(id) AS text")
+    assert files.write_text_files(stored_for_20_tasks(pieces), str(tmp_path), ["id"]) == 3
+    assert tasks == [20]
+    assert [(tmp_path / name).read_text() for name in "012"] == ["036", "147", "258"]
