@@ -63,10 +63,11 @@ def detect_export_formats(lines: DataFrame, key: str = "chat_id", *also: Column)
 
 
 def parse_regional_exports(
-    lines: DataFrame, export_format: ExportFormat = DETECTED_FORMAT
+    lines: DataFrame, export_format: ExportFormat = DETECTED_FORMAT, for_counting: bool = False
 ) -> DataFrame:
     """Assemble each export's messages by its own detected format, or all by the one given."""
-    return assemble_messages(with_formats(lines, export_format), export_format)
+    marked = with_formats(lines, export_format)
+    return assemble_messages(marked, export_format, for_counting=for_counting)
 
 
 def with_formats(

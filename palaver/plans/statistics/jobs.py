@@ -20,7 +20,8 @@ def chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics with each export read in its own format, so none is lost or misdated."""
     lines, lexicon = inputs.lines(spark, data_dir), inputs.lexicon(spark, data_dir)
-    return statistics.chat_stats(formats.parse_regional_exports(lines), lexicon, lines=lines)
+    messages = formats.parse_regional_exports(lines, for_counting=True)
+    return statistics.chat_stats(messages, lexicon, lines=lines)
 
 
 def app_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from palaver.operators.statistics import chat_stats, top_items
 from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
 from palaver.plans.statistics import jobs
+from palaver.sources.tables import read_table
 from palaver.streaming.copies import thin_copies
 from palaver.workspace import materialize, scratch_folder, scratch_scope
 from tests.builders import frame, messages, rows_of, says
@@ -249,3 +250,29 @@ def test_more_text_is_written_by_more_tasks(spark, stored_for_20_tasks, monkeypa
     assert files.write_text_files(stored_for_20_tasks(pieces), str(tmp_path), ["id"]) == 3
     assert tasks == [20]
     assert [(tmp_path / name).read_text() for name in "012"] == ["036", "147", "258"]
+
+
+@pytest.fixture
+def small_tasks(awkward_dir, settings):
+    """Make the lines in ``awkward_dir`` call for more tasks than a shuffle has by default."""
+    settings("spark.sql.shuffle.partitions", 2)
+    size = os.path.getsize(f"{awkward_dir}/export_lines.parquet")
+    settings("spark.palaver.inputBytesPerTask", size // 3)
+
+
+def text_shuffles(result) -> list[str]:
+    """What decides the number of tasks, for each shuffle of texts by chat and block."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # A plan is printed from its last step to its first.
+    steps = re.search(r"(?s)Generate \w*explode\([^\n]*text#.*?Union", plan).group()
+    return re.findall(r"Exchange hashpartitioning\(chat_id\S+ seq_block\S+ \d+\), (\w+)", steps)
+
+
+def test_regional_exports_are_assembled_where_they_are_counted(spark, awkward_dir, small_tasks):
+    assert text_shuffles(jobs.regional_chat_stats(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
+
+
+def test_assembling_for_counting_gives_the_same_messages(spark, awkward_dir, small_tasks):
+    lines = read_table(spark, awkward_dir, "export_lines")
+    found = assemble_messages(lines, for_counting=True).collect()
+    assert Counter(found) == Counter(assemble_messages(lines).collect())
