@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.clock import format_day
-from palaver.operators.groups import look_up
 from palaver.operators.scopes import SCOPE_KEYS
+from palaver.operators.sizing import spread, tasks_for
 from palaver.operators.statistics import STATS
+from palaver.session import shuffle_partitions
 
 REPORT_ORDER = ("block", "section", "position")
 
@@ -73,7 +74,7 @@ def render_report(stats: DataFrame, group_flags: DataFrame | bool = False) -> Da
     is_heading = F.col("position") == 0
     heading = F.element_at(F.lit(list(HEADINGS.values())), F.col("section"))
     return (
-        look_up(stats, blocks, *SCOPE_KEYS)
+        _with_blocks(stats, blocks)
         .select("*", F.inline(rows))
         .select(
             "chat_id",
@@ -104,6 +105,14 @@ def with_report_text(report: DataFrame) -> DataFrame:
     return report.withColumn("text", text)
 
 
+def _with_blocks(stats: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join by scope. A scope has few rows, so enough tasks keep the sort in each of them small."""
+    stats, blocks = (rows.withColumn("_scope", F.struct(*SCOPE_KEYS)) for rows in (stats, blocks))
+    if tasks_for(stats) > shuffle_partitions(stats):
+        stats = spread(stats, "_scope")
+    return stats.join(blocks.drop(*SCOPE_KEYS), "_scope", "left").drop("_scope")
+
+
 def _span_caption() -> Column:
     cases = " ".join(
         f"WHEN stat = '{stat}' AND scope = '{scope}' AND (is_group IS TRUE) = {group} THEN '{text}'"

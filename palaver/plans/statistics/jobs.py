@@ -14,7 +14,7 @@ from palaver.sources.tables import read_table
 def chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven statistics of every exported chat, from raw lines to one table."""
     lines, lexicon = inputs.lines(spark, data_dir), inputs.lexicon(spark, data_dir)
-    return statistics.chat_stats(assemble_messages(lines), lexicon, lines=lines)
+    return statistics.chat_stats(assemble_messages(lines, for_counting=True), lexicon, lines=lines)
 
 
 def regional_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:

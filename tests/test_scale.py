@@ -18,6 +18,7 @@ from palaver.operators.assembly import assemble_messages
 from palaver.operators.blocks import in_marked_blocks
 from palaver.operators.counting import count_contenders
 from palaver.operators.feed import post_order
+from palaver.operators.report import render_report
 from palaver.operators.statistics import chat_stats, top_items
 from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
@@ -276,3 +277,14 @@ def test_assembling_for_counting_gives_the_same_messages(spark, awkward_dir, sma
     lines = read_table(spark, awkward_dir, "export_lines")
     found = assemble_messages(lines, for_counting=True).collect()
     assert Counter(found) == Counter(assemble_messages(lines).collect())
+
+
+def test_more_statistics_are_laid_out_by_more_tasks(spark, stored_for_20_tasks):
+    scopes = ("id div 2 AS chat_id", "if(id % 2 = 0, NULL, 'Ann') AS sender")
+    stats = spark.range(40).selectExpr(
+        *(*scopes, "nvl2(sender, 'individual', 'combined') AS scope", "'media' AS stat"),
+        *("1 AS rank", "string(NULL) item", "id AS n", "date(NULL) from_day", "date(NULL) to_day"),
+    )
+    result = render_report(stored_for_20_tasks(stats))
+    assert sized_shuffles(result, "_scope") == [20]
+    assert Counter(result.collect()) == Counter(render_report(stats).collect())
