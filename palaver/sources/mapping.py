@@ -122,4 +122,9 @@ def mapped_columns(table: DataFrame, mapping: ColumnMapping, users: DataFrame |
         raise ValueError("the column mapping does not fit: " + "; ".join(problems))
     for role, standard_type in {**optional, "message_id": "bigint"}.items():
         columns[role] = columns[role].cast(standard_type)
-    return table.select(*(column.alias(role) for role, column in columns.items()))
+    # Spark keeps a needless alias of ``chat_id`` in only the first branch of a union. The branches
+    # would then differ, and each would repeat all the shuffles that they can share.
+    named = {role: column.alias(role) for role, column in columns.items()}
+    if mapping.chat_id == "chat_id":
+        named["chat_id"] = columns["chat_id"]
+    return table.select(*named.values())

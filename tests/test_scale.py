@@ -288,3 +288,12 @@ def test_more_statistics_are_laid_out_by_more_tasks(spark, stored_for_20_tasks):
     result = render_report(stored_for_20_tasks(stats))
     assert sized_shuffles(result, "_scope") == [20]
     assert Counter(result.collect()) == Counter(render_report(stats).collect())
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_messages_of_an_app_are_read_and_counted_once(spark, awkward_dir, settings, broadcasts):
+    if not broadcasts:
+        settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(jobs.app_chat_stats(spark, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[message_id", plan)) == 1
+    assert len(re.findall(r"Generate posexplode\(.*split\(text", plan)) == 1
