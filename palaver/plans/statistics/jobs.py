@@ -68,7 +68,8 @@ def top_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used words."""
     lines = inputs.lines(spark, data_dir)
-    return statistics.top_items(assemble_messages(lines), "word", lines=lines)
+    messages = assemble_messages(lines, for_counting=True)
+    return statistics.top_items(messages, "word", lines=lines)
 
 
 def top_long_words(spark: SparkSession, data_dir: str) -> DataFrame:

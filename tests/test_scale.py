@@ -297,3 +297,7 @@ def test_the_messages_of_an_app_are_read_and_counted_once(spark, awkward_dir, se
     plan = final_plan(jobs.app_chat_stats(spark, awkward_dir))
     assert len(re.findall(r"FileScan parquet \[message_id", plan)) == 1
     assert len(re.findall(r"Generate posexplode\(.*split\(text", plan)) == 1
+
+
+def test_words_are_counted_where_they_are_assembled(spark, awkward_dir, small_tasks):
+    assert text_shuffles(jobs.top_words(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
