@@ -72,7 +72,9 @@ def write_app_mood_reports(
     Returns:
         The rows of ``mood_and_gist``.
     """
-    messages = materialize(messages_from_table(table, mapping, users, keep_times=True))
+    mapped = messages_from_table(table, mapping, users, keep_times=True)
+    # Formatting dates and times as text is slow, and ``day`` and ``sent_at`` say the same.
+    messages = materialize(mapped.drop("message_id", "date_raw", "time_raw"))
     moods = mood_and_gist(messages, word_scores, smiley_scores, stop_words, topic_options)
     return _write(moods, chat_report_file(MOOD_SUFFIX), output_folder)
 

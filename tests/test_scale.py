@@ -7,6 +7,7 @@ import re
 import tempfile
 from collections import Counter
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -22,7 +23,9 @@ from palaver.operators.report import render_report
 from palaver.operators.statistics import chat_stats, top_items
 from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
+from palaver.plans.reports import jobs as report_jobs
 from palaver.plans.statistics import jobs
+from palaver.sinks import moods
 from palaver.sources.tables import read_table
 from palaver.streaming.copies import thin_copies
 from palaver.workspace import materialize, scratch_folder, scratch_scope
@@ -301,3 +304,22 @@ def test_the_messages_of_an_app_are_read_and_counted_once(spark, awkward_dir, se
 
 def test_words_are_counted_where_they_are_assembled(spark, awkward_dir, small_tasks):
     assert text_shuffles(jobs.top_words(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
+
+
+@pytest.fixture
+def given_to(monkeypatch):
+    """Run a job only until it calls a module's function, and return the arguments of that call."""
+
+    def run(module, name: str, job):
+        stop = Mock(side_effect=InterruptedError)
+        monkeypatch.setattr(module, name, stop)
+        with pytest.raises(InterruptedError):
+            job()
+        return stop.call_args
+
+    return run
+
+
+def test_the_moods_of_an_app_format_no_dates_or_times(spark, awkward_dir, given_to):
+    call = given_to(moods, "materialize", lambda: report_jobs.app_mood_and_gist(spark, awkward_dir))
+    assert {"date_raw", "time_raw"}.isdisjoint(call.args[0].columns)
