@@ -75,7 +75,8 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_long_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used long words."""
     lines = inputs.lines(spark, data_dir)
-    return statistics.top_items(assemble_messages(lines), "long_word", lines=lines)
+    messages = assemble_messages(lines, for_counting=True)
+    return statistics.top_items(messages, "long_word", lines=lines)
 
 
 def top_flagged_words(spark: SparkSession, data_dir: str) -> DataFrame:

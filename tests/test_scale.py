@@ -323,3 +323,7 @@ def given_to(monkeypatch):
 def test_the_moods_of_an_app_format_no_dates_or_times(spark, awkward_dir, given_to):
     call = given_to(moods, "materialize", lambda: report_jobs.app_mood_and_gist(spark, awkward_dir))
     assert {"date_raw", "time_raw"}.isdisjoint(call.args[0].columns)
+
+
+def test_long_words_are_counted_where_they_are_assembled(spark, awkward_dir, small_tasks):
+    assert text_shuffles(jobs.top_long_words(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
