@@ -53,7 +53,7 @@ def write_export_reports(
         One row per report: ``file``, ``report_file`` and the columns of ``report_sizes``.
     """
     lines = lines_to_report(spark, input_path, output_folder)
-    messages = parse_regional_exports(lines, export_format)
+    messages = parse_regional_exports(lines, export_format, for_counting=True)
     stats = materialize(chat_stats(messages, lexicon, options, lines=lines))
     write_reports_of_files(stats, output_folder, group_flags)
     sizes = report_sizes(stats).withColumn("report_file", report_file("chat_id"))

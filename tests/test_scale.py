@@ -25,7 +25,7 @@ from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
 from palaver.plans.reports import jobs as report_jobs
 from palaver.plans.statistics import jobs
-from palaver.sinks import moods
+from palaver.sinks import moods, reports
 from palaver.sources.tables import read_table
 from palaver.streaming.copies import thin_copies
 from palaver.workspace import materialize, scratch_folder, scratch_scope
@@ -327,3 +327,18 @@ def test_the_moods_of_an_app_format_no_dates_or_times(spark, awkward_dir, given_
 
 def test_long_words_are_counted_where_they_are_assembled(spark, awkward_dir, small_tasks):
     assert text_shuffles(jobs.top_long_words(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
+
+
+@pytest.fixture
+def folders(tmp_path, settings):
+    """A folder with a made-up export that calls for several tasks, and one for its report."""
+    settings("spark.sql.shuffle.partitions", 2)
+    settings("spark.palaver.inputBytesPerTask", 200)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "chat.txt").write_text(says("Ann", "hello there"))
+    return str(tmp_path / "in"), str(tmp_path / "out")
+
+
+def test_export_files_are_assembled_where_they_are_counted(spark, folders, given_to):
+    call = given_to(reports, "chat_stats", lambda: reports.write_export_reports(spark, *folders))
+    assert text_shuffles(chat_stats(*call.args, **call.kwargs)) == ["REPARTITION_BY_NUM"]
