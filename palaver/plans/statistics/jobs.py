@@ -62,7 +62,8 @@ def top_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most repeated whole messages, media aside."""
     lines = inputs.lines(spark, data_dir)
-    return statistics.top_items(assemble_messages(lines), "text", lines=lines)
+    messages = assemble_messages(lines, for_counting=True)
+    return statistics.top_items(messages, "text", lines=lines)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:

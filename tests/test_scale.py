@@ -342,3 +342,7 @@ def folders(tmp_path, settings):
 def test_export_files_are_assembled_where_they_are_counted(spark, folders, given_to):
     call = given_to(reports, "chat_stats", lambda: reports.write_export_reports(spark, *folders))
     assert text_shuffles(chat_stats(*call.args, **call.kwargs)) == ["REPARTITION_BY_NUM"]
+
+
+def test_texts_are_counted_where_they_are_assembled(spark, awkward_dir, small_tasks):
+    assert text_shuffles(jobs.top_texts(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
