@@ -137,7 +137,8 @@ class LiveUploadStats(LiveJob):
         newer = batch.write("uploads", top_k(rivals, ["chat_id"], newest_first, 1).where("is_new"))
 
         chat_lines = lines.join(newer.select("file", "chat_id"), "file")
-        stats = chat_stats(assemble_messages(chat_lines), self.lexicon, self.options)
+        messages = assemble_messages(chat_lines, for_counting=True)
+        stats = chat_stats(messages, self.lexicon, self.options, lines=chat_lines)
         batch.write("stats", stats.join(newer.select("chat_id", "upload_id"), "chat_id"))
 
     def result(self) -> DataFrame:

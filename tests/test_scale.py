@@ -11,6 +11,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from palaver import files
@@ -25,8 +26,10 @@ from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
 from palaver.plans.reports import jobs as report_jobs
 from palaver.plans.statistics import jobs
+from palaver.plans.streams.jobs import stream_upload_stats
 from palaver.sinks import moods, reports
 from palaver.sources.tables import read_table
+from palaver.streaming import exports
 from palaver.streaming.copies import thin_copies
 from palaver.workspace import materialize, scratch_folder, scratch_scope
 from tests.builders import frame, messages, rows_of, says
@@ -346,3 +349,16 @@ def test_export_files_are_assembled_where_they_are_counted(spark, folders, given
 
 def test_texts_are_counted_where_they_are_assembled(spark, awkward_dir, small_tasks):
     assert text_shuffles(jobs.top_texts(spark, awkward_dir)) == ["REPARTITION_BY_NUM"]
+
+
+def test_streamed_uploads_are_counted_where_they_are_assembled(
+    spark, awkward_dir, settings, monkeypatch
+):
+    settings("spark.sql.shuffle.partitions", 2)
+    settings("spark.palaver.inputBytesPerTask", 200)
+    stop = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(exports, "chat_stats", stop)
+    with pytest.raises(StreamingQueryException):
+        stream_upload_stats(spark, awkward_dir)
+    stats = chat_stats(*stop.call_args.args, lines=stop.call_args.kwargs["lines"])
+    assert text_shuffles(stats) == ["REPARTITION_BY_NUM"]
