@@ -116,28 +116,41 @@ def existing_files(files: DataFrame, folder: str) -> DataFrame:
     return found.where("is_file").drop("is_file")
 
 
-def read_files(files: DataFrame, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The ``content`` of each ``file``, or its first bytes."""
+def read_files(
+    files: DataFrame, folder: str, max_bytes: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``content`` of each ``file``, or its first bytes, with the other columns to ``keep``."""
 
     def read(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
-        for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            with filesystem.open_input_file(f"{root}/{file}") as stream:
-                yield pa.record_batch({"file": [file], "content": [stream.read(max_bytes)]})
+        for batch in batches:
+            for row, file in enumerate(batch["file"].to_pylist()):
+                with filesystem.open_input_file(f"{root}/{file}") as stream:
+                    content = pa.array([stream.read(max_bytes)], pa.binary())
+                yield batch.slice(row, 1).append_column("content", content)
 
-    return in_folder(by_file(files.select("file")), folder, read, "file string, content binary")
+    wanted = by_file(files.select("file", *keep))
+    return in_folder(wanted, folder, read, f"{wanted.schema.toDDL()}, content binary")
 
 
-def read_text_files(files: DataFrame, folder: str) -> DataFrame:
-    """The whole ``text`` of each ``file``, exactly as stored."""
-    return read_files(files, folder).selectExpr("file", "string(content) AS text")
+def read_text_files(files: DataFrame, folder: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The whole ``text`` of each ``file``, exactly as stored, with the other columns to ``keep``.
 
+    Spark takes the result to be as small as the list of names, and would broadcast it in a join.
+    """
+    text = F.expr("string(content) AS text")
+    return read_files(files, folder, keep=keep).select("file", *keep, text)
 
-def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
+
+def write_text_files(
+    pieces: DataFrame, folder: str, order: Sequence[str] = (), placed: bool = False
+) -> int:
     """Write each ``file`` as the UTF-8 ``text`` of its rows in order, and return how many.
 
     Rows stream from a spilling sort into the file, so a file may be larger than memory. It appears
     under its name only when complete, replacing an earlier one; no other file is touched. Running
     again, or retrying a lost task, therefore gives the same files.
+
+    Pass ``placed`` only if all rows of a file lie in one task already; they are then not shuffled.
     """
 
     def write(batches: Batches, filesystem: FileSystem, root: str) -> Batches:
@@ -147,8 +160,9 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
             written += 1
         yield pa.record_batch({"n": [written]})
 
-    placed = pieces.repartition(max(tasks_for(pieces), shuffle_partitions(pieces)), "file")
-    in_order = placed.sortWithinPartitions("file", *order).select("file", "text")
+    if not placed:
+        pieces = pieces.repartition(max(tasks_for(pieces), shuffle_partitions(pieces)), "file")
+    in_order = pieces.sortWithinPartitions("file", *order).select("file", "text")
     return sum(task.n for task in in_folder(in_order, folder, write, "n bigint").collect())
 
 

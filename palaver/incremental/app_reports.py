@@ -61,8 +61,9 @@ def refresh_reports(
     with tables.batch(uuid.uuid4()) as batch:
         touched, current = _log(batch, arrived, changes)
         if not touched.isEmpty():
-            messages = messages_from_table(materialize(current), mapping.renamed(), users)
-            stats = materialize(chat_stats(messages, lexicon, options))
+            current = materialize(current)
+            messages = messages_from_table(current, mapping.renamed(), users, for_counting=True)
+            stats = chat_stats(messages, lexicon, options, stored=True)
             write_reports(stats, group_flags, chat_report_file(), output_folder)
             sizes = touched.join(report_sizes(stats), "chat_id", "left")
             written = batch.write("reports", sizes, delete_if=F.col("n_blocks").isNull())
@@ -88,7 +89,8 @@ def _log(batch: Batch, arrived: DataFrame, changes: DataFrame) -> tuple[DataFram
     """Log what is new. Return the chats that it touches, and their messages as they are now."""
     read = batch.tables.read
     known = read("homes", arrived.select("message_id"))
-    new = batch.write("messages", arrived.distinct().join(known, "message_id", "left_anti"))
+    # In this order, the join and the search for copies share one shuffle.
+    new = batch.write("messages", arrived.join(known, "message_id", "left_anti").distinct())
     batch.write("homes", new.select("message_id", "chat_id"))
 
     logged = read("changes", changes.select("message_id"))
@@ -97,7 +99,7 @@ def _log(batch: Batch, arrived: DataFrame, changes: DataFrame) -> tuple[DataFram
 
     changed = read("homes", new_changes.select("message_id"))
     touched = materialize(new.select("chat_id").union(changed.select("chat_id")).distinct())
-    history = materialize(read("messages", touched).unionByName(new))
+    history = read("messages", touched).unionByName(new)
     all_changes = read("changes", history.select("message_id")).unionByName(new_changes)
     current = with_changes(history, all_changes, "text").where("NOT is_deleted")
     return touched, current.select(history.columns)

@@ -45,8 +45,10 @@ def in_marked_blocks(
     """As ``in_blocks`` for one pass, with ``is_whole``: whether the block holds all of its chat.
 
     That follows from chat and block numbers alone, most cheaply from those of the ``lines`` that
-    the messages were assembled from.
+    the messages were assembled from. Messages that are marked already stay where they are.
     """
+    if {BLOCK, "is_whole"} <= set(messages.columns):
+        return messages.select(*BLOCK_KEYS, "sender", *columns, "is_whole")
     if BLOCK in messages.columns:
         placed, blocks = spread(messages, *BLOCK_KEYS), messages
     else:

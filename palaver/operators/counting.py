@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import combinations
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.functions.text import is_long_word, is_word, smiley_of, tokens_of
@@ -23,6 +23,7 @@ from palaver.operators.groups import top_k
 from palaver.operators.scopes import SCOPE_KEYS, in_both_scopes
 from palaver.operators.sizing import spread
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
+from palaver.workspace import materialize
 
 FIELD_STATS = ("sender", "media", "date", "time", "text")
 TOKEN_STATS = ("word", "long_word", "flagged_word", "smiley")
@@ -66,16 +67,33 @@ def count_contenders(
     The messages come from ``blocks.in_marked_blocks``. Each occurrence enters one aggregate, that
     of its sender. Only these counts are filed under statistics and rolled up for the whole chat.
     """
-    own = count_in_blocks(_occurrences(marked, stats, options), ["filed", "item"])
-    filed = _file_tokens(own, stats, lexicon, options)
-    # A top item of a statistic is also a top item among those that are filed exactly like it.
-    lengths = (f"if(filed & {_BITS[stat]} > 0, {_length(n)}, 0)" for stat, n in limits.items())
-    length = F.expr(f"greatest(0, {', '.join(lengths)})")
-    # Different tokens may count as one smiley, so their counts are not final yet.
-    is_final = f"is_whole AND filed & {_BITS['smiley'] | _BITS[DAYS]} = 0"
-    # A sender's name is the only one in its scope, however many the chat's ranking takes.
-    longest = _longest({**limits, "sender": Limit(1, 1)})
-    return _add_up(contenders(filed, length, longest, ["filed"], is_final), stats, SCOPE_KEYS)
+    return _add_up(_contenders(marked, stats, limits, lexicon, options), stats, SCOPE_KEYS)
+
+
+def rank_whole_chats(
+    marked: DataFrame,
+    stats: Collection[str],
+    limits: Mapping[str, Limit],
+    lexicon: DataFrame | None = None,
+    options: StatOptions = DEFAULT_OPTIONS,
+) -> tuple[DataFrame, DataFrame]:
+    """As ``count_contenders``, but run now, with whole chats ranked where their texts lie.
+
+    Returns:
+        Their stored rankings, as from ``rank_items``; and the counts of days and of longer chats,
+        the only ones to be shuffled.
+    """
+    scope = [*BLOCK_KEYS, "is_whole", "sender"]
+    rows = _by_stat(_contenders(marked, stats, limits, lexicon, options), stats, scope)
+    rank = F.row_number().over(Window.partitionBy(*scope, "stat").orderBy(F.desc("n"), "item"))
+    is_final = F.col("is_whole") & (F.col("stat") != DAYS)
+    stored = materialize(
+        _sum(rows, scope)
+        .select(*SCOPE_KEYS, "stat", "item", "n", F.when(is_final, rank).alias("rank"))
+        .where(F.isnull("rank") | (F.col("rank") <= ranking_length(limits)))
+    )
+    others = spread(stored.where("rank IS NULL"), *SCOPE_KEYS, "item")
+    return stored.where("rank IS NOT NULL"), _sum(others, SCOPE_KEYS)
 
 
 def rank_items(counts: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
@@ -90,6 +108,26 @@ def ranking_length(limits: Mapping[str, Limit]) -> Column:
     return F.expr(f"CASE stat {cases} END")
 
 
+def _contenders(
+    marked: DataFrame,
+    stats: Collection[str],
+    limits: Mapping[str, Limit],
+    lexicon: DataFrame | None,
+    options: StatOptions,
+) -> DataFrame:
+    """Each block's filed counts for its senders and its chat, without the sure losers."""
+    own = count_in_blocks(_occurrences(marked, stats, options), ["filed", "item"])
+    filed = _file_tokens(own, stats, lexicon, options)
+    # A top item of a statistic is also a top item among those that are filed exactly like it.
+    lengths = (f"if(filed & {_BITS[stat]} > 0, {_length(n)}, 0)" for stat, n in limits.items())
+    length = F.expr(f"greatest(0, {', '.join(lengths)})")
+    # Different tokens may count as one smiley, so their counts are not final yet.
+    is_final = f"is_whole AND filed & {_BITS['smiley'] | _BITS[DAYS]} = 0"
+    # A sender's name is the only one in its scope, however many the chat's ranking takes.
+    longest = _longest({**limits, "sender": Limit(1, 1)})
+    return contenders(filed, length, longest, ["filed"], is_final)
+
+
 def _length(limit: Limit) -> str:
     return f"if(sender IS NULL, {limit.chat:d}, {limit.sender:d})"
 
@@ -156,6 +194,12 @@ def _file_tokens(
 
 def _add_up(filed: DataFrame, stats: Collection[str], keys: Collection[str]) -> DataFrame:
     """Sum ``n`` by the keys, ``item``, and each ``stat`` that a row is filed under."""
+    rows = _by_stat(filed, stats, keys)
+    return _sum(rows if OPEN_ENDED.isdisjoint(stats) else spread(rows, *keys, "item"), keys)
+
+
+def _by_stat(filed: DataFrame, stats: Collection[str], keys: Collection[str]) -> DataFrame:
+    """Repeat a row for each ``stat`` that it is filed under, as the ``item`` that it is there."""
     of_tokens = [stat for stat in TOKEN_STATS if stat in stats]
     several = (names for n in range(2, len(of_tokens) + 1) for names in combinations(of_tokens, n))
     cases = " ".join(
@@ -164,7 +208,8 @@ def _add_up(filed: DataFrame, stats: Collection[str], keys: Collection[str]) ->
     )
     item = F.expr("if(stat = 'smiley', substring(item, -1), item) AS item")
     rows = filed.selectExpr(*keys, "item", "n", f"explode(CASE filed {cases} END) AS stat")
-    rows = rows.select(*keys, "stat", item, "n")
-    if not OPEN_ENDED.isdisjoint(stats):
-        rows = spread(rows, *keys, "item")
+    return rows.select(*keys, "stat", item, "n")
+
+
+def _sum(rows: DataFrame, keys: Collection[str]) -> DataFrame:
     return rows.groupBy(*keys, "stat", "item").agg(F.expr("sum(n) AS n"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +45,14 @@ class Ordering:
         order: the columns that order a group's rows, without ties.
         block: a non-null expression that never decreases along that order.
         descending: whether to walk each group from its end.
+        cuts: for an ordering ``by_range``, the keys and positions at which blocks begin.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
     descending: bool = False
+    cuts: Column | None = None
 
     @classmethod
     def by_line(cls, *keys: str, position: str = "seq") -> Ordering:
@@ -56,15 +60,18 @@ class Ordering:
         return cls(keys, [position], line_block(position))
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+    def by_range(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int = 0
+    ) -> Ordering:
         """Any order, in blocks of about equal size for rows that are spread like these.
 
         As in a distributed sort, a small sample, drawn now, chooses the cuts. They fall where the
         rows are: most groups stay in one block, and even a burst within one instant is split. The
-        sample only shares out the work; no result depends on it.
+        sample only shares out the work; no result depends on it. There are enough blocks for the
+        tasks of a shuffle, or for more ``tasks`` if these are given.
         """
         position = F.struct(*keys, *order)
-        n_ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows), _MAX_RANGES)
+        n_ranges = min(_RANGES_PER_TASK * max(tasks, shuffle_partitions(rows)), _MAX_RANGES)
         fraction = min(1.0, n_ranges * _DRAWS / max(rows.count(), 1))
         sample = rows.sample(fraction=fraction, seed=0).select(position.alias("at"))
         # A cut is needed only where one group fills the whole range before it.
@@ -81,7 +88,15 @@ class Ordering:
             F.lit(0),
             lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n),
         )
-        return cls(keys, order, block)
+        return cls(keys, order, block, cuts=cuts)
+
+    def is_whole(self) -> Column:
+        """Whether a row's block holds all of its group, as neither of its ``cuts`` lies in that."""
+        start, end = (
+            reduce(and_, (cut[key].eqNullSafe(F.col(key)) for key in self.keys))
+            for cut in (F.get(self.cuts, self.block - 1), F.get(self.cuts, self.block))
+        )
+        return ~(start | end)
 
     def reversed(self) -> Ordering:
         """The opposite order, in which "earlier" rows are the later ones."""

@@ -45,7 +45,9 @@ SENDERS_BANNER = "\n##### SENDER BY SENDER #####\n"
 SENDER_BANNER = "\n----- %s -----\n"
 
 
-def render_report(stats: DataFrame, group_flags: DataFrame | bool = False) -> DataFrame:
+def render_report(
+    stats: DataFrame, group_flags: DataFrame | bool = False, by_chat: bool = False
+) -> DataFrame:
     """Turn all eleven statistics into report rows, ordered by block, section and position.
 
     Block 0 is the whole chat, and senders follow in byte order. Position 0 is a section's heading,
@@ -55,34 +57,28 @@ def render_report(stats: DataFrame, group_flags: DataFrame | bool = False) -> Da
         stats: the result of ``chat_stats``, best from a stored table, as it is read twice.
         group_flags: whether the chats are groups, which only changes the captions of spans. Either
             one flag for all, or ``chat_id`` and ``is_group``; a chat without a flag is no group.
+        by_chat: lay out each report in one task, where a writer can take it without another
+            shuffle. The rows are the same.
     """
-    # Every scope has exactly one media row. It stands for its block, and brings the headings along.
-    block = F.row_number().over(Window.partitionBy("chat_id").orderBy("sender")) - 1
-    blocks = stats.where("stat = 'media'").select(*SCOPE_KEYS, block.alias("block"))
-    if isinstance(group_flags, DataFrame):
-        blocks = blocks.join(group_flags.select("chat_id", "is_group"), "chat_id", "left")
-    else:
-        blocks = blocks.withColumn("is_group", F.lit(group_flags))
-
     section = F.array_position(F.lit(list(STATS)), F.col("stat")).cast("int")
-    own_row = F.array(F.struct(section.alias("section"), F.col("rank").alias("position")))
+    entries = stats.select(*SCOPE_KEYS, section.alias("stat_no"), "rank", _entry().alias("entry"))
+    entries = (_in_whole_reports if by_chat else _with_blocks)(entries, group_flags)
+
+    own_row = F.expr("array((stat_no AS section, rank AS position))")
     headings = F.expr(
         f"transform(sequence(1, {len(HEADINGS)}), n -> (n AS section, 0 AS position))"
     )
-    rows = F.when(F.col("stat") == "media", F.concat(own_row, headings)).otherwise(own_row)
+    # Every scope has exactly one media row. It stands for its block, and brings the headings along.
+    rows = F.when(F.expr(_is_stat("media")), F.concat(own_row, headings)).otherwise(own_row)
 
     is_heading = F.col("position") == 0
     heading = F.element_at(F.lit(list(HEADINGS.values())), F.col("section"))
-    return (
-        _with_blocks(stats, blocks)
-        .select("*", F.inline(rows))
-        .select(
-            "chat_id",
-            *REPORT_ORDER,
-            "sender",
-            F.when(is_heading, heading).otherwise(_span_caption()).alias("caption"),
-            F.when(~is_heading, _entry()).alias("entry"),
-        )
+    return entries.select("*", F.inline(rows)).select(
+        "chat_id",
+        *REPORT_ORDER,
+        "sender",
+        F.when(is_heading, heading).otherwise(_span_caption()).alias("caption"),
+        F.when(~is_heading, F.col("entry")).alias("entry"),
     )
 
 
@@ -105,17 +101,38 @@ def with_report_text(report: DataFrame) -> DataFrame:
     return report.withColumn("text", text)
 
 
-def _with_blocks(stats: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Join by scope. A scope has few rows, so enough tasks keep the sort in each of them small."""
-    stats, blocks = (rows.withColumn("_scope", F.struct(*SCOPE_KEYS)) for rows in (stats, blocks))
-    if tasks_for(stats) > shuffle_partitions(stats):
-        stats = spread(stats, "_scope")
-    return stats.join(blocks.drop(*SCOPE_KEYS), "_scope", "left").drop("_scope")
+def _with_blocks(entries: DataFrame, group_flags: DataFrame | bool) -> DataFrame:
+    """Join ``block`` and ``is_group`` by scope. A scope has few rows, so each sort stays small."""
+    block = F.row_number().over(Window.partitionBy("chat_id").orderBy("sender")) - 1
+    blocks = entries.where(_is_stat("media")).select(*SCOPE_KEYS, block.alias("block"))
+    sides = entries, _with_flags(blocks, group_flags)
+    entries, blocks = (rows.withColumn("_scope", F.struct(*SCOPE_KEYS)) for rows in sides)
+    if tasks_for(entries) > shuffle_partitions(entries):
+        entries = spread(entries, "_scope")
+    return entries.join(blocks.drop(*SCOPE_KEYS), "_scope", "left").drop("_scope")
+
+
+def _in_whole_reports(entries: DataFrame, group_flags: DataFrame | bool) -> DataFrame:
+    """Add the same columns after one shuffle, which takes each chat to one task."""
+    placed = entries.repartition(max(tasks_for(entries), shuffle_partitions(entries)), "chat_id")
+    block = F.dense_rank().over(Window.partitionBy("chat_id").orderBy("sender")) - 1
+    return _with_flags(placed.withColumn("block", block), group_flags)
+
+
+def _with_flags(rows: DataFrame, group_flags: DataFrame | bool) -> DataFrame:
+    if isinstance(group_flags, DataFrame):
+        return rows.join(group_flags.select("chat_id", "is_group"), "chat_id", "left")
+    return rows.withColumn("is_group", F.lit(group_flags))
+
+
+def _is_stat(stat: str) -> str:
+    return f"stat_no = {STATS.index(stat) + 1}"
 
 
 def _span_caption() -> Column:
     cases = " ".join(
-        f"WHEN stat = '{stat}' AND scope = '{scope}' AND (is_group IS TRUE) = {group} THEN '{text}'"
+        f"WHEN {_is_stat(stat)} AND (sender IS NULL) = {scope == 'combined'} "
+        f"AND (is_group IS TRUE) = {group} THEN '{text}'"
         for (stat, scope, group), text in SPAN_CAPTIONS.items()
     )
     return F.expr(f"CASE {cases} END")

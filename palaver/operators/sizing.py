@@ -16,13 +16,13 @@ _DEFAULT_TASK_BYTES = 4 << 20
 _MAX_TASKS = 1 << 17
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle rows by keys, into tasks that each stand for a fixed amount of stored input.
+def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
+    """Shuffle rows by keys into ``tasks``, by default one for a fixed amount of stored input.
 
     Where that makes no more than a task per core, the number is left to Spark, which can then keep
     rows where they already lie by these keys.
     """
-    tasks = tasks_for(rows)
+    tasks = tasks_for(rows) if tasks is None else tasks
     if tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)):
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)

@@ -21,10 +21,12 @@ from palaver.operators.counting import (
     count_contenders,
     count_items,
     rank_items,
+    rank_whole_chats,
 )
 from palaver.operators.scopes import SCOPE_KEYS, with_scope
 from palaver.operators.spans import summarize_spans
 from palaver.options import DEFAULT_OPTIONS, Limit, StatOptions
+from palaver.workspace import materialize
 
 SPAN_STATS = ("streak", "silence")
 # All statistics, in the order of a report's sections.
@@ -46,6 +48,7 @@ def chat_stats(
     options: StatOptions = DEFAULT_OPTIONS,
     stats: Sequence[str] = STATS,
     lines: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The chosen statistics of every chat and sender, as one table.
 
@@ -56,6 +59,8 @@ def chat_stats(
         stats: the statistics to compute; all by default.
         lines: the lines that the messages were assembled from, if they are at hand. Their chat
             and line numbers show which chats are short, which saves a pass over the headers.
+        stored: compute the same rows now, into scratch tables. That costs less than storing the
+            result afterwards, as the rankings of short chats then need no shuffle.
 
     Returns:
         ``chat_id, scope, sender, stat, rank, item, n, from_day, to_day``. Items rank by count, then
@@ -68,20 +73,23 @@ def chat_stats(
     spans = [stat for stat in SPAN_STATS if stat in stats]
     counted = [*ranked_stats, DAYS] if spans else ranked_stats
     limits = {it: Limit(1, 1) if it == "media" else options.limit(it) for it in ranked_stats}
+    finished = []
     if OPEN_ENDED.isdisjoint(stats):
         counts = count_items(messages, counted, lexicon, options)
     else:
         columns = {column for stat in counted for column in _READS.get(stat, [])}
         marked = in_marked_blocks(messages, "text", *sorted(columns), lines=lines)
-        counts = count_contenders(marked, counted, limits, lexicon, options)
+        if stored:
+            ranked, counts = rank_whole_chats(marked, counted, limits, lexicon, options)
+            finished.append(_as_stats(ranked))
+        else:
+            counts = count_contenders(marked, counted, limits, lexicon, options)
     # No count is negative. Naming it keeps this test behind the shuffle that both parts share.
     is_day = f"if(n < 0, NULL, stat = '{DAYS}')"
     parts = []
     if ranked_stats:
         ranked = rank_items(counts.where(f"NOT {is_day}") if spans else counts, limits)
-        no_dates = ("date(NULL) AS from_day", "date(NULL) AS to_day")
-        item = "if(stat = 'media', NULL, item) AS item"
-        parts.append(ranked.selectExpr(*SCOPE_KEYS, "stat", "rank", item, "n", *no_dates))
+        parts.append(_as_stats(ranked))
     if spans:
         # A notification keeps its chat active, but has no spans of its own.
         active = counts.where(f"{is_day} AND (sender IS NULL OR n > 0)")
@@ -91,6 +99,8 @@ def chat_stats(
         parts.append(
             best.selectExpr(*SCOPE_KEYS, "stat", "1 AS rank", "string(NULL) AS item", *span)
         )
+    if stored:
+        parts = [*finished, materialize(reduce(DataFrame.unionByName, parts))]
     return with_scope(reduce(DataFrame.unionByName, parts))
 
 
@@ -110,3 +120,9 @@ def media_count(messages: DataFrame, options: StatOptions = DEFAULT_OPTIONS) ->
     """The number of media messages per chat and sender, zeros included."""
     counted = chat_stats(messages, options=options, stats=["media"])
     return counted.select("chat_id", "scope", "sender", "n")
+
+
+def _as_stats(ranked: DataFrame) -> DataFrame:
+    no_dates = ("date(NULL) AS from_day", "date(NULL) AS to_day")
+    item = "if(stat = 'media', NULL, item) AS item"
+    return ranked.selectExpr(*SCOPE_KEYS, "stat", "rank", item, "n", *no_dates)

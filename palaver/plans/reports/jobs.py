@@ -22,6 +22,8 @@ from palaver.sources.tables import read_table
 from palaver.sources.uploads import with_upload_columns, with_upload_path
 from palaver.workspace import materialize, result_folder
 
+_SIZES = ("n_messages", "n_blocks", "n_entries")
+
 
 def render_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chat's report as ordered rows of headings, captions and entries."""
@@ -39,12 +41,7 @@ def export_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         lexicon=inputs.lexicon(spark, data_dir),
         group_flags=_group_flags(spark, data_dir),
     )
-    texts = read_text_files(written.selectExpr("report_file AS file"), output_folder)
-    return (
-        with_upload_columns(written)
-        .join(texts.toDF("report_file", "report"), "report_file")
-        .select("upload_id", "chat_id", "n_messages", "n_blocks", "n_entries", "report")
-    )
+    return _read_back(with_upload_columns(written), output_folder, "upload_id", "chat_id", *_SIZES)
 
 
 def export_files_to_mood_and_gist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +74,7 @@ def refresh_app_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = slices(read_table(spark, data_dir, "message_edits"), F.col("edit_id"), 2)
     for batch in zip(messages, changes):
         current = refresh_reports(*batch, inputs.FEED_MAPPING, *folders, **context)
-    texts = read_text_files(current.selectExpr("report_file AS file"), folders[1])
-    return current.join(texts.toDF("report_file", "report"), "report_file").drop("report_file")
+    return _read_back(current, folders[1], "chat_id", *_SIZES)
 
 
 def process_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +126,11 @@ def feed_to_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export_lines(spark, folder).select(chat_id, "line_no", "line")
 
 
+def _read_back(written: DataFrame, folder: str, *columns: str) -> DataFrame:
+    files = written.withColumn("file", F.col("report_file"))
+    return read_text_files(files, folder, columns).selectExpr(*columns, "text AS report")
+
+
 def _group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = with_upload_path(read_table(spark, data_dir, "export_files"))
     return uploads.join(read_table(spark, data_dir, "chats"), "chat_id")

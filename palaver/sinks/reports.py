@@ -73,9 +73,9 @@ def lines_to_report(
 def write_reports(
     stats: DataFrame, group_flags: DataFrame | bool, file: Column, folder: str
 ) -> int:
-    """Write each chat's report of stored statistics as its ``file``; return how many."""
-    rows = with_report_text(render_report(stats, group_flags))
-    return write_text_files(rows.withColumn("file", file), folder, REPORT_ORDER)
+    """Write each chat's report of stored statistics as a ``file`` of its own; return how many."""
+    rows = with_report_text(render_report(stats, group_flags, by_chat=True))
+    return write_text_files(rows.withColumn("file", file), folder, REPORT_ORDER, placed=True)
 
 
 def write_reports_of_files(stats: DataFrame, folder: str, group_flags: DataFrame | bool) -> int:

@@ -11,7 +11,10 @@ from pyspark.sql.types import IntegralType, StringType, TimestampNTZType, Timest
 from palaver.functions.clock import format_day, format_time
 from palaver.functions.text import strip_blanks
 from palaver.operators.assembly import MESSAGE_COLUMNS
+from palaver.operators.blocks import BLOCK, BLOCK_KEYS
+from palaver.operators.groups import look_up
 from palaver.operators.ordering import Ordering
+from palaver.operators.sizing import spread, tasks_for
 from palaver.options import MEDIA_MARKER, NOTIFICATION_SENDER, UNKNOWN_SENDER
 
 
@@ -51,6 +54,7 @@ def messages_from_table(
     mapping: ColumnMapping,
     users: DataFrame | None = None,
     keep_times: bool = False,
+    for_counting: bool = False,
 ) -> DataFrame:
     """The table's messages, with each chat numbered from 1 by time (unknown last), then id.
 
@@ -61,18 +65,25 @@ def messages_from_table(
         mapping: which column holds what.
         users: ``user_id`` and ``display_name``, to look up senders that are given by id.
         keep_times: whether to add ``sent_at``, with the seconds that ``time_raw`` cuts off.
+        for_counting: drop copies in the tasks of bounded size that words are counted in, so that
+            the texts need no further shuffle. The rows are the same, with the further columns
+            ``seq_block`` and ``is_whole`` of ``blocks.in_marked_blocks``.
 
     Raises:
         ValueError: a mapped column is missing or has the wrong type.
     """
     mapped = mapped_columns(table, mapping, users).selectExpr("*", "sent_at IS NULL AS is_undated")
-    ordering = Ordering.by_range(mapped, ["chat_id"], ["is_undated", "sent_at", "message_id"])
+    order = ["is_undated", "sent_at", "message_id"]
+    tasks = tasks_for(mapped) if for_counting else 0
+    ordering = Ordering.by_range(mapped, ["chat_id"], order, tasks)
     # Ids need not be unique. Breaking ties by content makes a retried task number its rows alike.
-    ordering = replace(ordering, order=[*ordering.order, "sender", "text", "message_type"])
-    rows = ordering.with_number(mapped.distinct(), "seq")
-    if users is not None:
-        names = users.selectExpr("user_id AS sender", "display_name")
-        rows = rows.join(names, "sender", "left").withColumn("sender", F.col("display_name"))
+    ordering = replace(ordering, order=[*order, "sender", "text", "message_type"])
+    further = ["sent_at"] if keep_times else []
+    if for_counting:
+        rows = _numbered_in_blocks(mapped, ordering, users, tasks)
+        further += [BLOCK, "is_whole"]
+    else:
+        rows = _numbered(mapped, ordering, users)
 
     name = F.nullif(strip_blanks("sender"), F.lit("")) if mapping.strip else F.col("sender")
     text = F.coalesce(strip_blanks("text") if mapping.strip else F.col("text"), F.lit(""))
@@ -90,7 +101,7 @@ def messages_from_table(
     return (
         rows.withColumns(fields)
         .withColumn("is_media", F.col("text") == MEDIA_MARKER)
-        .select("message_id", "chat_id", *MESSAGE_COLUMNS, *(["sent_at"] if keep_times else []))
+        .select("message_id", "chat_id", *MESSAGE_COLUMNS, *further)
     )
 
 
@@ -128,3 +139,28 @@ def mapped_columns(table: DataFrame, mapping: ColumnMapping, users: DataFrame |
     if mapping.chat_id == "chat_id":
         named["chat_id"] = columns["chat_id"]
     return table.select(*named.values())
+
+
+def _numbered(mapped: DataFrame, ordering: Ordering, users: DataFrame | None) -> DataFrame:
+    """The distinct rows with their ``seq``, and with names for senders."""
+    rows = ordering.with_number(mapped.distinct(), "seq")
+    if users is None:
+        return rows
+    names = users.selectExpr("user_id AS sender", "display_name")
+    return rows.join(names, "sender", "left").withColumn("sender", F.col("display_name"))
+
+
+def _numbered_in_blocks(
+    mapped: DataFrame, ordering: Ordering, users: DataFrame | None, tasks: int
+) -> DataFrame:
+    """The same, placed by block. Names are fetched first, as a later join could move the rows."""
+    if users is not None:
+        name = F.coalesce("display_name", F.lit(UNKNOWN_SENDER))
+        by_id = users.where("user_id IS NOT NULL").groupBy(F.col("user_id").alias("sender"))
+        names = by_id.agg(F.sort_array(F.collect_list(name)).alias("names"))
+        mapped = look_up(mapped, names, "sender")
+    placed = spread(mapped.withColumn(BLOCK, ordering.block), *BLOCK_KEYS, tasks=tasks)
+    ordering = replace(ordering, block=F.col(BLOCK))
+    marked = placed.distinct().withColumn("is_whole", ordering.is_whole())
+    rows = ordering.with_number(marked, "seq")
+    return rows if users is None else rows.withColumn("sender", F.explode_outer("names"))

@@ -18,16 +18,18 @@ from palaver import files
 from palaver.operators import words as word_counts
 from palaver.operators.assembly import assemble_messages
 from palaver.operators.blocks import in_marked_blocks
-from palaver.operators.counting import count_contenders
+from palaver.operators.counting import count_contenders, rank_whole_chats
 from palaver.operators.feed import post_order
 from palaver.operators.report import render_report
 from palaver.operators.statistics import chat_stats, top_items
 from palaver.options import Limit, StatOptions
 from palaver.plans.activity.jobs import daily_activity
+from palaver.plans.inputs import FEED_MAPPING
 from palaver.plans.reports import jobs as report_jobs
 from palaver.plans.statistics import jobs
 from palaver.plans.streams.jobs import stream_upload_stats
 from palaver.sinks import moods, reports
+from palaver.sources.mapping import messages_from_table
 from palaver.sources.tables import read_table
 from palaver.streaming import exports
 from palaver.streaming.copies import thin_copies
@@ -362,3 +364,60 @@ def test_streamed_uploads_are_counted_where_they_are_assembled(
         stream_upload_stats(spark, awkward_dir)
     stats = chat_stats(*stop.call_args.args, lines=stop.call_args.kwargs["lines"])
     assert text_shuffles(stats) == ["REPARTITION_BY_NUM"]
+
+
+def planned(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def made_up_feed(spark):
+    """One long chat and ten short ones, with every message delivered twice."""
+    rows = spark.range(3000).selectExpr(
+        "id AS message_id",
+        "if(id < 30, id div 3, -1) AS chat_id",
+        "nullif(id % 4, 3) AS sender_id",
+        "concat('word', id % 7, ' and 😂 ', id % 11) AS body",
+        "timestampadd(HOUR, nullif(id % 99, 0), TIMESTAMP_NTZ '2024-03-01 10:00:00') AS sent_at",
+        "'text' AS msg_type",
+    )
+    return materialize(rows.union(rows))
+
+
+def test_mapping_for_counting_gives_the_same_messages_in_one_shuffle(spark, made_up_feed):
+    users = frame(spark, "user_id bigint, display_name string", [(0, "A"), (0, "B"), (1, None)])
+    placed = messages_from_table(made_up_feed, FEED_MAPPING, users, for_counting=True).collect()
+    expected = messages_from_table(made_up_feed, FEED_MAPPING, users).collect()
+    assert Counter(row[:-2] for row in placed) == Counter(map(tuple, expected))
+    assert all(row.is_whole == (row.chat_id >= 0) for row in placed)
+    named = made_up_feed.withColumn("sender_id", F.expr("string(sender_id)"))
+    marked = in_marked_blocks(messages_from_table(named, FEED_MAPPING, for_counting=True), "text")
+    assert planned(marked).count("Exchange") == 1
+
+
+def test_only_the_counts_of_long_chats_are_shuffled_for_stored_statistics(large_export):
+    chats = materialize(large_export(1))
+    marked = in_marked_blocks(chats, "text")
+    ranked, others = rank_whole_chats(marked, ["word"], {"word": Limit(1, 0)})
+    # The line numbers of chats 2 and 5 cross the edge of a block.
+    assert rows_of(ranked, "chat_id", "item", "n") == [(n, "and", 100) for n in (0, 1, 3, 4)]
+    assert {row.chat_id for row in others.collect()} == {2, 5}
+    assert Counter(chat_stats(chats, stored=True).collect()) == Counter(chat_stats(chats).collect())
+
+
+def test_reports_are_laid_out_and_written_after_one_shuffle(spark, settings, given_to, tmp_path):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Made-up chats.
+    chats = messages(spark, [says("Bo", "hi"), says("Ann", "hello")], [says("Cy", "bye")])
+    stats = materialize(chat_stats(chats))
+    found = render_report(stats, True, by_chat=True).collect()
+    assert Counter(found) == Counter(render_report(stats, True).collect())
+    arguments = stats, True, reports.chat_report_file(), str(tmp_path)
+    call = given_to(files, "in_folder", lambda: reports.write_reports(*arguments))
+    assert planned(call.args[0]).count("Exchange") == 1
+
+
+def test_reports_that_are_read_back_are_not_moved(spark, awkward_dir):
+    plan = planned(report_jobs.refresh_app_reports(spark, awkward_dir))
+    # A plan is printed from its last step to its first.
+    assert not re.search("Exchange|Join", plan[: plan.index("MapInArrow")])
