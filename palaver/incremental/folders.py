@@ -54,12 +54,14 @@ def process_folder(
     reports = existing_files(wanted, folder).selectExpr("file AS report", "modified AS written")
     is_current = (report_file("file") == F.col("report")) & F.expr("written >= modified")
     reported = exports.join(known, EXPORT, "left_semi").join(reports, is_current, "left_semi")
-    due = materialize(exports.join(reported.select("file"), "file", "left_anti"))
-    messages = archive.messages(due).drop("file").join(due, EXPORT)
-    if not messages.isEmpty():
-        chats = messages.selectExpr("file AS chat_id", *MESSAGE_COLUMNS)
-        stats = materialize(chat_stats(chats, lexicon, options))
-        write_reports_of_files(stats, folder, group_flags)
+    due = exports.join(reported.select("file"), "file", "left_anti")
+    # Every word is counted under the id of its chat, so a number stands in for the long path.
+    due = materialize(due.select("file", *EXPORT, F.monotonically_increasing_id().alias("chat_id")))
+    messages = archive.messages(due).select(*EXPORT, *MESSAGE_COLUMNS).join(due, EXPORT)
+    chats = materialize(messages.select("chat_id", *MESSAGE_COLUMNS))
+    if not chats.isEmpty():
+        stats = chat_stats(chats, lexicon, options, stored=True).join(due, "chat_id")
+        write_reports_of_files(stats.withColumn("chat_id", F.col("file")), folder, group_flags)
 
     totals = archive.messages(exports).groupBy(*EXPORT)
     totals = totals.agg(*map(F.expr, ["count(*) AS n", "min(day) first_day", "max(day) last_day"]))

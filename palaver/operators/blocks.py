@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from palaver.operators.groups import top_k
 from palaver.operators.ordering import Ordering, line_block
-from palaver.operators.sizing import spread
+from palaver.operators.sizing import spread, tasks_for_text
 
 BLOCK = "seq_block"
 BLOCK_KEYS = ("chat_id", BLOCK)
@@ -34,7 +34,8 @@ def message_order() -> Ordering:
 
 def in_blocks(messages: DataFrame, *columns: str) -> DataFrame:
     """The sender and some columns of messages, placed by block for several passes to share."""
-    placed = spread(with_block(messages), *BLOCK_KEYS).select(*BLOCK_KEYS, "sender", *columns)
+    placed = spread(with_block(messages), *BLOCK_KEYS, tasks=tasks_for_text(messages))
+    placed = placed.select(*BLOCK_KEYS, "sender", *columns)
     # True for every message. As it names all columns, every pass needs the very same shuffle.
     return placed.where(f"sender >= '' OR hash({', '.join(columns)}) = 0")
 

@@ -7,12 +7,18 @@ takes many times that, so the steps that do so choose their number of tasks them
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from palaver.session import shuffle_partitions
 
 # The session setting for the bytes of stored input per task, and its default.
 TASK_BYTES = "spark.palaver.inputBytesPerTask"
 _DEFAULT_TASK_BYTES = 4 << 20
+# The same for the bytes of text that a task counts. Each takes some hundred bytes of memory.
+TASK_TEXT_BYTES = "spark.palaver.textBytesPerTask"
+_DEFAULT_TASK_TEXT_BYTES = 2 << 20
+# A message's sender, date and time are counted too, and weigh like so many bytes of its text.
+_FIELD_BYTES = 24
 _MAX_TASKS = 1 << 17
 
 
@@ -30,8 +36,22 @@ def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> Da
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks the stored input of these rows calls for."""
-    per_task = int(rows.sparkSession.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
-    return min(-(-_input_bytes(rows) // per_task), max(_MAX_TASKS, shuffle_partitions(rows)))
+    return _tasks(rows, _input_bytes(rows), TASK_BYTES, _DEFAULT_TASK_BYTES)
+
+
+def tasks_for_text(messages: DataFrame) -> int:
+    """How many tasks counting the ``text`` of messages calls for.
+
+    The texts are measured now, as their stored size depends on how well they compress.
+    """
+    size = messages.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _FIELD_BYTES)).first()[0]
+    by_text = _tasks(messages, size or 0, TASK_TEXT_BYTES, _DEFAULT_TASK_TEXT_BYTES)
+    return max(by_text, tasks_for(messages))
+
+
+def _tasks(rows: DataFrame, size: int, setting: str, default: int) -> int:
+    per_task = int(rows.sparkSession.conf.get(setting, str(default)))
+    return min(-(-size // per_task), max(_MAX_TASKS, shuffle_partitions(rows)))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -88,8 +88,10 @@ def process_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     others = list_files(spark, folder).join(exports, "file", "left_anti")
     found = with_upload_columns(read_text_files(others, folder)).groupBy("upload_id")
     found = found.agg(F.count("*").alias("n_reports"), F.max("text").alias("report"))
+    # Spark knows only the size of the file names, and would broadcast all reports.
+    found = found.hint("merge")
     messages = ExportArchive(spark, archive).messages().withColumn("chat_id", F.col("upload_id"))
-    sizes = reports.report_sizes(statistics.chat_stats(messages, lexicon))
+    sizes = reports.report_sizes(statistics.chat_stats(messages, lexicon, stored=True))
     counts = ["n_reports", "n_blocks", "n_entries"]
     return (
         exports.join(found, "upload_id", "left")

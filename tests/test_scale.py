@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from palaver import files
+from palaver.incremental import folders as mixed_folders
 from palaver.operators import words as word_counts
 from palaver.operators.assembly import assemble_messages
 from palaver.operators.blocks import in_marked_blocks
@@ -421,3 +422,29 @@ def test_reports_that_are_read_back_are_not_moved(spark, awkward_dir):
     plan = planned(report_jobs.refresh_app_reports(spark, awkward_dir))
     # A plan is printed from its last step to its first.
     assert not re.search("Exchange|Join", plan[: plan.index("MapInArrow")])
+
+
+@pytest.fixture
+def repetitive_turns(spark, settings):
+    """Made-up turns that are tiny when stored, but whose texts call for 20 tasks."""
+    settings("spark.palaver.textBytesPerTask", 10_500)
+    turns = ("id div 2 AS chat_id", "id AS seq", "'Ann' AS sender", "repeat('word ', 200) AS text")
+    return materialize(spark.range(200).selectExpr(*turns))
+
+
+def test_stored_messages_are_counted_in_tasks_sized_by_their_text(repetitive_turns):
+    result = top_items(repetitive_turns, "word")
+    assert sized_shuffles(result, "chat_id seq_block") == [20]
+    assert rows_of(result, "item", "n") == [("word", 400)] * 200
+
+
+def test_the_words_of_a_folder_are_not_counted_under_paths(spark, folders, given_to):
+    job = mixed_folders.process_folder
+    call = given_to(mixed_folders, "chat_stats", lambda: job(spark, *folders))
+    assert dict(call.args[0].dtypes)["chat_id"] == "bigint"
+
+
+def test_the_reports_of_a_folder_are_not_broadcast(spark, awkward_dir):
+    plan = planned(report_jobs.process_mixed_folder(spark, awkward_dir))
+    assert re.search(r"max\(text", plan)
+    assert not re.search(r"BroadcastExchange.*\n.*max\(text", plan)
