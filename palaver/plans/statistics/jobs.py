@@ -26,15 +26,16 @@ def regional_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics for the chats of other apps, plugged in as a table."""
-    users = read_table(spark, data_dir, "app_users")
-    messages = messages_from_table(inputs.feed(spark, data_dir), inputs.FEED_MAPPING, users)
+    feed, users = inputs.feed(spark, data_dir), read_table(spark, data_dir, "app_users")
+    messages = messages_from_table(feed, inputs.FEED_MAPPING, users, for_counting=True)
     return statistics.chat_stats(messages, inputs.lexicon(spark, data_dir))
 
 
 def undated_chat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that need no clock, for a table of conversation turns."""
     mapping = ColumnMapping("conv_id", message_id="turn", sender="role", text="text", strip=False)
-    messages = messages_from_table(read_table(spark, data_dir, "conversations"), mapping)
+    turns = read_table(spark, data_dir, "conversations")
+    messages = messages_from_table(turns, mapping, for_counting=True)
     stats = statistics.chat_stats(messages, stats=["sender", "text", "word", "long_word"])
     return stats.drop("from_day", "to_day")
 

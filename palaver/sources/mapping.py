@@ -14,7 +14,7 @@ from palaver.operators.assembly import MESSAGE_COLUMNS
 from palaver.operators.blocks import BLOCK, BLOCK_KEYS
 from palaver.operators.groups import look_up
 from palaver.operators.ordering import Ordering
-from palaver.operators.sizing import spread, tasks_for
+from palaver.operators.sizing import spread, tasks_for_text
 from palaver.options import MEDIA_MARKER, NOTIFICATION_SENDER, UNKNOWN_SENDER
 
 
@@ -74,7 +74,7 @@ def messages_from_table(
     """
     mapped = mapped_columns(table, mapping, users).selectExpr("*", "sent_at IS NULL AS is_undated")
     order = ["is_undated", "sent_at", "message_id"]
-    tasks = tasks_for(mapped) if for_counting else 0
+    tasks = tasks_for_text(mapped) if for_counting else 0
     ordering = Ordering.by_range(mapped, ["chat_id"], order, tasks)
     # Ids need not be unique. Breaking ties by content makes a retried task number its rows alike.
     ordering = replace(ordering, order=[*order, "sender", "text", "message_type"])

@@ -448,3 +448,13 @@ def test_the_reports_of_a_folder_are_not_broadcast(spark, awkward_dir):
     plan = planned(report_jobs.process_mixed_folder(spark, awkward_dir))
     assert re.search(r"max\(text", plan)
     assert not re.search(r"BroadcastExchange.*\n.*max\(text", plan)
+
+
+def test_undated_turns_are_shuffled_once_into_tasks_sized_by_their_text(repetitive_turns, tmp_path):
+    turns = repetitive_turns.toDF("conv_id", "turn", "role", "text")
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+    result = jobs.undated_chat_stats(turns.sparkSession, str(tmp_path))
+    assert sized_shuffles(result, "chat_id seq_block") == [20]
+    # A plan is printed from its last step to its first.
+    assert final_plan(result).split("Generate posexplode")[1].count("Exchange") == 1
+    assert rows_of(result.where("stat = 'word'"), "item", "n") == [("word", 400)] * 200
