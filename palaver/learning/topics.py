@@ -234,7 +234,10 @@ def _vectors(
     """
     spark = documents.sparkSession
     ship_package(spark)
-    counts = documents.join(vocabulary, "term", "left").select(*DOCUMENT, "term_id", "n")
+    # Like the model, the vocabulary is bounded by ``max_weights`` and goes to every executor. A
+    # shuffle by term would tear the documents apart, and send each common term to one task.
+    counts = documents.join(F.broadcast(vocabulary), "term", "left")
+    counts = counts.select(*DOCUMENT, "term_id", "n")
     totals = counts.groupBy(*DOCUMENT).agg(F.sum("n").alias("n"))
     schema = f"{totals.schema.toDDL()}, term_ids array<int>, counts array<double>"
     runs = counts.mapInArrow(partial(_runs, weight), schema)

@@ -212,3 +212,17 @@ def test_vectors_do_not_depend_on_the_order_of_the_rows(planted, model):
     scattered = planted.repartition(3, "term").sortWithinPartitions("term")
     vectors = [topics._vectors(rows, model.vocabulary, 75) for rows in (planted, scattered)]
     assert rows_of(vectors[0]) == rows_of(vectors[1])
+
+
+def test_a_large_vocabulary_does_not_tear_documents_apart(planted, model, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = []
+
+    def record(rows, *keys):
+        shuffled.append(rows.count())
+        return rows.repartition(*keys)
+
+    monkeypatch.setattr(topics, "spread", record)
+    documents = materialize(planted.coalesce(1).sortWithinPartitions(*topics.DOCUMENT))
+    topics._vectors(documents, model.vocabulary, 75)
+    assert shuffled == [180]
